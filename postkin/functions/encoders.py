@@ -46,12 +46,12 @@ class WordHashEncoder:
         vocabulary = words.dictionary.to_numpy(zero_copy_only=False)
         hashes = pd.util.hash_array(vocabulary, categorize=False)
         coordinates = ((hashes >> 1) % self.dimension).astype(np.int64)
-        signs = np.where(hashes & 1, 1.0, -1.0) * (vocabulary != "")
+        signs = np.where(hashes & 1, 1, -1).astype(np.float32) * (vocabulary != "")
 
         occurrences = pc.list_parent_indices(pieces).to_numpy() * len(vocabulary) + words.indices.to_numpy()
         text_no, word_no = np.divmod(pd.unique(occurrences), len(vocabulary))
-        matrix = np.zeros((len(texts), self.dimension))
-        np.add.at(matrix, (text_no, coordinates[word_no]), signs[word_no])
+        matrix = np.zeros((len(texts), self.dimension), dtype=np.float32)
+        np.add.at(matrix.ravel(), text_no * self.dimension + coordinates[word_no], signs[word_no])
         return unit_rows(matrix)
 
 

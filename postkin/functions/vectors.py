@@ -10,18 +10,13 @@ from postkin.functions.matrices import rounded, to_matrix, unit_rows
 
 
 def all_finite(vector: Column | str) -> Column:
-    """Whether a vector has coordinates and none is null, NaN or infinite.
-
-    These three functions are compiled, unlike `forall`. `array_contains` gives null, not false, for an
-    array that holds a null.
-    """
-    within_range = (F.array_max(vector) < float("inf")) & (F.array_min(vector) > float("-inf"))
-    return F.coalesce(within_range & ~F.array_contains(vector, F.lit(float("nan")).cast("float")), F.lit(False))
+    """Whether no coordinate is null, NaN or infinite. Spark orders NaN above infinity."""
+    return F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < F.lit(float("inf")).cast("float")))
 
 
 def is_zero(vector: Column | str) -> Column:
     """Whether every coordinate is zero."""
-    return (F.array_max(vector) == 0) & (F.array_min(vector) == 0)
+    return F.forall(vector, lambda x: x == 0)
 
 
 def norm(vector: Column | str) -> Column:

@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 from postkin.operators.groups import assign_ids, number_within, top_per_group
 from postkin.operators.joins import lookup_join
 from postkin.operators.recommend import DEFAULT_TOP_K
-from postkin.workspace import checkpointed_with_count
 
 # Added to an author's number of likers, so that a chance meeting of two rare authors counts for little.
 _SHRINKAGE = 10
 
 
 def collaborative_recommendations(
-    accepted: DataFrame, k: int = DEFAULT_TOP_K, window: int = 5, n_related: int = 20
+    accepted: DataFrame, k: int = DEFAULT_TOP_K, window: int = 5, n_related: int = 10
 ) -> DataFrame:
     """Each user's best `k` among the liked authors that they have not liked yet, or all if fewer.
 
@@ -28,23 +27,22 @@ def collaborative_recommendations(
     """
     discoveries = accepted.where("user_id != author").groupBy("user_id", "author").agg(F.min("ts").alias("ts"))
     history = number_within(discoveries, ["user_id"], ["ts", "author"], "turn").drop("ts")
-    history, n_discoveries = checkpointed_with_count(history)
+    n_discoveries = history.count()
     likers = history.groupBy("author").agg(F.count("*").alias("n_likers"))
     authors, _ = assign_ids(likers, [F.desc("n_likers"), "author"], "place", start=1)
 
     ties = _related_authors(history, authors, window, n_related)
-    by_tie = lookup_join(history, ties, ["author"]).selectExpr("user_id", "related AS author", "strength")
-    places = history.selectExpr("user_id", f"explode(sequence(if(turn = 1, 1, turn + {k + 1}), turn + {k + 1})) AS place")
-    by_popularity = lookup_join(places, authors, ["place"]).selectExpr("user_id", "author", "0D AS strength")
-    candidates = (
-        by_tie.unionByName(by_popularity)
-        .where("author != user_id")
-        .groupBy("user_id", "author")
-        .agg(F.sum("strength").alias("strength"))
-        .join(history, ["user_id", "author"], "left_anti")
-    )
-    scored = lookup_join(candidates, authors, ["author"]).selectExpr(
-        "user_id", "author AS recommended_user", f"round(strength + n_likers / {max(n_discoveries, 1)}, 12) AS score"
+    by_tie = lookup_join(history, ties, ["author"]).selectExpr("user_id", "related AS author", "strength", "n_likers")
+    # Each of a user's own authors, and the user, may take up one place in the order of popularity.
+    places = f"explode(sequence(if(turn = 1, 1, turn + {k + 1}), turn + {k + 1})) AS place"
+    by_popularity = lookup_join(history.selectExpr("user_id", places), authors, ["place"])
+    score = f"round(coalesce(sum(strength), 0) + max(n_likers) / {max(n_discoveries, 1)}, 12) AS score"
+    scored = (
+        by_tie.unionByName(by_popularity, allowMissingColumns=True)
+        .unionByName(history, allowMissingColumns=True)
+        .groupBy("user_id", F.col("author").alias("recommended_user"))
+        .agg(F.expr(score), F.expr("count(turn) > 0 AS is_liked"))
+        .where("NOT is_liked AND recommended_user != user_id")
     )
     ranked = top_per_group(scored, ["user_id"], [F.desc("score"), "recommended_user"], k)
     return ranked.select("user_id", "rank", "recommended_user", "score")
@@ -59,8 +57,8 @@ def _related_authors(history: DataFrame, authors: DataFrame, window: int, n_rela
         .groupBy("author", "related")
         .count()
     )
-    fame = authors.selectExpr("author AS related", "place")
-    closest = top_per_group(lookup_join(meetings, fame, ["related"]), ["author"], [F.desc("count"), "place"], n_related)
-    return closest.join(authors.select("author", "n_likers"), "author").selectExpr(
-        "author", "related", f"count / {2 * window} / (n_likers + {_SHRINKAGE}) AS strength"
+    famed = lookup_join(meetings, authors.withColumnRenamed("author", "related"), ["related"])
+    closest = top_per_group(famed, ["author"], [F.desc("count"), "place"], n_related)
+    return closest.join(authors.selectExpr("author", "n_likers AS n_own_likers"), "author").selectExpr(
+        "author", "related", "n_likers", f"count / {2 * window} / (n_own_likers + {_SHRINKAGE}) AS strength"
     )

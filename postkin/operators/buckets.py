@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postkin.functions.hashing import bucket_code, hash_key, signature
-from postkin.operators.groups import assign_ids
+from postkin.operators.groups import assign_ids, first_per_key
 from postkin.operators.joins import lookup_join, with_keys_in
-from postkin.workspace import checkpointed
+from postkin.operators.vectors import usable_vectors
 
 _WORD_BITS = 60
 
@@ -19,9 +19,18 @@ def hash_posts(posts: DataFrame, planes: np.ndarray) -> DataFrame:
     return posts.withColumn("hash_key", hash_key(signature("embedding", planes)))
 
 
+def hashed_posts(delivered: DataFrame, planes: np.ndarray) -> DataFrame:
+    """Each post of an encoder's output once, with its signature `digits` and its `hash_key`.
+
+    Rows are hashed before repeats are dropped, so a job that needs only the keys shuffles no vectors.
+    """
+    signed = usable_vectors(delivered, planes.shape[1]).withColumn("digits", signature("embedding", planes))
+    return first_per_key(signed, ["tweet_id"], "row_id").withColumn("hash_key", hash_key(F.col("digits")))
+
+
 def touched_history(history: DataFrame, batch: DataFrame) -> DataFrame:
     """The earlier posts whose bucket also holds a post of the batch."""
-    return with_keys_in(history, batch, ["hash_key"])
+    return with_keys_in(history, batch, ["hash_key"]).select(history.columns)
 
 
 def bucket_load(hashed: DataFrame) -> DataFrame:
@@ -54,21 +63,21 @@ def key_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return lookup_join(keys, counts, ["old_key", "new_key"]).select("tweet_id", "old_key", "new_key", "n_mates", "n_kept")
 
 
-def key_length_costs(posts: DataFrame, planes: np.ndarray, lengths: Sequence[int]) -> DataFrame:
+def key_length_costs(hashed: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """Per key length: the buckets, their skew and the pairs they hold, counted without forming any.
 
-    Posts are hashed and counted once, at the longest length; shorter keys are rolled up from those counts.
+    Posts are counted once, by their longest run of `digits`; shorter keys are rolled up from those counts.
     """
     longest = max(lengths)
     each_length = F.explode(F.lit(list(lengths))).alias("n_bits")
-    finest = posts.groupBy(bucket_code(signature("embedding", planes[:longest]), 0, longest).alias("code")).count()
+    finest = hashed.groupBy(bucket_code("digits", 0, longest).alias("code")).count()
     sizes = (
         finest.select("code", "count", each_length)
         .groupBy("n_bits", F.expr(f"shiftright(code, {longest} - n_bits)"))
         .agg(F.sum("count").alias("size"))
         .select("n_bits", "size")
     )
-    empty_buckets = posts.sparkSession.range(1).select(each_length, F.lit(0).cast("bigint").alias("size"))
+    empty_buckets = hashed.sparkSession.range(1).select(each_length, F.lit(0).cast("bigint").alias("size"))
     return (
         sizes.unionByName(empty_buckets)
         .groupBy("n_bits")
@@ -81,16 +90,14 @@ def key_length_costs(posts: DataFrame, planes: np.ndarray, lengths: Sequence[int
     )
 
 
-def adaptive_buckets(posts: DataFrame, planes: np.ndarray, capacity: int = 32, stretch_rows: int = 4096) -> DataFrame:
-    """Key each post by the shortest start of its signature that at most `capacity` posts share.
+def adaptive_buckets(hashed: DataFrame, n_digits: int, capacity: int = 32, stretch_rows: int = 4096) -> DataFrame:
+    """Key each post by the shortest start of its `digits` that at most `capacity` posts share.
 
     In signature order, a start is overfull exactly if some `capacity + 1` consecutive posts share it,
     that is, if the first and last of them do. One sort and two sliding windows thus settle all key
     lengths at once. The windows run over short stretches of that order, which overlap by `capacity`.
     """
-    n_digits = len(planes)
-    signed = checkpointed(posts.select("tweet_id", signature("embedding", planes).alias("digits")))
-    ordered, _ = assign_ids(signed, ["digits", "tweet_id"], "position")
+    ordered, _ = assign_ids(hashed.select("tweet_id", "digits"), ["digits", "tweet_id"], "position")
     reach = f"sequence((position - {capacity}) div {stretch_rows}, (position + {capacity}) div {stretch_rows})"
     stretch = Window.partitionBy("stretch").orderBy("position")
 

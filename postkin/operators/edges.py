@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postkin.operators.groups import number_within
-from postkin.operators.joins import with_keys_in
+from postkin.operators.joins import pick_keys
 from postkin.schemas import PAIR_COLUMNS
 
 # Spark orders NaN above infinity, so this one comparison rejects both.
@@ -44,7 +44,7 @@ def orient_pairs(pairs: DataFrame, min_similarity: float | None = None) -> DataF
 
 def edges_from(pairs: DataFrame, seeds: DataFrame) -> DataFrame:
     """The edges that start at some `seed_tweet_id` of `seeds`."""
-    return with_keys_in(orient_pairs(pairs), seeds, ["seed_tweet_id"])
+    return pick_keys(orient_pairs(pairs), seeds, ["seed_tweet_id"])
 
 
 def seed_pairs(pairs: DataFrame, seeds: DataFrame) -> DataFrame:

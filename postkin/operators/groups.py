@@ -1,7 +1,7 @@
 """Picking, ranking and numbering rows within groups, however large one group is."""
 
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,16 +68,19 @@ def assign_ids(rows: DataFrame, order: Order, name: str, start: int = 0) -> tupl
     return ranges.select(*rows.columns, ids.alias(name)), sum(sizes)
 
 
-def slice_number(rows: DataFrame, order: str, n_slices: int) -> Column:
-    """An expression that cuts the rows, in `order`, into slices of similar size numbered from 0. Nulls come first."""
-    cuts = rows.approxQuantile(order, [cut / n_slices for cut in range(1, n_slices)], 0.001)
-    return sum((F.when(F.col(order) > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+def slice_conditions(rows: DataFrame, order: str, n_slices: int) -> list[Column]:
+    """Filters that cut the rows into consecutive slices of similar size. Equal values of `order` stay together."""
+    value = F.col(order)
+    cuts = rows.agg(F.percentile_approx(value, [end / n_slices for end in range(1, n_slices + 1)], 1000)).first()[0]
+    if cuts is None or n_slices == 1:
+        return [F.lit(True)]
+    middle = [(value > low) & (value <= high) for low, high in pairwise(cuts[:-1])]
+    return [value.isNull() | (value <= cuts[0]), *middle, value > cuts[-2]]
 
 
 def slices(rows: DataFrame, order: str, n_slices: int) -> list[DataFrame]:
-    """Cut the rows into consecutive slices of similar size. Rows with equal `order` stay together."""
-    number = slice_number(rows, order, n_slices)
-    return [rows.where(number == wanted) for wanted in range(n_slices)]
+    """The rows as consecutive slices of similar size, each of which scans only its own range."""
+    return [rows.where(condition) for condition in slice_conditions(rows, order, n_slices)]
 
 
 def training_sample(rows: DataFrame, key: str, share: float, seed: int = 0) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postkin.operators.joins import MAX_BROADCAST_ROWS, lookup_join
-from postkin.workspace import checkpointed, checkpointed_with, checkpointed_with_count
+from postkin.workspace import checkpointed, checkpointed_with, checkpointed_with_count, written
 
 
 def author_rank(
@@ -17,20 +17,20 @@ def author_rank(
     """
     votes = checkpointed(accepted.where("user_id != author").groupBy("user_id", "author").count())
     ends = votes.selectExpr("stack(2, user_id, count, 0L, author, 0L, count) AS (user_id, given, received)")
-    users, n_users = checkpointed_with_count(
-        ends.groupBy("user_id").agg(F.sum("given").alias("n_given"), F.sum("received").alias("n_received"))
-    )
-    links = checkpointed(lookup_join(votes, users, ["user_id"]).selectExpr("user_id", "author", "count / n_given AS share"))
+    degrees = ends.groupBy("user_id").agg(F.sum("given").alias("n_given"), F.sum("received").alias("n_received"))
+    users, n_users = checkpointed_with_count(degrees.withColumn("node", F.monotonically_increasing_id()))
+    targets = users.selectExpr("user_id AS author", "node AS target")
+    numbered = lookup_join(lookup_join(votes, users, ["user_id"]), targets, ["author"])
+    links = written(numbered.selectExpr("node", "target", f"{damping!r}D * count / n_given AS share"))
 
-    inflow, total_inflow = users.selectExpr("user_id", "0D AS inflow").limit(0), 0.0
-
-    def with_score(rows: DataFrame) -> DataFrame:
+    def with_score(rows: DataFrame, inflow: DataFrame, total_inflow: float) -> DataFrame:
         side = F.broadcast(inflow) if n_users <= max_broadcast_rows else inflow
         base = (1 - total_inflow) / max(n_users, 1)
-        return rows.join(side, "user_id", "left").withColumn("score", F.expr(f"coalesce(inflow, 0) + {base!r}D"))
+        return rows.join(side, "node", "left").withColumn("score", F.expr(f"coalesce(inflow, 0) + {base!r}D"))
 
-    passed_on, total = F.expr(f"{damping!r}D * sum(share * score) AS inflow"), F.expr("coalesce(sum(inflow), 0)")
+    inflow, total_inflow = users.selectExpr("node", "0D AS inflow").limit(0), 0.0
     for _ in range(n_iterations):
-        received = with_score(links).groupBy("author").agg(passed_on).withColumnRenamed("author", "user_id")
-        inflow, total_inflow = checkpointed_with(received, total)
-    return with_score(users).select("user_id", "score", "n_received")
+        per_target = with_score(links, inflow, total_inflow).groupBy(F.col("target").alias("node"))
+        received = per_target.agg(F.expr("sum(share * score) AS inflow"))
+        inflow, total_inflow = checkpointed_with(received, F.expr("coalesce(sum(inflow), 0)"))
+    return with_score(users, inflow, total_inflow).select("user_id", "score", "n_received")

@@ -14,12 +14,11 @@ MAX_BROADCAST_ROWS = 500_000
 def lookup_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows whose keys may be hot to a side with one row, or a few, per key.
 
-    Adaptive execution broadcasts `dimension` if it proves small and otherwise splits the partitions of
-    hot keys. It splits only where both sides come straight from a shuffle, which an aggregate on the
-    join keys does not. Restating the keys gives that side a shuffle of its own.
+    Adaptive execution broadcasts `dimension` if it proves small, and otherwise splits the partitions of
+    hot keys. It will not split a join that shares its partitioning with an aggregate before or after it,
+    so the keys are restated on the way in and out.
     """
-    restated = dimension.withColumns({key: F.expr(f"CASE WHEN {key} IS NOT NULL THEN {key} END") for key in keys})
-    return facts.join(restated, list(keys), how)
+    return _restate(facts.join(_restate(dimension, keys), list(keys), how), keys)
 
 
 def with_keys_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,13 +26,18 @@ def with_keys_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Dat
     return lookup_join(rows, wanted.select(*keys).distinct(), keys, "left_semi")
 
 
+def pick_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`with_keys_in` for a very large table: the keys are counted first, and if few, it is not shuffled."""
+    return lookup_join(table, broadcast_if_small(wanted.select(*keys).distinct()), keys, "left_semi")
+
+
 def prune_scan(stored: DataFrame, wanted: DataFrame, key: str, max_keys: int = 256) -> DataFrame:
-    """Ahead of a join, let the scan of a table sorted by `key` skip what `wanted` does not ask for.
+    """Ahead of a join, let the scan of a table sorted by a bucket `key` skip what `wanted` does not ask for.
 
     With more than `max_keys` keys the table is returned whole, and the join alone does the filtering.
     """
-    keys = [row[key] for row in wanted.select(key).distinct().take(max_keys + 1)]
-    return stored if len(keys) > max_keys else stored.where(F.col(key).isin(keys))
+    literals = [repr(row[key]) for row in wanted.select(key).distinct().take(max_keys + 1)]
+    return stored if len(literals) > max_keys else stored.where(f"{key} IN ({', '.join(literals) or 'NULL'})")
 
 
 def not_yet_in(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -64,3 +68,8 @@ def join_list_heads(requests: DataFrame, lists: DataFrame, key: str, depth: Colu
     paged = requests.withColumn("_page", F.explode(F.sequence(F.lit(0), page(depth))))
     joined = lookup_join(paged, lists.withColumn("_page", page(F.col("position"))), [key, "_page"])
     return joined.where(F.col("position") <= depth).drop("_page")
+
+
+def _restate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, with keys by which Spark no longer knows them to be partitioned."""
+    return rows.withColumns({key: F.expr(f"CASE WHEN {key} IS NOT NULL THEN {key} END") for key in keys})

@@ -7,6 +7,7 @@ from postkin.functions.times import MICROS_PER_HOUR, epoch_micros
 from postkin.operators.groups import number_within
 from postkin.operators.joins import lookup_join
 from postkin.operators.posts import post_authors
+from postkin.workspace import checkpointed
 
 
 def first_likes(events: DataFrame) -> DataFrame:
@@ -35,6 +36,11 @@ def latest_likes(accepted: DataFrame) -> DataFrame:
     return latest.selectExpr("user_id", "last.tweet_id AS seed_tweet_id", "last.ts", "n_likes")
 
 
+def current_seeds(events: DataFrame, log: DataFrame) -> DataFrame:
+    """Each `user_id` with the `seed_tweet_id` that their recommendations start from, computed once."""
+    return checkpointed(latest_likes(accepted_likes(events, log)).select("user_id", "seed_tweet_id"))
+
+
 def label_views(views: DataFrame, events: DataFrame, window_micros: int = MICROS_PER_HOUR) -> DataFrame:
     """Add to each signed-in view whether its viewer `liked` the post within the window, ends included.
 

@@ -49,17 +49,16 @@ def lsh_recall(
     evidence = candidates.selectExpr("false AS is_true", *firsts).unionByName(
         nearest_overall(probes, corpus, k).selectExpr("true AS is_true", *firsts)
     )
-    tallies = [
-        F.expr(
-            f"""struct(
-                {n_bits} AS n_bits,
-                {n_tables} AS n_tables,
-                count_if(NOT is_true AND first_{n_bits} < {n_tables}) AS n_candidates,
-                count_if(is_true AND first_{n_bits} < {n_tables}) AS n_found,
-                count_if(is_true) AS n_true
-            )"""
+    patterns = evidence.groupBy(*evidence.columns).count()
+    nothing = patterns.sparkSession.range(1).selectExpr("0L AS count")
+    each_setting = ", ".join(f"{n_bits}, {n_tables}, first_{n_bits} < {n_tables}" for n_bits, n_tables in settings)
+    return (
+        patterns.unionByName(nothing, allowMissingColumns=True)
+        .selectExpr("is_true", "count", f"stack({len(settings)}, {each_setting}) AS (n_bits, n_tables, is_met)")
+        .groupBy("n_bits", "n_tables")
+        .agg(
+            F.expr("sum(if(is_met AND NOT is_true, count, 0)) AS n_candidates"),
+            F.expr("sum(if(is_met AND is_true, count, 0)) AS n_found"),
+            F.expr("try_divide(sum(if(is_met AND is_true, count, 0)), sum(if(is_true, count, 0))) AS recall"),
         )
-        for n_bits, n_tables in settings
-    ]
-    report = evidence.agg(F.array(*tallies).alias("settings")).select(F.inline("settings"))
-    return report.withColumn("recall", F.try_divide("n_found", "n_true")).drop("n_true")
+    )

@@ -8,7 +8,7 @@ Each seed's edges are first reduced to a shortlist that holds the exact answer f
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postkin.operators.edges import edges_from, pairs_of_post
@@ -21,32 +21,28 @@ from postkin.workspace import checkpointed
 DEFAULT_TOP_K = 5
 
 
-def shortlist_length(k: int | Column) -> int | Column:
-    """How many rows of a shortlist hold any user's best `k` authors; see `shortlist`."""
-    return 3 * k + 2
-
-
 def shortlist(edges: DataFrame, k: int, with_via: bool = False) -> DataFrame:
-    """Per seed, the few offers from which every user's best `k` authors follow, with their `position`.
+    """Per seed, the few offers from which every user's best `k` authors follow.
 
     An id can have several owners, and a user loses the offers on which they are the owner or the author.
     So `k + 1` authors per owner are enough, and two owners per author. Of what then remains a user loses
-    at most `k + 3` offers, and any `2k - 1` others name `k` authors.
+    at most `k + 3` offers, and any `2k - 1` others name `k` authors: `3k + 2` offers in all.
 
-    `with_via` adds the post that earned each offer.
+    Each has its `position` in the list and its `owner_rank`; `with_via` adds the post that earned it.
     """
     via = [F.expr("min(struct(-similarity, other_tweet_id)).other_tweet_id AS via_tweet_id")] if with_via else []
     order = [F.desc("score"), "recommended_user", *(["via_tweet_id"] if with_via else []), "post_owner"]
-    offers = edges.groupBy("seed_tweet_id", "post_owner", "recommended_user").agg(F.max("similarity").alias("score"), *via)
-    offers = top_per_group(offers, ["seed_tweet_id", "post_owner"], order, k + 1).drop("rank")
+    per_offer = edges.groupBy("seed_tweet_id", "post_owner", "recommended_user")
+    offers = per_offer.agg(F.max("similarity").alias("score"), *via)
+    offers = top_per_group(offers, ["seed_tweet_id", "post_owner"], order, k + 1, "owner_rank")
     offers = top_per_group(offers, ["seed_tweet_id", "recommended_user"], order, 2).drop("rank")
-    return top_per_group(offers, ["seed_tweet_id"], order, shortlist_length(k), "position")
+    return top_per_group(offers, ["seed_tweet_id"], order, 3 * k + 2, "position")
 
 
 def serving_table(edges: DataFrame, k: int = DEFAULT_TOP_K, with_via: bool = False) -> DataFrame:
     """Each seed's shortlist as one array of `offers`, which makes a request for up to `k` authors a lookup."""
     rows = shortlist(edges, k, with_via)
-    offer = F.struct(*rows.drop("seed_tweet_id", "position").columns)
+    offer = F.struct(*rows.drop("seed_tweet_id", "position", "owner_rank").columns)
     return rows.groupBy("seed_tweet_id").agg(ordered_list(offer, "position").alias("offers"))
 
 
@@ -108,6 +104,11 @@ def check_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def invalid_requests(requests: DataFrame) -> DataFrame:
+    """The requests that cannot be answered, with the `reason`."""
+    return check_requests(requests).where("reason IS NOT NULL")
+
+
 def answerable_requests(requests: DataFrame) -> tuple[DataFrame, int]:
     """The valid requests that want at least one author, and the most that any of them wants."""
     asks = check_requests(requests).where("reason IS NULL AND top_k > 0").drop("reason")
@@ -117,12 +118,16 @@ def answerable_requests(requests: DataFrame) -> tuple[DataFrame, int]:
 def recommend_for_requests(requests: DataFrame, pairs: DataFrame) -> DataFrame:
     """The best authors for a table of requests, each with its own `top_k`.
 
-    As nothing bounds `top_k`, shortlists stay rows here instead of being packed into arrays.
+    As nothing bounds `top_k`, shortlists stay rows here instead of being packed into arrays. They are
+    made for the largest `top_k`, and each offer meets only the requests that are deep enough to need it.
     """
     asks, largest_k = answerable_requests(requests)
-    offers = shortlist(edges_from(pairs, asks), largest_k)
+    # The bounds of `shortlist`, solved for k. No user owns more of the offers so far than the highest owner rank.
+    most_owned = "max(owner_rank) OVER (PARTITION BY seed_tweet_id ORDER BY position)"
+    least_k = F.expr(f"greatest(1, owner_rank - 1, (position - {most_owned}) div 2)")
+    offers = shortlist(edges_from(pairs, asks), largest_k).withColumn("position", least_k)
     scores = (
-        join_list_heads(asks, offers, "seed_tweet_id", shortlist_length(F.col("top_k")))
+        join_list_heads(asks, offers, "seed_tweet_id", F.col("top_k"))
         .where("post_owner != user_id AND recommended_user != user_id")
         .repartition("request_id")
         .groupBy(*asks.columns, "recommended_user")

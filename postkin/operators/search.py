@@ -14,7 +14,7 @@ from postkin.functions.hashing import bucket_code, signature
 from postkin.functions.matrices import SCORE_DECIMALS, squared_norms
 from postkin.functions.vectors import fingerprint
 from postkin.operators.groups import top_per_group
-from postkin.operators.joins import broadcast_if_small
+from postkin.operators.joins import pick_keys
 from postkin.operators.tiles import (
     BLOCK_ROWS,
     Measure,
@@ -57,17 +57,20 @@ def rank_neighbours(scored: DataFrame, k: int, label: str = "id") -> DataFrame:
     return top_per_group(scored, ["left.id"], [F.desc("score"), f"right.{label}"], k)
 
 
-def thin_copies(corpus: DataFrame, keep: int, per: Sequence[str] = (), order: Sequence[str] = ("id",)) -> DataFrame:
-    """Of rows with one and the same vector, keep the first `keep`.
+def thin_copies(corpus: DataFrame, keep: int, label: str = "id", harmless: int = BLOCK_ROWS) -> DataFrame:
+    """Of the rows with one and the same vector, keep enough to stand for their `keep` lowest labels.
 
-    Copies score alike and ties go by id, so later copies can never be among anyone's best. Without them
-    a post copied a million times costs a top-k search no more than any other.
+    Copies score alike and ties go by label, so the others can never be among anyone's best. Without them
+    a post copied a million times costs a top-k search no more than any other. A corpus with no more than
+    `harmless` copies of any vector is not worth the shuffle and stays as it is.
     """
-    group, place = ["_vector", *per], F.struct(*order)
     marked = corpus.withColumn("_vector", fingerprint("embedding"))
-    firsts = top_per_group(marked.select(*group, place.alias("_last")), group, ["_last"], keep)
-    limits = broadcast_if_small(firsts.where(F.col("rank") == keep).drop("rank"))
-    return marked.join(limits, group, "left").where(F.col("_last").isNull() | (place <= F.col("_last"))).select(corpus.columns)
+    if marked.groupBy("_vector").count().where(F.col("count") > harmless).isEmpty():
+        return corpus
+    if label != "id":
+        # Two rows per label, as one of them may be the query itself.
+        marked, keep = top_per_group(marked, ["_vector", label], ["id"], 2), 2 * keep
+    return checkpointed(top_per_group(marked, ["_vector"], [label, "id"], keep).select(corpus.columns))
 
 
 def nearest_overall(
@@ -86,8 +89,8 @@ def nearest_overall(
 
 def nearest_in_buckets(queries: DataFrame, corpus: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Each query's best `k` other rows in its `bucket`. A query that comes once per bucket searches several."""
-    scored = score_between(queries, thin_copies(corpus, k + 1), best(k, skip_self=True), block_rows=block_rows)
-    return rank_neighbours(scored, k)
+    thinned = thin_copies(corpus, k + 1, harmless=block_rows)
+    return rank_neighbours(score_between(queries, thinned, best(k, skip_self=True), block_rows=block_rows), k)
 
 
 def knn_search(posts: DataFrame, queries: DataFrame, k: int = 5, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -132,10 +135,9 @@ def bucket_edges(posts: DataFrame, seeds: DataFrame, planes: np.ndarray, k: int,
     Only seeds are scored, and a tile gives off only its best authors, so no bucket's pairs are formed.
     """
     corpus = _hashed(posts.selectExpr("tweet_id AS id", "user_id", "embedding"), planes)
-    n_authors = k + 1
-    # Two copies per author, as one of them may be the seed itself.
-    thinned = thin_copies(thin_copies(corpus, 2, per=["user_id"]), 2 * (n_authors + 1), order=["user_id", "id"])
-    scored = score_between(_only_seeds(corpus, seeds), thinned, best(n_authors, "user_id", skip_self=True), block_rows=block_rows)
+    thinned = thin_copies(corpus, k + 2, "user_id", harmless=block_rows)
+    select = best(k + 1, "user_id", skip_self=True)
+    scored = score_between(_only_seeds(corpus, seeds), thinned, select, block_rows=block_rows)
     return scored.selectExpr(
         "left.id AS seed_tweet_id", "left.user_id AS post_owner", "right.user_id AS recommended_user", "score AS similarity"
     )
@@ -146,4 +148,4 @@ def _hashed(rows: DataFrame, planes: np.ndarray) -> DataFrame:
 
 
 def _only_seeds(corpus: DataFrame, seeds: DataFrame) -> DataFrame:
-    return corpus.join(broadcast_if_small(seeds.selectExpr("seed_tweet_id AS id").distinct()), "id", "left_semi")
+    return pick_keys(corpus, seeds.selectExpr("seed_tweet_id AS id"), ["id"])

@@ -15,7 +15,7 @@ from postkin.schemas import DIMENSION
 
 def has_usable_embedding(dimension: int = DIMENSION) -> Column:
     """Whether `embedding` is exactly `dimension` finite numbers."""
-    return all_finite("embedding") & (F.array_size("embedding") == dimension)
+    return (F.array_size("embedding") == dimension) & all_finite("embedding")
 
 
 def vector_fault(dimension: int = DIMENSION) -> Column:

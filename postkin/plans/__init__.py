@@ -3,3 +3,20 @@
 Each is a function of `(spark, data_dir)` that returns its result. A job that stores something also takes
 `out`, the folder for its tables; without one it writes to a new folder under `spark.checkpoint.dir`.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from postkin.plans import app, graphs, ingest, learning, recommendations, search, similarities, streams, vectors
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by its name: the public functions of this package's modules."""
+    return {
+        name: function
+        for module in (ingest, app, vectors, similarities, search, recommendations, graphs, learning, streams)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -1,7 +1,5 @@
 """Getting posts in: exports, the topic, the log and the post tables."""
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,29 +8,15 @@ from postkin.operators.groups import slices
 from postkin.schemas import POST, POST_COLUMNS
 from postkin.sources.csv_export import NUMBERED_COLUMNS, read_export, write_numbered_export
 from postkin.sources.datasets import Dataset
-from postkin.sources.folders import Folder, output_folder
+from postkin.sources.folders import output_folder
 from postkin.sources.post_log import PostLog
 from postkin.sources.post_store import PostStore
+from postkin.sources.publisher import publish
 from postkin.sources.tables import LoadTable, set_aside
-from postkin.sources.topic import FolderTopic, Topic
+from postkin.sources.topic import FolderTopic
 from postkin.workspace import checkpointed
 
 
-def publish(records: DataFrame, topic: Topic, log: PostLog, rejects: Folder) -> DataFrame:
-    """Turn export records into posts, send them to the topic and the log, and return them.
-
-    Ids continue from the clock in milliseconds or from the log's highest id, whichever is later. The log is
-    written first, so that `republish_log` can make up for a stop between the two writes.
-    """
-    classified = checkpointed(posts.classify_records(records))
-    set_aside(classified.where("status IN ('no_text', 'no_author')"), rejects)
-    highest_id = log.read().agg(F.max("tweet_id")).first()[0] or 0
-    new_posts = posts.posts_from_records(classified, max(highest_id + 1, time.time_ns() // 1_000_000))
-    log.append(new_posts)
-    topic.publish(messages.encode_posts(new_posts))
-    return new_posts
-
-
 def publish_posts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish the CSV export, and return each post as the log holds it, with the record that it came from."""
     folder = output_folder(spark, out, "publish")

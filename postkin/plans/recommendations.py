@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postkin.functions.encoders import DEFAULT_ENCODER, Encoder
 from postkin.operators import edges, evaluation, recommend, walks
-from postkin.operators.likes import accepted_likes, latest_likes
+from postkin.operators.likes import accepted_likes, current_seeds, latest_likes
 from postkin.operators.messages import decode_messages, first_posts
 from postkin.operators.posts import embed_posts
 from postkin.operators.recommend import DEFAULT_TOP_K
@@ -19,8 +19,7 @@ def recommend_for_posts(spark: SparkSession, data_dir: str, out: str | None = No
     """Answer every request with the authors whose posts are most similar to its post; set invalid ones aside."""
     data = Dataset(spark, data_dir)
     requests = data["rec_requests"]
-    invalid = recommend.check_requests(requests).where("reason IS NOT NULL")
-    set_aside(invalid, output_folder(spark, out, "invalid_requests"))
+    set_aside(recommend.invalid_requests(requests), output_folder(spark, out, "invalid_requests"))
     return recommend.recommend_for_requests(requests, data.pairs())
 
 
@@ -102,4 +101,4 @@ def _accepted(data: Dataset) -> DataFrame:
 
 
 def _seeds(data: Dataset) -> DataFrame:
-    return checkpointed(latest_likes(_accepted(data)).select("user_id", "seed_tweet_id"))
+    return current_seeds(data["like_events"], data["post_log"])

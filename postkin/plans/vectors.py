@@ -56,7 +56,7 @@ def bucket_table_build(spark: SparkSession, data_dir: str, out: str | None = Non
 def compact_bucket_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the bucket table with one load per batch, compact it, and describe each bucket."""
     data = Dataset(spark, data_dir)
-    table = BucketTable.open(output_folder(spark, out, "store") / "buckets", data.planes())
+    table = BucketTable(output_folder(spark, out, "store") / "buckets", data.planes())
     table.append_each(table.hashed(vector_posts(data["post_vectors"])), "batch_id")
     table.compact()
     return buckets.bucket_contents(table.read())
@@ -74,22 +74,24 @@ def rehash_buckets(spark: SparkSession, data_dir: str, out: str | None = None) -
 def distinct_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buckets that each batch touches, with the pairs that it adds there."""
     data = Dataset(spark, data_dir)
-    return buckets.bucket_load(buckets.hash_posts(vector_posts(data["post_vectors"]), data.planes()))
+    return buckets.bucket_load(buckets.hashed_posts(data["post_vectors"], data.planes()))
 
 
 def adaptive_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each post a key that is just long enough to keep its bucket small."""
     data = Dataset(spark, data_dir)
-    return buckets.adaptive_buckets(vector_posts(data["post_vectors"]), data.planes(count=None))
+    planes = data.planes(count=None)
+    return buckets.adaptive_buckets(buckets.hashed_posts(data["post_vectors"], planes), len(planes))
 
 
 def lsh_bits_cost(spark: SparkSession, data_dir: str, shortest: int = 4, longest: int = 24) -> DataFrame:
     """Size the pairing job before it runs: bucket skew and pair count for each key length."""
     data = Dataset(spark, data_dir)
-    return buckets.key_length_costs(vector_posts(data["post_vectors"]), data.planes(longest), range(shortest, longest + 1))
+    hashed = buckets.hashed_posts(data["post_vectors"], data.planes(longest))
+    return buckets.key_length_costs(hashed, range(shortest, longest + 1))
 
 
 def _fill_bucket_table(data: Dataset, folder: Folder) -> BucketTable:
-    table = BucketTable.open(folder, data.planes())
+    table = BucketTable(folder, data.planes())
     table.append(table.hashed(table.unseen(vector_posts(data["post_vectors"]))))
     return table

@@ -1,7 +1,5 @@
 """The bucket table: every hashed post, stored together with the planes that its keys came from."""
 
-from functools import cached_property
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,24 +23,19 @@ class PlaneMismatchError(ValueError):
 class BucketTable(LoadTable):
     """Files are sorted by `hash_key`, so that a scan for a few buckets skips the rest."""
 
-    def __init__(self, folder: Folder):
-        super().__init__(folder, _SCHEMA)
-
-    @classmethod
-    def open(cls, folder: Folder, planes: np.ndarray | None = None, dimension: int = DIMENSION) -> "BucketTable":
+    def __init__(self, folder: Folder, planes: np.ndarray | None = None, dimension: int = DIMENSION):
         """Open the table, refusing other `planes` than its own. A new table saves them, or draws its own."""
-        table = cls(folder)
-        if not table.exists():
-            table.planes = draw_planes(dimension=dimension) if planes is None else planes
-            with folder.staging(table._version()) as draft:
-                write_planes(table.planes, draft / "planes")
-        elif planes is not None and not table.uses(planes):
-            raise PlaneMismatchError(f"{folder} was hashed with other planes; rehash it first")
-        return table
-
-    @cached_property
-    def planes(self) -> np.ndarray:
-        return read_planes(self._version() / "planes")
+        super().__init__(folder, _SCHEMA)
+        version = self._version()
+        if self.exists():
+            self.planes = read_planes(version / "planes")
+        else:
+            self.planes = draw_planes(dimension=dimension) if planes is None else planes
+            with folder.staging(version) as draft:
+                write_planes(self.planes, draft / "planes")
+        self._checked_version = version.path
+        if planes is not None:
+            self._insist_on(planes)
 
     def uses(self, planes: np.ndarray) -> bool:
         return np.array_equal(self.planes, planes)
@@ -53,6 +46,10 @@ class BucketTable(LoadTable):
 
     def hashed(self, posts: DataFrame) -> DataFrame:
         """Posts with a usable `embedding` and a `batch_id`, and perhaps a `text`, as rows of this table."""
+        version = self._version()
+        if version.path != self._checked_version:
+            self._insist_on(read_planes(version / "planes"))
+            self._checked_version = version.path
         if "text" not in posts.columns:
             posts = posts.withColumn("text", F.lit(None).cast("string"))
         return hash_posts(posts, self.planes).select(*_COLUMNS)
@@ -77,6 +74,10 @@ class BucketTable(LoadTable):
     def rewrite(self, rows: DataFrame) -> None:
         self._replace(rows, self.planes)
 
+    def _insist_on(self, planes: np.ndarray) -> None:
+        if not self.uses(planes):
+            raise PlaneMismatchError(f"{self.folder} is hashed with other planes than this job uses")
+
     def _replace(self, rows: DataFrame, planes: np.ndarray) -> None:
         # Sorting on the id as well lets a crowded bucket span several files.
         with self._next_version(rows.orderBy("hash_key", "tweet_id")) as draft:

@@ -19,8 +19,8 @@ def read_export(
     """The `record_id`, `user_id` and `text` of each record. Empty and absent fields are null.
 
     Files whose header is not `columns` are refused. Unless they have a `record_id` column, that id is
-    the record's file and its place there. A field may hold line breaks, so one file cannot be split
-    over tasks: deliver a large export as many files.
+    the record's file and its place there. A field may hold line breaks, which in a file with CRLF line
+    ends are read as LF. One file therefore cannot be split over tasks: deliver a large export as many.
     """
     schema = StructType([StructField(name, StringType()) for name in columns])
     reader = folder.spark.read.schema(schema).options(header=True, enforceSchema=False, multiLine=True, escape='"')

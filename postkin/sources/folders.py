@@ -6,14 +6,15 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postkin.workspace import fresh_path
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    return spark.range(1).limit(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>")))
+    columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in StructType.fromDDL(schema)]
+    return spark.range(1).limit(0).selectExpr(*columns)
 
 
 class Folder:

@@ -21,7 +21,7 @@ class SimilarityStore:
 
     def __init__(self, folder: Folder, planes: np.ndarray | None = None, scope: Scope = "bucket", dimension: int = DIMENSION):
         self.folder = folder
-        self.buckets = BucketTable.open(folder / "buckets", planes, dimension)
+        self.buckets = BucketTable(folder / "buckets", planes, dimension)
         self.pairs = SimilarityTable(folder / "similarities")
         self.scope = scope
         self.dimension = self.buckets.planes.shape[1]

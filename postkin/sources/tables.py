@@ -119,5 +119,5 @@ class KeyedTable(LoadTable):
 
 
 def set_aside(rows: DataFrame, folder: Folder) -> None:
-    """Add rows that a job cannot use to a quarantine table."""
-    LoadTable(folder, rows.schema.toDDL()).append(rows)
+    """Add rows that a job cannot use to a plain Parquet table, where they can be looked into."""
+    rows.write.mode("append").parquet(folder.path)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from postkin.sources.folders import Folder
 from postkin.sources.tables import LoadTable
+from postkin.workspace import checkpointed_with_count
 
 
 def catch_up(writer: DataStreamWriter) -> None:
@@ -34,19 +35,16 @@ class MicroBatchJob(ABC):
 
     @abstractmethod
     def process(self, batch: DataFrame, load: int) -> None:
-        """Write one micro-batch, which is cached and not empty."""
+        """Write one micro-batch, which is not empty and can be read several times."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         checkpoint = self.folder / "checkpoint"
         first_load = self._first_load(checkpoint)
 
         def on_batch(batch: DataFrame, batch_number: int) -> None:
-            batch.persist()
-            try:
-                if batch.count():
-                    self.process(batch, first_load + batch_number)
-            finally:
-                batch.unpersist()
+            rows, n_rows = checkpointed_with_count(batch)
+            if n_rows:
+                self.process(rows, first_load + batch_number)
 
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
         return writer.option("checkpointLocation", (checkpoint / "progress").path).foreachBatch(on_batch)

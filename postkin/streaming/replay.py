@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from postkin.operators.groups import slice_number
+from postkin.operators.groups import slice_conditions
 from postkin.sources.folders import Folder
 from postkin.streaming.job import catch_up
 from postkin.workspace import fresh_path
@@ -23,7 +23,8 @@ class Replay:
 
     @classmethod
     def in_order(cls, rows: DataFrame, order: str, n_steps: int = DEFAULT_STEPS) -> "Replay":
-        return cls(rows, slice_number(rows, order, n_steps))
+        conditions = slice_conditions(rows, order, n_steps)
+        return cls(rows, F.coalesce(*[F.when(condition, step) for step, condition in enumerate(conditions)]))
 
     @classmethod
     def in_any_order(cls, rows: DataFrame, n_steps: int = DEFAULT_STEPS) -> "Replay":

@@ -3,16 +3,23 @@
 import math
 import os
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from functools import cache
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from postkin.functions.matrices import to_vectors
 from postkin.plans.sql import statement, with_definitions
 from postkin.schemas import TABLES
+from postkin.workspace import checkpointed
+
+# Settings under which a handful of rows still spans many partitions and many Arrow batches.
+SPREAD_THIN = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
 
 
 def sample_data(scale: str) -> str:
@@ -87,3 +94,23 @@ def settings(spark: SparkSession, changes: dict[str, object]) -> Iterator[None]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def final_plan(frame: DataFrame) -> str:
+    """Run a frame and return the plan that adaptive execution ended with."""
+    frame.collect()
+    with redirect_stdout(StringIO()) as text:
+        frame.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
+def vector_frame(spark: SparkSession, vectors: np.ndarray, **columns: Sequence) -> DataFrame:
+    """One row per vector, with an `id` that counts from 0, in several partitions."""
+    table = pa.table({"id": range(len(vectors)), "embedding": to_vectors(vectors.astype(np.float32)), **columns})
+    return checkpointed(spark.createDataFrame(table).repartition(3))
+
+
+def clustered_vectors(n_rows: int, n_subjects: int, dimension: int = 24, spread: float = 0.5, seed: int = 0) -> np.ndarray:
+    random = np.random.default_rng(seed)
+    subjects = random.standard_normal((n_subjects, dimension))
+    return (random.choice(subjects, n_rows) + spread * random.standard_normal((n_rows, dimension))).astype(np.float32)
