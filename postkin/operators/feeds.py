@@ -14,6 +14,8 @@ from postkin.operators.joins import lookup_join, with_keys_in
 from postkin.workspace import checkpointed, checkpointed_with
 
 FEED_SIZE = 5
+# Bounds the array of a viewer's tries. Whoever wants more posts than that draws from their full list.
+_MAX_TRIES = 10_000
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,8 @@ def draw_feeds(catalogue: Catalogue, wants: DataFrame, excluded: DataFrame, seed
     longer than their own posts and likes.
     """
     fields = catalogue.posts.drop("position").columns
-    positions = f"transform(sequence(1, 2 * n_wanted + 2), i -> pmod(xxhash64({seed}L, viewer_id, i), {max(catalogue.size, 1)}))"
+    position = f"pmod(xxhash64({seed}L, viewer_id, attempt), {max(catalogue.size, 1)})"
+    positions = f"transform(sequence(1, least(2 * n_wanted + 2, {_MAX_TRIES})), attempt -> {position})"
     tries = wants.selectExpr("viewer_id", f"posexplode(array_distinct({positions})) AS (turn, position)")
     hits = _open_to_viewer(tries.join(catalogue.posts, "position"), excluded)
     per_viewer = (

@@ -3,34 +3,62 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postkin.operators.joins import MAX_BROADCAST_ROWS, lookup_join
+from postkin.operators.joins import MAX_BROADCAST_ROWS, broadcast_up_to_limit, lookup_join
 from postkin.workspace import checkpointed, checkpointed_with, checkpointed_with_count, written
 
 
 def author_rank(
-    accepted: DataFrame, n_iterations: int = 20, damping: float = 0.85, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    accepted: DataFrame,
+    n_iterations: int = 20,
+    damping: float = 0.85,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    lane_links: int = 100_000,
 ) -> DataFrame:
     """Each user's `score`, and the likes that they received from others. Scores sum to 1.
 
     A score is what arrives over links plus a base that is equal for all. The base is simply the rest of
     the total, so users without outgoing links need no pass of their own.
+
+    Only scores move in an iteration. They are broadcast if there are few; otherwise the links are
+    partitioned once, those of a very active user in several lanes of about `lane_links` each.
     """
     votes = checkpointed(accepted.where("user_id != author").groupBy("user_id", "author").count())
-    ends = votes.selectExpr("stack(2, user_id, count, 0L, author, 0L, count) AS (user_id, given, received)")
-    degrees = ends.groupBy("user_id").agg(F.sum("given").alias("n_given"), F.sum("received").alias("n_received"))
-    users, n_users = checkpointed_with_count(degrees.withColumn("node", F.monotonically_increasing_id()))
-    targets = users.selectExpr("user_id AS author", "node AS target")
-    numbered = lookup_join(lookup_join(votes, users, ["user_id"]), targets, ["author"])
-    links = written(numbered.selectExpr("node", "target", f"{damping!r}D * count / n_given AS share"))
+    users, n_users = checkpointed_with_count(_users(votes, lane_links))
+    links = written(_links(votes, users, damping))
+    if n_users > max_broadcast_rows:
+        n_partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        links = links.repartition(n_partitions, "node", "lane").sortWithinPartitions("node", "lane").persist()
 
-    def with_score(rows: DataFrame, inflow: DataFrame, total_inflow: float) -> DataFrame:
-        side = F.broadcast(inflow) if n_users <= max_broadcast_rows else inflow
-        base = (1 - total_inflow) / max(n_users, 1)
-        return rows.join(side, "node", "left").withColumn("score", F.expr(f"coalesce(inflow, 0) + {base!r}D"))
+    def score(total_inflow: float) -> str:
+        return f"(coalesce(inflow, 0) + {(1 - total_inflow) / max(n_users, 1)!r}D)"
 
-    inflow, total_inflow = users.selectExpr("node", "0D AS inflow").limit(0), 0.0
+    inflow, total_inflow = users.selectExpr("node", "n_lanes", "0D AS inflow").limit(0), 0.0
     for _ in range(n_iterations):
-        per_target = with_score(links, inflow, total_inflow).groupBy(F.col("target").alias("node"))
-        received = per_target.agg(F.expr("sum(share * score) AS inflow"))
+        per_lane = inflow.selectExpr("node", "explode(sequence(0L, n_lanes - 1)) AS lane", "inflow")
+        received = (
+            links.join(broadcast_up_to_limit(per_lane, n_users, max_broadcast_rows), ["node", "lane"], "left")
+            .groupBy(F.col("target").alias("node"), F.col("target_lanes").alias("n_lanes"))
+            .agg(F.expr(f"sum(share * {score(total_inflow)}) AS inflow"))
+        )
         inflow, total_inflow = checkpointed_with(received, F.expr("coalesce(sum(inflow), 0)"))
-    return with_score(users, inflow, total_inflow).select("user_id", "score", "n_received")
+    links.unpersist()
+    return users.join(inflow, "node", "left").selectExpr("user_id", f"{score(total_inflow)} AS score", "n_received")
+
+
+def _users(votes: DataFrame, lane_links: int) -> DataFrame:
+    """Everyone at either end of a link, with a `node` number that is cheaper to join on than their name."""
+    ends = votes.selectExpr("stack(2, user_id, count, 0L, author, 0L, count) AS (user_id, given, received)")
+    degrees = ends.groupBy("user_id").agg(F.sum("given").alias("n_given"), F.sum("received").alias("n_received"))
+    return degrees.selectExpr("*", "monotonically_increasing_id() AS node", f"n_given div {lane_links} + 1 AS n_lanes")
+
+
+def _links(votes: DataFrame, users: DataFrame, damping: float) -> DataFrame:
+    """The `share` of its score that each node passes to each `target`."""
+    targets = users.selectExpr("user_id AS author", "node AS target", "n_lanes AS target_lanes")
+    return lookup_join(lookup_join(votes, users, ["user_id"]), targets, ["author"]).selectExpr(
+        "node",
+        "pmod(xxhash64(target), n_lanes) AS lane",
+        "target",
+        "target_lanes",
+        f"{damping!r}D * count / n_given AS share",
+    )

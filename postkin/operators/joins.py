@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postkin.workspace import checkpointed_with_count
+from postkin.workspace import checkpointed_with, checkpointed_with_count
 
 # Rows of a few short columns; some tens of megabytes as a hash table.
 MAX_BROADCAST_ROWS = 500_000
@@ -27,8 +27,15 @@ def with_keys_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def pick_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`with_keys_in` for a very large table: the keys are counted first, and if few, it is not shuffled."""
-    return lookup_join(table, broadcast_if_small(wanted.select(*keys).distinct()), keys, "left_semi")
+    """`with_keys_in` for a very large table, at the price of computing the wanted keys first.
+
+    Their range lets the scan skip files, and if they are few, the table is not shuffled.
+    """
+    ranges = [F.expr(f"array(min({key}), max({key}))") for key in keys]
+    distinct, (n_keys, *bounds) = checkpointed_with(wanted.select(*keys).distinct(), F.struct(F.count("*"), *ranges))
+    for key, (lowest, highest) in zip(keys, bounds):
+        table = table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    return lookup_join(table, broadcast_up_to_limit(distinct, n_keys), keys, "left_semi")
 
 
 def prune_scan(stored: DataFrame, wanted: DataFrame, key: str, max_keys: int = 256) -> DataFrame:
@@ -40,19 +47,14 @@ def prune_scan(stored: DataFrame, wanted: DataFrame, key: str, max_keys: int = 2
     return stored if len(literals) > max_keys else stored.where(f"{key} IN ({', '.join(literals) or 'NULL'})")
 
 
-def not_yet_in(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the rows of a batch whose keys a much larger history lacks.
-
-    A plain anti join would shuffle the history. Narrowing it to the batch's keys first lets Spark only
-    scan it whenever those keys are few enough to broadcast.
-    """
-    return batch.join(with_keys_in(history.select(*keys), batch, keys), list(keys), "left_anti")
+def broadcast_up_to_limit(rows: DataFrame, n_rows: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark narrow rows for broadcast if their known count allows it."""
+    return F.broadcast(rows) if n_rows <= max_rows else rows
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute narrow `rows` once and mark them for broadcast if their count allows it."""
-    saved, n_rows = checkpointed_with_count(rows)
-    return F.broadcast(saved) if n_rows <= max_rows else saved
+    """Compute and count narrow rows, and mark them for broadcast if they are few enough."""
+    return broadcast_up_to_limit(*checkpointed_with_count(rows), max_rows)
 
 
 def join_list_heads(requests: DataFrame, lists: DataFrame, key: str, depth: Column) -> DataFrame:

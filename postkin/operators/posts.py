@@ -21,6 +21,11 @@ def classify_records(records: DataFrame) -> DataFrame:
     return records.withColumn("status", status)
 
 
+def incomplete_records(classified: DataFrame) -> DataFrame:
+    """The records that lack an author or a text. A blank text is no fault; it just makes no post."""
+    return classified.where("status IN ('no_text', 'no_author')")
+
+
 def clean_text(rows: DataFrame, column: str = "text") -> DataFrame:
     """Strip outer white space and drop the rows of which nothing remains."""
     return rows.withColumn(column, strip(column)).where(F.col(column) != "")

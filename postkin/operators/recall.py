@@ -38,27 +38,35 @@ def lsh_recall(
         exploded = rows.selectExpr(f"struct(codes) AS {side}", "posexplode(codes) AS (table, code)")
         return exploded.withColumn("code", F.shiftright("code", KEY_BITS - shortest))
 
-    def first_shared_table(n_bits: int) -> str:
-        agrees = "WHEN (left.codes[{0}] ^ right.codes[{0}]) < {1} THEN {0}"
-        return f"CASE {' '.join(agrees.format(table, 1 << (KEY_BITS - n_bits)) for table in range(most_tables))} END"
+    def compared(pairs: DataFrame) -> DataFrame:
+        """Add the bits in which each table's codes differ, and per key length the first table that agrees."""
+        tables = range(most_tables)
+        differences = {f"off_{table}": F.expr(f"get(left.codes, {table}) ^ get(right.codes, {table})") for table in tables}
+        agrees = "WHEN off_{0} < {1} THEN {0}"
+        firsts = [
+            f"CASE {' '.join(agrees.format(table, 1 << (KEY_BITS - n_bits)) for table in tables)} END AS first_{n_bits}"
+            for n_bits in key_lengths
+        ]
+        return pairs.withColumns(differences).selectExpr("table", *firsts)
 
     corpus, probes = hashed(posts, "tweet_id"), hashed(queries, "query_id")
     meetings = per_table(corpus, "right").join(broadcast_if_small(per_table(probes, "left")), ["table", "code"])
-    candidates = meetings.where(f"table = {first_shared_table(shortest)}")
-    firsts = [f"{first_shared_table(n_bits)} AS first_{n_bits}" for n_bits in key_lengths]
-    evidence = candidates.selectExpr("false AS is_true", *firsts).unionByName(
-        nearest_overall(probes, corpus, k).selectExpr("true AS is_true", *firsts)
-    )
+    truth = nearest_overall(probes, corpus, k).withColumn("table", F.lit(None))
+    evidence = compared(meetings).unionByName(compared(truth))
+    # A candidate counts in the first table in which it meets the query, and in no later one.
+    kind = f"CASE WHEN table IS NULL THEN 'true' WHEN table = first_{shortest} THEN 'candidate' END"
+    evidence = evidence.withColumn("kind", F.expr(kind)).drop("table")
     patterns = evidence.groupBy(*evidence.columns).count()
     nothing = patterns.sparkSession.range(1).selectExpr("0L AS count")
     each_setting = ", ".join(f"{n_bits}, {n_tables}, first_{n_bits} < {n_tables}" for n_bits, n_tables in settings)
     return (
         patterns.unionByName(nothing, allowMissingColumns=True)
-        .selectExpr("is_true", "count", f"stack({len(settings)}, {each_setting}) AS (n_bits, n_tables, is_met)")
+        .selectExpr("kind", "count", f"stack({len(settings)}, {each_setting}) AS (n_bits, n_tables, is_met)")
         .groupBy("n_bits", "n_tables")
         .agg(
-            F.expr("sum(if(is_met AND NOT is_true, count, 0)) AS n_candidates"),
-            F.expr("sum(if(is_met AND is_true, count, 0)) AS n_found"),
-            F.expr("try_divide(sum(if(is_met AND is_true, count, 0)), sum(if(is_true, count, 0))) AS recall"),
+            F.expr("sum(if(is_met AND kind = 'candidate', count, 0)) AS n_candidates"),
+            F.expr("sum(if(is_met AND kind = 'true', count, 0)) AS n_found"),
+            F.expr("sum(if(kind = 'true', count, 0)) AS n_true"),
         )
+        .selectExpr("n_bits", "n_tables", "n_candidates", "n_found", "try_divide(n_found, n_true) AS recall")
     )

@@ -11,9 +11,9 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postkin.operators.edges import edges_from, pairs_of_post
+from postkin.operators.edges import edges_from, orient_pairs, pairs_of_post
 from postkin.operators.groups import ordered_list, top_per_group
-from postkin.operators.joins import join_list_heads, lookup_join
+from postkin.operators.joins import broadcast_if_small, join_list_heads, lookup_join
 from postkin.operators.posts import first_lines
 from postkin.operators.search import bucket_edges
 from postkin.workspace import checkpointed
@@ -21,7 +21,7 @@ from postkin.workspace import checkpointed
 DEFAULT_TOP_K = 5
 
 
-def shortlist(edges: DataFrame, k: int, with_via: bool = False) -> DataFrame:
+def shortlist(edges: DataFrame, k: int, *, own_k: str | None = None, with_via: bool = False) -> DataFrame:
     """Per seed, the few offers from which every user's best `k` authors follow.
 
     An id can have several owners, and a user loses the offers on which they are the owner or the author.
@@ -29,19 +29,23 @@ def shortlist(edges: DataFrame, k: int, with_via: bool = False) -> DataFrame:
     at most `k + 3` offers, and any `2k - 1` others name `k` authors: `3k + 2` offers in all.
 
     Each has its `position` in the list and its `owner_rank`; `with_via` adds the post that earned it.
+    `own_k` names a column in which a seed can ask for fewer than `k` authors.
     """
     via = [F.expr("min(struct(-similarity, other_tweet_id)).other_tweet_id AS via_tweet_id")] if with_via else []
     order = [F.desc("score"), "recommended_user", *(["via_tweet_id"] if with_via else []), "post_owner"]
-    per_offer = edges.groupBy("seed_tweet_id", "post_owner", "recommended_user")
-    offers = per_offer.agg(F.max("similarity").alias("score"), *via)
+    per_offer = edges.groupBy("seed_tweet_id", "post_owner", "recommended_user", *([own_k] if own_k else []))
+    offers, wanted = per_offer.agg(F.max("similarity").alias("score"), *via), own_k or k
+
     offers = top_per_group(offers, ["seed_tweet_id", "post_owner"], order, k + 1, "owner_rank")
+    offers = offers.where(f"owner_rank <= {wanted} + 1L")
     offers = top_per_group(offers, ["seed_tweet_id", "recommended_user"], order, 2).drop("rank")
-    return top_per_group(offers, ["seed_tweet_id"], order, 3 * k + 2, "position")
+    offers = top_per_group(offers, ["seed_tweet_id"], order, 3 * k + 2, "position")
+    return offers.where(f"position <= 3L * {wanted} + 2")
 
 
 def serving_table(edges: DataFrame, k: int = DEFAULT_TOP_K, with_via: bool = False) -> DataFrame:
     """Each seed's shortlist as one array of `offers`, which makes a request for up to `k` authors a lookup."""
-    rows = shortlist(edges, k, with_via)
+    rows = shortlist(edges, k, with_via=with_via)
     offer = F.struct(*rows.drop("seed_tweet_id", "position", "owner_rank").columns)
     return rows.groupBy("seed_tweet_id").agg(ordered_list(offer, "position").alias("offers"))
 
@@ -51,11 +55,12 @@ def look_up_answers(asks: DataFrame, serving: DataFrame, k: int = DEFAULT_TOP_K)
     if k < 0:
         raise ValueError("k must not be negative")
     allowed = "filter(coalesce(offers, array()), o -> o.post_owner != user_id AND o.recommended_user != user_id)"
-    best_per_author = "filter(allowed, (o, i) -> array_position(allowed.recommended_user, o.recommended_user) = i + 1)"
+    answer = f"transform(slice(array_distinct(names), 1, {k}), name -> allowed[array_position(names, name) - 1])"
     return (
         lookup_join(asks, serving, ["seed_tweet_id"], "left")
         .selectExpr(*asks.columns, f"{allowed} AS allowed")
-        .selectExpr(*asks.columns, f"slice({best_per_author}, 1, {k}) AS answer")
+        .selectExpr("*", "allowed.recommended_user AS names")
+        .selectExpr(*asks.columns, f"{answer} AS answer")
     )
 
 
@@ -118,14 +123,16 @@ def answerable_requests(requests: DataFrame) -> tuple[DataFrame, int]:
 def recommend_for_requests(requests: DataFrame, pairs: DataFrame) -> DataFrame:
     """The best authors for a table of requests, each with its own `top_k`.
 
-    As nothing bounds `top_k`, shortlists stay rows here instead of being packed into arrays. They are
-    made for the largest `top_k`, and each offer meets only the requests that are deep enough to need it.
+    As nothing bounds `top_k`, shortlists stay rows here instead of being packed into arrays. Each is made
+    for its seed's largest `top_k`, and an offer meets only the requests that are deep enough to need it.
     """
     asks, largest_k = answerable_requests(requests)
+    depths = asks.groupBy("seed_tweet_id").agg(F.max("top_k").alias("seed_k"))
+    edges = lookup_join(orient_pairs(pairs), broadcast_if_small(depths), ["seed_tweet_id"])
     # The bounds of `shortlist`, solved for k. No user owns more of the offers so far than the highest owner rank.
     most_owned = "max(owner_rank) OVER (PARTITION BY seed_tweet_id ORDER BY position)"
     least_k = F.expr(f"greatest(1, owner_rank - 1, (position - {most_owned}) div 2)")
-    offers = shortlist(edges_from(pairs, asks), largest_k).withColumn("position", least_k)
+    offers = shortlist(edges, largest_k, own_k="seed_k").withColumn("position", least_k)
     scores = (
         join_list_heads(asks, offers, "seed_tweet_id", F.col("top_k"))
         .where("post_owner != user_id AND recommended_user != user_id")

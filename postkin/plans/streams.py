@@ -6,19 +6,23 @@ from pyspark.sql import functions as F
 from postkin.functions.encoders import DEFAULT_ENCODER, Encoder
 from postkin.operators.edges import pair_degrees
 from postkin.operators.groups import slices
+from postkin.operators.messages import decode_messages
 from postkin.operators.pairs import Scope
 from postkin.schemas import POST_COLUMNS
+from postkin.sources.csv_export import NUMBERED_COLUMNS, stream_exports, write_numbered_export
 from postkin.sources.datasets import Dataset
 from postkin.sources.folders import output_folder
 from postkin.sources.post_log import PostLog
 from postkin.sources.similarities import read_similarities
 from postkin.sources.similarity_store import SimilarityStore
+from postkin.sources.topic import FolderTopic
 from postkin.streaming.activity import LikeRecorder, LiveFeeds, activity
 from postkin.streaming.drill import recovery_drill
 from postkin.streaming.ingest import Enricher, LogFollower, RawArchive
 from postkin.streaming.job import MicroBatchJob, catch_up
 from postkin.streaming.monitoring import DelayPercentiles, IngestMetrics
 from postkin.streaming.profiles import ProfileKeeper
+from postkin.streaming.publishing import ExportPublisher
 from postkin.streaming.replay import DEFAULT_STEPS, Replay, play
 from postkin.streaming.serving import LiveRecommendations, TopAuthors
 from postkin.streaming.similarity import SuppliedVectorSimilarity, TextSimilarity
@@ -50,6 +54,17 @@ def stream_similarity_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return SimilarityStore(folder).batch_totals()
 
 
+def stream_publish_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the CSV export as its files land, and return the posts that the topic then holds."""
+    folder = output_folder(spark, None, "publisher")
+    exports, topic = folder / "exports", FolderTopic(folder / "topic")
+    writer = ExportPublisher(folder, topic, PostLog(folder / "log")).writer(stream_exports(exports, NUMBERED_COLUMNS))
+    for number, records in enumerate(slices(Dataset(spark, data_dir)["csv_records"], "record_id", DEFAULT_STEPS)):
+        write_numbered_export(records, exports / f"export-{number}")
+        catch_up(writer)
+    return decode_messages(topic.read()).select(*POST_COLUMNS)
+
+
 def follow_post_log(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Follow a JSON-lines log while it grows, and pass on each post once."""
     folder = output_folder(spark, out, "follower")

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from postkin.sources.folders import Folder
@@ -12,25 +13,33 @@ from postkin.sources.folders import Folder
 EXPORT_COLUMNS = ("Username", "Text", "Reposts", "Likes", "Posted")
 NUMBERED_COLUMNS = ("record_id", *EXPORT_COLUMNS)
 
+# A quote is escaped by doubling it, and no other character is special.
+_RFC_4180 = {"multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_FIELDS = ("Username AS user_id", "Text AS text")
+_FILE = "_metadata.file_path AS file"
 
-def read_export(
-    folder: Folder, columns: Sequence[str] = EXPORT_COLUMNS, user_column: str = "Username", text_column: str = "Text"
-) -> DataFrame:
+
+def read_export(folder: Folder, columns: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
     """The `record_id`, `user_id` and `text` of each record. Empty and absent fields are null.
 
     Files whose header is not `columns` are refused. Unless they have a `record_id` column, that id is
     the record's file and its place there. A field may hold line breaks, which in a file with CRLF line
     ends are read as LF. One file therefore cannot be split over tasks: deliver a large export as many.
     """
-    schema = StructType([StructField(name, StringType()) for name in columns])
-    reader = folder.spark.read.schema(schema).options(header=True, enforceSchema=False, multiLine=True, escape='"')
+    records = _scan(folder.spark.read, folder, columns)
     if "record_id" in columns:
-        record_id = F.col("record_id").cast("bigint")
-    else:
-        record_id = F.struct("_metadata.file_path", F.monotonically_increasing_id().alias("place"))
-    return reader.csv(folder.path).select(
-        record_id.alias("record_id"), F.col(user_column).alias("user_id"), F.col(text_column).alias("text")
-    )
+        return records.selectExpr("bigint(record_id) AS record_id", *_FIELDS)
+    return with_record_ids(records.selectExpr(_FILE, *_FIELDS))
+
+
+def stream_exports(folder: Folder, columns: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
+    """The records of the files that land in a folder. `with_record_ids` orders those of one micro-batch."""
+    return _scan(folder.spark.readStream, folder.create(), columns).selectExpr(_FILE, *_FIELDS)
+
+
+def with_record_ids(records: DataFrame) -> DataFrame:
+    """Order freshly scanned records: by their file, which one task reads from start to end."""
+    return records.selectExpr("struct(file, monotonically_increasing_id() AS place) AS record_id", "user_id", "text")
 
 
 def write_numbered_export(records: DataFrame, folder: Folder) -> None:
@@ -44,3 +53,9 @@ def write_numbered_export(records: DataFrame, folder: Folder) -> None:
     files = lines.unionByName(headers, allowMissingColumns=True).repartition("file")
     header_first = files.sortWithinPartitions("file", F.asc_nulls_first("record_id")).select("file", "line")
     header_first.write.partitionBy("file").text(folder.path)
+
+
+def _scan(reader: DataFrameReader | DataStreamReader, folder: Folder, columns: Sequence[str]) -> DataFrame:
+    schema = StructType([StructField(name, StringType()) for name in columns])
+    with_checked_header = reader.schema(schema).options(header=True, enforceSchema=False)
+    return with_checked_header.options(recursiveFileLookup=True, **_RFC_4180).csv(folder.path)

@@ -1,7 +1,8 @@
 """The post log: a folder of JSON-lines files that only grows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from postkin.functions.messages import post_json
 from postkin.schemas import POST, POST_COLUMNS
@@ -44,7 +45,7 @@ class PostLog:
         self.folder.create()
         return self._scan(self.folder.spark.readStream)
 
-    def _scan(self, reader) -> DataFrame:
+    def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         lines = reader.schema(POST).options(recursiveFileLookup=True, mode="FAILFAST").json(self.folder.path)
         return lines.selectExpr(*POST_COLUMNS, _FILE_PLACE)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postkin.operators.messages import encode_posts
-from postkin.operators.posts import classify_records, posts_from_records
+from postkin.operators.posts import classify_records, incomplete_records, posts_from_records
 from postkin.sources.folders import Folder
 from postkin.sources.post_log import PostLog
 from postkin.sources.tables import set_aside
@@ -14,16 +14,20 @@ from postkin.sources.topic import Topic
 from postkin.workspace import checkpointed
 
 
+def next_post_id(published: DataFrame) -> int:
+    """Ids continue from the clock in milliseconds or from the highest id so far, whichever is later."""
+    highest = published.agg(F.max("tweet_id")).first()[0] or 0
+    return max(highest + 1, time.time_ns() // 1_000_000)
+
+
 def publish(records: DataFrame, topic: Topic, log: PostLog, rejects: Folder) -> DataFrame:
     """Turn export records into posts, send them to the topic and the log, and return them.
 
-    Ids continue from the clock in milliseconds or from the log's highest id, whichever is later. The log is
-    written first, so that republishing it can make up for a stop between the two writes.
+    The log is written first, so that republishing it can make up for a stop between the two writes.
     """
     classified = checkpointed(classify_records(records))
-    set_aside(classified.where("status IN ('no_text', 'no_author')"), rejects)
-    highest_id = log.read().agg(F.max("tweet_id")).first()[0] or 0
-    posts = posts_from_records(classified, max(highest_id + 1, time.time_ns() // 1_000_000))
+    set_aside(incomplete_records(classified), rejects)
+    posts = posts_from_records(classified, next_post_id(log.read()))
     log.append(posts)
     topic.publish(encode_posts(posts))
     return posts

@@ -27,7 +27,7 @@ class SimilarityStore:
         self.dimension = self.buckets.planes.shape[1]
 
     def add(self, new_posts: DataFrame, load: int) -> None:
-        """Hash, pair and store distinct posts that the store does not have; see `BucketTable.unseen`."""
+        """Hash, pair and store distinct posts that the store does not have; see `LoadTable.unseen`."""
         if self.buckets.has_load(load):
             return
         batch, n_posts = checkpointed_with_count(self.buckets.hashed(new_posts))

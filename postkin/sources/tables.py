@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postkin.operators.groups import last_per_key
-from postkin.operators.joins import with_keys_in
+from postkin.operators.joins import pick_keys
 from postkin.sources.folders import Folder
 
 
@@ -48,6 +48,14 @@ class LoadTable:
             return self.read()
         return self.folder.spark.read.option("mergeSchema", True).parquet(self._rows().path)
 
+    def matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose keys occur in `wanted`. For a batch of ordinary size the table is only scanned."""
+        return self.read() if self.last_load() is None else pick_keys(self.read(), wanted, keys)
+
+    def unseen(self, posts: DataFrame) -> DataFrame:
+        """The posts whose `tweet_id` the table does not have yet."""
+        return posts.join(self.matching(posts, ["tweet_id"]), "tweet_id", "left_anti")
+
     def append(self, rows: DataFrame, load: int | None = None) -> None:
         """Add the rows as the next load. Naming the `load` makes a retry harmless: it is added once."""
         if load is None:
@@ -70,6 +78,10 @@ class LoadTable:
         with self._next_version(rows):
             pass
 
+    def compact(self) -> None:
+        """Merge all loads into one with files of a good size, to keep reads cheap."""
+        self.rewrite(self.read().drop("load").hint("rebalance"))
+
     @contextmanager
     def _next_version(self, rows: DataFrame) -> Iterator[Folder]:
         """Write `rows` as a new version, which the block may add to before it appears.
@@ -104,14 +116,14 @@ class KeyedTable(LoadTable):
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows for the keys in `wanted`."""
-        return self._latest(with_keys_in(self.read(), wanted, self.keys))
+        return self._latest(self.matching(wanted, self.keys))
 
     def upsert(self, rows: DataFrame, load: int | None = None) -> None:
         """Add or replace one row per key."""
         self.append(rows, load)
 
     def compact(self) -> None:
-        """Drop the replaced rows, to keep reads cheap."""
+        """Merge all loads into one, dropping the replaced rows."""
         self.rewrite(self.current())
 
     def _latest(self, rows: DataFrame) -> DataFrame:

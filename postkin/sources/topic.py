@@ -3,8 +3,9 @@
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from postkin.schemas import MESSAGE
 from postkin.sources.folders import Folder
@@ -50,7 +51,7 @@ class FolderTopic:
     def stream(self) -> DataFrame:
         return self._scan(self.folder.spark.readStream)
 
-    def _scan(self, reader) -> DataFrame:
+    def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         return reader.schema(MESSAGE).option("recursiveFileLookup", True).parquet(self.folder.create().path)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postkin.operators.feeds import FEED_SIZE, Catalogue, draw_feeds, liked_posts
 from postkin.operators.groups import assign_ids, ordered_list
-from postkin.operators.joins import lookup_join, not_yet_in, with_keys_in
+from postkin.operators.joins import lookup_join
 from postkin.operators.likes import first_likes
 from postkin.operators.posts import first_lines
 from postkin.schemas import LIKE
@@ -20,9 +20,8 @@ def activity(log: DataFrame, events: DataFrame) -> DataFrame:
     return log.drop("text").unionByName(events, allowMissingColumns=True)
 
 
-def _new_posts(batch: DataFrame, known: LoadTable) -> DataFrame:
-    posts = first_lines(batch.where("line_id IS NOT NULL")).selectExpr("tweet_id", "user_id AS author", "logged_at")
-    return not_yet_in(posts, known.read(), ["tweet_id"])
+def _posts(batch: DataFrame) -> DataFrame:
+    return first_lines(batch.where("line_id IS NOT NULL")).selectExpr("tweet_id", "user_id AS author", "logged_at")
 
 
 def _like_events(batch: DataFrame) -> DataFrame:
@@ -44,9 +43,10 @@ class LikeRecorder(MicroBatchJob):
         super().__init__(folder, self.accepted, self.held, self.posts)
 
     def process(self, batch: DataFrame, load: int) -> None:
-        new_posts, events = checkpointed(_new_posts(batch, self.posts)), _like_events(batch)
-        released = with_keys_in(self.held.read().drop("load"), new_posts, ["tweet_id"])
-        posts = new_posts.unionByName(with_keys_in(self.posts.read().drop("load"), events, ["tweet_id"]))
+        known = checkpointed(self.posts.matching(batch, ["tweet_id"]).drop("load"))
+        new_posts = checkpointed(_posts(batch).join(known, "tweet_id", "left_anti"))
+        events, posts = _like_events(batch), new_posts.unionByName(known)
+        released = self.held.matching(new_posts, ["tweet_id"]).drop("load")
         likes = checkpointed(lookup_join(first_likes(events.unionByName(released)), posts, ["tweet_id"], "left"))
 
         matched = likes.where("author IS NOT NULL")
@@ -74,13 +74,14 @@ class LiveFeeds(MicroBatchJob):
     def process(self, batch: DataFrame, load: int) -> None:
         earlier = self.posts.read().drop("load")
         n_earlier = earlier.count()
-        new_posts, n_new = assign_ids(_new_posts(batch, self.posts).drop("logged_at"), ["tweet_id"], "position", n_earlier)
+        unseen = self.posts.unseen(_posts(batch).drop("logged_at"))
+        new_posts, n_new = assign_ids(unseen, ["tweet_id"], "position", n_earlier)
         catalogue = Catalogue(new_posts.unionByName(earlier), n_earlier + n_new)
 
         likes = liked_posts(_like_events(batch)).dropna().distinct()
         gaps = checkpointed(self._feeds_with_gaps(batch, likes))
         shown = gaps.selectExpr("viewer_id", "explode(kept.tweet_id) AS tweet_id")
-        excluded = likes.unionByName(shown).unionByName(with_keys_in(self.liked.read().drop("load"), gaps, ["viewer_id"]))
+        excluded = likes.unionByName(shown).unionByName(self.liked.matching(gaps, ["viewer_id"]).drop("load"))
         drawn = draw_feeds(catalogue, gaps, excluded, seed=(self._seed << 32) + load)
         added = drawn.groupBy("viewer_id").agg(ordered_list(F.struct("tweet_id", "author"), "slot").alias("added"))
         refilled = gaps.join(added, "viewer_id", "left").selectExpr("viewer_id", "concat(kept, coalesce(added, array())) AS feed")

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from postkin.functions.encoders import DEFAULT_ENCODER, Encoder
 from postkin.operators.buckets import hash_posts
-from postkin.operators.joins import not_yet_in
 from postkin.operators.messages import decode_messages, rejected_messages, valid_posts
 from postkin.operators.posts import embed_posts, first_lines
 from postkin.schemas import MESSAGE, POST, POST_COLUMNS, REJECTED_MESSAGE
@@ -62,7 +61,7 @@ class LogFollower(MicroBatchJob):
 
     def process(self, batch: DataFrame, load: int) -> None:
         posts = first_lines(with_line_ids(batch)).select(*POST_COLUMNS)
-        self.posts.append(not_yet_in(posts, self.posts.read(), ["tweet_id"]), load)
+        self.posts.append(self.posts.unseen(posts), load)
 
     def result(self) -> DataFrame:
         return self.posts.read().drop("load")

@@ -27,7 +27,7 @@ class MicroBatchJob(ABC):
 
     def __init__(self, folder: Folder, *tables: LoadTable):
         self.folder = folder
-        self._tables = tables
+        self._tables = list(tables)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that is a streaming plan."""
@@ -49,6 +49,11 @@ class MicroBatchJob(ABC):
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
         return writer.option("checkpointLocation", (checkpoint / "progress").path).foreachBatch(on_batch)
 
+    def compact(self) -> None:
+        """Merge the loads of all tables. Run it now and then, while the job is stopped."""
+        for table in self._tables:
+            table.compact()
+
     def _first_load(self, checkpoint: Folder) -> int:
         """A new checkpoint counts from zero again, so it notes the load from which it extends the tables."""
         if not checkpoint.numbers("first_load="):

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from postkin.operators.joins import not_yet_in
 from postkin.operators.profiles import profiles_from_sums
 from postkin.operators.vectors import merge_sums, sum_unit_vectors, vector_posts
 from postkin.schemas import DIMENSION
@@ -22,7 +21,7 @@ class ProfileKeeper(MicroBatchJob):
         super().__init__(folder, self.sums, self.counted)
 
     def process(self, batch: DataFrame, load: int) -> None:
-        posts = checkpointed(not_yet_in(vector_posts(batch, self._dimension), self.counted.read(), ["tweet_id"]))
+        posts = checkpointed(self.counted.unseen(vector_posts(batch, self._dimension)))
         terms = sum_unit_vectors(posts, "user_id").unionByName(self.sums.lookup(posts))
         self.sums.upsert(merge_sums(terms, "user_id"), load)
         self.counted.append(posts.select("tweet_id"), load)

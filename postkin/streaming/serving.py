@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postkin.operators.edges import orient_pairs
 from postkin.operators.groups import ordered_list, top_per_group
-from postkin.operators.joins import with_keys_in
+from postkin.operators.joins import pick_keys, with_keys_in
 from postkin.operators.likes import first_likes, latest_likes
 from postkin.operators.recommend import DEFAULT_TOP_K, look_up_answers, serving_table
 from postkin.schemas import LIKE
@@ -31,13 +31,13 @@ class LiveRecommendations(MicroBatchJob):
         super().__init__(folder, self.lists, self.likes)
 
     def process(self, batch: DataFrame, load: int) -> None:
-        known_ids = with_keys_in(self._logged_ids, batch, ["tweet_id"])
+        known_ids = pick_keys(self._logged_ids, batch, ["tweet_id"])
         fresh = checkpointed(with_keys_in(first_likes(batch), known_ids, ["tweet_id"]))
-        earlier = with_keys_in(self.likes.read().drop("load"), fresh, ["user_id"])
+        earlier = self.likes.matching(fresh, ["user_id"]).drop("load")
         seeds = latest_likes(first_likes(fresh.unionByName(earlier))).select("user_id", "seed_tweet_id")
         changed = checkpointed(seeds.join(self.lists.lookup(fresh), seeds.columns, "left_anti"))
 
-        answers = look_up_answers(changed, with_keys_in(self._serving, changed, ["seed_tweet_id"]), self._k)
+        answers = look_up_answers(changed, pick_keys(self._serving, changed, ["seed_tweet_id"]), self._k)
         self.lists.upsert(answers.selectExpr("user_id", "seed_tweet_id", "answer.recommended_user AS recommended"), load)
         self.likes.append(fresh, load)
 

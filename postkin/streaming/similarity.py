@@ -45,6 +45,7 @@ class SuppliedVectorSimilarity(TextSimilarity):
     def __init__(self, store: SimilarityStore, delivered: DataFrame):
         super().__init__(store)
         self.without_vector = LoadTable(store.folder / "without_vector", POST)
+        self._tables.append(self.without_vector)
         self._delivered = delivered.select("row_id", "tweet_id", "embedding")
 
     def with_embeddings(self, posts: DataFrame, load: int) -> DataFrame:

@@ -62,6 +62,13 @@ def publish_posts(result, data_dir):
     assert ids == sorted(set(ids))
 
 
+@check
+def stream_publish_posts(result, data_dir):
+    kept = sql_rows(data_dir, "SELECT user_id, clean_text FROM export_records WHERE user_id NOT NULL AND clean_text <> ''")
+    assert_rows(result.drop("tweet_id"), kept)
+    assert len(set(rows_of(result, "tweet_id"))) == len(kept)
+
+
 @check
 def republish_log(result, data_dir):
     missing = "SELECT tweet_id, user_id, text FROM first_lines ANTI JOIN valid_messages USING (tweet_id) WHERE text NOT NULL"

@@ -108,12 +108,11 @@ def test_tiles_score_each_pair_once_however_buckets_are_cut(spark, block_rows):
 
 
 def test_one_crowded_bucket_spreads_over_all_tasks(spark):
-    rows = vector_frame(spark, clustered_vectors(400, 1), bucket=[0] * 400)
-    with settings(spark, SPREAD_THIN):
-        per_task = score_within(rows, every_pair, block_rows=20).groupBy(F.spark_partition_id()).count()
-        loads = [load for _, load in rows_of(per_task)]
-    assert sum(loads) == 400 * 399 // 2
-    assert max(loads) < sum(loads) / 4
+    rows = vector_frame(spark, clustered_vectors(3000, 1), bucket=[0] * 3000)
+    per_task = score_within(rows, every_pair, block_rows=100).groupBy(F.spark_partition_id()).count()
+    loads = [load for _, load in rows_of(per_task)]
+    assert sum(loads) == 3000 * 2999 // 2
+    assert len(loads) >= min(8, spark.sparkContext.defaultParallelism) and max(loads) < 1.2 * min(loads)
 
 
 def test_a_pair_comes_once_from_however_many_tables_hold_it(spark):

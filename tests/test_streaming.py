@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from postkin.operators.messages import encode_posts
+from postkin.operators.messages import decode_messages, encode_posts
 from postkin.schemas import LIKE, PAIR, POST, TABLES, VECTOR
+from postkin.sources.csv_export import stream_exports
 from postkin.sources.post_log import PostLog
 from postkin.sources.similarity_store import SimilarityStore
 from postkin.sources.topic import FolderTopic
@@ -18,6 +19,7 @@ from postkin.streaming.ingest import LogFollower
 from postkin.streaming.job import catch_up
 from postkin.streaming.monitoring import IngestMetrics
 from postkin.streaming.profiles import ProfileKeeper
+from postkin.streaming.publishing import ExportPublisher
 from postkin.streaming.replay import Replay, play
 from postkin.streaming.serving import LiveRecommendations
 from postkin.streaming.similarity import TextSimilarity
@@ -57,6 +59,21 @@ def crash_and_resume(writer) -> None:
     catch_up(writer)
 
 
+def test_the_publisher_sends_the_same_posts_after_a_stop_between_log_and_topic(folder, tmp_path, monkeypatch):
+    topic, log = FolderTopic(folder / "topic"), PostLog(folder / "log")
+    job = ExportPublisher(folder, topic, log)
+    writer = job.writer(stream_exports(folder / "exports"))
+    for name, records in [("first", "ann,one\n,no author\nbob,two"), ("second", "cat,three")]:
+        (tmp_path / "exports" / f"{name}.csv").write_text(f"Username,Text,Reposts,Likes,Posted\n{records}\n")
+        fail_once(monkeypatch, log, after_writing=True)
+        crash_and_resume(writer)
+        job.compact()
+    logged = rows_of(log.read().drop("line_id"))
+    assert [text for _, _, text in logged] == ["one", "two", "three"]
+    assert_rows(decode_messages(topic.read()).select("tweet_id", "user_id", "text"), logged)
+    assert_rows(job.rejects.read().select("text", "status"), [("no author", "no_author")])
+
+
 def test_the_follower_waits_for_a_log_and_remembers_ids_across_restarts(spark, folder):
     log = PostLog(folder / "log")
     catch_up(LogFollower(folder).writer(log.stream()))
