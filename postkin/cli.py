@@ -19,7 +19,7 @@ from postkin.sources.csv_export import EXPORT_COLUMNS, read_export
 from postkin.sources.folders import Folder, output_folder
 from postkin.sources.matrices import read_planes
 from postkin.sources.post_log import PostLog
-from postkin.sources.similarities import read_similarities
+from postkin.sources.similarities import read_similarities, read_sql_table
 from postkin.sources.similarity_store import SimilarityStore
 from postkin.sources.tables import set_aside
 from postkin.sources.topic import FolderTopic, KafkaTopic, Topic
@@ -34,7 +34,6 @@ _PATH_HELP = {
     "likes": "Parquet table of like events",
     "log": "JSON-lines post log",
     "planes": "Parquet table of hash planes",
-    "similarities": "similarity table, such as <store>/similarities",
     "store": "folder of the bucket and similarity tables",
     "vectors": "Parquet table of encoder output",
 }
@@ -59,7 +58,7 @@ def similarity_service(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow the topic and keep the bucket and similarity tables current."""
     encoder = SentenceEncoder(args.model) if args.model else DEFAULT_ENCODER
     planes = read_planes(Folder(spark, args.planes)) if args.planes else None
-    store = SimilarityStore(Folder(spark, args.store), planes, args.scope, encoder.dimension)
+    store = SimilarityStore(Folder(spark, args.store), planes, args.scope, encoder.dimension, args.sql_table)
     writer = TextSimilarity(store, encoder).writer(_topic(spark, args).stream())
     if args.once:
         catch_up(writer)
@@ -117,15 +116,18 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="postkin", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    result, topic, rejects, top_k = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    result.add_argument("--result", metavar="PATH", help="write the result as a new Parquet table instead of printing it")
+    result, topic, pairs, rejects, top_k = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    result.add_argument("--result", metavar="PATH", help="write a new Parquet table instead of printing")
     result.add_argument("--show", type=int, default=20, metavar="N", help="rows to print (default: %(default)s)")
     transport = topic.add_mutually_exclusive_group(required=True)
     transport.add_argument("--topic-folder", metavar="PATH", help="folder that stands in for the topic")
     transport.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     topic.add_argument("--topic", default=KafkaTopic.name, help="Kafka topic (default: %(default)s)")
+    source = pairs.add_mutually_exclusive_group(required=True)
+    source.add_argument("--similarities", metavar="PATH", help="similarity table, such as <store>/similarities")
+    source.add_argument("--sql-table", metavar="NAME", help="similarity table in the SQL catalog")
     rejects.add_argument("--rejects", metavar="PATH", help="table for unusable rows (default: in the shared folder)")
-    top_k.add_argument("--top-k", type=int, default=recommend.DEFAULT_TOP_K, help="authors per user (default: %(default)s)")
+    top_k.add_argument("--top-k", type=int, default=recommend.DEFAULT_TOP_K, help="authors (default: %(default)s)")
 
     def add(command: Command, paths: Sequence[str], *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name = command.__name__.replace("_", "-")
@@ -141,27 +143,30 @@ def _parser() -> argparse.ArgumentParser:
     service = add(similarity_service, ["store"], topic)
     service.add_argument("--model", help="sentence-transformers model of 384 dimensions (default: word hashing)")
     service.add_argument("--planes", metavar="PATH", help="hash planes (default: the store's own, drawn on first use)")
-    service.add_argument("--scope", choices=["bucket", "touched"], default="bucket", help="which earlier posts to pair with")
+    service.add_argument("--scope", choices=["bucket", "touched"], default="bucket", help="earlier posts to pair with")
+    service.add_argument("--sql-table", metavar="NAME", help="catalog table to which new pairs are also appended")
     service.add_argument("--once", action="store_true", help="process what has arrived, then stop")
 
     add(compact, ["store"])
 
-    single = add(recommend_for_post, ["similarities"], top_k, result)
+    single = add(recommend_for_post, [], pairs, top_k, result)
     single.add_argument("--post", type=int, required=True, help="id of the post to start from")
     single.add_argument("--user", required=True, help="the user who asks")
 
-    batch = add(recommend_for_requests, ["similarities"], rejects, result)
+    batch = add(recommend_for_requests, [], pairs, rejects, result)
     batch.add_argument("--requests", required=True, metavar="PATH", help="Parquet table of requests")
 
-    add(recommend_from_likes, ["log", "likes", "similarities"], top_k, result)
+    add(recommend_from_likes, ["log", "likes"], pairs, top_k, result)
     add(recommend_from_vectors, ["log", "likes", "vectors", "planes"], top_k, rejects, result)
 
-    home = add(home_pages, ["log", "likes", "similarities"], result)
+    home = add(home_pages, ["log", "likes"], pairs, result)
     home.add_argument("--seed", type=int, default=0, help="another seed draws other feeds")
 
     any_job = add(run, ["data"], result)
     any_job.add_argument("job", choices=all_jobs(), metavar="JOB")
-    any_job.add_argument("--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE", help="a job parameter")
+    any_job.add_argument(
+        "--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job"
+    )
     any_job.formatter_class = argparse.RawDescriptionHelpFormatter
     any_job.epilog = "jobs:\n" + "\n".join(f"  {name}\n      {inspect.getdoc(job)}" for name, job in all_jobs().items())
     return parser
@@ -193,4 +198,6 @@ def _likes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _pairs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.sql_table:
+        return read_sql_table(spark, args.sql_table)
     return read_similarities(Folder(spark, args.similarities))

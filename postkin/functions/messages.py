@@ -23,7 +23,8 @@ def parse_message(value: Column) -> Column:
     the parser reaches that element only if nothing stands between the two.
     """
     checksum = F.xxhash64(value).cast("string")
-    document = F.concat(F.lit("["), F.try_validate_utf8(value.cast("string")), F.lit(',{"text":'), checksum, F.lit("}]"))
+    text = F.try_validate_utf8(value.cast("string"))
+    document = F.concat(F.lit("["), text, F.lit(',{"text":'), checksum, F.lit("}]"))
     elements = F.from_json(document, f"array<struct<{_FIELDS}>>", _STRICT_JSON)
     # The lambda names the parsed array, so that it is parsed once although it is used twice.
     return F.transform(F.array(elements), lambda both: F.when(F.get(both, 1)["text"] == checksum, F.get(both, 0)))[0]

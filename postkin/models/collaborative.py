@@ -50,7 +50,8 @@ def collaborative_recommendations(
 
 def _related_authors(history: DataFrame, authors: DataFrame, window: int, n_related: int) -> DataFrame:
     """The model: per author, the `related` ones with the strongest ties."""
-    earlier = history.selectExpr("user_id", "author AS earlier", f"explode(sequence(turn + 1, turn + {window})) AS turn")
+    later_turns = f"explode(sequence(turn + 1, turn + {window})) AS turn"
+    earlier = history.selectExpr("user_id", "author AS earlier", later_turns)
     meetings = (
         history.join(earlier, ["user_id", "turn"])
         .selectExpr("stack(2, author, earlier, earlier, author) AS (author, related)")

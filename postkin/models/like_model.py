@@ -42,7 +42,8 @@ class LikeModel:
     def score(self, views: DataFrame, authors: DataFrame) -> DataFrame:
         """Add each view's `probability` of a like."""
         featured = self._with_features(lookup_join(views, authors, ["tweet_id"], "left"), in_tallies=False)
-        return featured.select(*views.columns, Logistic.load(self.folder / "weights").probability().alias("probability"))
+        probability = Logistic.load(self.folder / "weights").probability()
+        return featured.select(*views.columns, probability.alias("probability"))
 
     def _with_features(self, views: DataFrame, in_tallies: bool) -> DataFrame:
         """A view that the tallies count is taken out of them, or its features would give its outcome away."""

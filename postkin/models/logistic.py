@@ -21,8 +21,9 @@ class Logistic:
 
     @classmethod
     def fit(cls, examples: DataFrame, features: Sequence[str], outcome: str) -> "Logistic":
-        """Learn the boolean `outcome`. Unless both outcomes occur there is nothing to learn, and all rows score alike."""
-        rows = examples.select(array_to_vector(F.array(*features)).alias("features"), F.col(outcome).cast("double").alias("label"))
+        """Learn the boolean `outcome`. Unless both of its values occur, all rows get the same score."""
+        vector, label = array_to_vector(F.array(*features)), F.col(outcome).cast("double")
+        rows = examples.select(vector.alias("features"), label.alias("label"))
         rows, positive_share = checkpointed_with(rows, F.avg("label"))
         if positive_share in (None, 0, 1):
             return cls({None: 0.0, 0: -10.0, 1: 10.0}[positive_share], dict.fromkeys(features, 0.0))

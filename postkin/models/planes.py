@@ -62,13 +62,15 @@ def _fitted_sets(mean: np.ndarray, outer: np.ndarray, n_planes: int, random: np.
     variances, directions = np.linalg.eigh(without_shared @ outer @ without_shared)
     whitened = (directions / np.sqrt(np.maximum(variances, 1e-6)))[:, :0:-1]
     leading = [whitened[:, : max(n_planes, int(share * len(mean)))] for share in _DIRECTION_SHARES]
-    return [unit_rows((basis @ np.linalg.qr(random.standard_normal((basis.shape[1], n_planes))).Q).T) for basis in leading]
+    rotations = [np.linalg.qr(random.standard_normal((basis.shape[1], n_planes))).Q for basis in leading]
+    return [unit_rows((basis @ rotation).T) for basis, rotation in zip(leading, rotations)]
 
 
 def _try_out(rows: DataFrame, n_rows: int, trials: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Per set of planes: the pairs in its buckets, and how many good pairs of a sample of posts it finds."""
     signed = rows.withColumn("digits", signature("embedding", np.vstack(trials)))
-    hashed = checkpointed(signed.select("id", "embedding", table_codes("digits", len(trials), len(trials[0])).alias("codes")))
+    codes = table_codes("digits", n_tables=len(trials), n_bits=len(trials[0]))
+    hashed = checkpointed(signed.select("id", "embedding", codes.alias("codes")))
     sizes = hashed.selectExpr("posexplode(codes) AS (trial, code)").groupBy("trial", "code").count()
     sample = training_sample(hashed, "id", SAMPLE_QUERIES / n_rows)
     good = score_exhaustively(sample, hashed, at_least(GOOD_SIMILARITY)).where("left.id != right.id")

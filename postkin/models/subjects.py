@@ -13,7 +13,8 @@ N_SUBJECTS = 64
 
 def learn_subjects(posts: DataFrame, folder: Folder, n_cells: int = N_SUBJECTS, seed: int = 0) -> DataFrame:
     """Learn cells, store their centres in a new folder, and return each post's `cell_id` and `distance`."""
-    rows, n_rows = checkpointed_with_count(without_zero_vectors(posts).selectExpr("tweet_id", "tweet_id AS id", "embedding"))
+    directed = without_zero_vectors(posts).selectExpr("tweet_id", "tweet_id AS id", "embedding")
+    rows, n_rows = checkpointed_with_count(directed)
     if n_rows == 0:
         return rows.selectExpr("tweet_id", "0 AS cell_id", "0D AS distance")
     cells = k_means(rows, n_rows, n_cells, seed=seed)
@@ -29,4 +30,5 @@ def assign_subjects(posts: DataFrame, folder: Folder) -> DataFrame:
 
 def _place(posts: DataFrame, cells: Clustering) -> DataFrame:
     placed = posts.withColumn("cell_id", nearest_centre("embedding", cells.anchors))
-    return placed.select("tweet_id", "cell_id", centre_distance("embedding", "cell_id", cells.centres).alias("distance"))
+    distance = centre_distance("embedding", "cell_id", cells.centres)
+    return placed.select("tweet_id", "cell_id", distance.alias("distance"))

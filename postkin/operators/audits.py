@@ -87,4 +87,5 @@ def score_percentiles(pairs: DataFrame, percentiles: Sequence[int] = SCORE_PERCE
     """Approximate percentiles of the stored scores, apart for pairs by one author and by two."""
     groups = sound_pairs(pairs).groupBy(F.expr("user_id_1 = user_id_2 AS same_author"))
     summary = groups.agg(F.count("*").alias("n_rows"), percentile_sketch("similarity", percentiles))
-    return percentile_rows(summary, "similarity", percentiles).select("same_author", "percentile", "n_rows", "similarity")
+    rows = percentile_rows(summary, "similarity", percentiles)
+    return rows.select("same_author", "percentile", "n_rows", "similarity")

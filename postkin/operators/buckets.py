@@ -60,7 +60,7 @@ def key_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     moves = keys.groupBy("old_key", "new_key").agg(F.expr("count(*) - 1 AS n_kept"))
     mates = after.groupBy(F.col("hash_key").alias("new_key")).agg(F.expr("count(*) - 1 AS n_mates"))
     counts = lookup_join(moves, mates, ["new_key"])
-    return lookup_join(keys, counts, ["old_key", "new_key"]).select("tweet_id", "old_key", "new_key", "n_mates", "n_kept")
+    return lookup_join(keys, counts, ["old_key", "new_key"]).select(*keys.columns, "n_mates", "n_kept")
 
 
 def key_length_costs(hashed: DataFrame, lengths: Sequence[int]) -> DataFrame:

@@ -21,7 +21,8 @@ def author_communities(
 ) -> DataFrame:
     """Each linked author's `community`, named after its lowest member, and its size."""
     strong = sound_pairs(pairs, min_similarity).where("user_id_1 != user_id_2")
-    links = written(strong.selectExpr("stack(2, user_id_1, user_id_2, user_id_2, user_id_1) AS (user_id, peer)").distinct())
+    both_ways = strong.selectExpr("stack(2, user_id_1, user_id_2, user_id_2, user_id_1) AS (user_id, peer)")
+    links = written(both_ways.distinct())
     n_link_ends = max(links.count(), 1)
 
     members = written(links.groupBy("user_id").agg(F.count("*").alias("degree"), F.col("user_id").alias("label")))
@@ -35,7 +36,9 @@ def author_communities(
     return lookup_join(members, names, ["label"]).select("user_id", "community", "community_size")
 
 
-def _regroup(members: DataFrame, links: DataFrame, n_link_ends: int, mover: str, weight: str, may_go: Column) -> DataFrame:
+def _regroup(
+    members: DataFrame, links: DataFrame, n_link_ends: int, mover: str, weight: str, may_go: Column
+) -> DataFrame:
     """Let each `mover`, an author or a community, join the neighbouring community that gains it most.
 
     `weight` names the mover's number of link ends. A community's `volume` is that of all its members.
@@ -50,7 +53,8 @@ def _regroup(members: DataFrame, links: DataFrame, n_link_ends: int, mover: str,
         .count()
     )
     # A place is worth the mover's links into it, less the links that chance alone would put there.
-    elsewhere = f"max(struct(count - weight / {n_link_ends} * target_volume AS worth, target)) FILTER (WHERE target != label)"
+    worth = f"count - weight / {n_link_ends} * target_volume"
+    elsewhere = f"max(struct({worth} AS worth, target)) FILTER (WHERE target != label)"
     links_at_home = "sum(if(target = label AND volume > weight, count, 0))"
     moves = (
         pulls.groupBy("mover", "weight", "volume")

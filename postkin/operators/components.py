@@ -24,7 +24,8 @@ _BATCHES_AT_ONCE = 200
 def post_groups(pairs: DataFrame, min_similarity: float = STRONG_SIMILARITY) -> DataFrame:
     """Each linked post with the lowest id in its group, and the group's size."""
     strong = sound_pairs(pairs, min_similarity).where("tweet_id_1 != tweet_id_2")
-    links = _shortened(strong.selectExpr("greatest(tweet_id_1, tweet_id_2) AS high", "least(tweet_id_1, tweet_id_2) AS low"))
+    ends = ["greatest(tweet_id_1, tweet_id_2) AS high", "least(tweet_id_1, tweet_id_2) AS low"]
+    links = _shortened(strong.selectExpr(*ends))
     while not _are_stars(links):
         links = _shortened(_small_star(_large_star(links)))
 
@@ -54,7 +55,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every post that has a lower neighbour has no other."""
-    spans = _both_ways(links).groupBy("post").agg(F.min("neighbour").alias("lowest"), F.max("neighbour").alias("highest"))
+    per_post = _both_ways(links).groupBy("post")
+    spans = per_post.agg(F.min("neighbour").alias("lowest"), F.max("neighbour").alias("highest"))
     return spans.where("lowest < post AND lowest != highest").isEmpty()
 
 

@@ -87,7 +87,10 @@ def author_graph(pairs: DataFrame) -> DataFrame:
     return (
         sound_pairs(pairs)
         .where("tweet_id_1 != tweet_id_2 AND user_id_1 != user_id_2")
-        .groupBy(F.expr("least(user_id_1, user_id_2) AS user_id_1"), F.expr("greatest(user_id_1, user_id_2) AS user_id_2"))
+        .groupBy(
+            F.least("user_id_1", "user_id_2").alias("user_id_1"),
+            F.greatest("user_id_1", "user_id_2").alias("user_id_2"),
+        )
         .agg(
             F.max("similarity").alias("score"),
             F.expr("count(DISTINCT least(tweet_id_1, tweet_id_2), greatest(tweet_id_1, tweet_id_2)) AS n_post_pairs"),

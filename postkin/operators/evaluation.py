@@ -23,7 +23,8 @@ def request_outcomes(requests: DataFrame, pairs: DataFrame) -> DataFrame:
         .groupBy("seed_tweet_id", "user_id")
         .agg(F.count("*").alias("n_closed"), F.expr("count_if(user_id = sole_owner) AS n_owned"))
     )
-    counted = lookup_join(lookup_join(asks, per_seed, ["seed_tweet_id"], "left"), closed, ["seed_tweet_id", "user_id"], "left")
+    counted = lookup_join(asks, per_seed, ["seed_tweet_id"], "left")
+    counted = lookup_join(counted, closed, ["seed_tweet_id", "user_id"], "left")
     n_authors = "if(reason IS NULL, coalesce(n_offered, 0) - coalesce(n_closed, 0), 0)"
     outcome = """
         CASE WHEN reason IS NOT NULL THEN 'invalid'

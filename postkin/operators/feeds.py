@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postkin.operators.groups import assign_ids, number_within, top_per_group
-from postkin.operators.joins import lookup_join, with_keys_in
+from postkin.operators.joins import broadcast_if_small, lookup_join, with_keys_in
 from postkin.workspace import checkpointed, checkpointed_with
 
 FEED_SIZE = 5
@@ -44,7 +44,8 @@ def feed_candidates(posts: DataFrame, viewers: DataFrame, excluded: DataFrame) -
     n_shards = 4 * posts.sparkSession.sparkContext.defaultParallelism
     sharded = posts.withColumn("_shard", F.pmod(F.xxhash64("tweet_id"), F.lit(n_shards)))
     visits = viewers.withColumn("_shard", F.expr(f"explode(sequence(0L, {n_shards - 1}))"))
-    return _open_to_viewer(sharded.join(visits, "_shard").drop("_shard"), with_keys_in(excluded, viewers, ["viewer_id"]))
+    offered = sharded.join(visits, "_shard").drop("_shard")
+    return _open_to_viewer(offered, with_keys_in(excluded, viewers, ["viewer_id"]))
 
 
 def draw_feeds(catalogue: Catalogue, wants: DataFrame, excluded: DataFrame, seed: int) -> DataFrame:
@@ -82,7 +83,9 @@ def draw_feeds(catalogue: Catalogue, wants: DataFrame, excluded: DataFrame, seed
     return feeds.unionByName(redrawn.select(feeds.columns))
 
 
-def feed_sample(posts: DataFrame, viewers: DataFrame, events: DataFrame, seed: int = 0, size: int = FEED_SIZE) -> DataFrame:
+def feed_sample(
+    posts: DataFrame, viewers: DataFrame, events: DataFrame, seed: int = 0, size: int = FEED_SIZE
+) -> DataFrame:
     """A fresh feed for each of some distinct viewers. The same seed gives the same feeds."""
     return draw_feeds(Catalogue.of(posts), viewers.withColumn("n_wanted", F.lit(size)), liked_posts(events), seed)
 
@@ -91,13 +94,13 @@ def current_feeds(views: DataFrame) -> DataFrame:
     """The distinct posts of each signed-in viewer's latest feed, each with its lowest `slot`."""
     signed_in = views.where("viewer_id IS NOT NULL")
     latest = signed_in.groupBy("viewer_id").agg(F.max("feed_id").alias("feed_id"))
-    shown = lookup_join(signed_in, latest, ["viewer_id", "feed_id"], "left_semi")
+    shown = lookup_join(signed_in, broadcast_if_small(latest), ["viewer_id", "feed_id"], "left_semi")
     return shown.groupBy("viewer_id", "tweet_id").agg(F.min("slot").alias("slot"))
 
 
 def feed_refill(feeds: DataFrame, posts: DataFrame, events: DataFrame, seed: int = 0) -> DataFrame:
     """Take the liked posts out of each feed, close the gaps, and append one new random post for each."""
-    catalogue, liked = Catalogue.of(posts), liked_posts(events)
+    feeds, catalogue, liked = checkpointed(feeds), Catalogue.of(posts), liked_posts(events)
     liked_in_feed = with_keys_in(feeds, liked, ["viewer_id", "tweet_id"])
     leaving = lookup_join(liked_in_feed, catalogue.posts.select("tweet_id"), ["tweet_id"], "left_semi")
     marks = leaving.selectExpr("viewer_id", "tweet_id", "true AS leaves")
@@ -110,8 +113,9 @@ def feed_refill(feeds: DataFrame, posts: DataFrame, events: DataFrame, seed: int
         .where("n_wanted > 0")
     )
     drawn = draw_feeds(catalogue, wants, liked.unionByName(marked.select("viewer_id", "tweet_id")), seed)
+    appended = drawn.join(wants, "viewer_id")
     return kept.selectExpr("viewer_id", "int(place) AS slot", "tweet_id AS kept_tweet_id").unionByName(
-        drawn.join(wants, "viewer_id").selectExpr("viewer_id", "int(n_kept + slot) AS slot", "tweet_id AS new_tweet_id"),
+        appended.selectExpr("viewer_id", "int(n_kept + slot) AS slot", "tweet_id AS new_tweet_id"),
         allowMissingColumns=True,
     )
 

@@ -94,4 +94,5 @@ def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
     The checkpoint pins both, so that a retried task cannot number its rows differently.
     """
     ordered = rows.orderBy(*order)
-    return checkpointed(ordered.withColumns({"_range": F.spark_partition_id(), "_offset": F.monotonically_increasing_id()}))
+    place = {"_range": F.spark_partition_id(), "_offset": F.monotonically_increasing_id()}
+    return checkpointed(ordered.withColumns(place))

@@ -38,13 +38,15 @@ def pick_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataF
     return lookup_join(table, broadcast_up_to_limit(distinct, n_keys), keys, "left_semi")
 
 
-def prune_scan(stored: DataFrame, wanted: DataFrame, key: str, max_keys: int = 256) -> DataFrame:
+def prune_scan(stored: DataFrame, wanted: DataFrame, key: str, max_rows: int = 512) -> DataFrame:
     """Ahead of a join, let the scan of a table sorted by a bucket `key` skip what `wanted` does not ask for.
 
-    With more than `max_keys` keys the table is returned whole, and the join alone does the filtering.
+    If that has more than `max_rows` rows, the table is returned whole and the join alone does the filtering.
     """
-    literals = [repr(row[key]) for row in wanted.select(key).distinct().take(max_keys + 1)]
-    return stored if len(literals) > max_keys else stored.where(f"{key} IN ({', '.join(literals) or 'NULL'})")
+    keys = wanted.select(key).limit(max_rows + 1).toArrow()[key].to_pylist()
+    if len(keys) > max_rows:
+        return stored
+    return stored.where(f"{key} IN ({', '.join(map(repr, sorted(set(keys)))) or 'NULL'})")
 
 
 def broadcast_up_to_limit(rows: DataFrame, n_rows: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -1,6 +1,6 @@
 """From presses of the like button to accepted likes, seeds and engagement."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postkin.functions.times import MICROS_PER_HOUR, epoch_micros
@@ -49,18 +49,23 @@ def label_views(views: DataFrame, events: DataFrame, window_micros: int = MICROS
     views and many likes of one post never multiply.
     """
 
-    def period(micros: str) -> str:
-        return f"{micros} - pmod({micros}, {window_micros})"
+    def period(micros: str) -> Column:
+        return F.expr(f"{micros} - pmod({micros}, {window_micros})")
 
     presses = events.select(F.col("user_id").alias("viewer_id"), "tweet_id", epoch_micros(F.col("ts")).alias("micros"))
     bounds = (
-        presses.selectExpr("*", f"posexplode(array({period('micros')}, {period('micros')} - {window_micros})) AS (ahead, _period)")
+        presses.withColumn("own_period", period("micros"))
+        .selectExpr("*", f"posexplode(array(own_period, own_period - {window_micros})) AS (ahead, _period)")
         .groupBy("viewer_id", "tweet_id", "_period")
-        .agg(F.expr("max(if(ahead = 0, micros, NULL)) AS last_own"), F.expr("min(if(ahead = 1, micros, NULL)) AS first_next"))
+        .agg(
+            F.expr("max(micros) FILTER (WHERE ahead = 0) AS last_own"),
+            F.expr("min(micros) FILTER (WHERE ahead = 1) AS first_next"),
+        )
     )
     shown = views.where("viewer_id IS NOT NULL").withColumn("_shown", epoch_micros(F.col("shown_at")))
-    joined = lookup_join(shown.withColumn("_period", F.expr(period("_shown"))), bounds, ["viewer_id", "tweet_id", "_period"], "left")
-    return joined.selectExpr(*views.columns, f"(last_own >= _shown OR first_next <= _shown + {window_micros}) IS TRUE AS liked")
+    shown = shown.withColumn("_period", period("_shown"))
+    liked = f"(last_own >= _shown OR first_next <= _shown + {window_micros}) IS TRUE AS liked"
+    return lookup_join(shown, bounds, ["viewer_id", "tweet_id", "_period"], "left").selectExpr(*views.columns, liked)
 
 
 def feed_engagement(labelled: DataFrame) -> DataFrame:

@@ -60,7 +60,8 @@ def history_pairs_touched(history: DataFrame, batch: DataFrame, block_rows: int
     This finds more neighbours than `history_pairs`, but its size is the product of the two sides and it
     depends on where batches are cut.
     """
-    return as_pairs(_score_widely(history, batch, "hash_key", block_rows), "left.hash_key = right.hash_key AS same_bucket")
+    scored = _score_widely(history, batch, "hash_key", block_rows)
+    return as_pairs(scored, "left.hash_key = right.hash_key AS same_bucket")
 
 
 def incremental_pairs(
@@ -112,7 +113,10 @@ def rescore_pairs(pairs: DataFrame, posts: DataFrame) -> DataFrame:
     """Score each stored pair of two known posts again, beside its highest stored score."""
     stored = (
         pairs.where("tweet_id_1 != tweet_id_2")
-        .groupBy(F.expr("least(tweet_id_1, tweet_id_2) AS tweet_id_1"), F.expr("greatest(tweet_id_1, tweet_id_2) AS tweet_id_2"))
+        .groupBy(
+            F.least("tweet_id_1", "tweet_id_2").alias("tweet_id_1"),
+            F.greatest("tweet_id_1", "tweet_id_2").alias("tweet_id_2"),
+        )
         .agg(F.expr(f"max(similarity) FILTER (WHERE {FINITE_SCORE}) AS stored_similarity"))
     )
     first, second = (posts.selectExpr(f"tweet_id AS tweet_id_{side}", f"embedding AS vector_{side}") for side in (1, 2))

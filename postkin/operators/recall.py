@@ -41,7 +41,7 @@ def lsh_recall(
     def compared(pairs: DataFrame) -> DataFrame:
         """Add the bits in which each table's codes differ, and per key length the first table that agrees."""
         tables = range(most_tables)
-        differences = {f"off_{table}": F.expr(f"get(left.codes, {table}) ^ get(right.codes, {table})") for table in tables}
+        differences = {f"off_{n}": F.expr(f"get(left.codes, {n}) ^ get(right.codes, {n})") for n in tables}
         agrees = "WHEN off_{0} < {1} THEN {0}"
         firsts = [
             f"CASE {' '.join(agrees.format(table, 1 << (KEY_BITS - n_bits)) for table in tables)} END AS first_{n_bits}"

@@ -140,7 +140,7 @@ def recommend_for_requests(requests: DataFrame, pairs: DataFrame) -> DataFrame:
         .groupBy(*asks.columns, "recommended_user")
         .agg(F.max("score").alias("score"))
     )
-    return best_per_request(scores).select("request_id", "user_id", "seed_tweet_id", "recommended_user", "score", "rank")
+    return best_per_request(scores).drop("top_k")
 
 
 def best_per_request(scores: DataFrame) -> DataFrame:
@@ -175,7 +175,8 @@ def recommend_from_all_likes(accepted: DataFrame, pairs: DataFrame, k: int = DEF
     authors per like decide the winners. Only the winners are then counted against all offers.
     """
     asks = checkpointed(accepted.selectExpr("user_id", "tweet_id AS seed_tweet_id"))
-    per_author = recommend_for_seeds(asks, pairs, k).groupBy("user_id", "recommended_user").agg(F.max("score").alias("score"))
+    per_like = recommend_for_seeds(asks, pairs, k)
+    per_author = per_like.groupBy("user_id", "recommended_user").agg(F.max("score").alias("score"))
     winners = top_per_group(per_author, ["user_id"], [F.desc("score"), "recommended_user"], k)
     offers = offered_authors(edges_from(pairs, asks))
     return (
@@ -198,7 +199,8 @@ def fill_with_popular(answered: DataFrame, accepted: DataFrame, k: int = DEFAULT
     popular = F.lit(most_liked_authors(accepted, k + 1)).cast("array<string>")
     names = F.array_union(F.col("answer.recommended_user"), F.array_remove(popular, F.col("user_id")))
     return (
-        answered.select("user_id", "answer.score", F.posexplode_outer(F.slice(names, 1, k)).alias("place", "recommended_user"))
+        answered.withColumn("names", F.slice(names, 1, k))
+        .selectExpr("user_id", "answer.score", "posexplode_outer(names) AS (place, recommended_user)")
         .where("place IS NOT NULL")
         .selectExpr(
             "user_id",

@@ -4,8 +4,6 @@ Queries and corpus have a unique `id` and a usable `embedding`. The general sear
 `left`, the neighbour as `right`, their `score` and the neighbour's `rank`; ties go to the lower id.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -100,15 +98,18 @@ def knn_search(posts: DataFrame, queries: DataFrame, k: int = 5, block_rows: int
         return 2 * (left @ right.T) - squared_norms(left)[:, None] - squared_norms(right)
 
     corpus = posts.selectExpr("tweet_id AS id", "user_id", "embedding")
-    found = nearest_overall(queries.selectExpr("query_id AS id", "embedding"), corpus, k, measure=closeness, block_rows=block_rows)
-    return found.selectExpr("left.id AS query_id", "rank", "right.id AS tweet_id", "right.user_id", "abs(score) AS distance")
+    wanted = queries.selectExpr("query_id AS id", "embedding")
+    return nearest_overall(wanted, corpus, k, measure=closeness, block_rows=block_rows).selectExpr(
+        "left.id AS query_id", "rank", "right.id AS tweet_id", "right.user_id", "abs(score) AS distance"
+    )
 
 
 def multiprobe_search(
     posts: DataFrame, seeds: DataFrame, planes: np.ndarray, k: int = 5, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Each `seed_tweet_id`'s best posts in its own bucket and those one bit away (Lv et al., VLDB 2007)."""
-    corpus = _hashed(posts.selectExpr("tweet_id AS id", "user_id", "embedding"), planes).withColumn("home", F.col("bucket"))
+    hashed = _hashed(posts.selectExpr("tweet_id AS id", "user_id", "embedding"), planes)
+    corpus = hashed.withColumn("home", F.col("bucket"))
     flips = [0, *(1 << bit for bit in range(len(planes)))]
     probes = F.explode(F.array(*[F.expr(f"home ^ {flip}") for flip in flips]))
     found = nearest_in_buckets(_only_seeds(corpus, seeds).withColumn("bucket", probes), corpus, k, block_rows)
@@ -129,7 +130,9 @@ def similar_users(authors: DataFrame, planes: np.ndarray, k: int = 5, block_rows
     return found.selectExpr("left.id AS user_id", "right.id AS similar_user", "score AS similarity", "rank")
 
 
-def bucket_edges(posts: DataFrame, seeds: DataFrame, planes: np.ndarray, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def bucket_edges(
+    posts: DataFrame, seeds: DataFrame, planes: np.ndarray, k: int, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Enough edges from each seed into its bucket to recommend `k` authors to anyone.
 
     Only seeds are scored, and a tile gives off only its best authors, so no bucket's pairs are formed.
@@ -139,7 +142,10 @@ def bucket_edges(posts: DataFrame, seeds: DataFrame, planes: np.ndarray, k: int,
     select = best(k + 1, "user_id", skip_self=True)
     scored = score_between(_only_seeds(corpus, seeds), thinned, select, block_rows=block_rows)
     return scored.selectExpr(
-        "left.id AS seed_tweet_id", "left.user_id AS post_owner", "right.user_id AS recommended_user", "score AS similarity"
+        "left.id AS seed_tweet_id",
+        "left.user_id AS post_owner",
+        "right.user_id AS recommended_user",
+        "score AS similarity",
     )
 
 

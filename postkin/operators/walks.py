@@ -17,7 +17,9 @@ from postkin.operators.recommend import answerable_requests, best_per_request
 from postkin.workspace import checkpointed, checkpointed_with_count
 
 
-def multi_hop_recommendations(requests: DataFrame, pairs: DataFrame, min_similarity: float = STRONG_SIMILARITY) -> DataFrame:
+def multi_hop_recommendations(
+    requests: DataFrame, pairs: DataFrame, min_similarity: float = STRONG_SIMILARITY
+) -> DataFrame:
     """Per request, the authors with the best walks from its seed, and the `hops` of their shortest walk."""
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must lie above 0 and at most at 1")

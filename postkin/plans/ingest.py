@@ -21,7 +21,8 @@ def publish_posts(spark: SparkSession, data_dir: str, out: str | None = None) ->
     """Publish the CSV export, and return each post as the log holds it, with the record that it came from."""
     folder = output_folder(spark, out, "publish")
     log = PostLog(folder / "log")
-    published = publish(_export_records(spark, data_dir), FolderTopic(folder / "topic"), log, folder / "rejected_records")
+    records = _export_records(spark, data_dir)
+    published = publish(records, FolderTopic(folder / "topic"), log, folder / "rejected_records")
     origins = published.select("record_id", "tweet_id")
     return log.read().join(origins, "tweet_id").select("record_id", *POST_COLUMNS)
 
@@ -41,7 +42,8 @@ def jsonl_scan(spark: SparkSession, data_dir: str, out: str | None = None, n_app
 
 def decode_posts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Decode every topic message, and quarantine the invalid ones with their bytes and reason."""
-    decoded = checkpointed(messages.decode_messages(Dataset(spark, data_dir)["post_messages"].select("message_id", "value")))
+    raw = Dataset(spark, data_dir)["post_messages"].select("message_id", "value")
+    decoded = checkpointed(messages.decode_messages(raw))
     set_aside(messages.rejected_messages(decoded), output_folder(spark, out, "quarantine"))
     return decoded.select("message_id", "status", *POST_COLUMNS)
 

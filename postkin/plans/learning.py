@@ -50,7 +50,8 @@ def rerank_recommendations(
     """Reorder each user's most similar authors with a model learned from the last days before the cutoff."""
     data = Dataset(spark, data_dir)
     past, split = checkpointed(_likes_before(data, cutoff)), moment(cutoff) - F.make_dt_interval(F.lit(label_days))
-    return Reranker.train(past, data.pairs(), split, output_folder(spark, out, "reranker")).recommend(past, data.pairs())
+    model = Reranker.train(past, data.pairs(), split, output_folder(spark, out, "reranker"))
+    return model.recommend(past, data.pairs())
 
 
 def collaborative_recommendations(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:

@@ -29,7 +29,9 @@ def recommend_from_likes(spark: SparkSession, data_dir: str, k: int = DEFAULT_TO
     return recommend.recommend_for_seeds(_seeds(data), data.pairs(), k)
 
 
-def recommend_from_vectors(spark: SparkSession, data_dir: str, out: str | None = None, k: int = DEFAULT_TOP_K) -> DataFrame:
+def recommend_from_vectors(
+    spark: SparkSession, data_dir: str, out: str | None = None, k: int = DEFAULT_TOP_K
+) -> DataFrame:
     """Authors to follow from each user's latest like and the post vectors, with no stored similarities."""
     data = Dataset(spark, data_dir)
     set_aside(faulty_vectors(data["post_vectors"]), output_folder(spark, out, "faulty_vectors"))

@@ -22,7 +22,7 @@ def statement(job: str) -> str:
 
 def with_definitions(query: str) -> str:
     """Put the shared definitions that a query needs in front of it."""
-    shared = {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in (_FOLDER / "shared").iterdir()}
+    shared = {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in (_FOLDER / "shared").iterdir()}
 
     def needed_by(sql: str) -> list[str]:
         direct = [name for name in re.findall(r"(?:FROM|JOIN) (\w+)", sql) if name in shared]

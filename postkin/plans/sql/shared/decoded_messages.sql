@@ -8,10 +8,10 @@ SELECT * EXCLUDE (body),
 FROM (
     SELECT * EXCLUDE (content),
            CASE WHEN try(json_type(content)) = 'OBJECT' THEN content END AS body,
-           CASE WHEN json_type(body, '$.tweet_id') LIKE '%BIGINT' THEN try((body ->> 'tweet_id')::BIGINT) END AS tweet_id,
+           if(json_type(body, '$.tweet_id') LIKE '%BIGINT', try((body ->> 'tweet_id')::BIGINT), NULL) AS tweet_id,
            body ->> 'user_id' AS user_id,
            body ->> 'text' AS text,
            body ->> 'lang' AS lang,
-           CASE WHEN json_type(body, '$.reply_to') LIKE '%BIGINT' THEN try((body ->> 'reply_to')::BIGINT) END AS reply_to
+           if(json_type(body, '$.reply_to') LIKE '%BIGINT', try((body ->> 'reply_to')::BIGINT), NULL) AS reply_to
     FROM (SELECT *, try(decode(value)) AS content FROM post_messages)
 )

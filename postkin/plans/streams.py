@@ -83,7 +83,9 @@ def stream_raw_archive(spark: SparkSession, data_dir: str, out: str | None = Non
     return job.result()
 
 
-def stream_enrich(spark: SparkSession, data_dir: str, out: str | None = None, encoder: Encoder = DEFAULT_ENCODER) -> DataFrame:
+def stream_enrich(
+    spark: SparkSession, data_dir: str, out: str | None = None, encoder: Encoder = DEFAULT_ENCODER
+) -> DataFrame:
     """Decode, embed and hash every valid message, without pairing."""
     data = Dataset(spark, data_dir)
     job = Enricher(output_folder(spark, out, "enriched"), data.planes(), encoder)
@@ -150,5 +152,6 @@ def _play_topic(data: Dataset, job: MicroBatchJob | RawArchive) -> None:
 
 
 def _play_activity(data: Dataset, job: MicroBatchJob) -> None:
-    log, events = Replay.in_order(data["post_log"].drop("text"), "line_id"), Replay.in_order(data["like_events"], "like_id")
+    log = Replay.in_order(data["post_log"].drop("text"), "line_id")
+    events = Replay.in_order(data["like_events"], "like_id")
     play(job.writer(activity(log.stream(), events.stream())), log, events)

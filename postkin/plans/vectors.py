@@ -16,7 +16,9 @@ from postkin.sources.vector_indexes import FlatIndex
 from postkin.workspace import checkpointed
 
 
-def embed_posts(spark: SparkSession, data_dir: str, out: str | None = None, encoder: Encoder = DEFAULT_ENCODER) -> DataFrame:
+def embed_posts(
+    spark: SparkSession, data_dir: str, out: str | None = None, encoder: Encoder = DEFAULT_ENCODER
+) -> DataFrame:
     """Give every logged post an embedding, and set aside those without a text."""
     logged = checkpointed(posts.first_lines(Dataset(spark, data_dir)["post_log"]))
     set_aside(logged.where("text IS NULL"), output_folder(spark, out, "posts_without_text"))

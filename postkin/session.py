@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets Spark drop checkpoints that no frame uses any more, which long-running streams need.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Observed counts arrive as listener events, which must not be dropped among those of very many tasks.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # One micro-batch has more stages than the default cache holds, and would compile them all again each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes plans several times slower to build.

@@ -1,7 +1,6 @@
 """The post log: a folder of JSON-lines files that only grows."""
 
 from pyspark.sql import DataFrame, DataFrameReader
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from postkin.functions.messages import post_json
@@ -52,4 +51,4 @@ class PostLog:
 
 def with_line_ids(lines: DataFrame) -> DataFrame:
     """Order freshly scanned lines: by their piece of a file, which one task reads from start to end."""
-    return lines.select(F.struct("place.*", F.monotonically_increasing_id().alias("row_no")).alias("line_id"), *POST_COLUMNS)
+    return lines.selectExpr("struct(place.*, monotonically_increasing_id() AS row_no) AS line_id", *POST_COLUMNS)

@@ -1,10 +1,10 @@
 """The similarity table, as a folder or as a table of the SQL catalog."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from postkin.operators.edges import FINITE_SCORE, compact_pairs, discarded_pairs
 from postkin.schemas import PAIR, PAIR_COLUMNS
-from postkin.sources.folders import Folder
+from postkin.sources.folders import Folder, no_rows
 from postkin.sources.tables import LoadTable
 
 
@@ -31,6 +31,14 @@ def read_similarities(folder: Folder) -> DataFrame:
     return table.read().select(*PAIR_COLUMNS) if table.exists() else folder.read_parquet(PAIR)
 
 
+def read_sql_table(spark: SparkSession, name: str) -> DataFrame:
+    """The pairs of a catalog table; none before its first load."""
+    if not spark.catalog.tableExists(name):
+        return no_rows(spark, PAIR)
+    spark.catalog.refreshTable(name)
+    return spark.sql(f"SELECT {', '.join(PAIR_COLUMNS)} FROM IDENTIFIER(:name)", {"name": name})
+
+
 def append_to_sql_table(pairs: DataFrame, name: str) -> None:
     """Append pairs to a table of any catalog, which the first load with rows creates.
 

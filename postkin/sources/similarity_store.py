@@ -8,7 +8,7 @@ from postkin.operators.pairs import Scope, incremental_pairs
 from postkin.schemas import DIMENSION
 from postkin.sources.bucket_table import BucketTable
 from postkin.sources.folders import Folder
-from postkin.sources.similarities import SimilarityTable
+from postkin.sources.similarities import SimilarityTable, append_to_sql_table
 from postkin.workspace import checkpointed_with_count
 
 
@@ -17,13 +17,23 @@ class SimilarityStore:
 
     Pairs are written first and posts last. A batch is finished exactly if the bucket table has it; until
     then a retry finds the same history, and skips the pairs if they are already there.
+
+    New pairs are also appended to the catalog table `sql_table`, if one is named. A retry can repeat rows
+    there, which changes no recommendation.
     """
 
-    def __init__(self, folder: Folder, planes: np.ndarray | None = None, scope: Scope = "bucket", dimension: int = DIMENSION):
+    def __init__(
+        self,
+        folder: Folder,
+        planes: np.ndarray | None = None,
+        scope: Scope = "bucket",
+        dimension: int = DIMENSION,
+        sql_table: str | None = None,
+    ):
         self.folder = folder
         self.buckets = BucketTable(folder / "buckets", planes, dimension)
         self.pairs = SimilarityTable(folder / "similarities")
-        self.scope = scope
+        self.scope, self.sql_table = scope, sql_table
         self.dimension = self.buckets.planes.shape[1]
 
     def add(self, new_posts: DataFrame, load: int) -> None:
@@ -38,6 +48,8 @@ class SimilarityStore:
     def write_pairs(self, batch: DataFrame, load: int) -> None:
         if not self.pairs.has_load(load):
             self.pairs.append(incremental_pairs(self.buckets.history_for(batch, load), batch, self.scope), load)
+        if self.sql_table:
+            append_to_sql_table(self.pairs.read().where(F.col("load") == load), self.sql_table)
 
     def write_posts(self, batch: DataFrame, load: int) -> None:
         self.buckets.append(batch, load)
@@ -45,5 +57,6 @@ class SimilarityStore:
     def batch_totals(self) -> DataFrame:
         """Per `batch_id`: the stored posts, the stored pairs and the sum of their scores."""
         posts = self.buckets.read().groupBy("batch_id").agg(F.count("*").alias("n_posts"))
-        pairs = self.pairs.read().groupBy("batch_id").agg(F.count("*").alias("n_pairs"), F.sum("similarity").alias("similarity_sum"))
+        totals = F.count("*").alias("n_pairs"), F.sum("similarity").alias("similarity_sum")
+        pairs = self.pairs.read().groupBy("batch_id").agg(*totals)
         return posts.join(pairs, "batch_id", "left").fillna(0)

@@ -18,6 +18,8 @@ from postkin.sources.matrices import frame_to_matrix, matrix_to_frame
 from postkin.sources.tables import LoadTable
 from postkin.workspace import checkpointed_with_count
 
+_ENTRY = "vector_id bigint, row_id bigint, tweet_id bigint, user_id string, embedding array<float>"
+_LEAF = "leaf bigint, embedding array<float>, bucket bigint, size bigint"
 # The slack is measured with posts as queries. A search vector unlike any post gets at least this much choice.
 _MIN_CANDIDATES = 2048
 
@@ -26,7 +28,7 @@ class FlatIndex(LoadTable):
     """Unit vectors under dense ids, each with the post that it came from."""
 
     def __init__(self, folder: Folder, dimension: int = DIMENSION):
-        super().__init__(folder, "vector_id bigint, row_id bigint, tweet_id bigint, user_id string, embedding array<float>")
+        super().__init__(folder, _ENTRY)
         self.dimension = dimension
 
     def add(self, delivered: DataFrame, load: int | None = None) -> None:
@@ -67,7 +69,7 @@ class ApproximateIndex:
             (self.folder / "vectors").read_parquet("id bigint, embedding array<float>, bucket bigint"),
             frame_to_matrix((self.folder / "centres").read_parquet("bucket bigint, centre array<double>")),
             np.array(settings.sizes),
-            leaves.read_parquet("leaf bigint, embedding array<float>, bucket bigint, size bigint") if leaves.exists() else None,
+            leaves.read_parquet(_LEAF) if leaves.exists() else None,
         )
         wanted = without_zero_vectors(queries).selectExpr("query_id AS id", "embedding")
         probes = index.probes(wanted, settings.slack, max(settings.k, _MIN_CANDIDATES)).drop("gap")

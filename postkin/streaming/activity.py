@@ -51,8 +51,9 @@ class LikeRecorder(MicroBatchJob):
 
         matched = likes.where("author IS NOT NULL")
         stored = self.accepted.lookup(matched).selectExpr("user_id", "tweet_id", "struct(ts, like_id) AS stored")
-        earliest = matched.join(stored, self.accepted.keys, "left").where("stored IS NULL OR struct(ts, like_id) < stored")
-        self.accepted.upsert(earliest.selectExpr("user_id", "tweet_id", "author", "like_id", "ts", "ts < logged_at AS early"), load)
+        is_earliest = "stored IS NULL OR struct(ts, like_id) < stored"
+        earliest = matched.join(stored, self.accepted.keys, "left").where(is_earliest)
+        self.accepted.upsert(earliest.selectExpr(*events.columns, "author", "ts < logged_at AS early"), load)
         self.held.append(likes.where("author IS NULL").select(events.columns), load)
         self.posts.append(new_posts, load)
 
@@ -84,7 +85,8 @@ class LiveFeeds(MicroBatchJob):
         excluded = likes.unionByName(shown).unionByName(self.liked.matching(gaps, ["viewer_id"]).drop("load"))
         drawn = draw_feeds(catalogue, gaps, excluded, seed=(self._seed << 32) + load)
         added = drawn.groupBy("viewer_id").agg(ordered_list(F.struct("tweet_id", "author"), "slot").alias("added"))
-        refilled = gaps.join(added, "viewer_id", "left").selectExpr("viewer_id", "concat(kept, coalesce(added, array())) AS feed")
+        feed = "concat(kept, coalesce(added, array())) AS feed"
+        refilled = gaps.join(added, "viewer_id", "left").selectExpr("viewer_id", feed)
 
         self.feeds.upsert(refilled, load)
         self.liked.append(likes, load)

@@ -25,7 +25,8 @@ class RawArchive:
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         dated = messages.withColumn("arrival_date", F.col("arrived_at").cast("date"))
         writer = dated.writeStream.format("parquet").partitionBy("arrival_date")
-        return writer.options(path=(self.folder / "messages").path, checkpointLocation=(self.folder / "checkpoint").path)
+        table, checkpoint = self.folder / "messages", self.folder / "checkpoint"
+        return writer.options(path=table.path, checkpointLocation=checkpoint.path)
 
     def result(self) -> DataFrame:
         archived = (self.folder / "messages").read_parquet(f"{MESSAGE}, arrival_date date")
@@ -36,7 +37,8 @@ class Enricher(MicroBatchJob):
     """Decodes, embeds and hashes each message by itself, redeliveries included."""
 
     def __init__(self, folder: Folder, planes: np.ndarray, encoder: Encoder = DEFAULT_ENCODER):
-        self.enriched = LoadTable(folder / "enriched", f"message_id bigint, {POST}, embedding array<float>, hash_key string")
+        schema = f"message_id bigint, {POST}, embedding array<float>, hash_key string"
+        self.enriched = LoadTable(folder / "enriched", schema)
         self.quarantine = LoadTable(folder / "quarantine", REJECTED_MESSAGE)
         self._planes, self._encoder = planes, encoder
         super().__init__(folder, self.enriched, self.quarantine)

@@ -35,7 +35,8 @@ class IngestMetrics(_Monitor):
     """Per hour of sending: throughput, invalid messages and late ones."""
 
     def __init__(self, folder: Folder):
-        counts = "n_messages bigint, n_bytes bigint, n_invalid bigint, error_rate double, n_late bigint, max_delay_us bigint"
+        counts = """n_messages bigint, n_bytes bigint, n_invalid bigint, error_rate double,
+                    n_late bigint, max_delay_us bigint"""
         super().__init__(folder, f"hour_start timestamp_ntz, {counts}", "hour_start")
 
     def prepare(self, stream: DataFrame) -> DataFrame:

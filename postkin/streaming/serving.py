@@ -24,7 +24,8 @@ class LiveRecommendations(MicroBatchJob):
     """
 
     def __init__(self, folder: Folder, log: DataFrame, pairs: DataFrame, k: int = DEFAULT_TOP_K):
-        self.lists = KeyedTable(folder / "lists", "user_id string, seed_tweet_id bigint, recommended array<string>", ["user_id"])
+        schema = "user_id string, seed_tweet_id bigint, recommended array<string>"
+        self.lists = KeyedTable(folder / "lists", schema, ["user_id"])
         self.likes = LoadTable(folder / "likes", LIKE)
         self._logged_ids = log.select("tweet_id")
         self._serving, self._k = written(serving_table(orient_pairs(pairs), k)), k
@@ -38,7 +39,7 @@ class LiveRecommendations(MicroBatchJob):
         changed = checkpointed(seeds.join(self.lists.lookup(fresh), seeds.columns, "left_anti"))
 
         answers = look_up_answers(changed, pick_keys(self._serving, changed, ["seed_tweet_id"]), self._k)
-        self.lists.upsert(answers.selectExpr("user_id", "seed_tweet_id", "answer.recommended_user AS recommended"), load)
+        self.lists.upsert(answers.selectExpr(*seeds.columns, "answer.recommended_user AS recommended"), load)
         self.likes.append(fresh, load)
 
     def result(self) -> DataFrame:

@@ -20,8 +20,10 @@ NAN, INFINITY = float("nan"), float("inf")
 HOT_USER, HOT_POST = "wire", 7
 USERS = ["ann", "Ann", "ann ", "", "émile", "Ωmega", "ｚ", "😀", *(f"user{n}" for n in range(30))]
 POST_IDS = [-(2**63), -1, 0, 2**53 + 1, 2**63 - 1, *range(1, 150)]
+TOP_KS = [None, -1, 0, 1, 2, 5, 12]
 WORDS = [f"word{n}" for n in range(60)]
-ODD_TEXTS = ["", " ", " \x1f", "null", '"', '""a""', "a,b", "a\nb", "a\r\nb\r", "\\", '\\"', "​", " é😀 ", "#x"]
+ODD_SPACES = ["", " ", "\N{NO-BREAK SPACE}\x1f", "\N{ZERO WIDTH SPACE}", "\N{LINE SEPARATOR}"]
+ODD_TEXTS = [*ODD_SPACES, "null", '"', '""a""', "a,b", "a\nb", "a\r\nb\r", "\\", '\\"', " é😀", "#x"]
 BROKEN_MESSAGES = [
     None,
     b"",
@@ -63,8 +65,9 @@ def write_data_folder(path: Path, tables: dict[str, list[tuple]]) -> str:
 def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     draw = _Draws(seed)
     likes = [(n, draw.maybe(draw.user()), draw.maybe(draw.post()), draw.time()) for n in range(700)]
-    pairs = [tuple(map(draw.maybe, (draw.post(), draw.user(), draw.post(), draw.user(), draw.score()))) for _ in range(700)]
-    top_ks = [None, -1, 0, 1, 2, 5, 12]
+    pairs = [draw.pair() for _ in range(700)]
+    asks = [(draw.maybe(draw.user()), draw.maybe(draw.post()), draw.choice(TOP_KS)) for _ in range(200)]
+    asks += [(user, post, 5) for post in (500, 502, 503) for user in USERS[:3]]
     tables = {
         "csv_records": [(3 * n - 9, draw.csv_record()) for n in range(200)],
         "post_log": [(5 * n, draw.post(), draw.user(), draw.maybe(draw.text()), draw.time()) for n in range(300)],
@@ -79,10 +82,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
             (n, draw.randrange(4), draw.maybe(draw.user()), draw.randint(1, 5), draw.post(), draw.time())
             for n in range(600)
         ],
-        "rec_requests": [
-            *((n, draw.maybe(draw.user()), draw.maybe(draw.post()), draw.choice(top_ks), draw.time()) for n in range(200)),
-            *((post + 10 * n, user, post, 5, draw.time()) for post in (500, 502, 503) for n, user in enumerate(USERS[:3])),
-        ],
+        "rec_requests": [(n, *ask, draw.time()) for n, ask in enumerate(asks)],
         "hyperplanes": [(n, draw.noise().tolist()) for n in range(80)],
         "search_vectors": [(n, draw.vector()) for n in range(40)],
         "open_sessions": list(enumerate([None, HOT_USER, "ann", "ann", "stranger"])),
@@ -106,7 +106,11 @@ class _Draws(random.Random):
         return HOT_POST if self.random() < 1 / 3 else self.choice(POST_IDS)
 
     def score(self) -> float:
-        return self.choice([-0.5, 0.0, 0.5, 0.8, 0.9, 1.0, 1.5, NAN, INFINITY, *(self.uniform(-1, 1) for _ in range(9))])
+        special = self.choice([-0.5, 0.0, 0.5, 0.8, 0.9, 1.0, 1.5, NAN, INFINITY])
+        return self.choice([special, self.uniform(-1, 1)])
+
+    def pair(self) -> tuple:
+        return tuple(map(self.maybe, (self.post(), self.user(), self.post(), self.user(), self.score())))
 
     def time(self) -> datetime:
         """Times that often tie or lie exactly an hour apart, some in an hour that New York skipped."""
@@ -127,7 +131,8 @@ class _Draws(random.Random):
     def message(self, number: int) -> bytes | None:
         if number % 9 == 0:
             return BROKEN_MESSAGES[number // 9 % len(BROKEN_MESSAGES)]
-        post = {"text": self.maybe(self.text()), "tweet_id": self.maybe(self.post()), "user_id": self.maybe(self.user())}
+        fields = {"text": self.text(), "tweet_id": self.post(), "user_id": self.user()}
+        post = {name: self.maybe(value) for name, value in fields.items()}
         later_fields = {"lang": self.maybe("qaa"), "reply_to": self.choice([5, 5.5, None])} if number > 220 else {}
         return json.dumps(post | later_fields, ensure_ascii=self.random() < 0.5).encode()
 
@@ -136,7 +141,8 @@ class _Draws(random.Random):
 
     def vector(self) -> list | None:
         """A third are copies of one vector; the rest lie near a subject, at any scale, or are broken."""
-        near = ((self.choice(self._subjects) + self.choice([0.1, 0.3, 1]) * self.noise()) * self.choice([1e-20, 1, 1e20])).tolist()
+        direction = self.choice(self._subjects) + self.choice([0.1, 0.3, 1]) * self.noise()
+        near = (direction * self.choice([1e-20, 1, 1e20])).tolist()
         broken = [None, [], near[1:], [*near, 1.0], *([bad, *near[1:]] for bad in (None, NAN, -INFINITY))]
         options = [self._subjects[0].tolist(), near, [0.0] * DIMENSION, self.choice(broken)]
         return self.choices(options, weights=[33, 50, 6, 11])[0]

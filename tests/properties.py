@@ -6,7 +6,6 @@ Each check takes a job's result and its data folder, and works out the truth by
 import json
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -19,6 +18,7 @@ from postkin.workspace import checkpointed
 from tests.support import assert_rows, check_against_sql, cosine_matrix, rows_of, sql_rows
 
 CUTOFF = "TIMESTAMP '2025-03-24'"
+PUBLISHABLE = "SELECT record_id, user_id, clean_text FROM export_records WHERE user_id IS NOT NULL AND clean_text <> ''"
 # Quality is a statistical matter, and is demanded only of this many rows or more.
 ENOUGH_ROWS = 1000
 
@@ -56,22 +56,22 @@ def ranked_lists(result: DataFrame, key: str, rank: str, *values: str) -> dict[o
 
 @check
 def publish_posts(result, data_dir):
-    kept = "SELECT record_id, user_id, clean_text FROM export_records WHERE user_id IS NOT NULL AND clean_text <> ''"
-    assert_rows(result.drop("tweet_id"), sql_rows(data_dir, kept))
+    assert_rows(result.drop("tweet_id"), sql_rows(data_dir, PUBLISHABLE))
     ids = [tweet_id for _, tweet_id in rows_of(result, "record_id", "tweet_id")]
     assert ids == sorted(set(ids))
 
 
 @check
 def stream_publish_posts(result, data_dir):
-    kept = sql_rows(data_dir, "SELECT user_id, clean_text FROM export_records WHERE user_id NOT NULL AND clean_text <> ''")
+    kept = [record[1:] for record in sql_rows(data_dir, PUBLISHABLE)]
     assert_rows(result.drop("tweet_id"), kept)
     assert len(set(rows_of(result, "tweet_id"))) == len(kept)
 
 
 @check
 def republish_log(result, data_dir):
-    missing = "SELECT tweet_id, user_id, text FROM first_lines ANTI JOIN valid_messages USING (tweet_id) WHERE text NOT NULL"
+    missing = """SELECT tweet_id, user_id, text
+                 FROM first_lines ANTI JOIN valid_messages USING (tweet_id) WHERE text IS NOT NULL"""
     assert_rows(result.drop("value"), sql_rows(data_dir, missing))
     for tweet_id, user_id, text, value in result.collect():
         assert json.loads(value) == {"tweet_id": tweet_id, "user_id": user_id, "text": text}
@@ -146,18 +146,20 @@ def assert_embeddings(result: DataFrame) -> None:
         assert by_text.setdefault(text, embedding) == embedding
     if not by_text:
         return
-    words, scores = [set(text.lower().split()) for text in by_text], cosine_matrix(*[list(by_text.values())] * 2)
-    alike, unrelated = [], []
-    for a, b in combinations(range(len(words)), 2):
-        if 2 * len(words[a] & words[b]) > len(words[a] | words[b]):
-            alike.append(scores[a, b])
-        elif words[a].isdisjoint(words[b]):
-            unrelated.append(scores[a, b])
-    assert not alike or np.mean(alike) > np.mean(unrelated) + 0.5
+    words = [set(text.lower().split()) for text in by_text]
+    number = {word: place for place, word in enumerate(set().union(*words))}
+    has_word = np.zeros((len(words), len(number)), dtype=np.float32)
+    for row, text in zip(has_word, words):
+        row[[number[word] for word in text]] = 1
+    shared, sizes = has_word @ has_word.T, has_word.sum(axis=1)
+    scores = cosine_matrix(list(by_text.values()), list(by_text.values()))
+    alike = scores[np.triu(2 * shared > sizes[:, None] + sizes - shared, 1)]
+    assert alike.size == 0 or alike.mean() > scores[shared == 0].mean() + 0.5
 
 
 def planes_in_use(data_dir: str) -> np.ndarray:
-    return np.array([weights for (weights,) in sql_rows(data_dir, "SELECT weights FROM hyperplanes ORDER BY plane_no")[:10]])
+    planes = sql_rows(data_dir, "SELECT weights FROM hyperplanes WHERE plane_no < 10 ORDER BY plane_no")
+    return np.array([weights for (weights,) in planes])
 
 
 def assert_hash_keys(result: DataFrame, data_dir: str) -> None:
@@ -170,7 +172,8 @@ def assert_hash_keys(result: DataFrame, data_dir: str) -> None:
 def embed_posts(result, data_dir):
     posts = sql_rows(data_dir, "SELECT tweet_id, user_id, text FROM first_lines WHERE text IS NOT NULL")
     assert_rows(result.drop("embedding"), [post[:2] for post in posts])
-    assert_embeddings(result.join(result.sparkSession.createDataFrame(posts, "tweet_id long, u string, text string"), "tweet_id"))
+    texts = result.sparkSession.createDataFrame(posts, "tweet_id bigint, author string, text string")
+    assert_embeddings(result.join(texts, "tweet_id"))
 
 
 @check
@@ -229,11 +232,14 @@ def similarity_quantiles(result, data_dir):
 
 @check
 def stream_latency_quantiles(result, data_dir):
-    delays = "SELECT arrived_at::DATE, epoch_us(arrived_at) - epoch_us(sent_at) FROM post_messages WHERE sent_at NOT NULL"
+    delays = """SELECT arrived_at::DATE, epoch_us(arrived_at) - epoch_us(sent_at)
+                FROM post_messages WHERE sent_at IS NOT NULL"""
     assert_percentiles(result, grouped(sql_rows(data_dir, delays)), [50, 95, 99])
 
 
-def assert_neighbours(result: DataFrame, queries: dict, corpus: dict, k: int, recall: float, skip_self: bool = True) -> None:
+def assert_neighbours(
+    result: DataFrame, queries: dict, corpus: dict, k: int, recall: float, skip_self: bool = True
+) -> None:
     """Rows of query, rank, neighbour and score: full lists of true scores, most as good as the true k-th best."""
     lists = ranked_lists(result, *result.columns)
     assert lists.keys() <= queries.keys()
@@ -278,7 +284,8 @@ def recommend_by_taste(result, data_dir):
     likes = sql_rows(data_dir, "SELECT DISTINCT user_id, tweet_id FROM like_events WHERE user_id IS NOT NULL")
     liked = grouped((user, posts[post]) for user, post in likes if post in posts)
     tastes = {user: np.mean(units, axis=0) for user, units in liked.items()}
-    assert_neighbours(result, tastes, dict(sql_rows(data_dir, "SELECT user_id, profile FROM profiles")), k=5, recall=0.88)
+    profiles = dict(sql_rows(data_dir, "SELECT user_id, profile FROM profiles"))
+    assert_neighbours(result, tastes, profiles, k=5, recall=0.88)
 
 
 @check
@@ -308,7 +315,8 @@ def author_rank(result, data_dir):
 
 @check
 def author_communities(result, data_dir):
-    strong = "SELECT DISTINCT post_owner, recommended_user FROM edges WHERE similarity >= 0.8 AND post_owner <> recommended_user"
+    strong = """SELECT DISTINCT post_owner, recommended_user
+                FROM edges WHERE similarity >= 0.8 AND post_owner <> recommended_user"""
     link_ends, rows = sql_rows(data_dir, strong), rows_of(result)
     peers, community = grouped(link_ends), {user: name for user, name, _ in rows}
     assert len(community) == len(rows) and community.keys() == peers.keys()
@@ -338,7 +346,8 @@ def vector_cells(result, data_dir):
         return
     vectors, (_, cells, reported) = np.array(list(posts.values())), zip(*rows)
     used, own = np.unique(cells, return_inverse=True)
-    distances = np.array([((vectors - vectors[own == cell].mean(axis=0)) ** 2).sum(axis=1) for cell in range(len(used))])
+    centres = [vectors[own == cell].mean(axis=0) for cell in range(len(used))]
+    distances = np.array([((vectors - centre) ** 2).sum(axis=1) for centre in centres])
     assert 0 <= used[0] and used[-1] < 64
     assert reported == pytest.approx(distances[own, np.arange(len(own))], abs=1e-6)
     assert np.mean(reported <= distances.min(axis=0) + 1e-6) >= 0.95
@@ -389,13 +398,17 @@ def rerank_recommendations(result, data_dir):
         assert len(set(authors) & set(candidates[user])) == len(authors) == min(5, len(candidates[user]))
     if len(chosen) >= ENOUGH_ROWS:
         later = later_authors(data_dir)
-        hits, base_hits = (sum((user, a) in later for user in lists for a, _ in lists[user][:5]) for lists in (chosen, candidates))
+        hits, base_hits = (
+            sum((user, author) in later for user in lists for author, _ in lists[user][:5])
+            for lists in (chosen, candidates)
+        )
         assert hits >= 1.1 * base_hits
 
 
 @check
 def collaborative_recommendations(result, data_dir):
-    past = sql_rows(data_dir, f"SELECT DISTINCT user_id, author FROM accepted_likes WHERE ts < {CUTOFF} AND user_id <> author")
+    earlier = f"SELECT DISTINCT user_id, author FROM accepted_likes WHERE ts < {CUTOFF} AND user_id <> author"
+    past = sql_rows(data_dir, earlier)
     liked, likers = grouped(past), Counter(author for _, author in past)
     lists, popular, baseline = ranked_lists(result, *result.columns), [author for author, _ in likers.most_common()], []
     assert lists.keys() <= liked.keys()

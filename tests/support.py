@@ -19,7 +19,10 @@ from postkin.schemas import TABLES
 from postkin.workspace import checkpointed
 
 # Settings under which a handful of rows still spans many partitions and many Arrow batches.
-SPREAD_THIN = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
+SPREAD_THIN = {
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
+}
 
 
 def sample_data(scale: str) -> str:
@@ -110,7 +113,7 @@ def vector_frame(spark: SparkSession, vectors: np.ndarray, **columns: Sequence)
     return checkpointed(spark.createDataFrame(table).repartition(3))
 
 
-def clustered_vectors(n_rows: int, n_subjects: int, dimension: int = 24, spread: float = 0.5, seed: int = 0) -> np.ndarray:
-    random = np.random.default_rng(seed)
+def clustered_vectors(n_rows: int, n_subjects: int, dimension: int = 24, spread: float = 0.5) -> np.ndarray:
+    random = np.random.default_rng(0)
     subjects = random.standard_normal((n_subjects, dimension))
     return (random.choice(subjects, n_rows) + spread * random.standard_normal((n_rows, dimension))).astype(np.float32)

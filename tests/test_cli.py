@@ -27,13 +27,15 @@ def test_from_an_export_to_recommendations(spark, folder, tmp_path, capsys):
 
     (tmp_path / "export.csv").write_text(EXPORT)
     command("publish --export @export.csv --log @log --topic-folder @topic")
-    command("similarity-service --topic-folder @topic --store @store --once")
+    spark.sql("CREATE SCHEMA served LOCATION :folder", {"folder": f"{folder}/sql"})
+    command("similarity-service --topic-folder @topic --store @store --sql-table served.similarities --once")
     command("compact --store @store")
 
     post = dict(rows_of(PostLog(folder / "log").read(), "user_id", "tweet_id"))["ann"]
     spark.createDataFrame([(1, "cat", post, datetime(2025, 3, 3))], LIKE).write.parquet(f"{folder}/likes")
     spark.createDataFrame([(1, "cat", post, None, datetime(2025, 3, 3))], REQUEST).write.parquet(f"{folder}/requests")
-    BucketTable(folder / "store/buckets").read().selectExpr("*", "tweet_id AS row_id").write.parquet(f"{folder}/vectors")
+    hashed = BucketTable(folder / "store/buckets").read()
+    hashed.selectExpr("*", "tweet_id AS row_id").write.parquet(f"{folder}/vectors")
 
     pairs, likes = "--similarities @store/similarities", "--log @log --likes @likes"
     for line in (
@@ -46,7 +48,7 @@ def test_from_an_export_to_recommendations(spark, folder, tmp_path, capsys):
     assert_rows(pages, [("ann", [], 2), ("bob", [], 2), ("cat", ["bob"], 1)])
 
     capsys.readouterr()
-    command(f"recommend-for-post {pairs} --post {post} --user cat")
+    command(f"recommend-for-post --sql-table served.similarities --post {post} --user cat")
     assert "bob" in capsys.readouterr().out
 
 

@@ -26,7 +26,10 @@ def test_the_last_word_of_a_long_text_counts():
 
 def test_any_encoder_can_be_plugged_in_and_is_held_to_its_dimension(spark):
     def encoder(dimension):
-        return SimpleNamespace(dimension=dimension, load=lambda: lambda texts: [[len(text), 1] for text in texts.to_pylist()])
+        def encode(texts):
+            return [[len(text), 1] for text in texts.to_pylist()]
+
+        return SimpleNamespace(dimension=dimension, load=lambda: encode)
 
     texts = spark.createDataFrame([("a",), ("abc",)], "text string")
     assert_rows(texts.select("text", embed("text", encoder(2))), [("a", [1.0, 1.0]), ("abc", [3.0, 1.0])])
@@ -52,6 +55,7 @@ class CountingModel:
 
 
 def test_a_sentence_model_reads_a_long_text_in_passages(monkeypatch):
-    monkeypatch.setitem(sys.modules, "sentence_transformers", SimpleNamespace(SentenceTransformer=lambda name: CountingModel()))
+    package = SimpleNamespace(SentenceTransformer=lambda name: CountingModel())
+    monkeypatch.setitem(sys.modules, "sentence_transformers", package)
     vectors = SentenceEncoder(dimension=2).load()(pa.array(["a b", "a a a b b", ""]))
     assert vectors.tolist() == [[1, 1], [1.5, 1], [0, 0]]

@@ -30,7 +30,8 @@ def test_every_candidate_is_equally_likely_however_few_are_open(spark, n_open):
 
 def test_the_seed_alone_decides_the_feeds(spark):
     def draw(seed, n_partitions):
-        return rows_of(feed_sample(posts(spark, 500).repartition(n_partitions), viewers(spark, 30), likes(spark, []), seed))
+        spread = posts(spark, 500).repartition(n_partitions)
+        return rows_of(feed_sample(spread, viewers(spark, 30), likes(spark, []), seed))
 
     first = draw(seed=1, n_partitions=1)
     with settings(spark, SPREAD_THIN):
@@ -45,6 +46,7 @@ def test_viewers_get_all_candidates_if_there_are_fewer_than_five(spark):
 
 
 def test_a_refill_closes_the_gap_and_appends_while_candidates_last(spark):
-    feed = spark.createDataFrame([("ann", 0, 1), ("ann", 1, 2), ("ann", 2, 4)], "viewer_id string, tweet_id bigint, slot int")
+    shown = [("ann", 0, 1), ("ann", 1, 2), ("ann", 2, 4)]
+    feed = spark.createDataFrame(shown, "viewer_id string, tweet_id bigint, slot int")
     refilled = feed_refill(feed, posts(spark, 4), likes(spark, [("ann", 0), ("ann", 1)]))
     assert_rows(refilled, [("ann", 1, 2, None), ("ann", 2, None, 3)])

@@ -4,6 +4,7 @@ import csv
 import json
 import random
 from datetime import datetime
+from itertools import count, islice
 
 import pytest
 
@@ -21,9 +22,9 @@ GOOD = b'{"tweet_id": 1, "user_id": "a", "text": "x"}'
 
 
 def test_cleaning_strips_all_white_space_and_nothing_else(spark):
-    texts = ["\ta\n", " 　b\x1c\x85", "​c", "d  d", "  ", "", None]
+    texts = ["\ta\n", " \u3000b\x1c\x85", "\u200bc", "d  d", "  ", "", None]
     cleaned = clean_text(spark.createDataFrame([(text,) for text in texts], "text string"))
-    assert_rows(cleaned, [("a",), ("b",), ("​c",), ("d  d",)])
+    assert_rows(cleaned, [("a",), ("b",), ("\u200bc",), ("d  d",)])
 
 
 def test_only_one_strict_json_object_is_readable(spark):
@@ -59,7 +60,8 @@ def test_an_encoded_post_keeps_its_null_fields(spark):
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_export_fields_come_back_with_only_line_ends_unified(folder, tmp_path, quoting, line_end):
     draw, pieces = random.Random(0), ['"', ",", "\n", "\r", " ", "\t", "\\", "#", "\0", "\u2028", "é", "null"]
-    records = [["".join(draw.choices(pieces, k=draw.randrange(5))) for _ in range(draw.randint(2, 7))] for _ in range(3000)]
+    fields = ("".join(draw.choices(pieces, k=draw.randrange(5))) for _ in count())
+    records = [list(islice(fields, draw.randint(2, 7))) for _ in range(3000)]
     with open(tmp_path / "export.csv", "w", encoding="utf-8", newline="") as file:
         csv.writer(file, quoting=quoting, lineterminator=line_end).writerows([EXPORT_COLUMNS, *records])
     read = read_export(folder).orderBy("record_id").select("user_id", "text")
@@ -76,7 +78,8 @@ def test_an_export_with_another_header_is_refused(folder, tmp_path):
 
 
 def test_log_lines_sort_in_the_order_of_writing(spark, folder):
-    log, posts = PostLog(folder / "log"), spark.range(600).selectExpr("id AS tweet_id", "'ann' AS user_id", "'hi' AS text")
+    log = PostLog(folder / "log")
+    posts = spark.range(600).selectExpr("id AS tweet_id", "'ann' AS user_id", "'hi' AS text")
     assert log.read().columns == ["line_id", "tweet_id", "user_id", "text"] and log.read().isEmpty()
     with settings(spark, SPREAD_THIN | {"spark.sql.files.maxPartitionBytes": 900}):
         log.append(posts.where("tweet_id < 200").orderBy("tweet_id"), number=9)

@@ -29,7 +29,8 @@ def test_circles_stay_apart_although_one_author_links_to_everyone(spark):
 
 
 def test_ranks_are_the_same_when_scores_are_too_many_to_broadcast(spark):
-    votes = spark.createDataFrame([("a", "b"), ("a", "b"), ("a", "c"), ("b", "c"), ("d", "a")], "user_id string, author string")
+    links = [("a", "b"), ("a", "b"), ("a", "c"), ("b", "c"), ("d", "a")]
+    votes = spark.createDataFrame(links, "user_id string, author string")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         in_lanes = author_rank(votes, n_iterations=3, max_broadcast_rows=0, lane_links=1)
         assert_rows(in_lanes, rows_of(author_rank(votes, n_iterations=3)))

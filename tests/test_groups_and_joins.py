@@ -84,5 +84,5 @@ def test_a_few_wanted_buckets_reach_the_scan(spark, folder, skewed):
     skewed.write.parquet((folder / "table").path)
     stored, wanted = spark.read.parquet((folder / "table").path), spark.range(3, 5).toDF("key")
     assert "PushedFilters: [In(key" in final_plan(prune_scan(stored, wanted, "key"))
-    assert prune_scan(stored, wanted, "key", max_keys=1).count() == 6000
+    assert prune_scan(stored, wanted, "key", max_rows=1).count() == 6000
     assert prune_scan(stored, wanted.limit(0), "key").isEmpty()

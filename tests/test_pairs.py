@@ -22,7 +22,15 @@ POSTS = [
     (1, 7, "ann", [5.0, 12.0]),
     (1, 8, "fay", [0.0, 0.0]),
 ]
-SAME_BUCKET = [(1, 2, 0.96), (1, 5, 1.0), (1, 7, 0.969231), (2, 5, 0.96), (2, 7, 0.861538), (3, 6, 0.96), (5, 7, 0.969231)]
+SAME_BUCKET = [
+    (1, 2, 0.96),
+    (1, 5, 1.0),
+    (1, 7, 0.969231),
+    (2, 5, 0.96),
+    (2, 7, 0.861538),
+    (3, 6, 0.96),
+    (5, 7, 0.969231),
+]
 ACROSS_BUCKETS = [(1, 6, 0.0), (1, 8, 0.0), (2, 6, -0.28), (2, 8, 0.0), (3, 5, 0.28), (3, 7, 0.507692), (3, 8, 0.0)]
 
 
@@ -122,7 +130,7 @@ def test_a_pair_comes_once_from_however_many_tables_hold_it(spark):
     posts = vector_frame(spark, vectors).selectExpr("id AS tweet_id", "'ann' AS user_id", "embedding")
     assert_rows(
         pairs.multi_table_pairs(posts, planes, 0.8, n_bits=3, block_rows=8).drop("user_id_1", "user_id_2"),
-        [(a, b, scores[a, b], shared[a, b]) for a, b in combinations(range(60), 2) if shared[a, b] and scores[a, b] >= 0.8],
+        [(a, b, scores[a, b], shared[a, b]) for a, b in np.argwhere(np.triu((shared > 0) & (scores >= 0.8), 1))],
     )
 
 

@@ -30,7 +30,8 @@ def test_shortlists_serve_every_user_of_a_seed_with_many_owners(spark, tmp_path,
         owner, author = draw.choices(range(12), weights=range(12, 0, -1), k=2)
         return seed, users[owner], 1000, users[author], round(draw.random(), 1) + (owner == 0) + (author == seed % 3)
 
-    tables = {"stored_pairs": [pair(n % 40) for n in range(3000)], "rec_requests": requests_for(users, range(40), top_ks)}
+    pairs = [pair(n % 40) for n in range(3000)]
+    tables = {"stored_pairs": pairs, "rec_requests": requests_for(users, range(40), top_ks)}
     data_dir = write_data_folder(tmp_path, tables)
     check_against_sql(recommendations.recommend_for_posts(spark, data_dir), data_dir, "recommend_for_posts")
 
@@ -49,7 +50,8 @@ def test_walks_through_hubs_keep_authors_that_tie_only_after_rounding(spark, tmp
         hub, other = draw.randrange(draw.choice([2, 5, 150])), draw.randrange(150)
         return hub, users[-1], other, draw.choice(users), draw.choice([0.85, 0.95]) + draw.randrange(20) * step
 
-    tables = {"stored_pairs": [pair() for _ in range(300)], "rec_requests": requests_for(users[::12], range(150), [1, 3])}
+    pairs = [pair() for _ in range(300)]
+    tables = {"stored_pairs": pairs, "rec_requests": requests_for(users[::12], range(150), [1, 3])}
     data_dir = write_data_folder(tmp_path, tables)
     check_against_sql(recommendations.multi_hop_recommendations(spark, data_dir), data_dir, "multi_hop_recommendations")
 

@@ -59,7 +59,9 @@ def test_scoring_only_the_seeds_recommends_what_all_pairs_would(spark):
 
 
 @pytest.mark.parametrize("layout", [ONE_LEVEL, TWO_LEVELS])
-@pytest.mark.parametrize("vectors", [with_copies(1500, 12), clustered_vectors(1500, 1, spread=100)], ids=["clusters", "noise"])
+@pytest.mark.parametrize(
+    "vectors", [with_copies(1500, 12), clustered_vectors(1500, 1, spread=100)], ids=["clusters", "noise"]
+)
 def test_approximate_search_tunes_itself_to_the_recall(spark, vectors, layout):
     found = approximate_nearest(vector_frame(spark, vectors), k=5, recall=0.93, layout=layout)
     assert_neighbours(as_lists(found), dict(enumerate(vectors)), dict(enumerate(vectors)), k=5, recall=0.9)

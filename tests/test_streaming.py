@@ -32,7 +32,8 @@ def at(hour: int) -> datetime:
 
 
 def replay(spark, schema: str, *steps: list[tuple]) -> Replay:
-    rows = spark.createDataFrame([(*row, number) for number, step in enumerate(steps) for row in step], f"{schema}, turn int")
+    numbered = [(*row, number) for number, step in enumerate(steps) for row in step]
+    rows = spark.createDataFrame(numbered, f"{schema}, turn int")
     return Replay(rows, F.col("turn"))
 
 
@@ -98,8 +99,9 @@ def test_the_service_survives_a_crash_a_compaction_and_a_batch_of_repeats(folder
     send(topic, (3, "cat", "words same"))
     catch_up(writer)
 
-    assert_rows(store.buckets.read().select("tweet_id", "user_id", "batch_id"), [(1, "ann", 0), (2, "bob", 0), (3, "cat", 1)])
-    assert_rows(store.pairs.read().select("tweet_id_1", "tweet_id_2", "similarity"), [(1, 2, 1.0), (1, 3, 1.0), (2, 3, 1.0)])
+    posts, pairs = store.buckets.read(), store.pairs.read()
+    assert_rows(posts.select("tweet_id", "user_id", "batch_id"), [(1, "ann", 0), (2, "bob", 0), (3, "cat", 1)])
+    assert_rows(pairs.select("tweet_id_1", "tweet_id_2", "similarity"), [(1, 2, 1.0), (1, 3, 1.0), (2, 3, 1.0)])
 
 
 def test_a_new_stream_continues_a_store_that_was_filled_in_bulk(spark, folder):

@@ -91,7 +91,8 @@ def test_compaction_keeps_every_post_in_fewer_files(folder, posts):
 def test_keys_and_planes_change_together(folder, posts):
     table = BucketTable(folder, PLANES)
     table.append(table.hashed(posts))
-    flipped = [(post, key.translate(str.maketrans("01", "10"))) for post, key in rows_of(table.read(), "tweet_id", "hash_key")]
+    keys = rows_of(table.read(), "tweet_id", "hash_key")
+    flipped = [(post, key.translate(str.maketrans("01", "10"))) for post, key in keys]
     table.rehash(-PLANES)
     assert_rows(BucketTable(folder, -PLANES).read().select("tweet_id", "hash_key"), flipped)
     with pytest.raises(PlaneMismatchError):
