@@ -5,6 +5,7 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from postkin.functions.encoders import DEFAULT_ENCODER, SentenceEncoder
@@ -12,12 +13,12 @@ from postkin.operators import pages, recommend
 from postkin.operators.likes import current_seeds
 from postkin.operators.vectors import faulty_vectors, vector_posts
 from postkin.plans import all_jobs
-from postkin.schemas import LIKE, REQUEST, VECTOR
+from postkin.schemas import KEY_BITS, LIKE, REQUEST, VECTOR
 from postkin.session import build_session
 from postkin.sources import publisher
 from postkin.sources.csv_export import EXPORT_COLUMNS, read_export
 from postkin.sources.folders import Folder, output_folder
-from postkin.sources.matrices import read_planes
+from postkin.sources.planes import read_planes
 from postkin.sources.post_log import PostLog
 from postkin.sources.similarities import read_similarities, read_sql_table
 from postkin.sources.similarity_store import SimilarityStore
@@ -57,8 +58,9 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def similarity_service(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow the topic and keep the bucket and similarity tables current."""
     encoder = SentenceEncoder(args.model) if args.model else DEFAULT_ENCODER
-    planes = read_planes(Folder(spark, args.planes)) if args.planes else None
-    store = SimilarityStore(Folder(spark, args.store), planes, args.scope, encoder.dimension, args.sql_table)
+    planes = _planes(spark, args) if args.planes else None
+    shape = (args.bits, encoder.dimension)
+    store = SimilarityStore(Folder(spark, args.store), planes, args.scope, shape, args.sql_table)
     writer = TextSimilarity(store, encoder).writer(_topic(spark, args).stream())
     if args.once:
         catch_up(writer)
@@ -96,7 +98,7 @@ def recommend_from_likes(spark: SparkSession, args: argparse.Namespace) -> DataF
 
 def recommend_from_vectors(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Authors to follow for all users, from their latest likes and the post vectors."""
-    delivered, planes = spark.read.schema(VECTOR).parquet(args.vectors), read_planes(Folder(spark, args.planes))
+    delivered, planes = spark.read.schema(VECTOR).parquet(args.vectors), _planes(spark, args)
     set_aside(faulty_vectors(delivered), _rejects(spark, args))
     seeds = current_seeds(_likes(spark, args), _log(spark, args))
     return recommend.recommend_from_posts(seeds, vector_posts(delivered), planes, args.top_k)
@@ -116,7 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="postkin", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    result, topic, pairs, rejects, top_k = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    result, topic, pairs, rejects, top_k, bits = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     result.add_argument("--result", metavar="PATH", help="write a new Parquet table instead of printing")
     result.add_argument("--show", type=int, default=20, metavar="N", help="rows to print (default: %(default)s)")
     transport = topic.add_mutually_exclusive_group(required=True)
@@ -128,6 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--sql-table", metavar="NAME", help="similarity table in the SQL catalog")
     rejects.add_argument("--rejects", metavar="PATH", help="table for unusable rows (default: in the shared folder)")
     top_k.add_argument("--top-k", type=int, default=recommend.DEFAULT_TOP_K, help="authors (default: %(default)s)")
+    bits.add_argument("--bits", type=int, default=KEY_BITS, help="planes per bucket key (default: %(default)s)")
 
     def add(command: Command, paths: Sequence[str], *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name = command.__name__.replace("_", "-")
@@ -140,7 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     publishing = add(publish, ["export", "log"], topic, rejects, result)
     publishing.add_argument("--header", default=",".join(EXPORT_COLUMNS), help="expected header (default: %(default)s)")
 
-    service = add(similarity_service, ["store"], topic)
+    service = add(similarity_service, ["store"], topic, bits)
     service.add_argument("--model", help="sentence-transformers model of 384 dimensions (default: word hashing)")
     service.add_argument("--planes", metavar="PATH", help="hash planes (default: the store's own, drawn on first use)")
     service.add_argument("--scope", choices=["bucket", "touched"], default="bucket", help="earlier posts to pair with")
@@ -157,7 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--requests", required=True, metavar="PATH", help="Parquet table of requests")
 
     add(recommend_from_likes, ["log", "likes"], pairs, top_k, result)
-    add(recommend_from_vectors, ["log", "likes", "vectors", "planes"], top_k, rejects, result)
+    add(recommend_from_vectors, ["log", "likes", "vectors", "planes"], bits, top_k, rejects, result)
 
     home = add(home_pages, ["log", "likes"], pairs, result)
     home.add_argument("--seed", type=int, default=0, help="another seed draws other feeds")
@@ -189,6 +192,10 @@ def _rejects(spark: SparkSession, args: argparse.Namespace) -> Folder:
     return output_folder(spark, args.rejects, "rejects")
 
 
+def _planes(spark: SparkSession, args: argparse.Namespace) -> np.ndarray:
+    return read_planes(Folder(spark, args.planes))[: args.bits]
+
+
 def _log(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return PostLog(Folder(spark, args.log)).read()
 

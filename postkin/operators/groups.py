@@ -1,6 +1,6 @@
 """Picking, ranking and numbering rows within groups, however large one group is."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
@@ -68,6 +68,12 @@ def assign_ids(rows: DataFrame, order: Order, name: str, start: int = 0) -> tupl
     return ranges.select(*rows.columns, ids.alias(name)), sum(sizes)
 
 
+def first_maximum(frames: Iterable[DataFrame], column: str) -> object:
+    """The highest value of a column in the first frame that has one, or None. Later frames are not read."""
+    maxima = (frame.agg(F.max(column)).first()[0] for frame in frames)
+    return next((maximum for maximum in maxima if maximum is not None), None)
+
+
 def slice_conditions(rows: DataFrame, order: str, n_slices: int) -> list[Column]:
     """Filters that cut the rows into consecutive slices of similar size. Equal values of `order` stay together."""
     value = F.col(order)

@@ -33,6 +33,7 @@ BLOCK_ROWS = 1024
 _ROW_WORK = 256
 _MIN_TASK_WORK, _MAX_TASK_WORK = 2**19, 2**25
 _MAX_TASKS = 200_000
+_OUTPUT_ROWS = 65_536
 
 _LEFT, _RIGHT, _BOTH = 0, 1, 2
 
@@ -209,7 +210,7 @@ def _tile_slices(chunk: pa.RecordBatch) -> Iterator[tuple[slice, slice]]:
 def _score_chunk(
     chunk: pa.RecordBatch, tiles: Iterable[tuple[slice, slice]], payload: list[str], select: Selector, measure: Measure
 ) -> Iterator[pa.RecordBatch]:
-    """Score the tiles of one chunk. The picks of small tiles are gathered into one output batch."""
+    """Score the tiles of one chunk. Picks leave in batches of even size, whatever the size of the tiles."""
     vectors = unit_rows(to_matrix(chunk["embedding"]))
     records = pa.StructArray.from_arrays([chunk[name] for name in payload], payload)
 
@@ -221,9 +222,12 @@ def _score_chunk(
             return to_matrix(chunk[name], np.int64)
         return pc.rank(chunk[name], tiebreaker="dense").to_numpy().astype(np.int64)
 
-    def output(picks: list[Picks]) -> pa.RecordBatch:
+    def output(picks: list[Picks]) -> Iterator[pa.RecordBatch]:
         rows, columns, scores = map(np.concatenate, zip(*picks))
-        return pa.record_batch({"left": records.take(rows), "right": records.take(columns), "score": scores})
+        for start in range(0, len(scores), _OUTPUT_ROWS):
+            part = slice(start, start + _OUTPUT_ROWS)
+            sides = {"left": records.take(rows[part]), "right": records.take(columns[part])}
+            yield pa.record_batch({**sides, "score": scores[part]})
 
     gathered, n_gathered = [], 0
     for left, right in tiles:
@@ -233,8 +237,8 @@ def _score_chunk(
         rows, columns, picked = select(Tile(scores, left, right, column))
         gathered.append((rows + left.start, columns + right.start, picked))
         n_gathered += len(picked)
-        if n_gathered >= 64 * BLOCK_ROWS:
-            yield output(gathered)
+        if n_gathered >= _OUTPUT_ROWS:
+            yield from output(gathered)
             gathered, n_gathered = [], 0
     if n_gathered:
-        yield output(gathered)
+        yield from output(gathered)

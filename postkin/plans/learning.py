@@ -15,7 +15,7 @@ from postkin.operators.vectors import vector_posts
 from postkin.schemas import PLANE
 from postkin.sources.datasets import Dataset
 from postkin.sources.folders import output_folder
-from postkin.sources.matrices import write_planes
+from postkin.sources.planes import write_planes
 from postkin.workspace import checkpointed
 
 # Models learn from what happened before this time; what follows is held out to judge them.

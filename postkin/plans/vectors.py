@@ -59,7 +59,7 @@ def compact_bucket_table(spark: SparkSession, data_dir: str, out: str | None = N
     """Write the bucket table with one load per batch, compact it, and describe each bucket."""
     data = Dataset(spark, data_dir)
     table = BucketTable(output_folder(spark, out, "store") / "buckets", data.planes())
-    table.append_each(table.hashed(vector_posts(data["post_vectors"])), "batch_id")
+    table.append_each(table.hashed(table.unseen(vector_posts(data["post_vectors"]))), "batch_id")
     table.compact()
     return buckets.bucket_contents(table.read())
 

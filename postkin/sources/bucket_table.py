@@ -7,30 +7,28 @@ from pyspark.sql import functions as F
 from postkin.functions.hashing import draw_planes
 from postkin.operators.buckets import hash_posts
 from postkin.operators.joins import prune_scan
-from postkin.schemas import DIMENSION
+from postkin.schemas import DIMENSION, KEY_BITS
 from postkin.sources.folders import Folder
-from postkin.sources.matrices import read_planes, write_planes
+from postkin.sources.planes import PlaneMismatchError, read_planes, write_planes
 from postkin.sources.tables import LoadTable
 
 _SCHEMA = "tweet_id bigint, user_id string, text string, batch_id bigint, hash_key string, embedding array<float>"
 _COLUMNS = ("tweet_id", "user_id", "text", "batch_id", "hash_key", "embedding")
 
 
-class PlaneMismatchError(ValueError):
-    """Keys from different planes cannot be compared, so they must never meet in one table."""
-
-
 class BucketTable(LoadTable):
     """Files are sorted by `hash_key`, so that a scan for a few buckets skips the rest."""
 
-    def __init__(self, folder: Folder, planes: np.ndarray | None = None, dimension: int = DIMENSION):
-        """Open the table, refusing other `planes` than its own. A new table saves them, or draws its own."""
+    def __init__(
+        self, folder: Folder, planes: np.ndarray | None = None, shape: tuple[int, int] = (KEY_BITS, DIMENSION)
+    ):
+        """Open the table, refusing other `planes` than its own. A new one saves them, or draws some of that `shape`."""
         super().__init__(folder, _SCHEMA)
         version = self._version()
         if self.exists():
             self.planes = read_planes(version / "planes")
         else:
-            self.planes = draw_planes(dimension=dimension) if planes is None else planes
+            self.planes = draw_planes(*shape) if planes is None else planes
             with folder.staging(version) as draft:
                 write_planes(self.planes, draft / "planes")
         self._checked_version = version.path
@@ -72,7 +70,7 @@ class BucketTable(LoadTable):
 
     def _insist_on(self, planes: np.ndarray) -> None:
         if not self.uses(planes):
-            raise PlaneMismatchError(f"{self.folder} is hashed with other planes than this job uses")
+            raise PlaneMismatchError(self.folder)
 
     def _replace(self, rows: DataFrame, planes: np.ndarray) -> None:
         # Sorting on the id as well lets a crowded bucket span several files.

@@ -15,8 +15,6 @@ NUMBERED_COLUMNS = ("record_id", *EXPORT_COLUMNS)
 
 # A quote is escaped by doubling it, and no other character is special.
 _RFC_4180 = {"multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
-_FIELDS = ("Username AS user_id", "Text AS text")
-_FILE = "_metadata.file_path AS file"
 
 
 def read_export(folder: Folder, columns: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
@@ -27,19 +25,18 @@ def read_export(folder: Folder, columns: Sequence[str] = EXPORT_COLUMNS) -> Data
     ends are read as LF. One file therefore cannot be split over tasks: deliver a large export as many.
     """
     records = _scan(folder.spark.read, folder, columns)
-    if "record_id" in columns:
-        return records.selectExpr("bigint(record_id) AS record_id", *_FIELDS)
-    return with_record_ids(records.selectExpr(_FILE, *_FIELDS))
+    return records.drop("file") if "record_id" in columns else with_record_ids(records)
 
 
 def stream_exports(folder: Folder, columns: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
     """The records of the files that land in a folder. `with_record_ids` orders those of one micro-batch."""
-    return _scan(folder.spark.readStream, folder.create(), columns).selectExpr(_FILE, *_FIELDS)
+    return _scan(folder.spark.readStream, folder.create(), columns)
 
 
 def with_record_ids(records: DataFrame) -> DataFrame:
-    """Order freshly scanned records: by their file, which one task reads from start to end."""
-    return records.selectExpr("struct(file, monotonically_increasing_id() AS place) AS record_id", "user_id", "text")
+    """Order freshly scanned records: by their own id, if any, else by their file, which one task reads whole."""
+    record_id = "struct(record_id AS own_id, file, monotonically_increasing_id() AS place) AS record_id"
+    return records.selectExpr(record_id, "user_id", "text")
 
 
 def write_numbered_export(records: DataFrame, folder: Folder) -> None:
@@ -58,4 +55,8 @@ def write_numbered_export(records: DataFrame, folder: Folder) -> None:
 def _scan(reader: DataFrameReader | DataStreamReader, folder: Folder, columns: Sequence[str]) -> DataFrame:
     schema = StructType([StructField(name, StringType()) for name in columns])
     with_checked_header = reader.schema(schema).options(header=True, enforceSchema=False)
-    return with_checked_header.options(recursiveFileLookup=True, **_RFC_4180).csv(folder.path)
+    records = with_checked_header.options(recursiveFileLookup=True, **_RFC_4180).csv(folder.path)
+    own_id = "record_id" if "record_id" in columns else "NULL"
+    return records.selectExpr(
+        f"bigint({own_id}) AS record_id", "_metadata.file_path AS file", "Username AS user_id", "Text AS text"
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postkin.schemas import KEY_BITS, TABLES
 from postkin.sources.folders import Folder
-from postkin.sources.matrices import read_planes
+from postkin.sources.planes import read_planes
 from postkin.sources.similarities import read_similarities
 
 

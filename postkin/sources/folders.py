@@ -1,7 +1,7 @@
 """Folders on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -66,6 +66,19 @@ class Folder:
         yield draft
         draft.move_to(target)
 
+    def add_entry(self, prefix: str, write: Callable[[str], None], number: int | None = None) -> None:
+        """Have `write` fill the next subfolder `<prefix>N`, or that of a given `number` unless it exists."""
+        done = self.numbers(prefix)
+        if number is None:
+            number = max(done, default=-1) + 1
+        if number not in done:
+            with self.staging(self / f"{prefix}{number}") as draft:
+                write(draft.path)
+
+    def newest_first(self, prefix: str) -> list["Folder"]:
+        """The subfolders that `add_entry` made."""
+        return [self / f"{prefix}{number}" for number in reversed(self.numbers(prefix))]
+
     def read_parquet(self, schema: str) -> DataFrame:
         """The Parquet rows under this path; none if it does not exist."""
         return self.spark.read.schema(schema).parquet(self.path) if self.exists() else no_rows(self.spark, schema)

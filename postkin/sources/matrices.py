@@ -5,8 +5,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from postkin.functions.matrices import to_matrix, to_vectors
-from postkin.schemas import PLANE
-from postkin.sources.folders import Folder
 
 
 def matrix_to_frame(spark: SparkSession, matrix: np.ndarray, number: str, values: str) -> DataFrame:
@@ -18,11 +16,3 @@ def frame_to_matrix(rows: DataFrame) -> np.ndarray:
     """The second column as a matrix, in the order of the first."""
     number, values = rows.columns
     return to_matrix(rows.toArrow().sort_by(number)[values])
-
-
-def write_planes(planes: np.ndarray, folder: Folder) -> None:
-    matrix_to_frame(folder.spark, planes, "plane_no", "weights").write.parquet(folder.path)
-
-
-def read_planes(folder: Folder) -> np.ndarray:
-    return frame_to_matrix(folder.spark.read.schema(PLANE).parquet(folder.path))

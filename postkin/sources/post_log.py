@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from postkin.functions.messages import post_json
+from postkin.operators.groups import first_maximum
 from postkin.schemas import POST, POST_COLUMNS
 from postkin.sources.folders import Folder, no_rows
 
@@ -18,7 +19,8 @@ _PLACE_TYPE = "struct<append_no bigint, file_no bigint, first_byte bigint>"
 class PostLog:
     """Each append is a numbered subfolder of numbered files, so the order of lines needs no field of its own.
 
-    A single JSON-lines file from another writer can be read as a log too.
+    A single JSON-lines file from another writer can be read as a log too. Appends appear whole, so a line
+    that is not JSON means damage, and reading it is an error.
     """
 
     def __init__(self, folder: Folder):
@@ -26,12 +28,12 @@ class PostLog:
 
     def append(self, posts: DataFrame, number: int | None = None) -> None:
         """Add one line per row, in the rows' order. Naming the append's `number` makes a retry harmless."""
-        done = self.folder.numbers("append-")
-        if number is None:
-            number = max(done, default=-1) + 1
-        if number not in done:
-            with self.folder.staging(self.folder / f"append-{number}") as draft:
-                posts.select(post_json()).write.text(draft.path)
+        self.folder.add_entry("append-", posts.select(post_json()).write.text, number)
+
+    def latest_id(self) -> int | None:
+        """The highest post id of the latest append that has any lines."""
+        appends = (PostLog(entry).read() for entry in self.folder.newest_first("append-"))
+        return first_maximum(appends, "tweet_id")
 
     def read(self) -> DataFrame:
         """All lines, repeats included, with a `line_id` that sorts in the order of writing."""

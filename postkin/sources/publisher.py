@@ -3,7 +3,6 @@
 import time
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from postkin.operators.messages import encode_posts
 from postkin.operators.posts import classify_records, incomplete_records, posts_from_records
@@ -14,10 +13,9 @@ from postkin.sources.topic import Topic
 from postkin.workspace import checkpointed
 
 
-def next_post_id(published: DataFrame) -> int:
-    """Ids continue from the clock in milliseconds or from the highest id so far, whichever is later."""
-    highest = published.agg(F.max("tweet_id")).first()[0] or 0
-    return max(highest + 1, time.time_ns() // 1_000_000)
+def next_post_id(latest_id: int | None) -> int:
+    """Ids continue from the clock in milliseconds or from the latest id, whichever is later."""
+    return max((latest_id or 0) + 1, time.time_ns() // 1_000_000)
 
 
 def publish(records: DataFrame, topic: Topic, log: PostLog, rejects: Folder) -> DataFrame:
@@ -27,7 +25,7 @@ def publish(records: DataFrame, topic: Topic, log: PostLog, rejects: Folder) ->
     """
     classified = checkpointed(classify_records(records))
     set_aside(incomplete_records(classified), rejects)
-    posts = posts_from_records(classified, next_post_id(log.read()))
+    posts = posts_from_records(classified, next_post_id(log.latest_id()))
     log.append(posts)
     topic.publish(encode_posts(posts))
     return posts

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postkin.operators.pairs import Scope, incremental_pairs
-from postkin.schemas import DIMENSION
+from postkin.schemas import DIMENSION, KEY_BITS
 from postkin.sources.bucket_table import BucketTable
 from postkin.sources.folders import Folder
 from postkin.sources.similarities import SimilarityTable, append_to_sql_table
@@ -27,11 +27,11 @@ class SimilarityStore:
         folder: Folder,
         planes: np.ndarray | None = None,
         scope: Scope = "bucket",
-        dimension: int = DIMENSION,
+        shape: tuple[int, int] = (KEY_BITS, DIMENSION),
         sql_table: str | None = None,
     ):
         self.folder = folder
-        self.buckets = BucketTable(folder / "buckets", planes, dimension)
+        self.buckets = BucketTable(folder / "buckets", planes, shape)
         self.pairs = SimilarityTable(folder / "similarities")
         self.scope, self.sql_table = scope, sql_table
         self.dimension = self.buckets.planes.shape[1]

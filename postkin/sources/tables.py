@@ -65,13 +65,12 @@ class LoadTable:
         with self.folder.staging(self._rows() / f"load={load}") as draft:
             rows.write.parquet(draft.path)
 
-    def append_each(self, rows: DataFrame, load_column: str) -> None:
-        """Add one load per value of `load_column`, in one pass over the rows."""
-        drafts, target, last = self.folder.draft(), self._rows(), self.last_load()
-        rows.withColumn("load", F.col(load_column)).write.partitionBy("load").parquet(drafts.path)
-        for load in drafts.numbers("load="):
-            if last is None or load > last:
-                (drafts / f"load={load}").move_to(target / f"load={load}")
+    def append_each(self, rows: DataFrame, batch_column: str) -> None:
+        """Add one load per value of an integer column, in ascending order, with one pass over the rows."""
+        drafts, target = self.folder.draft(), self._rows()
+        rows.withColumn("part", F.col(batch_column)).write.partitionBy("part").parquet(drafts.path)
+        for load, part in enumerate(drafts.numbers("part="), self.next_load()):
+            (drafts / f"part={part}").move_to(target / f"load={load}")
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace all rows by `rows` in a new version. The old one stays for readers that still use it."""

@@ -4,9 +4,9 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from postkin.operators.groups import first_maximum
 from postkin.schemas import MESSAGE
 from postkin.sources.folders import Folder
 
@@ -28,12 +28,8 @@ class FolderTopic:
     folder: Folder
 
     def publish(self, messages: DataFrame, number: int | None = None) -> None:
-        done = self.folder.numbers("delivery-")
-        if number is None:
-            number = max(done, default=-1) + 1
-        if number in done:
-            return
-        last_id = self.read().agg(F.max("message_id")).first()[0] if done else None
+        deliveries = (entry.read_parquet(MESSAGE) for entry in self.folder.newest_first("delivery-"))
+        last_id = first_maximum(deliveries, "message_id")
         stamped = messages.selectExpr(
             f"monotonically_increasing_id() + {0 if last_id is None else last_id + 1} AS message_id",
             "spark_partition_id() AS shard",
@@ -41,8 +37,7 @@ class FolderTopic:
             f"{_in_utc('now()')} AS arrived_at",
             "value",
         )
-        with self.folder.staging(self.folder / f"delivery-{number}") as draft:
-            stamped.write.parquet(draft.path)
+        self.folder.add_entry("delivery-", stamped.write.parquet, number)
 
     def read(self) -> DataFrame:
         """All messages so far."""

@@ -11,6 +11,7 @@ from postkin.operators.messages import decode_messages, rejected_messages, valid
 from postkin.operators.posts import embed_posts, first_lines
 from postkin.schemas import MESSAGE, POST, POST_COLUMNS, REJECTED_MESSAGE
 from postkin.sources.folders import Folder
+from postkin.sources.planes import pin_planes
 from postkin.sources.post_log import with_line_ids
 from postkin.sources.tables import LoadTable
 from postkin.streaming.job import MicroBatchJob
@@ -41,6 +42,7 @@ class Enricher(MicroBatchJob):
         self.enriched = LoadTable(folder / "enriched", schema)
         self.quarantine = LoadTable(folder / "quarantine", REJECTED_MESSAGE)
         self._planes, self._encoder = planes, encoder
+        pin_planes(planes, folder)
         super().__init__(folder, self.enriched, self.quarantine)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

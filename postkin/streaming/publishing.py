@@ -22,14 +22,15 @@ class ExportPublisher(MicroBatchJob):
 
     def __init__(self, folder: Folder, topic: Topic, log: PostLog):
         self.outbox = LoadTable(folder / "outbox", f"{POST}, delivery bigint")
-        self.rejects = LoadTable(folder / "rejected_records", "file string, user_id string, text string, status string")
+        record = "record_id bigint, file string, user_id string, text string, status string"
+        self.rejects = LoadTable(folder / "rejected_records", record)
         self._topic, self._log = topic, log
         super().__init__(folder, self.outbox, self.rejects)
 
     def process(self, batch: DataFrame, load: int) -> None:
         self.rejects.append(incomplete_records(classify_records(batch)), load)
         if not self.outbox.has_load(load):
-            numbered = posts_from_records(classify_records(with_record_ids(batch)), next_post_id(self.outbox.read()))
+            numbered = posts_from_records(classify_records(with_record_ids(batch)), next_post_id(self._log.latest_id()))
             self.outbox.append(numbered.selectExpr(*POST_COLUMNS, f"{load}L AS delivery"), load)
         posts = self.outbox.read().where(f"delivery = {load}").orderBy("tweet_id")
         self._log.append(posts, load)

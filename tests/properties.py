@@ -12,8 +12,11 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from postkin.functions.encoders import DEFAULT_ENCODER
+from postkin.operators.edges import orient_pairs
+from postkin.operators.groups import top_per_group
 from postkin.workspace import checkpointed
 from tests.support import assert_rows, check_against_sql, cosine_matrix, rows_of, sql_rows
 
@@ -63,9 +66,9 @@ def publish_posts(result, data_dir):
 
 @check
 def stream_publish_posts(result, data_dir):
-    kept = [record[1:] for record in sql_rows(data_dir, PUBLISHABLE)]
-    assert_rows(result.drop("tweet_id"), kept)
-    assert len(set(rows_of(result, "tweet_id"))) == len(kept)
+    posts, records = rows_of(result), sorted(sql_rows(data_dir, PUBLISHABLE))
+    assert [post[1:] for post in posts] == [record[1:] for record in records]
+    assert len({tweet_id for tweet_id, _, _ in posts}) == len(posts)
 
 
 @check
@@ -298,6 +301,17 @@ def close_pairs(result, data_dir):
     assert {pair for pair in truth if pair[-1] == 1} <= set(found) <= truth
 
 
+@check
+def neighbour_pairs(result, data_dir):
+    posts, pairs = directed_posts(data_dir), rows_of(result)
+    authors = dict(sql_rows(data_dir, "SELECT tweet_id, user_id FROM vector_posts"))
+    assert all(a < b and (by_a, by_b) == (authors[a], authors[b]) for a, by_a, b, by_b, _ in pairs)
+    assert len(pairs) <= 10 * len(posts)
+    best = top_per_group(orient_pairs(result), ["seed_tweet_id"], [F.desc("similarity"), "other_tweet_id"], 10)
+    lists = best.select("seed_tweet_id", "rank", "other_tweet_id", "similarity")
+    assert_neighbours(lists, posts, posts, k=10, recall=0.88)
+
+
 @check
 def author_rank(result, data_dir):
     links = sql_rows(data_dir, "SELECT user_id, author FROM accepted_likes WHERE user_id <> author")
@@ -315,9 +329,8 @@ def author_rank(result, data_dir):
 
 @check
 def author_communities(result, data_dir):
-    strong = """SELECT DISTINCT post_owner, recommended_user
-                FROM edges WHERE similarity >= 0.8 AND post_owner <> recommended_user"""
-    link_ends, rows = sql_rows(data_dir, strong), rows_of(result)
+    strong = "SELECT user_id_1, user_id_2 FROM sound_pairs WHERE similarity >= 0.8 AND user_id_1 <> user_id_2"
+    link_ends, rows = {end for link in sql_rows(data_dir, strong) for end in (link, link[::-1])}, rows_of(result)
     peers, community = grouped(link_ends), {user: name for user, name, _ in rows}
     assert len(community) == len(rows) and community.keys() == peers.keys()
     members = grouped((name, user) for user, name in community.items())

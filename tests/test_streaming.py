@@ -10,19 +10,20 @@ from pyspark.sql import functions as F
 from postkin.operators.messages import decode_messages, encode_posts
 from postkin.schemas import LIKE, PAIR, POST, TABLES, VECTOR
 from postkin.sources.csv_export import stream_exports
+from postkin.sources.planes import PlaneMismatchError
 from postkin.sources.post_log import PostLog
 from postkin.sources.similarity_store import SimilarityStore
 from postkin.sources.topic import FolderTopic
 from postkin.streaming.activity import LikeRecorder, LiveFeeds, activity
 from postkin.streaming.drill import recovery_drill
-from postkin.streaming.ingest import LogFollower
+from postkin.streaming.ingest import Enricher, LogFollower
 from postkin.streaming.job import catch_up
 from postkin.streaming.monitoring import IngestMetrics
 from postkin.streaming.profiles import ProfileKeeper
 from postkin.streaming.publishing import ExportPublisher
 from postkin.streaming.replay import Replay, play
 from postkin.streaming.serving import LiveRecommendations
-from postkin.streaming.similarity import TextSimilarity
+from postkin.streaming.similarity import TextSimilarity, VectorSimilarity
 from tests.properties import grouped
 from tests.support import assert_rows, rows_of
 
@@ -77,6 +78,7 @@ def test_the_publisher_sends_the_same_posts_after_a_stop_between_log_and_topic(f
 
 def test_the_follower_waits_for_a_log_and_remembers_ids_across_restarts(spark, folder):
     log = PostLog(folder / "log")
+    spark.createDataFrame([(3, "zed", "from an append that never finished")], POST).write.json(log.folder.draft().path)
     catch_up(LogFollower(folder).writer(log.stream()))
     for lines in ([(1, "ann", "a"), (2, "bob", None), (2, "cat", "c")], [(2, "dan", "d"), (3, "eve", "e")]):
         log.append(spark.createDataFrame(lines, POST))
@@ -113,6 +115,22 @@ def test_a_new_stream_continues_a_store_that_was_filled_in_bulk(spark, folder):
     assert_rows(store.pairs.read().select("tweet_id_1", "tweet_id_2", "load"), [(1, 2, 1)])
 
 
+def test_wide_pairing_is_an_option_of_the_stream(spark, folder):
+    earlier = [(1, 0, 1, "ann", [1.0, 0.0]), (2, 0, 2, "bob", [-1.0, -1.0])]
+    vectors = replay(spark, VECTOR, earlier, [(3, 1, 3, "cat", [2.0, 0.0]), (4, 1, 4, "dan", [0.0, 1.0])])
+    store = SimilarityStore(folder, np.eye(2), scope="touched")
+    play(VectorSimilarity(store).writer(vectors.stream()), vectors)
+    assert_rows(store.pairs.read().select("tweet_id_1", "tweet_id_2", "similarity"), [(1, 3, 1.0), (1, 4, 0.0)])
+
+
+@pytest.mark.parametrize("owner", [Enricher, SimilarityStore])
+def test_a_restart_with_other_planes_is_refused(folder, owner):
+    for _ in range(2):
+        owner(folder, np.eye(2))
+    with pytest.raises(PlaneMismatchError):
+        owner(folder, -np.eye(2))
+
+
 def test_the_drill_stops_twice_and_loses_nothing(spark, folder):
     batches = [[(n, n, n, "ann", [1.0, 0.0])] for n in range(3)]
     assert recovery_drill(replay(spark, VECTOR, *batches), folder, np.eye(2)) == 2

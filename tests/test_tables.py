@@ -7,8 +7,9 @@ import pytest
 from postkin.operators.pairs import batch_pairs
 from postkin.plans import ingest, similarities, vectors
 from postkin.schemas import PAIR, POST
-from postkin.sources.bucket_table import BucketTable, PlaneMismatchError
+from postkin.sources.bucket_table import BucketTable
 from postkin.sources.folders import no_rows
+from postkin.sources.planes import PlaneMismatchError
 from postkin.sources.post_store import PostStore
 from postkin.sources.similarities import SimilarityTable, append_to_sql_table
 from postkin.sources.tables import LoadTable
