@@ -5,15 +5,18 @@ within a sliding window of a user's history, as word embeddings do within a text
 with the number of likes, even for a bot that likes everyone.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postkin.operators.groups import assign_ids, number_within, top_per_group
-from postkin.operators.joins import lookup_join
+from postkin.operators.joins import broadcast_up_to_limit, lookup_join
 from postkin.operators.recommend import DEFAULT_TOP_K
+from postkin.workspace import checkpointed_with_count
 
 # Added to an author's number of likers, so that a chance meeting of two rare authors counts for little.
 _SHRINKAGE = 10
+# A long history is read in passages of this many likes, each in a task of its own.
+_PASSAGE_LIKES = 4096
 
 
 def collaborative_recommendations(
@@ -25,41 +28,44 @@ def collaborative_recommendations(
     Every candidate has a score: those without a tie follow the order of popularity, so reading that
     order past the user's own authors finds the best of them.
     """
-    discoveries = accepted.where("user_id != author").groupBy("user_id", "author").agg(F.min("ts").alias("ts"))
-    history = number_within(discoveries, ["user_id"], ["ts", "author"], "turn").drop("ts")
-    n_discoveries = history.count()
-    likers = history.groupBy("author").agg(F.count("*").alias("n_likers"))
-    authors, _ = assign_ids(likers, [F.desc("n_likers"), "author"], "place", start=1)
+    firsts = accepted.where("user_id != author").groupBy("user_id", "author").agg(F.min("ts").alias("ts"))
+    discoveries, n_discoveries = checkpointed_with_count(firsts)
+    shares = discoveries.groupBy("author").agg((F.count("*") / max(n_discoveries, 1)).alias("share"))
+    # From here on an author is known by their `place` in the order of popularity.
+    authors, n_authors = assign_ids(shares, [F.desc("share"), "author"], "place", start=1)
+    authors = broadcast_up_to_limit(authors, n_authors)
+    placed = lookup_join(discoveries, authors, ["author"]).select("user_id", "ts", "place")
+    history = number_within(placed, ["user_id"], ["ts", "place"], "turn").drop("ts")
 
-    ties = _related_authors(history, authors, window, n_related)
-    by_tie = lookup_join(history, ties, ["author"]).selectExpr("user_id", "related AS author", "strength", "n_likers")
+    ties = _ties(history, authors, n_discoveries, window, n_related)
+    by_tie = lookup_join(history, ties, ["place"]).selectExpr("user_id", "related AS place", "strength")
     # Each of a user's own authors, and the user, may take up one place in the order of popularity.
     places = f"explode(sequence(if(turn = 1, 1, turn + {k + 1}), turn + {k + 1})) AS place"
-    by_popularity = lookup_join(history.selectExpr("user_id", places), authors, ["place"])
-    score = f"round(coalesce(sum(strength), 0) + max(n_likers) / {max(n_discoveries, 1)}, 12) AS score"
-    scored = (
-        by_tie.unionByName(by_popularity, allowMissingColumns=True)
+    candidates = (
+        by_tie.unionByName(history.selectExpr("user_id", places, "0D AS strength"))
         .unionByName(history, allowMissingColumns=True)
-        .groupBy("user_id", F.col("author").alias("recommended_user"))
-        .agg(F.expr(score), F.expr("count(turn) > 0 AS is_liked"))
-        .where("NOT is_liked AND recommended_user != user_id")
+        .groupBy("user_id", "place")
+        .agg(F.sum("strength").alias("strength"), F.expr("count(turn) > 0 AS is_liked"))
+        .where("NOT is_liked")
     )
-    ranked = top_per_group(scored, ["user_id"], [F.desc("score"), "recommended_user"], k)
-    return ranked.select("user_id", "rank", "recommended_user", "score")
+    others = lookup_join(candidates, authors, ["place"]).where("author != user_id")
+    scored = others.withColumn("score", F.expr("rint((strength + share) * 1e12) / 1e12"))
+    ranked = top_per_group(scored, ["user_id"], [F.desc("score"), "place"], k)
+    return ranked.selectExpr("user_id", "rank", "author AS recommended_user", "score")
 
 
-def _related_authors(history: DataFrame, authors: DataFrame, window: int, n_related: int) -> DataFrame:
-    """The model: per author, the `related` ones with the strongest ties."""
-    later_turns = f"explode(sequence(turn + 1, turn + {window})) AS turn"
-    earlier = history.selectExpr("user_id", "author AS earlier", later_turns)
+def _ties(history: DataFrame, authors: DataFrame, n_discoveries: int, window: int, n_related: int) -> DataFrame:
+    """The model: per author, the `related` ones met most often, and the `strength` of each tie."""
+    in_turn = Window.partitionBy("user_id", F.expr(f"turn div {_PASSAGE_LIKES}")).orderBy("turn")
+    following = F.array(*[F.lead("place", distance).over(in_turn) for distance in range(1, window + 1)])
     meetings = (
-        history.join(earlier, ["user_id", "turn"])
-        .selectExpr("stack(2, author, earlier, earlier, author) AS (author, related)")
-        .groupBy("author", "related")
+        history.select("place", following.alias("following"))
+        .selectExpr("place AS earlier", "explode(following) AS later")
+        .where("later IS NOT NULL")
+        .selectExpr("stack(2, earlier, later, later, earlier) AS (place, related)")
+        .groupBy("place", "related")
         .count()
     )
-    famed = lookup_join(meetings, authors.withColumnRenamed("author", "related"), ["related"])
-    closest = top_per_group(famed, ["author"], [F.desc("count"), "place"], n_related)
-    return closest.join(authors.selectExpr("author", "n_likers AS n_own_likers"), "author").selectExpr(
-        "author", "related", "n_likers", f"count / {2 * window} / (n_own_likers + {_SHRINKAGE}) AS strength"
-    )
+    closest = top_per_group(meetings, ["place"], [F.desc("count"), "related"], n_related)
+    strength = f"count / {2 * window} / (share * {n_discoveries} + {_SHRINKAGE}) AS strength"
+    return closest.join(authors, "place").selectExpr("place", "related", strength)

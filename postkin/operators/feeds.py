@@ -6,7 +6,7 @@ shown to them, such as a liked one.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postkin.operators.groups import assign_ids, number_within, top_per_group
@@ -56,31 +56,25 @@ def draw_feeds(catalogue: Catalogue, wants: DataFrame, excluded: DataFrame, seed
     is closed come up short. They draw again from their full list of candidates, which is then not much
     longer than their own posts and likes.
     """
-    fields = catalogue.posts.drop("position").columns
+    columns = ["viewer_id", "slot", *catalogue.posts.drop("position").columns]
     position = f"pmod(xxhash64({seed}L, viewer_id, attempt), {max(catalogue.size, 1)})"
     positions = f"transform(sequence(1, least(2 * n_wanted + 2, {_MAX_TRIES})), attempt -> {position})"
-    tries = wants.selectExpr("viewer_id", f"posexplode(array_distinct({positions})) AS (turn, position)")
+    tries = wants.selectExpr("viewer_id", "n_wanted", f"posexplode(array_distinct({positions})) AS (turn, position)")
     hits = _open_to_viewer(tries.join(catalogue.posts, "position"), excluded)
-    per_viewer = (
-        hits.select("viewer_id", F.struct("turn", *fields).alias("hit"))
-        .unionByName(wants.select("viewer_id", "n_wanted"), allowMissingColumns=True)
-        .groupBy("viewer_id")
-        .agg(F.max("n_wanted").alias("n_wanted"), F.expr("sort_array(collect_list(hit)) AS hits"))
-    )
-    is_short = F.expr("size(hits) < n_wanted")
-    drawn, most_missed = checkpointed_with(per_viewer, F.max(F.when(is_short, F.col("n_wanted"))))
 
-    feeds = (
-        drawn.where(~is_short)
-        .selectExpr("viewer_id", "posexplode(slice(hits, 1, n_wanted)) AS (place, hit)")
-        .selectExpr("viewer_id", "place + 1 AS slot", *[f"hit.{name}" for name in fields])
-    )
+    # A row without a turn follows each viewer's hits. If it gets a slot, the viewer has come up short.
+    padded = hits.unionByName(wants.select("viewer_id", "n_wanted"), allowMissingColumns=True)
+    slot = F.row_number().over(Window.partitionBy("viewer_id").orderBy(F.asc_nulls_last("turn")))
+    slotted = padded.withColumn("slot", slot).where("slot <= n_wanted")
+    drawn, most_missed = checkpointed_with(slotted, F.expr("max(if(turn IS NULL, n_wanted, NULL))"))
     if most_missed is None:
-        return feeds
-    candidates = feed_candidates(catalogue.posts, drawn.where(is_short).drop("hits"), excluded)
+        return drawn.select(columns)
+
+    short = drawn.where("turn IS NULL").select("viewer_id", "n_wanted")
+    candidates = feed_candidates(catalogue.posts, short, excluded)
     shuffled = [F.xxhash64(F.lit(seed), "viewer_id", "tweet_id"), "tweet_id"]
     redrawn = top_per_group(candidates, ["viewer_id"], shuffled, most_missed, "slot").where("slot <= n_wanted")
-    return feeds.unionByName(redrawn.select(feeds.columns))
+    return drawn.join(short, "viewer_id", "left_anti").select(columns).unionByName(redrawn.select(columns))
 
 
 def feed_sample(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postkin.operators.joins import MAX_BROADCAST_ROWS, broadcast_up_to_limit, lookup_join
+from postkin.operators.joins import MAX_BROADCAST_ROWS, lookup_join
 from postkin.workspace import checkpointed, checkpointed_with, checkpointed_with_count, written
 
 
@@ -25,24 +25,31 @@ def author_rank(
     votes = checkpointed(accepted.where("user_id != author").groupBy("user_id", "author").count())
     users, n_users = checkpointed_with_count(_users(votes, lane_links))
     links = written(_links(votes, users, damping))
-    if n_users > max_broadcast_rows:
+    in_lanes = n_users > max_broadcast_rows
+    if in_lanes:
         n_partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         links = links.repartition(n_partitions, "node", "lane").sortWithinPartitions("node", "lane").persist()
 
-    def score(total_inflow: float) -> str:
-        return f"(coalesce(inflow, 0) + {(1 - total_inflow) / max(n_users, 1)!r}D)"
-
-    inflow, total_inflow = users.selectExpr("node", "n_lanes", "0D AS inflow").limit(0), 0.0
+    inflow, base = users.selectExpr("node", "n_lanes", "0D AS inflow").limit(0), 1 / max(n_users, 1)
     for _ in range(n_iterations):
-        per_lane = inflow.selectExpr("node", "explode(sequence(0L, n_lanes - 1)) AS lane", "inflow")
-        received = (
-            links.join(broadcast_up_to_limit(per_lane, n_users, max_broadcast_rows), ["node", "lane"], "left")
-            .groupBy(F.col("target").alias("node"), F.col("target_lanes").alias("n_lanes"))
-            .agg(F.expr(f"sum(share * {score(total_inflow)}) AS inflow"))
-        )
+        received = _pass_on(links, inflow, base, in_lanes)
         inflow, total_inflow = checkpointed_with(received, F.expr("coalesce(sum(inflow), 0)"))
+        base = (1 - total_inflow) / max(n_users, 1)
     links.unpersist()
-    return users.join(inflow, "node", "left").selectExpr("user_id", f"{score(total_inflow)} AS score", "n_received")
+    score = f"coalesce(inflow, 0) + {base!r}D AS score"
+    return users.join(inflow, "node", "left").selectExpr("user_id", score, "n_received")
+
+
+def _pass_on(links: DataFrame, inflow: DataFrame, base: float, in_lanes: bool) -> DataFrame:
+    """One iteration: the next inflow of every node that has incoming links."""
+    if in_lanes:
+        per_lane = inflow.withColumn("lane", F.expr("explode(sequence(0L, n_lanes - 1))"))
+        fed = links.join(per_lane, ["node", "lane"], "left")
+    else:
+        fed = links.join(F.broadcast(inflow), "node", "left")
+    # With the base outside the sums, the code that runs per link is the same each time and is compiled once.
+    per_target = fed.groupBy(F.col("target").alias("node"), F.col("target_lanes").alias("n_lanes"))
+    return per_target.agg(F.expr(f"sum(share * coalesce(inflow, 0)) + {base!r}D * sum(share) AS inflow"))
 
 
 def _users(votes: DataFrame, lane_links: int) -> DataFrame:

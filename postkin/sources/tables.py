@@ -7,7 +7,7 @@ in one rename. Nothing is overwritten or deleted. A table has one writer at a ti
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from postkin.operators.groups import last_per_key
@@ -63,12 +63,12 @@ class LoadTable:
         elif self.has_load(load):
             return
         with self.folder.staging(self._rows() / f"load={load}") as draft:
-            rows.write.parquet(draft.path)
+            _writer(rows).parquet(draft.path)
 
     def append_each(self, rows: DataFrame, batch_column: str) -> None:
         """Add one load per value of an integer column, in ascending order, with one pass over the rows."""
         drafts, target = self.folder.draft(), self._rows()
-        rows.withColumn("part", F.col(batch_column)).write.partitionBy("part").parquet(drafts.path)
+        _writer(rows.withColumn("part", F.col(batch_column))).partitionBy("part").parquet(drafts.path)
         for load, part in enumerate(drafts.numbers("part="), self.next_load()):
             (drafts / f"part={part}").move_to(target / f"load={load}")
 
@@ -90,7 +90,7 @@ class LoadTable:
         number = max(self.folder.numbers("version="), default=-1) + 1
         last = self.last_load()
         with self.folder.staging(self.folder / f"version={number}") as draft:
-            rows.write.parquet((draft / f"rows/load={-1 if last is None else last}").path)
+            _writer(rows).parquet((draft / f"rows/load={-1 if last is None else last}").path)
             yield draft
             if self.last_load() != last:
                 raise RuntimeError(f"{self.folder} got a new load while it was rewritten; stop its writer first")
@@ -132,3 +132,8 @@ class KeyedTable(LoadTable):
 def set_aside(rows: DataFrame, folder: Folder) -> None:
     """Add rows that a job cannot use to a plain Parquet table, where they can be looked into."""
     rows.write.mode("append").parquet(folder.path)
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """Coordinates hardly ever repeat, so trying a dictionary on them only costs time."""
+    return rows.write.option("parquet.enable.dictionary#embedding.list.element", False)

@@ -101,13 +101,9 @@ class LiveFeeds(MicroBatchJob):
         active = batch.where("user_id IS NOT NULL").selectExpr("user_id AS viewer_id")
         ever_short = self.feeds.read().where(F.size("feed") < self._size).select("viewer_id")
         viewers = active.unionByName(ever_short).distinct()
-        kept = (
-            self.feeds.lookup(viewers)
-            .selectExpr("viewer_id", "posexplode(feed) AS (place, post)")
-            .withColumn("tweet_id", F.col("post.tweet_id"))
-            .join(likes, ["viewer_id", "tweet_id"], "left_anti")
-            .groupBy("viewer_id")
-            .agg(ordered_list("post", "place").alias("kept"))
-        )
-        feeds = viewers.join(kept, "viewer_id", "left").selectExpr("viewer_id", "coalesce(kept, array()) AS kept")
+        stored = checkpointed(viewers.join(self.feeds.lookup(viewers), "viewer_id", "left"))
+        shown = stored.selectExpr("viewer_id", "explode(feed) AS post").withColumn("tweet_id", F.col("post.tweet_id"))
+        liked = shown.join(likes, likes.columns).groupBy("viewer_id").agg(F.collect_list("post").alias("gone"))
+        kept = "array_except(coalesce(feed, array()), coalesce(gone, array())) AS kept"
+        feeds = stored.join(liked, "viewer_id", "left").selectExpr("viewer_id", kept)
         return feeds.withColumn("n_wanted", self._size - F.size("kept")).where("n_wanted > 0")
