@@ -1,13 +1,13 @@
 """Text encoders, and the column function that runs one on the executors."""
 
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 from typing import Protocol
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
@@ -41,17 +41,11 @@ class WordHashEncoder:
         return self._encode
 
     def _encode(self, texts: pa.Array) -> np.ndarray:
-        pieces = pc.utf8_split_whitespace(pc.utf8_lower(texts))
-        words = pc.list_flatten(pieces).dictionary_encode()
-        vocabulary = words.dictionary.to_numpy(zero_copy_only=False)
-        hashes = pd.util.hash_array(vocabulary, categorize=False)
-        coordinates = ((hashes >> 1) % self.dimension).astype(np.int64)
-        signs = np.where(hashes & 1, 1, -1).astype(np.float32) * (vocabulary != "")
-
-        occurrences = pc.list_parent_indices(pieces).to_numpy() * len(vocabulary) + words.indices.to_numpy()
-        text_no, word_no = np.divmod(pd.unique(occurrences), len(vocabulary))
+        word_sets = [set(text.lower().split()) for text in texts.to_pylist()]
+        hashes = np.fromiter(map(zlib.crc32, map(str.encode, chain.from_iterable(word_sets))), dtype=np.int64)
+        text_no = np.repeat(np.arange(len(texts)), [len(words) for words in word_sets])
         matrix = np.zeros((len(texts), self.dimension), dtype=np.float32)
-        np.add.at(matrix.ravel(), text_no * self.dimension + coordinates[word_no], signs[word_no])
+        np.add.at(matrix, (text_no, (hashes >> 1) % self.dimension), np.where(hashes & 1, 1, -1).astype(np.float32))
         return unit_rows(matrix)
 
 

@@ -1,6 +1,7 @@
 """What hashing finds and what it costs, measured against an exact search."""
 
 from collections.abc import Sequence
+from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -26,41 +27,50 @@ def lsh_recall(
     Every table has ten planes, of which a shorter key uses the first few. The candidates of any setting
     are thus among those of the shortest key and the most tables, and one join serves all settings.
     """
-    most_tables, shortest = max(table_counts), min(key_lengths)
-    settings = [(n_bits, n_tables) for n_bits in key_lengths for n_tables in table_counts]
-
-    def hashed(rows: DataFrame, key: str) -> DataFrame:
-        signed = rows.withColumn("digits", signature("embedding", planes))
-        codes = table_codes("digits", most_tables, KEY_BITS)
-        return checkpointed(signed.select(F.col(key).alias("id"), "embedding", codes.alias("codes")))
-
-    def per_table(rows: DataFrame, side: str) -> DataFrame:
-        exploded = rows.selectExpr(f"struct(codes) AS {side}", "posexplode(codes) AS (table, code)")
-        return exploded.withColumn("code", F.shiftright("code", KEY_BITS - shortest))
-
-    def compared(pairs: DataFrame) -> DataFrame:
-        """Add the bits in which each table's codes differ, and per key length the first table that agrees."""
-        tables = range(most_tables)
-        differences = {f"off_{n}": F.expr(f"get(left.codes, {n}) ^ get(right.codes, {n})") for n in tables}
-        agrees = "WHEN off_{0} < {1} THEN {0}"
-        firsts = [
-            f"CASE {' '.join(agrees.format(table, 1 << (KEY_BITS - n_bits)) for table in tables)} END AS first_{n_bits}"
-            for n_bits in key_lengths
-        ]
-        return pairs.withColumns(differences).selectExpr("table", *firsts)
-
-    corpus, probes = hashed(posts, "tweet_id"), hashed(queries, "query_id")
-    meetings = per_table(corpus, "right").join(broadcast_if_small(per_table(probes, "left")), ["table", "code"])
-    truth = nearest_overall(probes, corpus, k).withColumn("table", F.lit(None))
-    evidence = compared(meetings).unionByName(compared(truth))
+    n_tables, shortest = max(table_counts), min(key_lengths)
+    corpus, probes = _hashed(posts, "tweet_id", planes, n_tables), _hashed(queries, "query_id", planes, n_tables)
+    wanted_buckets = broadcast_if_small(_once_per_table(probes, "left", shortest))
+    meetings = _once_per_table(corpus, "right", shortest).join(wanted_buckets, ["table", "code"])
+    true_neighbours = nearest_overall(probes, corpus, k)
+
     # A candidate counts in the first table in which it meets the query, and in no later one.
-    kind = f"CASE WHEN table IS NULL THEN 'true' WHEN table = first_{shortest} THEN 'candidate' END"
-    evidence = evidence.withColumn("kind", F.expr(kind)).drop("table")
-    patterns = evidence.groupBy(*evidence.columns).count()
-    nothing = patterns.sparkSession.range(1).selectExpr("0L AS count")
+    kind = F.expr(f"if(table = first_{shortest}, 'candidate', 'repeat')")
+    evidence = _with_first_tables(meetings, key_lengths, n_tables).withColumn("kind", kind)
+    truth = _with_first_tables(true_neighbours, key_lengths, n_tables).withColumn("kind", F.lit("true"))
+    pattern = ["kind", *(f"first_{n_bits}" for n_bits in key_lengths)]
+    counts = evidence.select(pattern).union(truth.select(pattern)).groupBy(pattern).count()
+    return _per_setting(counts, list(product(key_lengths, table_counts)))
+
+
+def _hashed(rows: DataFrame, key: str, planes: np.ndarray, n_tables: int) -> DataFrame:
+    signed = rows.withColumn("digits", signature("embedding", planes))
+    codes = table_codes("digits", n_tables, KEY_BITS)
+    return checkpointed(signed.select(F.col(key).alias("id"), "embedding", codes.alias("codes")))
+
+
+def _once_per_table(rows: DataFrame, side: str, n_bits: int) -> DataFrame:
+    exploded = rows.selectExpr(f"struct(codes) AS {side}", "posexplode(codes) AS (table, code)")
+    return exploded.withColumn("code", F.shiftright("code", KEY_BITS - n_bits))
+
+
+def _with_first_tables(pairs: DataFrame, key_lengths: Sequence[int], n_tables: int) -> DataFrame:
+    """Add `first_<n>` per key length: the first table in which both sides agree on `n` bits, or null."""
+    tables = range(n_tables)
+    differences = {f"off_{table}": F.expr(f"get(left.codes, {table}) ^ get(right.codes, {table})") for table in tables}
+
+    def first_table(n_bits: int) -> str:
+        cases = " ".join(f"WHEN off_{table} < {1 << (KEY_BITS - n_bits)} THEN {table}" for table in tables)
+        return f"CASE {cases} END AS first_{n_bits}"
+
+    return pairs.withColumns(differences).selectExpr("*", *map(first_table, key_lengths))
+
+
+def _per_setting(counts: DataFrame, settings: Sequence[tuple[int, int]]) -> DataFrame:
+    """Add the counts up for each setting. A count of zero makes sure that each has a row."""
+    zero = counts.sparkSession.range(1).selectExpr("0L AS count")
     each_setting = ", ".join(f"{n_bits}, {n_tables}, first_{n_bits} < {n_tables}" for n_bits, n_tables in settings)
     return (
-        patterns.unionByName(nothing, allowMissingColumns=True)
+        counts.unionByName(zero, allowMissingColumns=True)
         .selectExpr("kind", "count", f"stack({len(settings)}, {each_setting}) AS (n_bits, n_tables, is_met)")
         .groupBy("n_bits", "n_tables")
         .agg(

@@ -10,7 +10,6 @@ others of its bucket. They are read twice, so pass stored or checkpointed frames
 two payloads as the structs `left` and `right`, and their `score`.
 """
 
-import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -23,20 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from postkin.functions.matrices import rounded, run_starts, to_matrix, unit_rows
-from postkin.operators.joins import broadcast_up_to_limit
-from postkin.workspace import checkpointed_with
+from postkin.operators.tiling import BOTH_SIDES, RIGHT_SIDE, shuffle_to_tiles
 
 # A full tile has 1024 x 1024 scores (8 MB) and costs about as much to score as to shuffle.
 BLOCK_ROWS = 1024
 
-# Work is counted in scores; moving one row costs about as much as this many.
-_ROW_WORK = 256
-_MIN_TASK_WORK, _MAX_TASK_WORK = 2**19, 2**25
-_MAX_TASKS = 200_000
 _OUTPUT_ROWS = 65_536
 
-_LEFT, _RIGHT, _BOTH = 0, 1, 2
-
 
 @dataclass(frozen=True)
 class Tile:
@@ -53,6 +45,7 @@ class Tile:
         return values[self.left], values[self.right]
 
 
+# The row, column and score of each pair that a selector keeps.
 Picks = tuple[np.ndarray, np.ndarray, np.ndarray]
 Selector = Callable[[Tile], Picks]
 Measure = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -136,51 +129,8 @@ def _score_buckets(
         for chunk in _chunks_of_whole_tiles(batches):
             yield from _score_chunk(chunk, _tile_slices(chunk), payload.names, select, measure)
 
-    block_counts, n_tasks = _measure_buckets(rows, block_rows, left_with_left)
-    tiled = _copy_to_tiles(rows.join(block_counts, "bucket"), payload.names, left_with_left)
-    # Dealing a bucket's tiles out in turn loads the tasks more evenly than hashing them would.
-    dealt = tiled.repartitionById(n_tasks, F.expr(f"int(pmod(hash(bucket) + _tile, {n_tasks}))"))
-    return dealt.sortWithinPartitions("bucket", "_tile", "_side").mapInArrow(score, _result_schema(payload))
-
-
-def _measure_buckets(rows: DataFrame, block_rows: int, left_with_left: bool) -> tuple[DataFrame, int]:
-    """The numbers of left and right blocks of each bucket that yields a pair, and how many tasks they need.
-
-    Spark would size the tasks by their input, but their work grows with the number of scores.
-    """
-    n_scores = "n_left * (n_right + (n_left - 1) / 2)" if left_with_left else "n_left * double(n_right)"
-    buckets = (
-        rows.groupBy("bucket")
-        .agg(F.expr("count_if(_is_left) AS n_left"), F.expr("count_if(NOT _is_left) AS n_right"))
-        .where(f"{n_scores} > 0")
-    )
-    totals = F.expr(f"struct(count(*), coalesce(sum({n_scores} + {_ROW_WORK} * (n_left + n_right)), 0))")
-    buckets, (n_buckets, work) = checkpointed_with(buckets, totals)
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(1, min(n_cores, work / _MIN_TASK_WORK), min(_MAX_TASKS, work / _MAX_TASK_WORK))
-    blocks = [f"ceil(n_{side} / {block_rows}) AS _{side}s" for side in ("left", "right")]
-    return broadcast_up_to_limit(buckets.selectExpr("bucket", *blocks), n_buckets), math.ceil(n_tasks)
-
-
-def _copy_to_tiles(rows: DataFrame, payload: list[str], left_with_left: bool) -> DataFrame:
-    """Repeat each row once per tile that needs it, with the tile's number and the row's side in it.
-
-    A bucket's left blocks are numbered first, then its right blocks. Its tiles are numbered without gaps.
-    """
-    spread = f"xxhash64({', '.join(payload)})"
-    first_partner = "0L" if left_with_left else "if(_is_left, _lefts, 0L)"
-    return (
-        rows.selectExpr("*", f"if(_is_left, pmod({spread}, _lefts), _lefts + pmod({spread}, _rights)) AS _block")
-        .selectExpr("*", f"explode(sequence({first_partner}, _lefts + if(_is_left, _rights, 0) - 1)) AS _partner")
-        .selectExpr("*", "greatest(_block, _partner) AS _high", "least(_high, _lefts) AS _width")
-        .selectExpr(
-            "bucket",
-            "_width * (_width + 1) div 2 + (_high - _width) * _lefts + least(_block, _partner) AS _tile",
-            f"CASE WHEN _block < _partner THEN {_LEFT} WHEN _block > _partner THEN {_RIGHT} ELSE {_BOTH} END AS _side",
-            "embedding",
-            *payload,
-        )
-    )
+    tiled = shuffle_to_tiles(rows, payload.names, block_rows, left_with_left)
+    return tiled.mapInArrow(score, _result_schema(payload))
 
 
 def _chunks_of_whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,8 +150,8 @@ def _tile_slices(chunk: pa.RecordBatch) -> Iterator[tuple[slice, slice]]:
     sides = chunk["_side"].to_numpy()
     starts = run_starts(chunk["bucket"], chunk["_tile"]).tolist()
     for start, end in zip(starts, [*starts[1:], chunk.num_rows]):
-        middle = start + int(sides[start:end].searchsorted(_RIGHT))
-        if sides[start] == _BOTH:
+        middle = start + int(sides[start:end].searchsorted(RIGHT_SIDE))
+        if sides[start] == BOTH_SIDES:
             yield slice(start, end), slice(start, end)
         elif start < middle < end:
             yield slice(start, middle), slice(middle, end)

@@ -40,10 +40,7 @@ class BucketTable(LoadTable):
 
     def hashed(self, posts: DataFrame) -> DataFrame:
         """Posts with a usable `embedding` and a `batch_id`, and perhaps a `text`, as rows of this table."""
-        version = self._version()
-        if version.path != self._checked_version:
-            self._insist_on(read_planes(version / "planes"))
-            self._checked_version = version.path
+        self._confirm_planes()
         if "text" not in posts.columns:
             posts = posts.withColumn("text", F.lit(None).cast("string"))
         return hash_posts(posts, self.planes).select(*_COLUMNS)
@@ -66,8 +63,16 @@ class BucketTable(LoadTable):
             self._replace(hash_posts(self.read(), planes).select(*_COLUMNS), planes)
 
     def rewrite(self, rows: DataFrame) -> None:
+        self._confirm_planes()
         self._replace(rows, self.planes)
 
+    def _confirm_planes(self) -> None:
+        """Another job may have rehashed the table since it was opened."""
+        version = self._version()
+        if version.path != self._checked_version:
+            self._insist_on(read_planes(version / "planes"))
+            self._checked_version = version.path
+
     def _insist_on(self, planes: np.ndarray) -> None:
         if not self.uses(planes):
             raise PlaneMismatchError(self.folder)

@@ -45,6 +45,9 @@ class Folder:
         suffixes = [entry.getPath().getName().removeprefix(prefix) for entry in file_system.globStatus(pattern) or []]
         return sorted(int(suffix) for suffix in suffixes if suffix.lstrip("-").isdigit())
 
+    def next_number(self, prefix: str) -> int:
+        return max(self.numbers(prefix), default=-1) + 1
+
     def move_to(self, target: "Folder") -> None:
         """Rename this folder to `target`, which must not exist."""
         file_system, source = self._resolve()
@@ -68,11 +71,9 @@ class Folder:
 
     def add_entry(self, prefix: str, write: Callable[[str], None], number: int | None = None) -> None:
         """Have `write` fill the next subfolder `<prefix>N`, or that of a given `number` unless it exists."""
-        done = self.numbers(prefix)
-        if number is None:
-            number = max(done, default=-1) + 1
-        if number not in done:
-            with self.staging(self / f"{prefix}{number}") as draft:
+        entry = self / f"{prefix}{self.next_number(prefix) if number is None else number}"
+        if not entry.exists():
+            with self.staging(entry) as draft:
                 write(draft.path)
 
     def newest_first(self, prefix: str) -> list["Folder"]:

@@ -30,6 +30,9 @@ class PostLog:
         """Add one line per row, in the rows' order. Naming the append's `number` makes a retry harmless."""
         self.folder.add_entry("append-", posts.select(post_json()).write.text, number)
 
+    def next_number(self) -> int:
+        return self.folder.next_number("append-")
+
     def latest_id(self) -> int | None:
         """The highest post id of the latest append that has any lines."""
         appends = (PostLog(entry).read() for entry in self.folder.newest_first("append-"))

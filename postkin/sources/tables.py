@@ -29,8 +29,7 @@ class LoadTable:
         return max(self._rows().numbers("load="), default=None)
 
     def next_load(self) -> int:
-        last = self.last_load()
-        return 0 if last is None else last + 1
+        return self._rows().next_number("load=")
 
     def has_load(self, load: int) -> bool:
         """Whether the table has got as far as `load`. Loads arrive in ascending order."""
@@ -87,7 +86,7 @@ class LoadTable:
 
         They keep the number of the last load, so a stream that writes to the table carries on unaware.
         """
-        number = max(self.folder.numbers("version="), default=-1) + 1
+        number = self.folder.next_number("version=")
         last = self.last_load()
         with self.folder.staging(self.folder / f"version={number}") as draft:
             _writer(rows).parquet((draft / f"rows/load={-1 if last is None else last}").path)

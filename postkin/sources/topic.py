@@ -17,6 +17,9 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame, number: int | None = None) -> None:
         """Send each row's binary `value`. Where it can, a topic ignores a `number` that it has seen."""
 
+    def next_number(self) -> int:
+        """The first `number` from which `publish` ignores none."""
+
     def stream(self) -> DataFrame:
         """The messages as they arrive, in the shape of `postkin.schemas.MESSAGE`."""
 
@@ -39,6 +42,9 @@ class FolderTopic:
         )
         self.folder.add_entry("delivery-", stamped.write.parquet, number)
 
+    def next_number(self) -> int:
+        return self.folder.next_number("delivery-")
+
     def read(self) -> DataFrame:
         """All messages so far."""
         return self._scan(self.folder.spark.read)
@@ -63,6 +69,9 @@ class KafkaTopic:
         writer = messages.select("value").write.format("kafka")
         writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
 
+    def next_number(self) -> int:
+        return 0
+
     def stream(self) -> DataFrame:
         reader = self.spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
         return kafka_messages(reader.options(subscribe=self.name, startingOffsets=self.starting_offsets).load())

@@ -54,8 +54,18 @@ class MicroBatchJob(ABC):
         for table in self._tables:
             table.compact()
 
+    def next_free_load(self) -> int:
+        return max(table.next_load() for table in self._tables)
+
     def _first_load(self, checkpoint: Folder) -> int:
-        """A new checkpoint counts from zero again, so it notes the load from which it extends the tables."""
-        if not checkpoint.numbers("first_load="):
-            (checkpoint / f"first_load={max(table.next_load() for table in self._tables)}").create()
-        return checkpoint.numbers("first_load=")[0]
+        """What to add to a micro-batch's number to get its load.
+
+        It is saved with the checkpoint, and raised if the tables have loads that this stream did not write:
+        micro-batches with those numbers would be taken for repeats.
+        """
+        first_load = max(checkpoint.numbers("first_load="), default=0)
+        n_begun, n_done = ((checkpoint / "progress" / log).next_number("") for log in ("offsets", "commits"))
+        if self.next_free_load() > first_load + n_begun:
+            first_load = self.next_free_load() - n_done
+            (checkpoint / f"first_load={first_load}").create()
+        return first_load

@@ -15,7 +15,7 @@ from postkin.streaming.job import MicroBatchJob
 
 
 class ExportPublisher(MicroBatchJob):
-    """Reads `stream_exports`. It must be the only writer of its log and, if that is a folder, of its topic.
+    """Reads `stream_exports`. While it runs, it must be the only writer of its log and of a topic folder.
 
     Posts get their ids in an outbox table and are sent from there, so a retry sends the same posts.
     """
@@ -27,6 +27,9 @@ class ExportPublisher(MicroBatchJob):
         self._topic, self._log = topic, log
         super().__init__(folder, self.outbox, self.rejects)
 
+    def next_free_load(self) -> int:
+        return max(super().next_free_load(), self._log.next_number(), self._topic.next_number())
+
     def process(self, batch: DataFrame, load: int) -> None:
         self.rejects.append(incomplete_records(classify_records(batch)), load)
         if not self.outbox.has_load(load):

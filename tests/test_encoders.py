@@ -5,9 +5,12 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from postkin.functions.encoders import SentenceEncoder, WordHashEncoder, embed
+from postkin.functions.text import WHITE_SPACE
 from tests.support import assert_rows
 
 
@@ -19,6 +22,13 @@ def test_word_hashing_depends_on_a_text_s_words_alone():
     assert not blank.any() and not empty.any() and not encode(pa.array([""])).any()
 
 
+@settings(database=None, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
+@given(st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from(WHITE_SPACE)), min_size=1))
+def test_a_text_gets_the_same_vector_in_any_batch(texts):
+    encode = WordHashEncoder().load()
+    assert (encode(pa.array(texts)) == [encode(pa.array([text]))[0] for text in texts]).all()
+
+
 def test_the_last_word_of_a_long_text_counts():
     first, second = WordHashEncoder().load()(pa.array(["word " * 50_000 + "yes", "word " * 50_000 + "no"]))
     assert first @ second == pytest.approx(0.5)

@@ -89,7 +89,7 @@ def test_recommendations_on_the_worked_example(tables, scope, seed, user, author
     assert_rows(answer.select("rank", "recommended_user"), enumerate(authors, 1))
 
 
-@pytest.mark.parametrize("block_rows", [4, 1000])
+@pytest.mark.parametrize("block_rows", [1, 4, 1000])
 def test_tiles_score_each_pair_once_however_buckets_are_cut(spark, block_rows):
     vectors, bucket = clustered_vectors(70, 3), [0] * 40 + [n // 3 for n in range(29)] + [99]
     scores, rows = cosine_matrix(vectors, vectors), vector_frame(spark, vectors, bucket=bucket)

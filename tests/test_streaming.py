@@ -1,6 +1,7 @@
 """Stops, retries and late rows. All posts and likes are made up for the tests."""
 
 from datetime import datetime
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from postkin.operators.messages import decode_messages, encode_posts
+from postkin.operators.posts import embed_posts
 from postkin.schemas import LIKE, PAIR, POST, TABLES, VECTOR
 from postkin.sources.csv_export import stream_exports
 from postkin.sources.planes import PlaneMismatchError
@@ -106,13 +108,15 @@ def test_the_service_survives_a_crash_a_compaction_and_a_batch_of_repeats(folder
     assert_rows(pairs.select("tweet_id_1", "tweet_id_2", "similarity"), [(1, 2, 1.0), (1, 3, 1.0), (2, 3, 1.0)])
 
 
-def test_a_new_stream_continues_a_store_that_was_filled_in_bulk(spark, folder):
+def test_a_stream_and_bulk_loads_can_take_turns_at_one_store(spark, folder):
     topic, store = FolderTopic(folder / "topic"), SimilarityStore(folder / "store")
     job = TextSimilarity(store)
-    store.add(job.with_embeddings(spark.createDataFrame([(1, "ann", "hi", 0)], f"{POST}, batch_id bigint"), 0), load=0)
-    send(topic, (2, "bob", "hi"))
-    catch_up(job.writer(topic.stream()))
-    assert_rows(store.pairs.read().select("tweet_id_1", "tweet_id_2", "load"), [(1, 2, 1)])
+    for bulk_id, streamed_id in [(1, 2), (3, 4)]:
+        bulk = spark.createDataFrame([(bulk_id, "ann", "hi", 0)], f"{POST}, batch_id bigint")
+        store.add(embed_posts(bulk), store.buckets.next_load())
+        send(topic, (streamed_id, "bob", "hi"))
+        catch_up(job.writer(topic.stream()))
+    assert_rows(store.pairs.read().select("tweet_id_1", "tweet_id_2"), combinations([1, 2, 3, 4], 2))
 
 
 def test_wide_pairing_is_an_option_of_the_stream(spark, folder):
