@@ -22,11 +22,17 @@ def draw_planes(n_planes: int = KEY_BITS, dimension: int = DIMENSION, seed: int
 
 
 def signature(vector: Column | str, planes: np.ndarray) -> Column:
-    """A string with one digit per plane: 1 if the dot product with a usable vector is positive, else 0."""
+    """A string with one digit per plane: 1 if the dot product is positive, else 0.
+
+    An unusable vector is an error, as all such vectors would otherwise share one bucket.
+    """
 
     @F.arrow_udf(StringType())
     def plane_sides(vectors: pa.Array) -> pa.Array:
-        digits = (to_matrix(vectors) @ planes.T > 0).astype(np.uint8) + ord("0")
+        products = to_matrix(vectors) @ planes.T
+        if not np.isfinite(products).all():
+            raise ValueError("unusable vectors: some coordinates are not finite")
+        digits = (products > 0).astype(np.uint8) + ord("0")
         return pa.array(digits.view(f"S{len(planes)}").ravel()).cast(pa.string())
 
     return plane_sides(vector)

@@ -8,7 +8,9 @@ SCORE_DECIMALS = 6
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
-    """One matrix row per vector. The vectors must be equally long and free of nulls."""
+    """One matrix row per vector."""
+    if vectors.null_count or len(pc.list_value_length(vectors).unique()) > 1:
+        raise ValueError("unusable vectors: some are null or differ in length")
     values = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
     return values.astype(dtype, copy=False).reshape(len(vectors), -1 if len(vectors) else 0)
 

@@ -101,7 +101,8 @@ def score_exhaustively(
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chunk = pa.concat_batches([*shared_block.value.cast(batch.schema).to_batches(), batch])
+            both_sides = pa.concat_tables([shared_block.value, pa.table(batch)], promote_options="permissive")
+            (chunk,) = both_sides.combine_chunks().to_batches()
             starts = range(n_left, chunk.num_rows, block_rows)
             tiles = [(slice(0, n_left), slice(start, start + block_rows)) for start in starts]
             yield from _score_chunk(chunk, tiles, payload.names, select, measure)

@@ -42,6 +42,16 @@ def vector_index_append(spark: SparkSession, data_dir: str, out: str | None = No
     return index.read().drop("load")
 
 
+def text_index_build(
+    spark: SparkSession, data_dir: str, out: str | None = None, encoder: Encoder = DEFAULT_ENCODER
+) -> DataFrame:
+    """Embed the logged posts that a flat index lacks, and append them to it in the order of the log."""
+    index = FlatIndex(output_folder(spark, out, "flat_index") / "index", encoder.dimension)
+    unindexed = index.unseen(posts.first_lines(Dataset(spark, data_dir)["post_log"]))
+    index.add_texts(unindexed.withColumnRenamed("line_id", "row_id"), encoder)
+    return index.read().drop("load")
+
+
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile vector per author: the mean of their posts' unit vectors."""
     return profiles.user_profiles(vector_posts(Dataset(spark, data_dir)["post_vectors"]))

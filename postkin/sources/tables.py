@@ -64,6 +64,11 @@ class LoadTable:
         with self.folder.staging(self._rows() / f"load={load}") as draft:
             _writer(rows).parquet(draft.path)
 
+    def append_if_any(self, rows: DataFrame, load: int | None = None) -> None:
+        """`append` for rows that are cheap to compute and often absent, such as rejects."""
+        if not rows.isEmpty():
+            self.append(rows, load)
+
     def append_each(self, rows: DataFrame, batch_column: str) -> None:
         """Add one load per value of an integer column, in ascending order, with one pass over the rows."""
         drafts, target = self.folder.draft(), self._rows()

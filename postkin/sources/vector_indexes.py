@@ -5,11 +5,13 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
+from postkin.functions.encoders import DEFAULT_ENCODER, Encoder
 from postkin.operators.approximate import index_for_top_k, slack_for_top_k
 from postkin.operators.cell_index import CellIndex, Layout
-from postkin.operators.groups import assign_ids
+from postkin.operators.groups import assign_ids, first_per_key
 from postkin.operators.joins import prune_scan
-from postkin.operators.search import best, rank_neighbours
+from postkin.operators.posts import embed_posts
+from postkin.operators.search import best, knn_search, rank_neighbours
 from postkin.operators.tiles import score_between
 from postkin.operators.vectors import l2_normalize, usable_vectors, without_zero_vectors
 from postkin.schemas import DIMENSION
@@ -33,11 +35,24 @@ class FlatIndex(LoadTable):
 
     def add(self, delivered: DataFrame, load: int | None = None) -> None:
         """Append the usable vectors of one or more batches under the next ids. A repeated post is added again."""
-        entries, n_entries = assign_ids(
-            usable_vectors(delivered, self.dimension), ["batch_id", "row_id"], "vector_id", start=self.read().count()
-        )
-        if n_entries:
-            self.append(l2_normalize(entries.drop("batch_id")), load)
+        usable = usable_vectors(delivered, self.dimension)
+        entries, _ = assign_ids(usable, ["batch_id", "row_id"], "vector_id", self.size())
+        self._store(entries, load)
+
+    def add_texts(self, posts: DataFrame, encoder: Encoder = DEFAULT_ENCODER, load: int | None = None) -> None:
+        """Embed and append the posts that have a text, by `row_id`. They are sorted before they carry vectors."""
+        entries, _ = assign_ids(posts.where("text IS NOT NULL"), ["row_id"], "vector_id", self.size())
+        self._store(embed_posts(entries, encoder), load)
+
+    def size(self) -> int:
+        return 0 if self.last_load() is None else self.read().count()
+
+    def search(self, queries: DataFrame, k: int = 5) -> DataFrame:
+        """The exact nearest posts to each `query_id`. A post that was added again counts by its first entry."""
+        return knn_search(first_per_key(self.read(), ["tweet_id"], "vector_id"), queries, k)
+
+    def _store(self, entries: DataFrame, load: int | None) -> None:
+        self.append(l2_normalize(entries.select("vector_id", "row_id", "tweet_id", "user_id", "embedding")), load)
 
 
 @dataclass(frozen=True)

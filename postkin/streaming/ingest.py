@@ -49,7 +49,7 @@ class Enricher(MicroBatchJob):
         return decode_messages(stream)
 
     def process(self, batch: DataFrame, load: int) -> None:
-        self.quarantine.append(rejected_messages(batch), load)
+        self.quarantine.append_if_any(rejected_messages(batch), load)
         self.enriched.append(hash_posts(embed_posts(valid_posts(batch), self._encoder), self._planes), load)
 
     def result(self) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postkin.operators.edges import orient_pairs
-from postkin.operators.groups import ordered_list, top_per_group
+from postkin.operators.groups import last_per_key, ordered_list, top_per_group
 from postkin.operators.joins import pick_keys, with_keys_in
-from postkin.operators.likes import first_likes, latest_likes
+from postkin.operators.likes import first_likes
 from postkin.operators.recommend import DEFAULT_TOP_K, look_up_answers, serving_table
 from postkin.schemas import LIKE
 from postkin.sources.folders import Folder
@@ -18,14 +18,13 @@ from postkin.workspace import checkpointed, written
 class LiveRecommendations(MicroBatchJob):
     """Reads like events and keeps each user's authors to follow.
 
-    A late event can move a like back in time and so bring back an older seed. All first likes are
-    therefore kept, and the seed is chosen again for the users of each micro-batch. The similarity table
-    is reduced to shortlists once, when the job is created.
+    A like is new unless the table of first likes has it. Only a late event that moves a user's seed back
+    in time can bring back an older one, and only then are all that user's likes read again. The similarity
+    table is reduced to shortlists once, when the job is created.
     """
 
     def __init__(self, folder: Folder, log: DataFrame, pairs: DataFrame, k: int = DEFAULT_TOP_K):
-        schema = "user_id string, seed_tweet_id bigint, recommended array<string>"
-        self.lists = KeyedTable(folder / "lists", schema, ["user_id"])
+        self.lists = KeyedTable(folder / "lists", f"{LIKE}, recommended array<string>", ["user_id"])
         self.likes = LoadTable(folder / "likes", LIKE)
         self._logged_ids = log.select("tweet_id")
         self._serving, self._k = written(serving_table(orient_pairs(pairs), k)), k
@@ -34,16 +33,25 @@ class LiveRecommendations(MicroBatchJob):
     def process(self, batch: DataFrame, load: int) -> None:
         known_ids = pick_keys(self._logged_ids, batch, ["tweet_id"])
         fresh = checkpointed(with_keys_in(first_likes(batch), known_ids, ["tweet_id"]))
-        earlier = self.likes.matching(fresh, ["user_id"]).drop("load")
-        seeds = latest_likes(first_likes(fresh.unionByName(earlier))).select("user_id", "seed_tweet_id")
-        changed = checkpointed(seeds.join(self.lists.lookup(fresh), seeds.columns, "left_anti"))
-
+        changed = checkpointed(self._changed_seeds(fresh)).withColumn("seed_tweet_id", F.col("tweet_id"))
         answers = look_up_answers(changed, pick_keys(self._serving, changed, ["seed_tweet_id"]), self._k)
-        self.lists.upsert(answers.selectExpr(*seeds.columns, "answer.recommended_user AS recommended"), load)
+        self.lists.upsert(answers.selectExpr(*fresh.columns, "answer.recommended_user AS recommended"), load)
         self.likes.append(fresh, load)
 
     def result(self) -> DataFrame:
-        return self.lists.current()
+        return self.lists.current().selectExpr("user_id", "tweet_id AS seed_tweet_id", "recommended")
+
+    def _changed_seeds(self, fresh: DataFrame) -> DataFrame:
+        """The latest like of each user for whom the batch's first likes change it."""
+        seeds = checkpointed(self.lists.lookup(fresh).select(fresh.columns))
+        stored_times = seeds.selectExpr("user_id", "tweet_id", "struct(ts, like_id) AS stored")
+        moved_back = fresh.join(stored_times, ["user_id", "tweet_id"]).where("struct(ts, like_id) < stored")
+        earlier = self.likes.matching(fresh, ["user_id", "tweet_id"]).unionByName(
+            self.likes.matching(moved_back, ["user_id"])
+        )
+        contenders = first_likes(fresh.unionByName(seeds).unionByName(earlier.drop("load")))
+        latest = last_per_key(contenders, ["user_id"], F.struct("ts", "like_id"))
+        return latest.join(seeds, ["user_id", "like_id"], "left_anti")
 
 
 class TopAuthors(MicroBatchJob):

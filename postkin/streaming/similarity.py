@@ -31,7 +31,7 @@ class TextSimilarity(MicroBatchJob):
         return decode_messages(stream)
 
     def process(self, batch: DataFrame, load: int) -> None:
-        self.quarantine.append(rejected_messages(batch), load)
+        self.quarantine.append_if_any(rejected_messages(batch), load)
         posts = self.store.buckets.unseen(first_posts(batch)).withColumn("batch_id", F.lit(load).cast("bigint"))
         self.store.add(self.with_embeddings(posts, load), load)
 
@@ -53,7 +53,7 @@ class SuppliedVectorSimilarity(TextSimilarity):
         usable = with_keys_in(self._delivered, posts, ["tweet_id"]).where(has_usable_embedding(self.store.dimension))
         vectors = first_per_key(usable, ["tweet_id"], "row_id").drop("row_id")
         joined = checkpointed(posts.join(vectors, "tweet_id", "left"))
-        self.without_vector.append(joined.where("embedding IS NULL").select(*POST_COLUMNS), load)
+        self.without_vector.append_if_any(joined.where("embedding IS NULL").select(*POST_COLUMNS), load)
         return joined.where("embedding IS NOT NULL")
 
 
@@ -66,6 +66,6 @@ class VectorSimilarity(MicroBatchJob):
         super().__init__(store.folder, store.buckets, store.pairs, self.quarantine)
 
     def process(self, batch: DataFrame, load: int) -> None:
-        self.quarantine.append(faulty_vectors(batch, self.store.dimension), load)
+        self.quarantine.append_if_any(faulty_vectors(batch, self.store.dimension), load)
         posts = first_per_key(usable_vectors(batch, self.store.dimension), ["tweet_id"], F.struct("batch_id", "row_id"))
         self.store.add(self.store.buckets.unseen(posts), load)

@@ -179,6 +179,15 @@ def embed_posts(result, data_dir):
     assert_embeddings(result.join(texts, "tweet_id"))
 
 
+@check
+def text_index_build(result, data_dir):
+    posts = sorted(sql_rows(data_dir, "SELECT line_id, tweet_id, user_id, text FROM first_lines WHERE text NOT NULL"))
+    entries, encode = rows_of(result), DEFAULT_ENCODER.load()
+    assert [entry[:4] for entry in entries] == [(number, *post[:3]) for number, post in enumerate(posts)]
+    for entry, post in zip(entries, posts):
+        assert np.allclose(entry[-1], encode(pa.array([post[-1]]))[0], atol=1e-6)
+
+
 @check
 def stream_enrich(result, data_dir):
     valid = sql_rows(data_dir, "SELECT message_id, tweet_id, user_id, text FROM valid_messages")

@@ -2,6 +2,7 @@ from itertools import combinations, product
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from postkin.operators import pairs
@@ -56,6 +57,13 @@ def test_keys_ignore_scale_and_give_a_zero_product_the_digit_zero(posts):
     assert keys == ["1_1", "1_1", "0_1", "1_0", "1_1", "0_1", "1_1", "0_0"]
 
 
+@pytest.mark.parametrize("vector", [None, [1.0], [1.0, None], [1.0, float("nan")]])
+def test_hashing_refuses_an_unusable_vector(spark, vector):
+    rows = spark.createDataFrame([([1.0, 1.0],), (vector,)], "embedding array<float>").coalesce(1)
+    with pytest.raises(PythonException, match="unusable vectors"):
+        hash_posts(rows, np.eye(2)).collect()
+
+
 def test_both_scopes_on_the_worked_example(posts, tables):
     columns = ["tweet_id_1", "tweet_id_2", "similarity"]
     assert_rows(pairs.batch_pairs(posts).select(columns), SAME_BUCKET)

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from postkin.operators.pairs import batch_pairs
+from postkin.operators.search import knn_search
 from postkin.plans import ingest, similarities, vectors
 from postkin.schemas import PAIR, POST
 from postkin.sources.bucket_table import BucketTable
@@ -13,6 +14,7 @@ from postkin.sources.planes import PlaneMismatchError
 from postkin.sources.post_store import PostStore
 from postkin.sources.similarities import SimilarityTable, append_to_sql_table
 from postkin.sources.tables import LoadTable
+from postkin.sources.vector_indexes import FlatIndex
 from postkin.workspace import shared_folder
 from tests.support import assert_rows, clustered_vectors, rows_of, sql_rows, vector_frame
 
@@ -112,6 +114,15 @@ def test_building_the_bucket_table_again_adds_nothing(spark, awkward, tmp_path):
     assert_rows(vectors.bucket_table_build(spark, awkward, str(tmp_path)), first)
 
 
+def test_the_stored_flat_index_answers_like_a_search_of_the_posts(spark, folder, posts):
+    delivered, index = posts.withColumn("row_id", posts.tweet_id), FlatIndex(folder, dimension=24)
+    for _ in range(2):
+        index.add(delivered)
+    queries = posts.selectExpr("tweet_id AS query_id", "embedding")
+    assert index.size() == 120
+    assert_rows(index.search(queries).drop("distance"), rows_of(knn_search(posts, queries).drop("distance")))
+
+
 def test_compacting_similarities_accounts_for_every_row_and_is_stable(spark, awkward, folder):
     compacted = similarities.compact_similarities(spark, awkward, folder.path)
     table = SimilarityTable(folder / "similarities")
