@@ -35,13 +35,13 @@ def liked_posts(events: DataFrame) -> DataFrame:
     return events.selectExpr("user_id AS viewer_id", "tweet_id")
 
 
-def feed_candidates(posts: DataFrame, viewers: DataFrame, excluded: DataFrame) -> DataFrame:
+def feed_candidates(posts: DataFrame, viewers: DataFrame, excluded: DataFrame, max_shards: int = 2**16) -> DataFrame:
     """All posts open to each of some distinct viewers.
 
     The result is nearly viewers times posts, so it suits a few viewers; `draw_feeds` serves everyone.
     Posts are spread over shards and every viewer visits each, so neither side needs to fit one task.
     """
-    n_shards = 4 * posts.sparkSession.sparkContext.defaultParallelism
+    n_shards = min(max_shards, 4 * posts.sparkSession.sparkContext.defaultParallelism)
     sharded = posts.withColumn("_shard", F.pmod(F.xxhash64("tweet_id"), F.lit(n_shards)))
     visits = viewers.withColumn("_shard", F.expr(f"explode(sequence(0L, {n_shards - 1}))"))
     offered = sharded.join(visits, "_shard").drop("_shard")
@@ -71,7 +71,7 @@ def draw_feeds(catalogue: Catalogue, wants: DataFrame, excluded: DataFrame, seed
         return drawn.select(columns)
 
     short = drawn.where("turn IS NULL").select("viewer_id", "n_wanted")
-    candidates = feed_candidates(catalogue.posts, short, excluded)
+    candidates = feed_candidates(catalogue.posts, short, excluded, max_shards=catalogue.size // 100 + 1)
     shuffled = [F.xxhash64(F.lit(seed), "viewer_id", "tweet_id"), "tweet_id"]
     redrawn = top_per_group(candidates, ["viewer_id"], shuffled, most_missed, "slot").where("slot <= n_wanted")
     return drawn.join(short, "viewer_id", "left_anti").select(columns).unionByName(redrawn.select(columns))

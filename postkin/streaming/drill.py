@@ -16,16 +16,15 @@ class PlannedStop(Exception):
 
 
 class _StoppingStore(SimilarityStore):
-    """Stops between the two writes of the first batch, and after both writes of the second."""
+    """Stops after both writes of the first batch, and between the two writes of the second."""
 
     n_stops = 0
 
     def write_posts(self, batch: DataFrame, load: int) -> None:
-        is_first_batch = self.buckets.last_load() is None
-        if self.n_stops == 0:
+        if self.n_stops == 1:
             self._stop("between the two writes")
         super().write_posts(batch, load)
-        if self.n_stops == 1 and not is_first_batch:
+        if self.n_stops == 0:
             self._stop("after a finished batch")
 
     def _stop(self, moment: str) -> None:

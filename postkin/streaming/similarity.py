@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from postkin.functions.encoders import DEFAULT_ENCODER, Encoder
 from postkin.operators.groups import first_per_key
-from postkin.operators.joins import with_keys_in
+from postkin.operators.joins import pick_keys
 from postkin.operators.messages import decode_messages, first_posts, rejected_messages
 from postkin.operators.posts import embed_posts
 from postkin.operators.vectors import faulty_vectors, has_usable_embedding, usable_vectors
@@ -50,7 +50,7 @@ class SuppliedVectorSimilarity(TextSimilarity):
 
     def with_embeddings(self, posts: DataFrame, load: int) -> DataFrame:
         posts = checkpointed(posts)
-        usable = with_keys_in(self._delivered, posts, ["tweet_id"]).where(has_usable_embedding(self.store.dimension))
+        usable = pick_keys(self._delivered, posts, ["tweet_id"]).where(has_usable_embedding(self.store.dimension))
         vectors = first_per_key(usable, ["tweet_id"], "row_id").drop("row_id")
         joined = checkpointed(posts.join(vectors, "tweet_id", "left"))
         self.without_vector.append_if_any(joined.where("embedding IS NULL").select(*POST_COLUMNS), load)
