@@ -29,11 +29,13 @@ def with_keys_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Dat
 def pick_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`with_keys_in` for a very large table, at the price of computing the wanted keys first.
 
-    Their range lets the scan skip files, and if they are few, the table is not shuffled.
+    The range of a numeric key lets the scan skip files, and if the keys are few, the table is not shuffled.
     """
-    ranges = [F.expr(f"array(min({key}), max({key}))") for key in keys]
-    distinct, (n_keys, *bounds) = checkpointed_with(wanted.select(*keys).distinct(), F.struct(F.count("*"), *ranges))
-    for key, (lowest, highest) in zip(keys, bounds):
+    wanted = wanted.select(*keys).distinct()
+    numeric = [key for key, kind in wanted.dtypes if kind == "bigint"]
+    ranges = [F.expr(f"array(min({key}), max({key}))") for key in numeric]
+    distinct, (n_keys, *bounds) = checkpointed_with(wanted, F.struct(F.count("*"), *ranges))
+    for key, (lowest, highest) in zip(numeric, bounds):
         table = table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
     return lookup_join(table, broadcast_up_to_limit(distinct, n_keys), keys, "left_semi")
 

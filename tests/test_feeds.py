@@ -1,8 +1,9 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from postkin.operators.feeds import feed_refill, feed_sample
+from postkin.operators.feeds import Catalogue, draw_feeds, feed_refill, feed_sample, liked_posts
 from tests.properties import grouped
 from tests.support import SPREAD_THIN, assert_rows, rows_of, settings
 
@@ -50,3 +51,10 @@ def test_a_refill_closes_the_gap_and_appends_while_candidates_last(spark):
     feed = spark.createDataFrame(shown, "viewer_id string, tweet_id bigint, slot int")
     refilled = feed_refill(feed, posts(spark, 4), likes(spark, [("ann", 0), ("ann", 1)]))
     assert_rows(refilled, [("ann", 1, 2, None), ("ann", 2, None, 3)])
+
+
+def test_a_viewer_who_wants_more_than_they_may_try_gets_it_all(spark):
+    wants = spark.createDataFrame([("ann", 12_000), ("bob", 2)], "viewer_id string, n_wanted int")
+    drawn = draw_feeds(Catalogue.of(posts(spark, 15_000)), wants, liked_posts(likes(spark, [])), seed=0)
+    sizes = drawn.groupBy("viewer_id").agg(F.count_distinct("tweet_id"), F.max("slot"))
+    assert_rows(sizes, [("ann", 12_000, 12_000), ("bob", 2, 2)])

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postkin.operators.groups import assign_ids, first_per_key, last_per_key, number_within, slices, top_per_group
-from postkin.operators.joins import broadcast_if_small, join_list_heads, lookup_join, prune_scan
+from postkin.operators.joins import broadcast_if_small, join_list_heads, lookup_join, pick_keys, prune_scan
 from tests.support import SPREAD_THIN, assert_rows, final_plan, rows_of, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -72,6 +72,15 @@ def test_only_a_side_that_proved_small_is_broadcast(spark, skewed):
         assert "Broadcast" not in final_plan(lookup_join(skewed, broadcast_if_small(sizes, 49), ["key"]))
 
 
+def test_picking_keys_narrows_the_scan_and_does_not_shuffle_the_table(spark, folder, skewed):
+    skewed.write.parquet((folder / "table").path)
+    with settings(spark, NO_BROADCAST):
+        picked = pick_keys(spark.read.parquet((folder / "table").path), spark.range(30, 40, 3), ["id"])
+        plan = final_plan(picked)
+    assert_rows(picked, [(30, 30), (33, 33), (36, 36), (39, 39)])
+    assert "GreaterThanOrEqual(id,30), LessThanOrEqual(id,39)" in plan and "hashpartitioning" not in plan
+
+
 def test_each_request_meets_exactly_the_head_of_its_list(spark):
     depths = [1, 31, 32, 33, 95, 96, 299, 2**33]
     requests = spark.createDataFrame([("a", depth) for depth in depths], "key string, depth bigint")
