@@ -1,7 +1,7 @@
-"""Stories: posts connected by chains of strong similarity.
+"""Connected components, and with them stories: posts connected by chains of strong similarity.
 
-Links are rewired by large-star and small-star steps (Kiveris et al., SoCC 2014) until every post points
-at the lowest id of its group, which takes a logarithmic number of steps even for one long chain. In
+Links are rewired by large-star and small-star steps (Kiveris et al., SoCC 2014) until every node points
+at the lowest of its component, which takes a logarithmic number of steps even for one long chain. In
 between, each task joins up the links that it holds, which saves most of those steps.
 """
 
@@ -10,6 +10,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,64 +18,74 @@ from postkin.operators.edges import STRONG_SIMILARITY, sound_pairs
 from postkin.operators.joins import lookup_join
 from postkin.workspace import written
 
-# Arrow batches that a task joins up at once: two million links by default, whatever the partition's size.
-_BATCHES_AT_ONCE = 200
+# Arrow batches that a task joins up at once: half a million links by default, whatever the partition's size.
+_BATCHES_AT_ONCE = 50
 
 
 def post_groups(pairs: DataFrame, min_similarity: float = STRONG_SIMILARITY) -> DataFrame:
     """Each linked post with the lowest id in its group, and the group's size."""
-    strong = sound_pairs(pairs, min_similarity).where("tweet_id_1 != tweet_id_2")
-    ends = ["greatest(tweet_id_1, tweet_id_2) AS high", "least(tweet_id_1, tweet_id_2) AS low"]
-    links = _shortened(strong.selectExpr(*ends))
-    while not _are_stars(links):
-        links = _shortened(_small_star(_large_star(links)))
-
-    members = links.selectExpr("high AS tweet_id", "low AS group_id").distinct()
+    linked = connected_components(sound_pairs(pairs, min_similarity), "tweet_id_1", "tweet_id_2")
+    members = linked.selectExpr("node AS tweet_id", "component AS group_id")
     groups = members.groupBy("group_id").agg(F.expr("count(*) + 1 AS group_size"))
     leaders = groups.selectExpr("group_id AS tweet_id", "group_id", "group_size")
     return leaders.unionByName(lookup_join(members, groups, ["group_id"]))
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr("stack(2, high, low, low, high) AS (post, neighbour)")
+def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
+    """Each `node` with the lowest node of its `component`, which has no row of its own.
+
+    Nodes are numbers, strings or bytes. Loops and edges with a null end are ignored.
+    """
+    ends = [F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")]
+    links = _shortened(edges.where(F.col(one_end) != F.col(other_end)).select(*ends))
+    while not _are_stars(links):
+        links = _shortened(_small_star(_large_star(links)))
+    return links.selectExpr("high AS node", "low AS component").distinct()
+
+
+def lowest_connected(ends: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For a graph that fits in a task, given as two rows of node numbers: the lowest node that each one reaches."""
+    root = np.arange(n_nodes)
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return root
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Link each post's higher neighbours to the lowest of itself and its neighbours."""
-    lowest = links.groupBy(F.col("high").alias("post")).agg(F.min("low").alias("lowest"))
-    rewired = lookup_join(links.withColumnRenamed("low", "post"), lowest, ["post"], "left")
-    return rewired.selectExpr("high", "coalesce(lowest, post) AS low").distinct()
+    """Link each node's higher neighbours to the lowest of itself and its neighbours."""
+    lowest = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
+    rewired = lookup_join(links.withColumnRenamed("low", "node"), lowest, ["node"], "left")
+    return rewired.selectExpr("high", "coalesce(lowest, node) AS low").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    """Link each post and its lower neighbours to the lowest of them."""
+    """Link each node and its lower neighbours to the lowest of them."""
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
     rewired = lookup_join(links, lowest, ["high"])
     return rewired.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:
-    """Whether every post that has a lower neighbour has no other."""
-    per_post = _both_ways(links).groupBy("post")
-    spans = per_post.agg(F.min("neighbour").alias("lowest"), F.max("neighbour").alias("highest"))
-    return spans.where("lowest < post AND lowest != highest").isEmpty()
+    """Whether every node that has a lower neighbour has no other."""
+    per_node = links.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)").groupBy("node")
+    spans = per_node.agg(F.min("neighbour").alias("lowest"), F.max("neighbour").alias("highest"))
+    return spans.where("lowest < node AND lowest != highest").isEmpty()
 
 
 def _shortened(links: DataFrame) -> DataFrame:
-    return written(links.mapInArrow(_link_to_lowest, "high bigint, low bigint"))
+    kind = links.schema["high"].dataType.simpleString()
+    return written(links.mapInArrow(_link_to_lowest, f"high {kind}, low {kind}"))
 
 
 def _link_to_lowest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace some links by one from each of their posts to the lowest post that they connect it to."""
+    """Replace some links by one from each of their nodes to the lowest node that they connect it to."""
     for group in batched(batches, _BATCHES_AT_ONCE):
-        links = pa.concat_batches(group)
-        posts, ends = np.unique([links["high"].to_numpy(), links["low"].to_numpy()], return_inverse=True)
-        ends, root = ends.reshape(2, -1), np.arange(len(posts))
-        while ends.size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-            ends = root[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        is_member = posts != posts[root]
-        yield pa.record_batch({"high": posts[is_member], "low": posts[root][is_member]})
+        ends = pa.concat_arrays([batch[end] for end in ("high", "low") for batch in group])
+        nodes = ends.unique().sort()
+        root = lowest_connected(pc.index_in(ends, nodes).to_numpy().reshape(2, -1), len(nodes))
+        members = np.flatnonzero(root != np.arange(len(nodes)))
+        yield pa.record_batch({"high": nodes.take(members), "low": nodes.take(root[members])})
