@@ -16,7 +16,8 @@ BATCH_BYTES = 1 << 20
 _MIX_FIRST, _MIX_SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+# Masks for the lowest 0 to 8 bytes of a number.
+LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -83,8 +84,8 @@ class Texts:
         """A 64-bit hash of each range's bytes. Ranges of up to 16 bytes, like most words, take two loads each."""
         padded = np.concatenate([self.data, np.zeros(16, np.uint8)])
         octets, lengths = eight_byte_windows(padded), ends - starts
-        head = octets[starts] & _LOW_BYTES.take(lengths, mode="clip")
-        tail = octets[starts + 8] & _LOW_BYTES.take(lengths - 8, mode="clip")
+        head = octets[starts] & LOW_BYTES.take(lengths, mode="clip")
+        tail = octets[starts + 8] & LOW_BYTES.take(lengths - 8, mode="clip")
         hashes = mix(mix(head) + tail * GOLDEN + lengths.astype(np.uint64))
         longer, view = np.flatnonzero(lengths > 16), memoryview(padded)
         ranges = zip(starts[longer].tolist(), ends[longer].tolist())
@@ -162,3 +163,16 @@ def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
     for batch in batches:
         for rows in row_slices(batch["text"]):
             yield batch[rows], Texts.of(batch["text"][rows])
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Batches sorted by numeric `keys`, cut again so that none parts a group. Each comes with its groups' bounds."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        bounds = run_bounds(*(rows[key].to_numpy() for key in keys))[:-1]
+        held = [rows[bounds[-1] :]]
+        if len(bounds) > 1:
+            yield rows[: bounds[-1]], bounds
+    for rows in held:
+        yield rows, np.array([0, len(rows)])

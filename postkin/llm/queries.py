@@ -11,15 +11,25 @@ from itertools import cycle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postkin.llm.chunk_dedup import MIN_PASSAGE_BYTES, known_chunks
 from postkin.llm.corpus import keyed_texts
 from postkin.llm.exact_dedup import find_copies
+from postkin.llm.extraction import fit_extractor
+from postkin.llm.jaccard_join import ChosenPathJoin
+from postkin.llm.line_templates import TemplateTree
 from postkin.llm.mixing import Mixture, Weights
 from postkin.llm.packing import pack
 from postkin.llm.quality import QualityFilter, fit_quality_model
+from postkin.llm.spans import Eraser
+from postkin.llm.suffix_dedup import RepeatFinder
 from postkin.llm.tokens import TextEncoder
+from postkin.llm.url_filter import ALLOW, BLOCK, RULES, judge_urls, page_links
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+# The crawl policy: host, start of the path, and verdict.
+URL_RULES = [("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW)]
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -56,11 +66,57 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the copy that stays, the number of copies and its text's digest."""
     docs = read_table(spark, data_dir, "documents")
     digests = keyed_texts(docs).select("key", F.sha2("text", 256).alias("text_sha256")).distinct()
-    rows = find_copies(docs).join(digests, "key").withColumn("repeat", F.explode(F.sequence(F.lit(1), "n_rows")))
-    return rows.selectExpr("key.doc_id", "keep_id", "group_size", "kept AND repeat = 1 AS kept", "text_sha256")
+    rows = _per_row(find_copies(docs).join(digests, "key"))
+    return rows.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of the corpus's own size takes from every document, repeats counted."""
     plan = Mixture(cycling_weights).plan(read_table(spark, data_dir, "documents"))
     return plan.selectExpr("key.doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
+
+
+def chunk_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier place in the corpus already has."""
+    docs = read_table(spark, data_dir, "documents")
+    remains = Eraser(MIN_PASSAGE_BYTES).report(docs, known_chunks(docs))
+    return remains.selectExpr("doc_id", "n_bytes", "n_removed", "bigint(size(spans)) n_spans", "string(kept) AS text")
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without the furniture around it."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = pages.select("page_id", "url", fit_extractor(pages).main_text("html").alias("text"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the crawl policy allows each page, by its own URL or else by those of its aliases."""
+    pages = read_table(spark, data_dir, "pages")
+    return judge_urls(pages, spark.createDataFrame(URL_RULES, RULES), page_links(pages))
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in 200-byte strings that occur twice, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents")
+    remains = Eraser(whole_characters=False).report(docs, RepeatFinder().spans(docs))
+    derived = ["bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"]
+    return remains.selectExpr("doc_id", "n_bytes", "n_removed", *derived)
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class of near copies, and the number of documents that it is directly similar to."""
+    classes = ChosenPathJoin().classes(read_table(spark, data_dir, "documents"))
+    return _per_row(classes).select("doc_id", "class_id", "n_links", "n_linked_texts", "class_size", "kept")
+
+
+def template_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines whose template occurs in ten documents or more."""
+    docs = read_table(spark, data_dir, "documents")
+    return TemplateTree().parse(docs).report(docs)
+
+
+def _per_row(verdicts: DataFrame) -> DataFrame:
+    """Turn one row per `key` into one per row of the corpus. Of a key's repeats, at most one is kept."""
+    repeats = verdicts.select("key.doc_id", "*", F.explode(F.sequence(F.lit(1), "n_rows")).alias("repeat"))
+    return repeats.withColumn("kept", F.expr("kept AND repeat = 1"))
