@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postkin.llm.buffers import GOLDEN, Spans, Texts, cut_up, mix, text_batches
@@ -78,20 +78,32 @@ class Chunker:
             )
 
 
-def known_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
-    """The spans of the chunks that also occur earlier in their text, or in a document with a smaller `doc_id`.
+def shared_passages(docs: DataFrame, chunker: Chunker = Chunker(), min_bytes: int = MIN_PASSAGE_BYTES) -> DataFrame:
+    """For each `key`, the `spans` to remove: its runs of known chunks that are at least `min_bytes` long.
 
-    A null id comes last. Rows with one id are tied, and none of them takes anything from the others.
+    A chunk is known if it also occurs earlier in its text, or in a document with a smaller `doc_id`. A null id
+    comes last. Rows with one id are tied, and none of them takes anything from the others. `n_shared` counts
+    the bytes in such runs with the first occurrences included. Texts without any, like empty ones, have no row.
     """
     schema = f"key {KEY_TYPE}, start bigint, length bigint, digest bigint, had_before boolean"
     with Scratch(docs.sparkSession) as scratch:
         chunks = scratch.table(keyed_texts(docs).mapInArrow(chunker, schema))
         seen = chunks.groupBy("digest").agg(F.count("*").alias("n"), F.min("key.doc_id").alias("first_id"))
         repeated = lookup_join(chunks, scratch.table(seen.where("n > 1").drop("n")), ["digest"])
-        known = repeated.where("had_before OR key.doc_id IS DISTINCT FROM first_id")
-        return staged(known.selectExpr("key", "start", "start + length AS end"))
+        is_known = F.expr("had_before OR key.doc_id IS DISTINCT FROM first_id")
+        runs = [_runs(is_known, min_bytes).alias("spans"), _runs(F.lit(True), min_bytes).alias("shared")]
+        n_shared = "aggregate(shared, 0L, (total, run) -> total + run.end - run.start) AS n_shared"
+        return staged(repeated.groupBy("key").agg(*runs).selectExpr("key", "spans", n_shared).where("n_shared > 0"))
 
 
 def drop_known_passages(docs: DataFrame, chunker: Chunker = Chunker(), min_bytes: int = MIN_PASSAGE_BYTES) -> DataFrame:
-    """The corpus without its runs of known chunks that are at least `min_bytes` long. No row is dropped."""
-    return Eraser(min_bytes).apply(docs, known_chunks(docs, chunker))
+    """The corpus with only the first occurrence of each of its `shared_passages`. No row is dropped."""
+    return Eraser().apply(docs, shared_passages(docs, chunker, min_bytes))
+
+
+def _runs(chosen: Column, min_bytes: int) -> Column:
+    """Aggregate a text's chosen chunks into their long runs. A run starts where no chunk ends, and the other way round."""
+    starts, ends = (F.collect_set(F.when(chosen, F.expr(edge))) for edge in ("start", "start + length"))
+    firsts, lasts = F.sort_array(F.array_except(starts, ends)), F.sort_array(F.array_except(ends, starts))
+    runs = F.zip_with(firsts, lasts, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+    return F.filter(runs, lambda run: run["end"] - run["start"] >= min_bytes)

@@ -8,6 +8,8 @@ from postkin.operators.joins import broadcast_up_to_limit
 # A mixture is planned from one number per source, so the sources must be a list and not data.
 MAX_SOURCES = 100_000
 
+KEY_TYPE = "struct<doc_id: bigint, text_id: bigint>"
+
 
 def text_of(column: Column | str = "text") -> Column:
     """A text column as the operators see it: never null, and always valid UTF-8."""
@@ -19,14 +21,21 @@ def key_of(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"].cast("long").alias("doc_id"), F.xxhash64(text_of(docs["text"])).alias("text_id"))
 
 
-KEY_TYPE = "struct<doc_id: bigint, text_id: bigint>"
-
-
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Each row's `key` and `text`, and nothing else."""
     return docs.select(key_of(docs).alias("key"), text_of().alias("text"))
 
 
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """Each row's `key`, and the whole `row` as a struct, in which no name can clash with an operator's own."""
+    return docs.select(key_of(docs).alias("key"), F.struct("*").alias("row"))
+
+
+def one_row() -> Column:
+    """An aggregate that picks the same `row` from a group of repeats on every run."""
+    return F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
+
+
 def sized(table: DataFrame) -> DataFrame:
     """Count a stored table of narrow rows, and mark it for broadcast if they are few.
 
@@ -42,8 +51,7 @@ def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     repeated = verdicts.where("kept AND n_rows > 1").select("key")
     if repeated.isEmpty():
         return single
-    repeats = docs.select(key_of(docs).alias("key"), F.struct("*").alias("row")).join(sized(repeated), "key", "semi")
-    chosen = repeats.groupBy("key").agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
+    chosen = keyed_rows(docs).join(sized(repeated), "key", "semi").groupBy("key").agg(one_row())
     return single.union(chosen.select("row.*"))
 
 

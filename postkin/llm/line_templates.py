@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postkin.llm.buffers import GOLDEN, mix, text_batches, within
-from postkin.llm.corpus import KEY_TYPE, key_of, keyed_texts, text_of
+from postkin.llm.corpus import KEY_TYPE, keyed_rows, keyed_texts, text_of
 from postkin.llm.spans import read_spans
 from postkin.llm.staging import Scratch, staged
 from postkin.operators.groups import ordered_list
@@ -49,7 +49,7 @@ class RecurringLines:
 
     def _drop_lines(self, docs: DataFrame) -> DataFrame:
         dropped = self.lines.groupBy("key").agg(F.collect_set("line_no").alias("dropped"))
-        rows = lookup_join(docs.select(key_of(docs).alias("key"), F.struct("*").alias("row")), dropped, ["key"], "left")
+        rows = lookup_join(keyed_rows(docs), dropped, ["key"], "left")
         parts = {"lines": F.split(text_of("row.text"), "\n"), "dropped": F.expr("coalesce(dropped, array())")}
         kept = "transform(array_except(sequence(0, size(lines) - 1), dropped), line_no -> lines[line_no])"
         counts = ["bigint(size(lines)) AS n_lines", "bigint(size(dropped)) AS n_dropped"]

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postkin.llm.buffers import is_space, text_batches, within
-from postkin.llm.corpus import KEY_TYPE, key_of, sized, source_totals, text_of
+from postkin.llm.corpus import KEY_TYPE, key_of, keyed_rows, one_row, sized, source_totals, text_of
 from postkin.llm.prefix_sums import with_sum_before
 from postkin.llm.staging import Scratch, staged
 
@@ -61,13 +61,11 @@ class Mixture:
         """The mixed corpus: each row as often as the plan takes it, with its `doc_id` unchanged."""
         totals = [F.sum("copies").alias("copies"), F.count("*").alias("n_rows")]
         plan = staged(self.plan(docs).groupBy("key", F.xxhash64("source").alias("source_id")).agg(*totals))
-        identity = [key_of(docs).alias("key"), F.xxhash64(F.col("source").cast("string")).alias("source_id")]
-        rows, on = docs.select(*identity, F.struct("*").alias("row")), ["key", "source_id"]
+        rows, on = keyed_rows(docs).selectExpr("*", "xxhash64(string(row.source)) AS source_id"), ["key", "source_id"]
         taken = rows.join(sized(plan.where("copies > 0 AND n_rows = 1")), on).select("row", "copies")
         repeated = plan.where("copies > 0 AND n_rows > 1")
         if not repeated.isEmpty():
-            one_row = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
-            merged = rows.join(sized(repeated), on).groupBy(*on, "copies").agg(one_row)
+            merged = rows.join(sized(repeated), on).groupBy(*on, "copies").agg(one_row())
             taken = taken.union(merged.select("row", "copies"))
         return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 

@@ -11,7 +11,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postkin.llm.chunk_dedup import MIN_PASSAGE_BYTES, known_chunks
+from postkin.llm.chunk_dedup import shared_passages
 from postkin.llm.corpus import keyed_texts
 from postkin.llm.exact_dedup import find_copies
 from postkin.llm.extraction import fit_extractor
@@ -79,8 +79,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def chunk_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that an earlier place in the corpus already has."""
     docs = read_table(spark, data_dir, "documents")
-    remains = Eraser(MIN_PASSAGE_BYTES).report(docs, known_chunks(docs))
-    return remains.selectExpr("doc_id", "n_bytes", "n_removed", "bigint(size(spans)) n_spans", "string(kept) AS text")
+    derived = ["bigint(size(spans)) AS n_spans", "coalesce(n_shared, 0) AS n_shared", "string(kept) AS text"]
+    return Eraser().report(docs, shared_passages(docs)).selectExpr("doc_id", "n_bytes", "n_removed", *derived)
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

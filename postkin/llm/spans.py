@@ -1,4 +1,4 @@
-"""Reading and removing byte ranges of texts. A span is a row of `key`, `start` and `end`, the end excluded.
+"""Reading and removing byte ranges of texts. A span has a `start` and an `end`, which it excludes.
 
 Operators decide on spans without moving any text. The texts meet their spans once, in a join by `key`.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postkin.llm.buffers import BATCH_BYTES, Texts, bounds_of, row_slices, run_bounds, text_batches, within
-from postkin.llm.corpus import key_of, keyed_texts, sized, text_of
+from postkin.llm.corpus import keyed_rows, keyed_texts, sized, text_of
 from postkin.llm.staging import Scratch
 from postkin.operators.joins import lookup_join
 
@@ -21,7 +21,7 @@ _REMAINS = "n_bytes bigint, n_removed bigint, spans array<struct<start: bigint,
 
 
 def read_spans(texts: DataFrame, spans: DataFrame, scratch: Scratch) -> DataFrame:
-    """Replace each span of a stored table by its bytes, in the column `text`. The table's other columns stay."""
+    """Replace the `key`, `start` and `end` of a stored table by those bytes, as `text`. Its other columns stay."""
     listed = spans.groupBy("key").agg(F.collect_list(F.struct(*spans.drop("key").columns)).alias("spans"))
     touched = sized(scratch.table(spans.select("key").distinct()))
     needed = texts.select("key", "text").join(touched, "key", "semi").dropDuplicates(["key"])
@@ -31,22 +31,26 @@ def read_spans(texts: DataFrame, spans: DataFrame, scratch: Scratch) -> DataFram
 
 @dataclass(frozen=True)
 class Eraser:
-    """Removes spans from texts. Spans that touch or overlap count as one, and stay if shorter than `min_bytes`.
+    """Removes spans from texts, given a table with one row per `key` and the list of its `spans`.
 
-    With `whole_characters`, a character that a span covers only in part stays, so what remains is valid UTF-8.
+    Spans that touch or overlap count as one. With `whole_characters`, a character that a span covers only in part
+    stays, so what remains is valid UTF-8.
     """
 
-    min_bytes: int = 1
     whole_characters: bool = True
 
     def report(self, docs: DataFrame, spans: DataFrame) -> DataFrame:
-        """For each row: `doc_id`, `n_bytes`, `n_removed`, the removed `spans`, and the bytes that are `kept`."""
-        joined = _with_spans(keyed_texts(docs), spans)
-        return joined.select("key.doc_id", self._erase(F.col("text")).alias("remains")).select("doc_id", "remains.*")
+        """For each row: `doc_id`, `n_bytes`, `n_removed`, the removed `spans`, and the bytes that are `kept`.
+
+        Any further columns of `spans` follow, null for a text that it does not list.
+        """
+        joined, further = lookup_join(keyed_texts(docs), spans, ["key"], "left"), spans.drop("key", "spans").columns
+        erased = joined.select("key.doc_id", self._erase(F.col("text")).alias("remains"), *further)
+        return erased.select("doc_id", "remains.*", *further)
 
     def apply(self, docs: DataFrame, spans: DataFrame) -> DataFrame:
         """The corpus with the spans cut out of its texts. Rows without spans are unchanged."""
-        joined = _with_spans(docs.select(key_of(docs).alias("key"), F.struct("*").alias("row")), spans)
+        joined = lookup_join(keyed_rows(docs), spans, ["key"], "left")
         erased = self._erase(text_of("row.text"))["kept"].cast("string")
         text = F.when(F.isnull("spans"), F.col("row.text")).otherwise(erased)
         return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
@@ -61,8 +65,7 @@ class Eraser:
         shifts = np.repeat(texts.bounds[:-1], pc.list_value_length(spans).fill_null(0).to_numpy())
         starts, ends = (column.to_numpy() + shifts for column in spans.flatten().flatten())
         runs = texts.runs(_covered(starts, ends, len(texts.data)))
-        long_enough = runs.ends - runs.starts >= self.min_bytes
-        starts, ends = runs.starts[long_enough], runs.ends[long_enough]
+        starts, ends = runs.starts, runs.ends
         if self.whole_characters:
             inside_character = np.append(within(texts.data, "\x80", "\xbf"), False)
             for _ in range(3):
@@ -81,12 +84,6 @@ class Eraser:
         return pa.record_batch(remains).to_struct_array()
 
 
-def _with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
-    """Add the list of each text's distinct spans, which the text's own length bounds."""
-    listed = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return lookup_join(rows, listed, ["key"], "left")
-
-
 def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Mark the positions that lie in any of the ranges."""
     order = np.argsort(starts)

@@ -53,10 +53,11 @@ class RepeatFinder:
             raise ValueError("all settings must be positive")
 
     def spans(self, docs: DataFrame) -> DataFrame:
-        """The repeated spans of each `key`. They may overlap."""
+        """Each `key` that has repeats, with the list of their `spans`, which may overlap."""
         texts = keyed_texts(docs).withColumn("weight", F.lit(1).cast("long"))
         with Scratch(docs.sparkSession) as scratch:
-            return staged(self._repeats(texts, self.length * 3 // 4, scratch))
+            repeats = self._repeats(texts, self.length * 3 // 4, scratch)
+            return staged(repeats.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The corpus without its repeated spans, cut at whole characters."""
