@@ -7,22 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postkin.workspace import fresh_path
 
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_WRITING = {
+    # Once a table stands nothing needs the shuffles behind it, so their files are released at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and Python keep several copies of an Arrow batch, outside the heap that Spark manages.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def staged(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write `rows` to a new table and read it back.
-
-    Once the table stands nothing needs the shuffles behind it, so their files are released at once.
-    """
+    """Write `rows` to a new table and read it back. The session's settings are as before afterwards."""
     spark = rows.sparkSession
     path = path or fresh_path(spark, "corpus")
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    before = {name: spark.conf.get(name) for name in _WHILE_WRITING}
     try:
+        for name, value in _WHILE_WRITING.items():
+            spark.conf.set(name, value)
         rows.write.parquet(path)
     finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -6,20 +6,24 @@ Any other kind of tokenizer encodes whole texts.
 """
 
 import json
+import os
 from collections.abc import Iterable, Iterator
-from itertools import batched, chain
+from itertools import batched, chain, starmap
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from postkin.llm.buffers import Texts, bounds_of, is_space, row_slices, within
+from postkin.llm.buffers import Texts, bounds_of, is_space, text_batches, within
 
-# Text whose words are looked up together. The more, the fewer of them are new.
-_WORD_BATCH_BYTES = 48 << 20
+# Some rows without their texts, their ids end to end, and where those of each row start.
+Encoded = tuple[pa.RecordBatch, np.ndarray, np.ndarray]
+
+# Working batches whose distinct words are encoded together. More of them save time and take memory.
+_BATCHES_PER_VOCABULARY = 20
 _WORDS_PER_STRING = 64
-_STRINGS_PER_CALL = 256
+_STRINGS_PER_CALL = 64
 
 
 class TextEncoder:
@@ -41,18 +45,16 @@ class TextEncoder:
 
     def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Replace the column `text` by `doc_tokens`, the number of ids, and `ids`, their bytes as `id_type`."""
+        # A task has one core, and every further thread would keep caches of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        for batch in batches:
-            for rows in row_slices(batch["text"], _WORD_BATCH_BYTES):
-                parts = [batch[rows][part] for part in row_slices(batch["text"][rows])]
-                encode = _encode_by_words if self.by_words else _encode_whole
-                for part, (ids, bounds) in zip(parts, encode(tokenizer, [part["text"] for part in parts])):
-                    ended = np.insert(ids, bounds[1:], self.end_id).astype(self.id_type)
-                    bounds = bounds + np.arange(len(bounds))
-                    counted = part.drop_columns("text").append_column("doc_tokens", pa.array(np.diff(bounds)))
-                    yield counted.append_column("ids", Texts(ended.view(np.uint8), bounds * ended.itemsize).to_arrow())
+        for rows, ids, bounds in (_encode_by_words if self.by_words else _encode_whole)(tokenizer, batches):
+            ended = np.insert(ids.astype(self.id_type), bounds[1:], self.end_id)
+            bounds = bounds + np.arange(len(bounds))
+            counted = rows.append_column("doc_tokens", pa.array(np.diff(bounds)))
+            yield counted.append_column("ids", Texts(ended.view(np.uint8), bounds * ended.itemsize).to_arrow())
 
 
 def _is_plain(added_token: dict) -> bool:
@@ -61,42 +63,50 @@ def _is_plain(added_token: dict) -> bool:
     return not needs_context and all("!" <= character <= "~" for character in added_token["content"])
 
 
-def _encode_whole(tokenizer: Tokenizer, columns: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each column of texts, their ids end to end and where each text's start."""
-    for column in columns:
-        parts, counts = [np.zeros(0, np.uint32)], []
-        for strings in batched(column.cast(pa.large_string()).to_pylist(), _STRINGS_PER_CALL):
-            ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(list(strings), add_special_tokens=False)]
-            parts.append(np.fromiter(chain.from_iterable(ids), np.uint32))
-            counts += map(len, ids)
-        yield np.concatenate(parts), bounds_of(counts)
-
-
-def _encode_by_words(tokenizer: Tokenizer, columns: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The same as `_encode_whole`, from the ids of the distinct words."""
-    words, text_bounds = [], []
-    for texts in map(Texts.of, columns):
-        is_cut = _safe_cuts(texts.data)
-        is_cut[texts.bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words.append(Texts(texts.data, cuts).to_arrow())
-        text_bounds.append(np.searchsorted(cuts, texts.bounds))
-    coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
-    word_ids = _encode_words(tokenizer, Texts.of(coded.dictionary))
-    for first, part, bounds in zip(bounds_of([len(part) for part in words]), words, text_bounds):
-        ids = word_ids.take(coded.indices.slice(first, len(part)))
-        yield ids.values.to_numpy(), ids.offsets.to_numpy()[bounds]
-
-
-def _encode_words(tokenizer: Tokenizer, words: Texts) -> pa.LargeListArray:
+def _encode_whole(tokenizer: Tokenizer, batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
+    for batch, texts in text_batches(batches):
+        yield batch.drop_columns("text"), *_encode(tokenizer, texts)
+
+
+def _encode_by_words(tokenizer: Tokenizer, batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
+    for parts in batched(starmap(_split_words, text_batches(batches)), _BATCHES_PER_VOCABULARY):
+        merged = pa.chunked_array([words.dictionary for _, words, _ in parts]).dictionary_encode().combine_chunks()
+        word_ids = _encode_words(tokenizer, Texts.of(merged.dictionary))
+        for (rows, words, bounds), first in zip(parts, bounds_of([len(words.dictionary) for _, words, _ in parts])):
+            ids = word_ids.take(merged.indices[first:].take(words.indices))
+            yield rows, ids.values.to_numpy(), ids.offsets.to_numpy()[bounds]
+
+
+def _split_words(batch: pa.RecordBatch, texts: Texts) -> tuple[pa.RecordBatch, pa.DictionaryArray, np.ndarray]:
+    """A batch's other columns, its words, and where each text's words start. None of them holds on to the text."""
+    is_cut = _safe_cuts(texts.data)
+    is_cut[texts.bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    rows = batch.drop_columns("text").take(np.arange(len(batch)))
+    return rows, Texts(texts.data, cuts).to_arrow().dictionary_encode(), np.searchsorted(cuts, texts.bounds)
+
+
+def _encode_words(tokenizer: Tokenizer, words: Texts) -> pa.ListArray:
     """Each word's ids. Words are strung together wherever a cut is safe, and parted again by the ids' lengths."""
     apart = ~_safe_cuts(words.data)[words.bounds]
     apart[::_WORDS_PER_STRING] = apart[-1] = True
-    ids, _ = next(_encode_whole(tokenizer, [Texts(words.data, words.bounds[apart]).to_arrow()]))
-    used = np.flatnonzero(np.bincount(ids))
+    ids, _ = _encode(tokenizer, Texts(words.data, words.bounds[apart]))
+    used = pa.array(ids).unique().to_numpy()
     n_bytes = np.zeros(used.max(initial=0) + 1, np.int32)
     n_bytes[used] = [len(tokenizer.id_to_token(token)) for token in used.tolist()]
-    return pa.LargeListArray.from_arrays(np.searchsorted(bounds_of(n_bytes[ids]), words.bounds), ids)
+    offsets = np.searchsorted(n_bytes[ids].cumsum(dtype=np.int32), words.bounds.astype(np.int32), "right")
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+
+
+def _encode(tokenizer: Tokenizer, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' ids end to end, and where those of each text start."""
+    strings, parts, counts = texts.to_arrow().cast(pa.string()), [np.zeros(0, np.uint32)], []
+    for first in range(0, len(strings), _STRINGS_PER_CALL):
+        some = strings[first : first + _STRINGS_PER_CALL].to_pylist()
+        ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        parts.append(np.fromiter(chain.from_iterable(ids), np.uint32))
+        counts += map(len, ids)
+    return np.concatenate(parts), bounds_of(counts)
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
