@@ -1,11 +1,16 @@
-"""CSV exports of posts: UTF-8 files with a header and RFC 4180 quoting."""
+"""CSV exports of posts: UTF-8 files with a header, RFC 4180 quoting, and LF or CRLF line ends.
 
-from collections.abc import Sequence
+Spark's reader would turn a CRLF inside a field into LF. It is therefore only asked where records end, and
+their fields are split by Python's `csv` module, in Arrow batches.
+"""
 
+import csv
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
 
 from postkin.sources.folders import Folder
 
@@ -14,15 +19,16 @@ EXPORT_COLUMNS = ("Username", "Text", "Reposts", "Likes", "Posted")
 NUMBERED_COLUMNS = ("record_id", *EXPORT_COLUMNS)
 
 # A quote is escaped by doubling it, and no other character is special.
-_RFC_4180 = {"multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_RFC_4180 = {"multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
+_FIELDS = {"record_id": "record_id", "user_id": "Username", "text": "Text"}
 
 
 def read_export(folder: Folder, columns: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
     """The `record_id`, `user_id` and `text` of each record. Empty and absent fields are null.
 
     Files whose header is not `columns` are refused. Unless they have a `record_id` column, that id is
-    the record's file and its place there. A field may hold line breaks, which in a file with CRLF line
-    ends are read as LF. One file therefore cannot be split over tasks: deliver a large export as many.
+    the record's file and its place there. Every character of a field is kept. A field may hold line
+    breaks, so one file cannot be split over tasks: deliver a large export as many.
     """
     records = _scan(folder.spark.read, folder, columns)
     return records.drop("file") if "record_id" in columns else with_record_ids(records)
@@ -41,22 +47,37 @@ def with_record_ids(records: DataFrame) -> DataFrame:
 
 def write_numbered_export(records: DataFrame, folder: Folder) -> None:
     """Put an export that is kept as `record_id` and `csv_line` rows back into files, with the id as first field."""
-    spark = folder.spark
-    n_files = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    headers = spark.range(n_files).select(F.col("id").alias("file"), F.lit(",".join(NUMBERED_COLUMNS)).alias("line"))
-    lines = records.selectExpr(
-        f"pmod(xxhash64(record_id), {n_files}) AS file", "concat(record_id, ',', csv_line) AS line", "record_id"
-    )
-    files = lines.unionByName(headers, allowMissingColumns=True).repartition("file")
-    header_first = files.sortWithinPartitions("file", F.asc_nulls_first("record_id")).select("file", "line")
-    header_first.write.partitionBy("file").text(folder.path)
+
+    def with_header(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"line": [",".join(NUMBERED_COLUMNS)]})
+        yield from batches
+
+    lines = records.selectExpr("concat(record_id, ',', csv_line) AS line").mapInArrow(with_header, "line string")
+    lines.write.option("maxRecordsPerFile", 0).text(folder.path)
 
 
 def _scan(reader: DataFrameReader | DataStreamReader, folder: Folder, columns: Sequence[str]) -> DataFrame:
-    schema = StructType([StructField(name, StringType()) for name in columns])
-    with_checked_header = reader.schema(schema).options(header=True, enforceSchema=False)
-    records = with_checked_header.options(recursiveFileLookup=True, **_RFC_4180).csv(folder.path)
-    own_id = "record_id" if "record_id" in columns else "NULL"
-    return records.selectExpr(
-        f"bigint({own_id}) AS record_id", "_metadata.file_path AS file", "Username AS user_id", "Text AS text"
-    )
+    """Spark hands over the raw text of each record that does not fit the schema, which here has a single field."""
+    raw = reader.schema("only_field string, record string").options(mode="PERMISSIVE", columnNameOfCorruptRecord="record")
+    records = raw.options(recursiveFileLookup=True, **_RFC_4180).csv(folder.path)
+    located = records.select("_metadata.file_path", "only_field", "record")
+    split = located.mapInArrow(partial(_split, list(columns)), "file string, record_id string, user_id string, text string")
+    return split.selectExpr("bigint(record_id) AS record_id", "file", "user_id", "text")
+
+
+def _split(columns: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Check each file's first record against the header, and take the wanted fields from the others."""
+    csv.field_size_limit(2**31 - 1)
+    schema, current_file = pa.schema(dict.fromkeys(["file", *_FIELDS], pa.string())), None
+    for batch in batches:
+        rows = []
+        for file, only_field, record in zip(*batch.to_pydict().values()):
+            fields = next(csv.reader([record.lstrip("\n")])) if record else [(only_field or "").removesuffix("\r")]
+            if file != current_file:
+                current_file = file
+                if [name.removeprefix("\ufeff").lower() for name in fields] != [name.lower() for name in columns]:
+                    raise ValueError(f"CSV header does not conform: {file} has {fields} in place of {columns}")
+            elif record or only_field != "\r":
+                named = dict(zip(columns, fields))
+                rows.append({"file": file} | {name: named.get(column) or None for name, column in _FIELDS.items()})
+        yield pa.RecordBatch.from_pylist(rows, schema)

@@ -58,14 +58,14 @@ def test_an_encoded_post_keeps_its_null_fields(spark):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-def test_export_fields_come_back_with_only_line_ends_unified(folder, tmp_path, quoting, line_end):
+def test_export_fields_come_back_unchanged(folder, tmp_path, quoting, line_end):
     draw, pieces = random.Random(0), ['"', ",", "\n", "\r", " ", "\t", "\\", "#", "\0", "\u2028", "é", "null"]
     fields = ("".join(draw.choices(pieces, k=draw.randrange(5))) for _ in count())
     records = [list(islice(fields, draw.randint(2, 7))) for _ in range(3000)]
     with open(tmp_path / "export.csv", "w", encoding="utf-8", newline="") as file:
         csv.writer(file, quoting=quoting, lineterminator=line_end).writerows([EXPORT_COLUMNS, *records])
     read = read_export(folder).orderBy("record_id").select("user_id", "text")
-    expected = [[field.replace(line_end, "\n") or None for field in record[:2]] for record in records]
+    expected = [[field or None for field in record[:2]] for record in records]
     assert [list(row) for row in read.collect()] == expected
 
 
