@@ -2,9 +2,10 @@
 
 Random planes waste bits on the direction that all posts share and on directions that hold only noise.
 Fitted planes are drawn from the leading principal directions instead, whitened so that their bits are
-uncorrelated. Several such sets are tried on the posts, and the one whose pairs are most often good wins.
+uncorrelated. Several such sets are tried on the posts, and the one with the most similar pairs wins.
 """
 
+import logging
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -13,29 +14,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postkin.functions.hashing import signature, table_codes
-from postkin.functions.matrices import to_matrix, to_vectors, unit_rows
-from postkin.operators.approximate import SAMPLE_QUERIES
-from postkin.operators.groups import training_sample
-from postkin.operators.tiles import at_least, score_exhaustively
-from postkin.operators.vectors import merge_sums
-from postkin.workspace import checkpointed, checkpointed_with_count
-
-GOOD_SIMILARITY = 0.8
+from postkin.functions.matrices import squared_norms, to_matrix, to_vectors, unit_rows
+from postkin.functions.vectors import norm
+from postkin.operators.vectors import merge_sums, sum_unit_vectors, without_zero_vectors
+from postkin.workspace import checkpointed_with_count
+
 # Each set of planes draws on this share of the principal directions.
 _DIRECTION_SHARES = (1 / 8, 1 / 6, 1 / 4, 1 / 2, 1)
-# A set must keep this share of the good pairs that the current planes find.
+# A set must keep this share of the similarity, beyond that of random pairs, which the current planes gather.
 _MIN_KEPT = 0.9
 
 
 def learn_planes(posts: DataFrame, current: np.ndarray, seed: int = 0) -> np.ndarray:
-    """As many planes as `current` has. If no fitted set does better than those, they are returned."""
-    rows, n_rows = checkpointed_with_count(posts.selectExpr("tweet_id AS id", "embedding"))
-    if n_rows == 0:
-        return current
-    trials = [current, *_fitted_sets(*_moments(rows), len(current), np.random.default_rng(seed))]
-    n_pairs, n_good = _try_out(rows, n_rows, trials)
-    precision = np.where(n_good >= _MIN_KEPT * n_good[0], (n_good + 1) / (n_pairs + 1), 0)
-    return trials[precision.argmax()]
+    """As many planes as `current` has. If no fitted set does better than those, they are returned with a warning."""
+    rows, n_rows = checkpointed_with_count(without_zero_vectors(posts).select("embedding"))
+    trials, winner = [current], 0
+    if n_rows:
+        mean, outer = _moments(rows)
+        trials += _fitted_sets(mean, outer, len(current), np.random.default_rng(seed))
+        n_pairs, similarity = _try_out(rows, trials)
+        gathered = similarity - n_pairs * squared_norms(mean[None])
+        winner = np.where(gathered >= _MIN_KEPT * gathered[0], similarity / np.maximum(n_pairs, 1), -1).argmax()
+    if winner == 0:
+        logging.getLogger(__name__).warning("no fitted planes beat the current ones on %d posts; these stay", n_rows)
+    return trials[winner]
 
 
 def _moments(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -66,22 +68,17 @@ def _fitted_sets(mean: np.ndarray, outer: np.ndarray, n_planes: int, random: np.
     return [unit_rows((basis @ rotation).T) for basis, rotation in zip(leading, rotations)]
 
 
-def _try_out(rows: DataFrame, n_rows: int, trials: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Per set of planes: the pairs in its buckets, and how many good pairs of a sample of posts it finds."""
+def _try_out(rows: DataFrame, trials: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Per set of planes: the number of pairs in its buckets, and the sum of their cosines.
+
+    No pair is formed: the squared length of the sum of n unit vectors is n plus twice the sum of their cosines.
+    """
+    n_bits = len(trials[0])
     signed = rows.withColumn("digits", signature("embedding", np.vstack(trials)))
-    codes = table_codes("digits", n_tables=len(trials), n_bits=len(trials[0]))
-    hashed = checkpointed(signed.select("id", "embedding", codes.alias("codes")))
-    sizes = hashed.selectExpr("posexplode(codes) AS (trial, code)").groupBy("trial", "code").count()
-    sample = training_sample(hashed, "id", SAMPLE_QUERIES / n_rows)
-    good = score_exhaustively(sample, hashed, at_least(GOOD_SIMILARITY)).where("left.id != right.id")
-    totals = (
-        sizes.selectExpr("trial", "count / 2 * (count - 1) AS n_pairs")
-        .unionByName(
-            good.selectExpr("posexplode(zip_with(left.codes, right.codes, (a, b) -> a = b)) AS (trial, is_found)"),
-            allowMissingColumns=True,
-        )
-        .groupBy("trial")
-        .agg(F.sum("n_pairs"), F.count_if("is_found"))
+    placed = signed.select("embedding", F.posexplode(table_codes("digits", len(trials), n_bits)).alias("trial", "code"))
+    buckets = sum_unit_vectors(placed.withColumn("bucket", F.expr(f"shiftleft(1L * trial, {n_bits}) + code")), "bucket")
+    totals = buckets.groupBy(F.shiftright("bucket", n_bits)).agg(
+        F.expr("sum(n / 2 * (n - 1))"), F.sum((norm("total") ** 2 - F.col("n")) / 2)
     )
-    _, n_pairs, n_good = np.array(sorted(totals.collect())).T
-    return n_pairs, n_good
+    _, n_pairs, similarity = np.array(sorted(totals.collect())).T
+    return n_pairs, similarity

@@ -5,6 +5,8 @@ all of them decide at once, in a few joins per pass. Plain label propagation wou
 author links to nearly everyone and would draw all authors into a single community.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,26 +18,44 @@ from postkin.workspace import written
 _MOVING_PERCENT = 70
 
 
-def author_communities(
-    pairs: DataFrame, min_similarity: float = STRONG_SIMILARITY, n_merge_passes: int = 5, n_move_passes: int = 2
-) -> DataFrame:
-    """Each linked author's `community`, named after its lowest member, and its size."""
+def author_communities(pairs: DataFrame, min_similarity: float = STRONG_SIMILARITY, min_gain: float = 0.01) -> DataFrame:
+    """Each linked author's `community`, named after its lowest member, and its size.
+
+    Communities merge, and then authors move, until a pass raises modularity by less than the share `min_gain`.
+    Modularity cannot exceed 1, so that always happens. A pass that lowers it is undone.
+    """
+    if min_gain <= 0:
+        raise ValueError("min_gain must be positive")
     strong = sound_pairs(pairs, min_similarity).where("user_id_1 != user_id_2")
     both_ways = strong.selectExpr("stack(2, user_id_1, user_id_2, user_id_2, user_id_1) AS (user_id, peer)")
     links = written(both_ways.distinct())
     n_link_ends = max(links.count(), 1)
 
     members = written(links.groupBy("user_id").agg(F.count("*").alias("degree"), F.col("user_id").alias("label")))
-    for _ in range(n_merge_passes):
-        members = _regroup(members, links, n_link_ends, "label", "volume", may_go=F.expr("target < label"))
-    for number in range(n_move_passes):
-        has_turn = F.expr(f"pmod(xxhash64({number}, user_id), 100) < {_MOVING_PERCENT}")
-        members = _regroup(members, links, n_link_ends, "user_id", "degree", may_go=has_turn)
+    quality = _modularity(members, links, n_link_ends)
+    for mover, weight in (("label", "volume"), ("user_id", "degree")):
+        for number in count():
+            has_turn = f"pmod(xxhash64({number}, user_id), 100) < {_MOVING_PERCENT}"
+            may_go = F.expr("target < label" if mover == "label" else has_turn)
+            regrouped = _regroup(members, links, n_link_ends, mover, weight, may_go)
+            gain = _modularity(regrouped, links, n_link_ends) - quality
+            if gain > 0:
+                members, quality = regrouped, quality + gain
+            if gain <= min_gain * abs(quality):
+                break
 
     names = members.groupBy("label").agg(F.min("user_id").alias("community"), F.count("*").alias("community_size"))
     return lookup_join(members, names, ["label"]).select("user_id", "community", "community_size")
 
 
+def _modularity(members: DataFrame, links: DataFrame, n_link_ends: int) -> float:
+    """The share of links inside communities, less the share that chance would put there."""
+    far = members.selectExpr("user_id AS peer", "label AS target")
+    inside = lookup_join(lookup_join(links, members, ["user_id"]), far, ["peer"]).where("label = target")
+    by_chance = members.groupBy("label").agg(F.expr(f"-pow(sum(degree), 2) / {n_link_ends} AS ends")).select("ends")
+    return (inside.selectExpr("1D AS ends").union(by_chance).agg(F.sum("ends")).first()[0] or 0) / n_link_ends
+
+
 def _regroup(
     members: DataFrame, links: DataFrame, n_link_ends: int, mover: str, weight: str, may_go: Column
 ) -> DataFrame:
