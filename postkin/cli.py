@@ -8,23 +8,29 @@ from collections.abc import Callable, Sequence
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from postkin.functions.encoders import DEFAULT_ENCODER, SentenceEncoder
+from postkin.functions.encoders import DEFAULT_ENCODER, Encoder, SentenceEncoder
+from postkin.functions.times import moment
+from postkin.models.text_encoder import LearnedEncoder
 from postkin.operators import pages, recommend
 from postkin.operators.likes import current_seeds
+from postkin.operators.posts import first_lines
 from postkin.operators.vectors import faulty_vectors, vector_posts
 from postkin.plans import all_jobs
-from postkin.schemas import KEY_BITS, LIKE, REQUEST, VECTOR
+from postkin.schemas import KEY_BITS, LIKE, REQUEST, TABLES, VECTOR
 from postkin.session import build_session
 from postkin.sources import publisher
 from postkin.sources.csv_export import EXPORT_COLUMNS, read_export
 from postkin.sources.folders import Folder, output_folder
 from postkin.sources.planes import read_planes
 from postkin.sources.post_log import PostLog
+from postkin.sources.serving_table import ServingTable
 from postkin.sources.similarities import read_similarities, read_sql_table
 from postkin.sources.similarity_store import SimilarityStore
 from postkin.sources.tables import set_aside
 from postkin.sources.topic import FolderTopic, KafkaTopic, Topic
-from postkin.streaming.job import catch_up
+from postkin.sources.vector_indexes import FlatIndex
+from postkin.streaming.job import MicroBatchJob, catch_up
+from postkin.streaming.profiles import TextProfileKeeper
 from postkin.streaming.similarity import TextSimilarity
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
@@ -32,9 +38,14 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 _PATH_HELP = {
     "data": "folder with one <table>.parquet per input table",
     "export": "CSV file, or folder of CSV files",
+    "index": "folder of a stored flat index",
     "likes": "Parquet table of like events",
     "log": "JSON-lines post log",
     "planes": "Parquet table of hash planes",
+    "post-log": "Parquet table of logged posts, with the times of logging",
+    "profiles": "folder of the profile tables",
+    "queries": "Parquet table of search vectors",
+    "serving": "folder of the serving table",
     "store": "folder of the bucket and similarity tables",
     "vectors": "Parquet table of encoder output",
 }
@@ -57,27 +68,52 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def similarity_service(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow the topic and keep the bucket and similarity tables current."""
-    encoder = SentenceEncoder(args.model) if args.model else DEFAULT_ENCODER
+    encoder = _encoder(spark, args)
     planes = _planes(spark, args) if args.planes else None
     shape = (args.bits, encoder.dimension)
     store = SimilarityStore(Folder(spark, args.store), planes, args.scope, shape, args.sql_table)
-    writer = TextSimilarity(store, encoder).writer(_topic(spark, args).stream())
-    if args.once:
-        catch_up(writer)
-    else:
-        writer.start().awaitTermination()
+    _follow_topic(spark, args, TextSimilarity(store, encoder))
+
+
+def profile_service(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Follow the topic and keep every author's profile current."""
+    _follow_topic(spark, args, TextProfileKeeper(Folder(spark, args.profiles), _encoder(spark, args)))
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite the tables of a stopped similarity service into few files."""
-    folder = Folder(spark, args.store)
-    if not folder.exists():
-        raise SystemExit(f"there is no store at {folder}")
-    store = SimilarityStore(folder)
+    store = SimilarityStore(_existing(spark, args.store))
     store.buckets.compact()
     store.pairs.compact()
 
 
+def expire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move the old posts of a stopped similarity service, and their pairs, to its archives."""
+    logged = first_lines(spark.read.schema(TABLES["post_log"]).parquet(args.post_log))
+    SimilarityStore(_existing(spark, args.store)).expire(logged.where(logged["logged_at"] < moment(args.before)))
+
+
+def search_index(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """The nearest entries of a stored flat index, with their posts."""
+    index = FlatIndex(_existing(spark, args.index))
+    return index.with_posts(index.search(spark.read.schema(TABLES["search_vectors"]).parquet(args.queries), args.k))
+
+
+def build_serving_table(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store every post's ranked authors, so that a request becomes a lookup."""
+    ServingTable(Folder(spark, args.serving)).build(_pairs(spark, args))
+
+
+def serve(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Answer one request, or a table of requests, from the serving table."""
+    table = ServingTable(_existing(spark, args.serving))
+    if args.requests:
+        return table.answer(spark.read.schema(REQUEST).parquet(args.requests))
+    if args.user is None:
+        raise SystemExit("--post needs --user")
+    return table.answer_one(args.post, args.user, args.top_k)
+
+
 def recommend_for_post(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Authors to follow for one user and one post."""
     return recommend.recommend_for_post(_pairs(spark, args), args.post, args.user, args.top_k)
@@ -132,6 +168,12 @@ def _parser() -> argparse.ArgumentParser:
     top_k.add_argument("--top-k", type=int, default=recommend.DEFAULT_TOP_K, help="authors (default: %(default)s)")
     bits.add_argument("--bits", type=int, default=KEY_BITS, help="planes per bucket key (default: %(default)s)")
 
+    following = argparse.ArgumentParser(add_help=False, parents=[topic])
+    following.add_argument("--once", action="store_true", help="process what has arrived, then stop")
+    model = following.add_mutually_exclusive_group()
+    model.add_argument("--model", help="sentence-transformers model of 384 dimensions (default: word hashing)")
+    model.add_argument("--encoder", metavar="PATH", help="encoder that the job train_text_encoder has stored")
+
     def add(command: Command, paths: Sequence[str], *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name = command.__name__.replace("_", "-")
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__, parents=options)
@@ -143,15 +185,27 @@ def _parser() -> argparse.ArgumentParser:
     publishing = add(publish, ["export", "log"], topic, rejects, result)
     publishing.add_argument("--header", default=",".join(EXPORT_COLUMNS), help="expected header (default: %(default)s)")
 
-    service = add(similarity_service, ["store"], topic, bits)
-    service.add_argument("--model", help="sentence-transformers model of 384 dimensions (default: word hashing)")
+    service = add(similarity_service, ["store"], following, bits)
     service.add_argument("--planes", metavar="PATH", help="hash planes (default: the store's own, drawn on first use)")
     service.add_argument("--scope", choices=["bucket", "touched"], default="bucket", help="earlier posts to pair with")
     service.add_argument("--sql-table", metavar="NAME", help="catalog table to which new pairs are also appended")
-    service.add_argument("--once", action="store_true", help="process what has arrived, then stop")
 
+    add(profile_service, ["profiles"], following)
     add(compact, ["store"])
 
+    expiring = add(expire, ["store", "post-log"])
+    expiring.add_argument("--before", required=True, metavar="TIME", help="posts logged before this expire")
+
+    searching = add(search_index, ["index", "queries"], result)
+    searching.add_argument("-k", type=int, default=5, help="entries per query (default: %(default)s)")
+
+    add(build_serving_table, ["serving"], pairs)
+    serving = add(serve, ["serving"], top_k, result)
+    asked = serving.add_mutually_exclusive_group(required=True)
+    asked.add_argument("--requests", metavar="PATH", help="Parquet table of requests")
+    asked.add_argument("--post", type=int, help="id of the post to start from")
+    serving.add_argument("--user", help="the user who asks")
+
     single = add(recommend_for_post, [], pairs, top_k, result)
     single.add_argument("--post", type=int, required=True, help="id of the post to start from")
     single.add_argument("--user", required=True, help="the user who asks")
@@ -171,7 +225,8 @@ def _parser() -> argparse.ArgumentParser:
         "--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job"
     )
     any_job.formatter_class = argparse.RawDescriptionHelpFormatter
-    any_job.epilog = "jobs:\n" + "\n".join(f"  {name}\n      {inspect.getdoc(job)}" for name, job in all_jobs().items())
+    summaries = (f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in all_jobs().items())
+    any_job.epilog = "jobs:\n" + "\n".join(summaries)
     return parser
 
 
@@ -184,6 +239,27 @@ def _parameter(text: str) -> tuple[str, object]:
         return name, value
 
 
+def _existing(spark: SparkSession, path: str) -> Folder:
+    folder = Folder(spark, path)
+    if not folder.exists():
+        raise SystemExit(f"there is nothing at {folder}")
+    return folder
+
+
+def _encoder(spark: SparkSession, args: argparse.Namespace) -> Encoder:
+    if args.encoder:
+        return LearnedEncoder.read(Folder(spark, args.encoder))
+    return SentenceEncoder(args.model) if args.model else DEFAULT_ENCODER
+
+
+def _follow_topic(spark: SparkSession, args: argparse.Namespace, job: MicroBatchJob) -> None:
+    writer = job.writer(_topic(spark, args).stream())
+    if args.once:
+        catch_up(writer)
+    else:
+        writer.start().awaitTermination()
+
+
 def _topic(spark: SparkSession, args: argparse.Namespace) -> Topic:
     return KafkaTopic(spark, args.kafka, args.topic) if args.kafka else FolderTopic(Folder(spark, args.topic_folder))
 

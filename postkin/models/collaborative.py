@@ -1,71 +1,82 @@
-"""Authors to follow from likes alone: item-based top-N recommendation (Deshpande and Karypis, TOIS 2004).
+"""Authors to follow from likes alone: matrix factorisation for implicit feedback (Hu et al., ICDM 2008).
 
-The model holds, for each author, those whom the same users discovered around the same time. Counting
-within a sliding window of a user's history, as word embeddings do within a text, keeps the work in step
-with the number of likes, even for a bot that likes everyone.
+Every like counts toward the model. Users are then ranked against the authors through a `CellIndex`, so the
+work grows with the users and not with users times authors.
 """
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postkin.operators.approximate import PROBE_WIDTH
+from postkin.operators.cell_index import CellIndex
 from postkin.operators.groups import assign_ids, number_within, top_per_group
 from postkin.operators.joins import broadcast_up_to_limit, lookup_join
 from postkin.operators.recommend import DEFAULT_TOP_K
-from postkin.workspace import checkpointed_with_count
-
-# Added to an author's number of likers, so that a chance meeting of two rare authors counts for little.
-_SHRINKAGE = 10
-# A long history is read in passages of this many likes, each in a task of its own.
-_PASSAGE_LIKES = 4096
+from postkin.operators.tiles import Measure, Picks, Tile, cosines, score_between
+from postkin.workspace import checkpointed, checkpointed_with_count
 
 
 def collaborative_recommendations(
-    accepted: DataFrame, k: int = DEFAULT_TOP_K, window: int = 5, n_related: int = 10
+    accepted: DataFrame, k: int = DEFAULT_TOP_K, n_factors: int = 16, width: int = PROBE_WIDTH, seed: int = 0
 ) -> DataFrame:
     """Each user's best `k` among the liked authors that they have not liked yet, or all if fewer.
 
-    An author's score is their share of all likers, plus their ties to the authors that the user likes.
-    Every candidate has a score: those without a tie follow the order of popularity, so reading that
-    order past the user's own authors finds the best of them.
+    Candidates are the best authors in the leaves nearest to the user's taste, and the most popular ones that
+    are open to them, which guarantees a full list. The `score` is the model's predicted preference.
     """
-    firsts = accepted.where("user_id != author").groupBy("user_id", "author").agg(F.min("ts").alias("ts"))
-    discoveries, n_discoveries = checkpointed_with_count(firsts)
-    shares = discoveries.groupBy("author").agg((F.count("*") / max(n_discoveries, 1)).alias("share"))
-    # From here on an author is known by their `place` in the order of popularity.
-    authors, n_authors = assign_ids(shares, [F.desc("share"), "author"], "place", start=1)
-    authors = broadcast_up_to_limit(authors, n_authors)
-    placed = lookup_join(discoveries, authors, ["author"]).select("user_id", "ts", "place")
-    history = number_within(placed, ["user_id"], ["ts", "place"], "turn").drop("ts")
+    likes, n_pairs = checkpointed_with_count(accepted.where("user_id != author").groupBy("user_id", "author").count())
+    if n_pairs == 0:
+        return likes.selectExpr("user_id", "1 AS rank", "author AS recommended_user", "0D AS score")
+    users = broadcast_up_to_limit(*assign_ids(likes.select("user_id").distinct(), ["user_id"], "user"))
+    likers = likes.groupBy("author").agg(F.count("*").alias("n_likers"))
+    # An author's number is their place in the order of popularity.
+    authors = broadcast_up_to_limit(*assign_ids(likers, [F.desc("n_likers"), "author"], "item"))
+    numbered = lookup_join(lookup_join(likes, users, ["user_id"]), authors, ["author"])
+    ratings = checkpointed(numbered.selectExpr("user", "item", "log2(1 + count) AS rating"))
+    tastes, appeals = fit_factors(ratings, n_factors, seed)
+
+    themselves = users.join(authors, F.col("user_id") == F.col("author")).select("user", "item")
+    closed = checkpointed(ratings.select("user", "item").union(themselves))
+    offered = _from_index(tastes, appeals, closed, k, width).union(_most_popular(tastes, appeals, closed, k))
+    candidates = offered.join(closed, ["user", "item"], "left_anti")
+    scores = candidates.groupBy("user", "item").agg(F.max("score").alias("score"))
+    ranked = top_per_group(scores, ["user"], [F.desc("score"), "item"], k)
+    named = lookup_join(ranked.join(users, "user"), authors, ["item"])
+    return named.selectExpr("user_id", "rank", "author AS recommended_user", "score")
+
+
+def fit_factors(ratings: DataFrame, n_factors: int, seed: int = 0) -> tuple[DataFrame, DataFrame]:
+    """The `id` and `embedding` of each `user` and of each `item`, learned from all their ratings."""
+    n_blocks = ratings.sparkSession.sparkContext.defaultParallelism
+    learner = ALS(rank=n_factors, implicitPrefs=True, alpha=10, regParam=1, maxIter=6, seed=seed)
+    model = learner.setNumBlocks(n_blocks).fit(ratings)
+    columns = ["bigint(id) AS id", "features AS embedding"]
+    return checkpointed(model.userFactors.selectExpr(*columns)), checkpointed(model.itemFactors.selectExpr(*columns))
+
+
+def _from_index(tastes: DataFrame, appeals: DataFrame, closed: DataFrame, k: int, width: int) -> DataFrame:
+    """In each leaf that a user probes: their best `k` authors, and as many more as are closed to them there."""
+    index = CellIndex.build(appeals, appeals.count())
+    placed = lookup_join(closed, index.vectors.selectExpr("id AS item", "bucket"), ["item"])
+    n_closed = placed.groupBy(F.col("user").alias("id"), "bucket").agg(F.count("*").alias("n_closed"))
+    probes = checkpointed(index.nearest_leaves(tastes, width).join(n_closed, ["id", "bucket"], "left"))
+
+    def best_open(tile: Tile) -> Picks:
+        order = np.argsort(-tile.scores, axis=1)
+        rows, places = np.nonzero(np.arange(order.shape[1]) < k + tile.sides("n_closed")[0][:, None])
+        return rows, order[rows, places], tile.scores[rows, order[rows, places]]
 
-    ties = _ties(history, authors, n_discoveries, window, n_related)
-    by_tie = lookup_join(history, ties, ["place"]).selectExpr("user_id", "related AS place", "strength")
-    # Each of a user's own authors, and the user, may take up one place in the order of popularity.
-    places = f"explode(sequence(if(turn = 1, 1, turn + {k + 1}), turn + {k + 1})) AS place"
-    candidates = (
-        by_tie.unionByName(history.selectExpr("user_id", places, "0D AS strength"))
-        .unionByName(history, allowMissingColumns=True)
-        .groupBy("user_id", "place")
-        .agg(F.sum("strength").alias("strength"), F.expr("count(turn) > 0 AS is_liked"))
-        .where("NOT is_liked")
-    )
-    others = lookup_join(candidates, authors, ["place"]).where("author != user_id")
-    scored = others.withColumn("score", F.expr("rint((strength + share) * 1e12) / 1e12"))
-    ranked = top_per_group(scored, ["user_id"], [F.desc("score"), "place"], k)
-    return ranked.selectExpr("user_id", "rank", "author AS recommended_user", "score")
+    found = score_between(probes, index.vectors, best_open, measure=Measure(cosines.score, prepare=np.asarray))
+    return found.selectExpr("left.id AS user", "right.id AS item", "score")
 
 
-def _ties(history: DataFrame, authors: DataFrame, n_discoveries: int, window: int, n_related: int) -> DataFrame:
-    """The model: per author, the `related` ones met most often, and the `strength` of each tie."""
-    in_turn = Window.partitionBy("user_id", F.expr(f"turn div {_PASSAGE_LIKES}")).orderBy("turn")
-    following = F.array(*[F.lead("place", distance).over(in_turn) for distance in range(1, window + 1)])
-    meetings = (
-        history.select("place", following.alias("following"))
-        .selectExpr("place AS earlier", "explode(following) AS later")
-        .where("later IS NOT NULL")
-        .selectExpr("stack(2, earlier, later, later, earlier) AS (place, related)")
-        .groupBy("place", "related")
-        .count()
-    )
-    closest = top_per_group(meetings, ["place"], [F.desc("count"), "related"], n_related)
-    strength = f"count / {2 * window} / (share * {n_discoveries} + {_SHRINKAGE}) AS strength"
-    return closest.join(authors, "place").selectExpr("place", "related", strength)
+def _most_popular(tastes: DataFrame, appeals: DataFrame, closed: DataFrame, k: int) -> DataFrame:
+    """For each user the first `k` authors by popularity, and one more for every author that is closed to them."""
+    first = tastes.selectExpr("id AS user", f"explode(sequence(0L, {k - 1})) AS item")
+    further = number_within(closed, ["user"], ["item"], "turn").selectExpr("user", f"turn + {k - 1} AS item")
+    with_taste = lookup_join(first.union(further), tastes.selectExpr("id AS user", "embedding AS taste"), ["user"])
+    paired = lookup_join(with_taste, appeals.selectExpr("id AS item", "embedding"), ["item"])
+    product = "aggregate(zip_with(taste, embedding, (a, b) -> double(a) * b), 0D, (total, term) -> total + term)"
+    return paired.selectExpr("user", "item", f"round({product}, 6) AS score")

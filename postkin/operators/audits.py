@@ -89,3 +89,17 @@ def score_percentiles(pairs: DataFrame, percentiles: Sequence[int] = SCORE_PERCE
     summary = groups.agg(F.count("*").alias("n_rows"), percentile_sketch("similarity", percentiles))
     rows = percentile_rows(summary, "similarity", percentiles)
     return rows.select("same_author", "percentile", "n_rows", "similarity")
+
+
+def retention(
+    posts: DataFrame, archived_posts: DataFrame, pairs: DataFrame, archived_pairs: DataFrame, old_posts: DataFrame
+) -> DataFrame:
+    """Per post of any of the tables: whether it has `expired`, its remaining key, and its kept and archived pairs."""
+    ends = "explode(array_distinct(array(tweet_id_1, tweet_id_2))) AS tweet_id"
+    mentions = pairs.selectExpr(ends, "true AS is_kept").union(archived_pairs.selectExpr(ends, "false"))
+    for stored in (posts, archived_posts.select("tweet_id")):
+        mentions = mentions.unionByName(stored, allowMissingColumns=True)
+    totals = ["max(hash_key) AS hash_key", "count_if(is_kept) AS n_kept", "count_if(NOT is_kept) AS n_archived"]
+    per_post = mentions.where("tweet_id IS NOT NULL").groupBy("tweet_id").agg(*map(F.expr, totals))
+    marked = per_post.join(old_posts.selectExpr("tweet_id", "true AS is_old"), "tweet_id", "left")
+    return marked.selectExpr("tweet_id", "is_old IS NOT NULL AS expired", "hash_key", "n_kept", "n_archived")

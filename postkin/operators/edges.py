@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postkin.operators.groups import number_within
-from postkin.operators.joins import pick_keys
+from postkin.operators.joins import WantedKeys
 from postkin.schemas import PAIR_COLUMNS
 
 # Spark orders NaN above infinity, so this one comparison rejects both.
@@ -43,8 +43,10 @@ def orient_pairs(pairs: DataFrame, min_similarity: float | None = None) -> DataF
 
 
 def edges_from(pairs: DataFrame, seeds: DataFrame) -> DataFrame:
-    """The edges that start at some `seed_tweet_id` of `seeds`."""
-    return pick_keys(orient_pairs(pairs), seeds, ["seed_tweet_id"])
+    """The edges that start at some `seed_tweet_id` of `seeds`. Their range reaches the scan."""
+    wanted = WantedKeys.of(seeds, ["seed_tweet_id"])
+    in_range = wanted.in_range("seed_tweet_id", "tweet_id_1") | wanted.in_range("seed_tweet_id", "tweet_id_2")
+    return wanted.pick(orient_pairs(pairs.where(in_range)))
 
 
 def seed_pairs(pairs: DataFrame, seeds: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ def request_outcomes(requests: DataFrame, pairs: DataFrame) -> DataFrame:
     The count is the seed's authors minus those closed to the user, so requests never meet single edges.
     """
     asks = check_requests(requests)
-    offers = offered_authors(edges_from(pairs, asks))
+    offers = checkpointed(offered_authors(edges_from(pairs, asks)))
     per_seed = offers.groupBy("seed_tweet_id").agg(F.count("*").alias("n_offered"))
     closed = (
         offers.withColumn("user_id", F.expr("explode(array_distinct(array(recommended_user, sole_owner)))"))

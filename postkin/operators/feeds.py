@@ -29,6 +29,10 @@ class Catalogue:
     def of(cls, posts: DataFrame) -> "Catalogue":
         return cls(*assign_ids(posts, ["tweet_id"], "position"))
 
+    def at(self, positions: DataFrame) -> DataFrame:
+        """Posts that include those at each `position` of some rows."""
+        return self.posts
+
 
 def liked_posts(events: DataFrame) -> DataFrame:
     """Like events as exclusions."""
@@ -60,7 +64,7 @@ def draw_feeds(catalogue: Catalogue, wants: DataFrame, excluded: DataFrame, seed
     position = f"pmod(xxhash64({seed}L, viewer_id, attempt), {max(catalogue.size, 1)})"
     positions = f"transform(sequence(1, least(2 * n_wanted + 2, {_MAX_TRIES})), attempt -> {position})"
     tries = wants.selectExpr("viewer_id", "n_wanted", f"posexplode(array_distinct({positions})) AS (turn, position)")
-    hits = _open_to_viewer(tries.join(catalogue.posts, "position"), excluded)
+    hits = _open_to_viewer(tries.join(catalogue.at(tries), "position"), excluded)
 
     # A row without a turn follows each viewer's hits. If it gets a slot, the viewer has come up short.
     padded = hits.unionByName(wants.select("viewer_id", "n_wanted"), allowMissingColumns=True)

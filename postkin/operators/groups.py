@@ -11,7 +11,7 @@ from postkin.workspace import checkpointed
 Order = Sequence[Column | str]
 
 # Up to this rank Spark cuts each group down before the shuffle (`windowGroupLimitThreshold`).
-_MAP_SIDE_RANK_LIMIT = 1000
+MAP_SIDE_RANK_LIMIT = 1000
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
@@ -28,7 +28,7 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> D
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int, name: str = "rank") -> DataFrame:
     """Keep the first `limit` rows of each group, numbered from 1 in the column `name`."""
-    if limit <= _MAP_SIDE_RANK_LIMIT:
+    if limit <= MAP_SIDE_RANK_LIMIT:
         ranked = rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         return ranked.where(F.col(name) <= limit)
     return number_within(rows, keys, order, name).where(F.col(name) <= limit).withColumn(name, F.col(name).cast("int"))
@@ -89,7 +89,7 @@ def slices(rows: DataFrame, order: str, n_slices: int) -> list[DataFrame]:
     return [rows.where(condition) for condition in slice_conditions(rows, order, n_slices)]
 
 
-def training_sample(rows: DataFrame, key: str, share: float, seed: int = 0) -> DataFrame:
+def random_share(rows: DataFrame, key: str, share: float, seed: int = 0) -> DataFrame:
     """About `share` of the rows, chosen by a hash of `key`, so the same rows under any partitioning."""
     return rows if share >= 1 else rows.where(F.xxhash64(F.lit(seed), key) < int(share * 2**64) - 2**63)
 

@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,29 +27,45 @@ def with_keys_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Dat
     return lookup_join(rows, wanted.select(*keys).distinct(), keys, "left_semi")
 
 
-def pick_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`with_keys_in` for a very large table, at the price of computing the wanted keys first.
+def slot_of(columns: Sequence[str]) -> Column:
+    """A 16-bit hash of some columns. A table that is sorted by it can be searched for any set of their values."""
+    return F.shiftright(F.hash(*columns), 16)
+
 
-    The range of a numeric key lets the scan skip files, and if the keys are few, the table is not shuffled.
+@dataclass(frozen=True)
+class WantedKeys:
+    """Keys that have been computed and counted, with what a scan can use to skip all other rows.
+
+    `ranges` has the lowest and highest value of each numeric key, and `slots` at most 65,536 numbers.
     """
-    wanted = wanted.select(*keys).distinct()
-    numeric = [key for key, kind in wanted.dtypes if kind == "bigint"]
-    ranges = [F.expr(f"array(min({key}), max({key}))") for key in numeric]
-    distinct, (n_keys, *bounds) = checkpointed_with(wanted, F.struct(F.count("*"), *ranges))
-    for key, (lowest, highest) in zip(numeric, bounds):
-        table = table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    return lookup_join(table, broadcast_up_to_limit(distinct, n_keys), keys, "left_semi")
 
+    rows: DataFrame
+    ranges: dict[str, list[int | None]]
+    slots: Sequence[int] = ()
 
-def prune_scan(stored: DataFrame, wanted: DataFrame, key: str, max_rows: int = 512) -> DataFrame:
-    """Ahead of a join, let the scan of a table sorted by a bucket `key` skip what `wanted` does not ask for.
+    @classmethod
+    def of(cls, wanted: DataFrame, keys: Sequence[str], hashed_by: Sequence[str] = ()) -> "WantedKeys":
+        wanted = wanted.select(*keys).distinct()
+        numeric = [key for key, kind in wanted.dtypes if kind == "bigint"]
+        ranges = [F.expr(f"array(min({key}), max({key}))") for key in numeric]
+        slots = F.collect_set(slot_of(hashed_by) if hashed_by else F.lit(0))
+        distinct, (n_keys, used, *bounds) = checkpointed_with(wanted, F.struct(F.count("*"), slots, *ranges))
+        return cls(broadcast_up_to_limit(distinct, n_keys), dict(zip(numeric, bounds)), used)
 
-    If that has more than `max_rows` rows, the table is returned whole and the join alone does the filtering.
-    """
-    keys = wanted.select(key).limit(max_rows + 1).toArrow()[key].to_pylist()
-    if len(keys) > max_rows:
-        return stored
-    return stored.where(f"{key} IN ({', '.join(map(repr, sorted(set(keys)))) or 'NULL'})")
+    def in_range(self, key: str, column: str | None = None) -> Column:
+        """Whether a column, by default the numeric key's own, lies within that key's range."""
+        return F.col(column or key).between(*map(F.lit, self.ranges[key]))
+
+    def pick(self, table: DataFrame) -> DataFrame:
+        """The rows of a table that have one of the keys. If the keys are few, the table is not shuffled."""
+        for key in self.ranges:
+            table = table.where(self.in_range(key))
+        return lookup_join(table, self.rows, self.rows.columns, "left_semi")
+
+
+def pick_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`with_keys_in` for a very large table, at the price of computing the wanted keys first."""
+    return WantedKeys.of(wanted, keys).pick(table)
 
 
 def broadcast_up_to_limit(rows: DataFrame, n_rows: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -7,12 +7,15 @@ A viral post has very many users asking and may have very many edges, so the two
 Each seed's edges are first reduced to a shortlist that holds the exact answer for any user.
 """
 
+from collections.abc import Callable
+from functools import reduce
+
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postkin.operators.edges import edges_from, orient_pairs, pairs_of_post
-from postkin.operators.groups import ordered_list, top_per_group
+from postkin.operators.groups import MAP_SIDE_RANK_LIMIT, ordered_list, top_per_group
 from postkin.operators.joins import broadcast_if_small, join_list_heads, lookup_join
 from postkin.operators.posts import first_lines
 from postkin.operators.search import bucket_edges
@@ -20,6 +23,10 @@ from postkin.workspace import checkpointed
 
 DEFAULT_TOP_K = 5
 
+# Beyond this `top_k` a shortlist is too long to be cut down before the shuffle.
+DEEP_TOP_K = (MAP_SIDE_RANK_LIMIT - 2) // 3
+_DEPTH_CLASSES = (64, DEEP_TOP_K)
+
 
 def shortlist(edges: DataFrame, k: int, *, own_k: str | None = None, with_via: bool = False) -> DataFrame:
     """Per seed, the few offers from which every user's best `k` authors follow.
@@ -114,39 +121,58 @@ def invalid_requests(requests: DataFrame) -> DataFrame:
     return check_requests(requests).where("reason IS NOT NULL")
 
 
-def answerable_requests(requests: DataFrame) -> tuple[DataFrame, int]:
-    """The valid requests that want at least one author, and the most that any of them wants."""
-    asks = check_requests(requests).where("reason IS NULL AND top_k > 0").drop("reason")
-    return asks, asks.agg(F.max("top_k")).first()[0] or 1
+def answerable_requests(requests: DataFrame) -> DataFrame:
+    """The valid requests that want at least one author."""
+    return check_requests(requests).where("reason IS NULL AND top_k > 0").drop("reason")
+
+
+def answer_by_depth(asks: DataFrame, answer: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """Call `answer` with the asks of each class of `top_k` and their largest one, and unite the results.
+
+    A few deep requests then add their own work, and do not change how all the others are answered.
+    """
+    depth_class = sum((F.col("top_k") > limit).cast("int") for limit in _DEPTH_CLASSES)
+    largest = asks.groupBy(depth_class).agg(F.max("top_k")).collect() or [(0, 1)]
+    return reduce(DataFrame.unionByName, (answer(asks.where(depth_class == number), k) for number, k in largest))
+
+
+def ranked_offers(edges: DataFrame, k: int, own_k: str | None = None) -> DataFrame:
+    """The shortlists for up to `k` authors. An offer's `position` is the least `top_k` that may need it."""
+    least_k = "greatest(1, owner_rank - 1, position div 3) AS position"
+    offers = shortlist(edges, k, own_k=own_k)
+    return offers.selectExpr("seed_tweet_id", "post_owner", "recommended_user", "score", least_k)
+
+
+def answer_from_offers(asks: DataFrame, offers: DataFrame, largest_k: int) -> DataFrame:
+    """Each ask's ranked authors. An offer meets only the requests that are deep enough to need it."""
+    met = join_list_heads(asks, offers, "seed_tweet_id", F.col("top_k"))
+    allowed = met.where("post_owner != user_id AND recommended_user != user_id")
+    if largest_k <= DEEP_TOP_K:
+        # Such a request has few offers, so one shuffle can serve both its aggregate and its ranking.
+        allowed = allowed.repartition("request_id")
+    scores = allowed.groupBy(*asks.columns, "recommended_user").agg(F.max("score").alias("score"))
+    return best_per_request(scores, largest_k).drop("top_k")
 
 
 def recommend_for_requests(requests: DataFrame, pairs: DataFrame) -> DataFrame:
     """The best authors for a table of requests, each with its own `top_k`.
 
     As nothing bounds `top_k`, shortlists stay rows here instead of being packed into arrays. Each is made
-    for its seed's largest `top_k`, and an offer meets only the requests that are deep enough to need it.
+    for its seed's largest `top_k`.
     """
-    asks, largest_k = answerable_requests(requests)
-    depths = asks.groupBy("seed_tweet_id").agg(F.max("top_k").alias("seed_k"))
-    edges = lookup_join(orient_pairs(pairs), broadcast_if_small(depths), ["seed_tweet_id"])
-    # The bounds of `shortlist`, solved for k. No user owns more of the offers so far than the highest owner rank.
-    most_owned = "max(owner_rank) OVER (PARTITION BY seed_tweet_id ORDER BY position)"
-    least_k = F.expr(f"greatest(1, owner_rank - 1, (position - {most_owned}) div 2)")
-    offers = shortlist(edges, largest_k, own_k="seed_k").withColumn("position", least_k)
-    scores = (
-        join_list_heads(asks, offers, "seed_tweet_id", F.col("top_k"))
-        .where("post_owner != user_id AND recommended_user != user_id")
-        .repartition("request_id")
-        .groupBy(*asks.columns, "recommended_user")
-        .agg(F.max("score").alias("score"))
-    )
-    return best_per_request(scores).drop("top_k")
+
+    def answer(asks: DataFrame, largest_k: int) -> DataFrame:
+        depths = asks.groupBy("seed_tweet_id").agg(F.max("top_k").alias("seed_k"))
+        edges = lookup_join(orient_pairs(pairs), broadcast_if_small(depths), ["seed_tweet_id"])
+        return answer_from_offers(asks, ranked_offers(edges, largest_k, "seed_k"), largest_k)
+
+    return answer_by_depth(answerable_requests(requests), answer)
 
 
-def best_per_request(scores: DataFrame) -> DataFrame:
-    """Rank authors within each request and keep its `top_k`. A request must bring few more than it keeps."""
-    best_first = Window.partitionBy("request_id").orderBy(F.desc("score"), "recommended_user")
-    return scores.withColumn("rank", F.row_number().over(best_first)).where("rank <= top_k")
+def best_per_request(scores: DataFrame, largest_k: int) -> DataFrame:
+    """Rank authors within each request and keep its `top_k`."""
+    ranked = top_per_group(scores, ["request_id"], [F.desc("score"), "recommended_user"], largest_k)
+    return ranked.where("rank <= top_k")
 
 
 def explain_requests(requests: DataFrame, pairs: DataFrame, log: DataFrame) -> DataFrame:
@@ -175,10 +201,12 @@ def recommend_from_all_likes(accepted: DataFrame, pairs: DataFrame, k: int = DEF
     authors per like decide the winners. Only the winners are then counted against all offers.
     """
     asks = checkpointed(accepted.selectExpr("user_id", "tweet_id AS seed_tweet_id"))
-    per_like = recommend_for_seeds(asks, pairs, k)
+    per_offer = edges_from(pairs, asks).groupBy("seed_tweet_id", "post_owner", "recommended_user")
+    edges = checkpointed(per_offer.agg(F.max("similarity").alias("similarity")))
+    per_like = answer_rows(look_up_answers(asks, serving_table(edges, k), k))
     per_author = per_like.groupBy("user_id", "recommended_user").agg(F.max("score").alias("score"))
     winners = top_per_group(per_author, ["user_id"], [F.desc("score"), "recommended_user"], k)
-    offers = offered_authors(edges_from(pairs, asks))
+    offers = offered_authors(edges)
     return (
         lookup_join(lookup_join(asks, winners, ["user_id"]), offers, ["seed_tweet_id", "recommended_user"])
         .where("sole_owner IS DISTINCT FROM user_id")

@@ -91,15 +91,16 @@ def nearest_in_buckets(queries: DataFrame, corpus: DataFrame, k: int, block_rows
     return rank_neighbours(score_between(queries, thinned, best(k, skip_self=True), block_rows=block_rows), k)
 
 
-def knn_search(posts: DataFrame, queries: DataFrame, k: int = 5, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """The `k` nearest posts to each `query_id`, by squared Euclidean distance between unit vectors."""
+def closeness(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The squared Euclidean distances between the rows of two matrices, negated so that higher is better."""
+    return 2 * (left @ right.T) - squared_norms(left)[:, None] - squared_norms(right)
 
-    def closeness(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return 2 * (left @ right.T) - squared_norms(left)[:, None] - squared_norms(right)
 
+def knn_search(posts: DataFrame, queries: DataFrame, k: int = 5, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The `k` nearest posts to each `query_id`, by squared Euclidean distance between unit vectors."""
     corpus = posts.selectExpr("tweet_id AS id", "user_id", "embedding")
     wanted = queries.selectExpr("query_id AS id", "embedding")
-    return nearest_overall(wanted, corpus, k, measure=closeness, block_rows=block_rows).selectExpr(
+    return nearest_overall(wanted, corpus, k, measure=Measure(closeness), block_rows=block_rows).selectExpr(
         "left.id AS query_id", "rank", "right.id AS tweet_id", "right.user_id", "abs(score) AS distance"
     )
 

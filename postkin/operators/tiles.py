@@ -48,12 +48,17 @@ class Tile:
 # The row, column and score of each pair that a selector keeps.
 Picks = tuple[np.ndarray, np.ndarray, np.ndarray]
 Selector = Callable[[Tile], Picks]
-Measure = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The default measure. A measure gets unit or zero rows, and higher scores are better."""
-    return left @ right.T
+@dataclass(frozen=True)
+class Measure:
+    """How to `score` all rows of two matrices, higher being better, after `prepare` has seen each row once."""
+
+    score: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    prepare: Callable[[np.ndarray], np.ndarray] = unit_rows
+
+
+cosines = Measure(lambda left, right: left @ right.T)
 
 
 def at_least(min_score: float) -> Selector:
@@ -162,7 +167,7 @@ def _score_chunk(
     chunk: pa.RecordBatch, tiles: Iterable[tuple[slice, slice]], payload: list[str], select: Selector, measure: Measure
 ) -> Iterator[pa.RecordBatch]:
     """Score the tiles of one chunk. Picks leave in batches of even size, whatever the size of the tiles."""
-    vectors = unit_rows(to_matrix(chunk["embedding"]))
+    vectors = measure.prepare(to_matrix(chunk["embedding"]))
     records = pa.StructArray.from_arrays([chunk[name] for name in payload], payload)
 
     @cache
@@ -182,7 +187,7 @@ def _score_chunk(
 
     gathered, n_gathered = [], 0
     for left, right in tiles:
-        scores = rounded(measure(vectors[left], vectors[right]))
+        scores = rounded(measure.score(vectors[left], vectors[right]))
         if left == right:
             scores[np.tri(len(scores), dtype=bool)] = -np.inf
         rows, columns, picked = select(Tile(scores, left, right, column))

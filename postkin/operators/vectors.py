@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postkin.functions.matrices import run_starts, to_matrix, to_vectors, unit_rows
 from postkin.functions.vectors import all_finite, is_zero, norm
-from postkin.operators.groups import first_per_key
+from postkin.operators.joins import broadcast_if_small, lookup_join
 from postkin.schemas import DIMENSION
 
 
@@ -40,8 +40,14 @@ def faulty_vectors(delivered: DataFrame, dimension: int = DIMENSION) -> DataFram
 
 
 def vector_posts(delivered: DataFrame, dimension: int = DIMENSION) -> DataFrame:
-    """Each post once, as its first usable row gave it."""
-    return first_per_key(usable_vectors(delivered, dimension), ["tweet_id"], "row_id").drop("row_id")
+    """Each post once, as its first usable row gave it.
+
+    Posts that came more than once are found on the ids alone. While those are few, no vector is shuffled.
+    """
+    usable = usable_vectors(delivered, dimension)
+    deliveries = usable.groupBy("tweet_id").agg(F.min("row_id").alias("_first"), F.count("*").alias("_n"))
+    marked = lookup_join(usable, broadcast_if_small(deliveries.where("_n > 1").drop("_n")), ["tweet_id"], "left")
+    return marked.where("_first IS NULL OR row_id = _first").drop("row_id", "_first")
 
 
 def without_zero_vectors(rows: DataFrame) -> DataFrame:

@@ -3,9 +3,12 @@
 A walk is a row of `post` (where it starts), `end` (the post where it ends), `author` (of that end) and
 `value` (the product of its similarities). Walks are built from their last edge backwards, and a post
 passes on only those that can still win. A hub thus hands each neighbour a short list, where a forward
-search would pair every seed that reaches the hub with everything behind it.
+search would pair every seed that reaches the hub with everything behind it. A very deep request can prune
+little, so it is served apart from the others and forwards, at the cost of the edges that it reaches.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from postkin.functions.matrices import SCORE_DECIMALS
 from postkin.operators.edges import STRONG_SIMILARITY, orient_pairs
 from postkin.operators.groups import top_per_group
 from postkin.operators.joins import join_list_heads, lookup_join, with_keys_in
-from postkin.operators.recommend import answerable_requests, best_per_request
+from postkin.operators.recommend import DEEP_TOP_K, answer_by_depth, answerable_requests, best_per_request
 from postkin.workspace import checkpointed, checkpointed_with_count
 
 
@@ -23,30 +26,30 @@ def multi_hop_recommendations(
     """Per request, the authors with the best walks from its seed, and the `hops` of their shortest walk."""
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must lie above 0 and at most at 1")
-    asks, largest_k = answerable_requests(requests)
-    asks = asks.withColumnRenamed("seed_tweet_id", "post")
     edges = orient_pairs(pairs, min_similarity).selectExpr(
         "seed_tweet_id AS post", "other_tweet_id AS end", "recommended_user AS author", "similarity AS value"
     )
-    steps = checkpointed(_best_per_route(edges))
-    first = checkpointed(with_keys_in(steps, asks, ["post"]))
-    second = checkpointed(with_keys_in(steps, first.selectExpr("end AS post"), ["post"]))
-    third = with_keys_in(steps, second.selectExpr("end AS post"), ["post"])
-
     # Values further apart than this still differ after two more edges and the final rounding.
     margin = 2 * 10**-SCORE_DECIMALS / min_similarity**2
-    onward = _contenders(_best_per_route(_prepend(second, _contenders(third, largest_k, margin))), largest_k, margin)
-    scores = (
-        _prepend(first, onward)
-        .where("end != post")
-        .groupBy("post", "author")
-        .agg(F.round(F.max("value"), SCORE_DECIMALS).alias("score"))
-    )
-    winners = checkpointed(top_per_group(scores, ["post"], [F.desc("score"), "author"], largest_k + 1, "position"))
+    asks = answerable_requests(requests).withColumnRenamed("seed_tweet_id", "post")
+    return answer_by_depth(asks, partial(_answer, checkpointed(_best_per_route(edges)), margin))
+
 
-    offers = _with_hops(winners, first, second).withColumnRenamed("author", "recommended_user")
+def _answer(steps: DataFrame, margin: float, asks: DataFrame, k: int) -> DataFrame:
+    first = checkpointed(with_keys_in(steps, asks, ["post"]))
+    second = checkpointed(with_keys_in(steps, first.selectExpr("end AS post"), ["post"]))
+    if k > DEEP_TOP_K:
+        walks = _prepend(checkpointed(_best_per_route(_prepend(first, second))), steps)
+    else:
+        third = _contenders(with_keys_in(steps, second.selectExpr("end AS post"), ["post"]), k, margin)
+        walks = _prepend(first, _contenders(_best_per_route(_prepend(second, third)), k, margin))
+    best = walks.where("end != post").groupBy("post", "author")
+    scores = best.agg(F.round(F.max("value"), SCORE_DECIMALS).alias("score"))
+    winners = checkpointed(top_per_group(scores, ["post"], [F.desc("score"), "author"], k + 1, "position"))
+
+    offers = _with_hops(winners, first, second, k).withColumnRenamed("author", "recommended_user")
     answers = join_list_heads(asks, offers, "post", F.col("top_k") + 1).where("recommended_user != user_id")
-    return best_per_request(answers).select("request_id", "recommended_user", "score", "hops", "rank")
+    return best_per_request(answers, k).select("request_id", "recommended_user", "score", "hops", "rank")
 
 
 def _best_per_route(walks: DataFrame) -> DataFrame:
@@ -88,12 +91,17 @@ def _contenders(walks: DataFrame, k: int, margin: float) -> DataFrame:
     return lookup_join(walks, bars, ["post"], "left").where(stays).select(walks.columns)
 
 
-def _with_hops(winners: DataFrame, first: DataFrame, second: DataFrame) -> DataFrame:
+def _with_hops(winners: DataFrame, first: DataFrame, second: DataFrame, k: int) -> DataFrame:
     """Add the length of each winner's shortest walk, which need not be their best one."""
     in_one = first.where("end != post").selectExpr("post", "author", "1 AS hops")
     exits = second.groupBy(F.col("post").alias("middle"), "author").agg(F.expr("array(min(end), max(end)) AS ends"))
-    attempts = lookup_join(first.selectExpr("post", "end AS middle"), winners.select("post", "author"), ["post"])
-    in_two = lookup_join(attempts, exits, ["middle", "author"]).where("ends != array(post, post)")
+    starts = first.selectExpr("post", "end AS middle")
+    if k > DEEP_TOP_K:
+        reached = lookup_join(starts, exits, ["middle"])
+    else:
+        attempts = lookup_join(starts, winners.select("post", "author"), ["post"])
+        reached = lookup_join(attempts, exits, ["middle", "author"])
+    in_two = reached.where("ends != array(post, post)")
     shortest = in_one.unionByName(in_two.selectExpr("post", "author", "2 AS hops"))
     near = shortest.groupBy("post", "author").agg(F.min("hops").alias("hops"))
     return winners.join(near, ["post", "author"], "left").fillna({"hops": 3})

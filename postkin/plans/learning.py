@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postkin.functions.encoders import embed
 from postkin.functions.times import moment
 from postkin.models import collaborative
 from postkin.models.like_model import LikeModel
 from postkin.models.planes import learn_planes
 from postkin.models.reranker import Reranker
 from postkin.models.subjects import learn_subjects
+from postkin.models.text_encoder import LearnedEncoder, posts_with_roles
 from postkin.operators.likes import accepted_likes, label_views
 from postkin.operators.posts import post_authors
 from postkin.operators.vectors import vector_posts
@@ -34,6 +36,14 @@ def learned_planes(spark: SparkSession, data_dir: str, out: str | None = None) -
     return folder.read_parquet(PLANE)
 
 
+def train_text_encoder(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Learn and store an encoder that imitates the delivered vectors, and embed every logged text with it."""
+    data, folder = Dataset(spark, data_dir), output_folder(spark, out, "encoder")
+    posts = posts_with_roles(data["post_log"], data["post_vectors"])
+    LearnedEncoder.train(posts.where("role = 'train'")).write(folder)
+    return posts.select("tweet_id", "role", embed("text", LearnedEncoder.read(folder)).alias("embedding"))
+
+
 def like_model(spark: SparkSession, data_dir: str, out: str | None = None, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Learn from the feeds before the cutoff how likely a like is, and score the later views beside their outcome."""
     data, end = Dataset(spark, data_dir), moment(cutoff)

@@ -11,6 +11,7 @@ from postkin.operators.recommend import DEFAULT_TOP_K
 from postkin.operators.vectors import faulty_vectors, vector_posts
 from postkin.sources.datasets import Dataset
 from postkin.sources.folders import output_folder
+from postkin.sources.serving_table import ServingTable
 from postkin.sources.tables import set_aside
 from postkin.workspace import checkpointed
 
@@ -23,6 +24,14 @@ def recommend_for_posts(spark: SparkSession, data_dir: str, out: str | None = No
     return recommend.recommend_for_requests(requests, data.pairs())
 
 
+def serve_requests(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Answer every request by a lookup in the serving table, which is first built for all posts if there is none."""
+    data, table = Dataset(spark, data_dir), ServingTable(output_folder(spark, out, "serving"))
+    if not table.exists():
+        table.build(data.pairs())
+    return table.answer(data["rec_requests"])
+
+
 def recommend_from_likes(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOP_K) -> DataFrame:
     """Authors to follow for all users at once, from each one's latest like and the stored similarities."""
     data = Dataset(spark, data_dir)

@@ -21,10 +21,10 @@ from postkin.streaming.drill import recovery_drill
 from postkin.streaming.ingest import Enricher, LogFollower, RawArchive
 from postkin.streaming.job import MicroBatchJob, catch_up
 from postkin.streaming.monitoring import DelayPercentiles, IngestMetrics
-from postkin.streaming.profiles import ProfileKeeper
+from postkin.streaming.profiles import ProfileKeeper, TextProfileKeeper
 from postkin.streaming.publishing import ExportPublisher
 from postkin.streaming.replay import DEFAULT_STEPS, Replay, play
-from postkin.streaming.serving import LiveRecommendations, TopAuthors
+from postkin.streaming.serving import LiveRecommendations, LiveRecommender, TopAuthors
 from postkin.streaming.similarity import SuppliedVectorSimilarity, TextSimilarity
 
 
@@ -115,6 +115,15 @@ def stream_user_profiles(spark: SparkSession, data_dir: str, out: str | None = N
     return job.result()
 
 
+def stream_text_profiles(
+    spark: SparkSession, data_dir: str, out: str | None = None, encoder: Encoder = DEFAULT_ENCODER
+) -> DataFrame:
+    """Embed the posts of the topic, and keep every author's profile current."""
+    job = TextProfileKeeper(output_folder(spark, out, "profiles"), encoder)
+    _play_topic(Dataset(spark, data_dir), job)
+    return job.result()
+
+
 def stream_record_likes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Match the like stream with the post stream, so that a like that comes before its post still counts."""
     job = LikeRecorder(output_folder(spark, out, "likes"))
@@ -138,6 +147,13 @@ def stream_recommendations(spark: SparkSession, data_dir: str, out: str | None =
     return job.result()
 
 
+def stream_live_recommendations(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Keep every user's authors to follow current while posts, likes and pairs all keep arriving."""
+    data, job = Dataset(spark, data_dir), LiveRecommender(output_folder(spark, out, "recommender"))
+    _play_activity(data, job, Replay.in_any_order(data.pairs()))
+    return job.result()
+
+
 def stream_top_authors(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep each post's best authors current as pairs arrive."""
     pairs = Replay.in_any_order(Dataset(spark, data_dir).pairs())
@@ -151,7 +167,7 @@ def _play_topic(data: Dataset, job: MicroBatchJob | RawArchive) -> None:
     play(job.writer(topic.stream()), topic)
 
 
-def _play_activity(data: Dataset, job: MicroBatchJob) -> None:
+def _play_activity(data: Dataset, job: MicroBatchJob, *others: Replay) -> None:
     log = Replay.in_order(data["post_log"].drop("text"), "line_id")
-    events = Replay.in_order(data["like_events"], "like_id")
-    play(job.writer(activity(log.stream(), events.stream())), log, events)
+    replays = [log, Replay.in_order(data["like_events"], "like_id"), *others]
+    play(job.writer(activity(*(replay.stream() for replay in replays))), *replays)

@@ -1,12 +1,14 @@
 """The bucket table: every hashed post, stored together with the planes that its keys came from."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postkin.functions.hashing import draw_planes
+from postkin.functions.hashing import KEY_SEPARATOR, draw_planes
 from postkin.operators.buckets import hash_posts
-from postkin.operators.joins import prune_scan
 from postkin.schemas import DIMENSION, KEY_BITS
 from postkin.sources.folders import Folder
 from postkin.sources.planes import PlaneMismatchError, read_planes, write_planes
@@ -15,6 +17,15 @@ from postkin.sources.tables import LoadTable
 _SCHEMA = "tweet_id bigint, user_id string, text string, batch_id bigint, hash_key string, embedding array<float>"
 _COLUMNS = ("tweet_id", "user_id", "text", "batch_id", "hash_key", "embedding")
 
+# History is chosen by this many leading bits of the keys, in at most this many ranges.
+_PREFIX_BITS = 16
+_MAX_RANGES = 32
+
+
+def key_prefixes() -> Column:
+    """An aggregate: the distinct starts of the rows' keys. There are at most 65,536, however many the rows."""
+    return F.collect_set(F.substring("hash_key", 1, 2 * _PREFIX_BITS - 1))
+
 
 class BucketTable(LoadTable):
     """Files are sorted by `hash_key`, so that a scan for a few buckets skips the rest."""
@@ -38,17 +49,23 @@ class BucketTable(LoadTable):
     def uses(self, planes: np.ndarray) -> bool:
         return np.array_equal(self.planes, planes)
 
-    def hashed(self, posts: DataFrame) -> DataFrame:
+    def hashed(self, posts: DataFrame, *extras: str) -> DataFrame:
         """Posts with a usable `embedding` and a `batch_id`, and perhaps a `text`, as rows of this table."""
         self._confirm_planes()
         if "text" not in posts.columns:
             posts = posts.withColumn("text", F.lit(None).cast("string"))
-        return hash_posts(posts, self.planes).select(*_COLUMNS)
-
-    def history_for(self, batch: DataFrame, load: int) -> DataFrame:
-        """The posts of the loads before `load`; those outside the batch's buckets may be left out."""
-        history = self.read(before=load)
-        return history if self.last_load() is None else prune_scan(history, batch, "hash_key")
+        return hash_posts(posts, self.planes).select(*_COLUMNS, *extras)
+
+    def history_for(self, prefixes: list[str], load: int) -> DataFrame:
+        """The posts of the loads before `load`. The scan skips most whose key has none of the `key_prefixes`."""
+        if not prefixes:
+            return self.read().limit(0)
+        ordered = np.sort(prefixes)
+        gaps = np.diff([int(prefix.replace(KEY_SEPARATOR, ""), 2) for prefix in ordered])
+        widest = np.sort(np.argsort(-gaps, kind="stable")[: _MAX_RANGES - 1])
+        runs = np.split(ordered, widest[gaps[widest] > 1] + 1)
+        in_ranges = " OR ".join(f"hash_key >= '{run[0]}' AND hash_key < '{run[-1]}~'" for run in runs)
+        return self.read(before=load).where(in_ranges)
 
     def append(self, rows: DataFrame, load: int | None = None) -> None:
         super().append(rows.sortWithinPartitions("hash_key"), load)
@@ -60,11 +77,8 @@ class BucketTable(LoadTable):
     def rehash(self, planes: np.ndarray) -> None:
         """Move the table to other planes. Keys and planes change in the same rename."""
         if not self.uses(planes):
-            self._replace(hash_posts(self.read(), planes).select(*_COLUMNS), planes)
-
-    def rewrite(self, rows: DataFrame) -> None:
-        self._confirm_planes()
-        self._replace(rows, self.planes)
+            with self._next_version(hash_posts(self.read(), planes).select(*_COLUMNS), planes):
+                pass
 
     def _confirm_planes(self) -> None:
         """Another job may have rehashed the table since it was opened."""
@@ -77,8 +91,13 @@ class BucketTable(LoadTable):
         if not self.uses(planes):
             raise PlaneMismatchError(self.folder)
 
-    def _replace(self, rows: DataFrame, planes: np.ndarray) -> None:
-        # Sorting on the id as well lets a crowded bucket span several files.
-        with self._next_version(rows.orderBy("hash_key", "tweet_id")) as draft:
+    @contextmanager
+    def _next_version(self, rows: DataFrame, new_planes: np.ndarray | None = None) -> Iterator[Folder]:
+        """Every version holds its planes. Sorting on the id as well lets a crowded bucket span several files."""
+        if new_planes is None:
+            self._confirm_planes()
+        planes = self.planes if new_planes is None else new_planes
+        with super()._next_version(rows.orderBy("hash_key", "tweet_id")) as draft:
             write_planes(planes, draft / "planes")
+            yield draft
         self.planes = planes

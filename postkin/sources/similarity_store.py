@@ -4,12 +4,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postkin.operators.joins import broadcast_if_small, lookup_join
 from postkin.operators.pairs import Scope, incremental_pairs
 from postkin.schemas import DIMENSION, KEY_BITS
-from postkin.sources.bucket_table import BucketTable
+from postkin.sources.bucket_table import BucketTable, key_prefixes
 from postkin.sources.folders import Folder
 from postkin.sources.similarities import SimilarityTable, append_to_sql_table
-from postkin.workspace import checkpointed_with_count
+from postkin.workspace import checkpointed, checkpointed_with
 
 
 class SimilarityStore:
@@ -38,22 +39,38 @@ class SimilarityStore:
 
     def add(self, new_posts: DataFrame, load: int) -> None:
         """Hash, pair and store distinct posts that the store does not have; see `LoadTable.unseen`."""
-        if self.buckets.has_load(load):
-            return
-        batch, n_posts = checkpointed_with_count(self.buckets.hashed(new_posts))
-        if n_posts:
-            self.write_pairs(batch, load)
+        if not self.buckets.has_load(load):
+            self.add_hashed(*checkpointed_with(self.buckets.hashed(new_posts), key_prefixes()), load)
+
+    def add_hashed(self, batch: DataFrame, prefixes: list[str], load: int) -> None:
+        """`add` for checkpointed rows of the bucket table, given their `key_prefixes`."""
+        if prefixes and not self.buckets.has_load(load):
+            self.write_pairs(batch, prefixes, load)
             self.write_posts(batch, load)
 
-    def write_pairs(self, batch: DataFrame, load: int) -> None:
+    def write_pairs(self, batch: DataFrame, prefixes: list[str], load: int) -> None:
         if not self.pairs.has_load(load):
-            self.pairs.append(incremental_pairs(self.buckets.history_for(batch, load), batch, self.scope), load)
+            self.pairs.append(incremental_pairs(self.buckets.history_for(prefixes, load), batch, self.scope), load)
         if self.sql_table:
             append_to_sql_table(self.pairs.read().where(F.col("load") == load), self.sql_table)
 
     def write_posts(self, batch: DataFrame, load: int) -> None:
         self.buckets.append(batch, load)
 
+    def expire(self, old_posts: DataFrame) -> None:
+        """Move the rows that hold the `tweet_id` of an old post to the tables' archives.
+
+        Running it again finishes what a stop left undone, and otherwise changes nothing. The store forgets
+        archived posts, so expire only those that the topic can no longer deliver again.
+        """
+        old_ids = broadcast_if_small(old_posts.select("tweet_id").distinct())
+        for table, columns in ((self.pairs, ["tweet_id_1", "tweet_id_2"]), (self.buckets, ["tweet_id"])):
+            rows = marked = table.read().drop("load")
+            for name in columns:
+                marked = lookup_join(marked, old_ids.selectExpr(f"tweet_id {name}", f"true old_{name}"), [name], "left")
+            is_old = " OR ".join(f"old_{name} IS NOT NULL" for name in columns)
+            table.move_to_archive(checkpointed(marked.selectExpr(*rows.columns, f"{is_old} AS expired")), "expired")
+
     def batch_totals(self) -> DataFrame:
         """Per `batch_id`: the stored posts, the stored pairs and the sum of their scores."""
         posts = self.buckets.read().groupBy("batch_id").agg(F.count("*").alias("n_posts"))

@@ -6,21 +6,31 @@ in one rename. Nothing is overwritten or deleted. A table has one writer at a ti
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from postkin.operators.groups import last_per_key
-from postkin.operators.joins import pick_keys
+from postkin.operators.joins import WantedKeys, slot_of
 from postkin.sources.folders import Folder
+from postkin.workspace import checkpointed
+
+# What a lookup reads of a hashed table for each slot that it needs, per file.
+_HASHED_ROW_GROUP_BYTES = 1 << 20
 
 
 class LoadTable:
-    """An append-only table that grows in numbered loads. Rows are read with their `load`."""
+    """An append-only table that grows in numbered loads. Rows are read with their `load`.
+
+    A table that is `hashed_by` some columns keeps its files sorted by a hash of them, in small row groups.
+    `matching` those columns then reads only the row groups that hold the wanted keys, whatever their type.
+    """
 
-    def __init__(self, folder: Folder, schema: str):
+    def __init__(self, folder: Folder, schema: str, hashed_by: Sequence[str] = ()):
         self.folder = folder
         self.schema = schema
+        self.hashed_by = list(hashed_by)
 
     def exists(self) -> bool:
         return bool(self.folder.numbers("version="))
@@ -48,8 +58,16 @@ class LoadTable:
         return self.folder.spark.read.option("mergeSchema", True).parquet(self._rows().path)
 
     def matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose keys occur in `wanted`. For a batch of ordinary size the table is only scanned."""
-        return self.read() if self.last_load() is None else pick_keys(self.read(), wanted, keys)
+        """The rows whose keys occur in `wanted`. For a batch of ordinary size the table is not shuffled."""
+        if self.last_load() is None:
+            return self.read()
+        if not (self.hashed_by and set(self.hashed_by) <= set(keys)):
+            return WantedKeys.of(wanted, keys).pick(self.read())
+        rows = self._rows().read_parquet(f"{self.schema}, _slot int, load bigint")
+        # Equal values hash alike only if they have the same type.
+        typed = wanted.select(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+        known = WantedKeys.of(typed, keys, self.hashed_by)
+        return known.pick(rows.where(f"_slot IN ({str(known.slots)[1:-1] or 'NULL'})").drop("_slot"))
 
     def unseen(self, posts: DataFrame) -> DataFrame:
         """The posts whose `tweet_id` the table does not have yet."""
@@ -62,7 +80,7 @@ class LoadTable:
         elif self.has_load(load):
             return
         with self.folder.staging(self._rows() / f"load={load}") as draft:
-            _writer(rows).parquet(draft.path)
+            self._writer(rows).parquet(draft.path)
 
     def append_if_any(self, rows: DataFrame, load: int | None = None) -> None:
         """`append` for rows that are cheap to compute and often absent, such as rejects."""
@@ -72,12 +90,15 @@ class LoadTable:
     def append_each(self, rows: DataFrame, batch_column: str) -> None:
         """Add one load per value of an integer column, in ascending order, with one pass over the rows."""
         drafts, target = self.folder.draft(), self._rows()
-        _writer(rows.withColumn("part", F.col(batch_column))).partitionBy("part").parquet(drafts.path)
+        self._writer(rows.withColumn("part", F.col(batch_column))).partitionBy("part").parquet(drafts.path)
         for load, part in enumerate(drafts.numbers("part="), self.next_load()):
             (drafts / f"part={part}").move_to(target / f"load={load}")
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace all rows by `rows` in a new version. The old one stays for readers that still use it."""
+        if self.hashed_by:
+            # The second hash lets the rows of one crowded slot span several files.
+            rows = rows.repartitionByRange(slot_of(self.hashed_by), F.hash(*rows.columns))
         with self._next_version(rows):
             pass
 
@@ -85,6 +106,27 @@ class LoadTable:
         """Merge all loads into one with files of a good size, to keep reads cheap."""
         self.rewrite(self.read().drop("load").hint("rebalance"))
 
+    def move_to_archive(self, marked: DataFrame, leaves: str) -> None:
+        """Split the table's rows, given with the boolean column `leaves`, into a new version and the archive.
+
+        Both parts appear in one rename, so a stop at any point neither loses a row nor archives one twice.
+        """
+        leaving = marked.where(leaves).drop(leaves)
+        if not leaving.isEmpty():
+            with self._next_version(marked.where(f"NOT {leaves}").drop(leaves)) as draft:
+                self._writer(leaving).parquet((draft / "leaving").path)
+        for number, waiting in self._waiting_for_archive().items():
+            waiting.move_to(self.folder / f"archive/version={number}")
+
+    def archived(self) -> DataFrame:
+        """All rows that have been moved to the archive. They stay when old versions are cleared away."""
+        parts = [self.folder / "archive", *self._waiting_for_archive().values()]
+        return reduce(DataFrame.union, (part.read_parquet(self.schema).drop("version") for part in parts))
+
+    def _waiting_for_archive(self) -> dict[int, Folder]:
+        places = {number: self.folder / f"version={number}/leaving" for number in self.folder.numbers("version=")}
+        return {number: place for number, place in places.items() if place.exists()}
+
     @contextmanager
     def _next_version(self, rows: DataFrame) -> Iterator[Folder]:
         """Write `rows` as a new version, which the block may add to before it appears.
@@ -94,7 +136,7 @@ class LoadTable:
         number = self.folder.next_number("version=")
         last = self.last_load()
         with self.folder.staging(self.folder / f"version={number}") as draft:
-            _writer(rows).parquet((draft / f"rows/load={-1 if last is None else last}").path)
+            self._writer(rows).parquet((draft / f"rows/load={-1 if last is None else last}").path)
             yield draft
             if self.last_load() != last:
                 raise RuntimeError(f"{self.folder} got a new load while it was rewritten; stop its writer first")
@@ -105,12 +147,25 @@ class LoadTable:
     def _rows(self) -> Folder:
         return self._version() / "rows"
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        # Coordinates hardly ever repeat, so trying a dictionary on them only costs time.
+        options = {"parquet.enable.dictionary#embedding.list.element": False}
+        if self.hashed_by:
+            rows = rows.withColumn("_slot", slot_of(self.hashed_by)).sortWithinPartitions("_slot")
+            options |= {
+                "parquet.block.size": _HASHED_ROW_GROUP_BYTES,
+                "parquet.bloom.filter.enabled#_slot": True,
+                "parquet.bloom.filter.expected.ndv#_slot": 4096,
+                "parquet.bloom.filter.fpp#_slot": 0.0001,
+            }
+        return rows.write.options(**options)
+
 
 class KeyedTable(LoadTable):
     """A table in which the latest load of a key wins, so that an upsert writes only the rows that change."""
 
     def __init__(self, folder: Folder, schema: str, keys: Sequence[str]):
-        super().__init__(folder, schema)
+        super().__init__(folder, schema, hashed_by=keys)
         self.keys = list(keys)
 
     def current(self) -> DataFrame:
@@ -134,10 +189,7 @@ class KeyedTable(LoadTable):
 
 
 def set_aside(rows: DataFrame, folder: Folder) -> None:
-    """Add rows that a job cannot use to a plain Parquet table, where they can be looked into."""
+    """Add rows that a job cannot use to a plain Parquet table, where they can be looked into. A rerun adds none."""
+    if folder.exists():
+        rows = checkpointed(rows.exceptAll(folder.spark.read.schema(rows.schema).parquet(folder.path)))
     rows.write.mode("append").parquet(folder.path)
-
-
-def _writer(rows: DataFrame) -> DataFrameWriter:
-    """Coordinates hardly ever repeat, so trying a dictionary on them only costs time."""
-    return rows.write.option("parquet.enable.dictionary#embedding.list.element", False)

@@ -6,24 +6,22 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from postkin.functions.encoders import DEFAULT_ENCODER, Encoder
-from postkin.operators.approximate import index_for_top_k, slack_for_top_k
+from postkin.functions.matrices import unit_rows
+from postkin.operators.approximate import PROBE_WIDTH, index_for_top_k
 from postkin.operators.cell_index import CellIndex, Layout
-from postkin.operators.groups import assign_ids, first_per_key
-from postkin.operators.joins import prune_scan
+from postkin.operators.groups import assign_ids
+from postkin.operators.joins import broadcast_up_to_limit
 from postkin.operators.posts import embed_posts
-from postkin.operators.search import best, knn_search, rank_neighbours
-from postkin.operators.tiles import score_between
-from postkin.operators.vectors import l2_normalize, usable_vectors, without_zero_vectors
+from postkin.operators.search import best, closeness, nearest_overall, rank_neighbours
+from postkin.operators.tiles import Measure, score_between
+from postkin.operators.vectors import has_usable_embedding, l2_normalize, usable_vectors, without_zero_vectors
 from postkin.schemas import DIMENSION
 from postkin.sources.folders import Folder
 from postkin.sources.matrices import frame_to_matrix, matrix_to_frame
 from postkin.sources.tables import LoadTable
-from postkin.workspace import checkpointed_with_count
+from postkin.workspace import checkpointed
 
 _ENTRY = "vector_id bigint, row_id bigint, tweet_id bigint, user_id string, embedding array<float>"
-_LEAF = "leaf bigint, embedding array<float>, bucket bigint, size bigint"
-# The slack is measured with posts as queries. A search vector unlike any post gets at least this much choice.
-_MIN_CANDIDATES = 2048
 
 
 class FlatIndex(LoadTable):
@@ -34,10 +32,14 @@ class FlatIndex(LoadTable):
         self.dimension = dimension
 
     def add(self, delivered: DataFrame, load: int | None = None) -> None:
-        """Append the usable vectors of one or more batches under the next ids. A repeated post is added again."""
+        """Append the usable vectors of one or more batches under the next ids. A repeated post is added again.
+
+        Only `batch_id` and `row_id`, which together name a row, are sorted for this.
+        """
         usable = usable_vectors(delivered, self.dimension)
-        entries, _ = assign_ids(usable, ["batch_id", "row_id"], "vector_id", self.size())
-        self._store(entries, load)
+        order = ["batch_id", "row_id"]
+        ids, n_entries = assign_ids(usable.select(order), order, "vector_id", self.size())
+        self._store(usable.join(broadcast_up_to_limit(ids, n_entries), order), load)
 
     def add_texts(self, posts: DataFrame, encoder: Encoder = DEFAULT_ENCODER, load: int | None = None) -> None:
         """Embed and append the posts that have a text, by `row_id`. They are sorted before they carry vectors."""
@@ -48,8 +50,19 @@ class FlatIndex(LoadTable):
         return 0 if self.last_load() is None else self.read().count()
 
     def search(self, queries: DataFrame, k: int = 5) -> DataFrame:
-        """The exact nearest posts to each `query_id`. A post that was added again counts by its first entry."""
-        return knn_search(first_per_key(self.read(), ["tweet_id"], "vector_id"), queries, k)
+        """For each `query_id` with a usable `embedding`, the `rank`, `vector_id` and `distance` of the nearest entries.
+
+        The distance is the squared Euclidean one from the query, scaled to unit length, to the entry as stored.
+        """
+        wanted = queries.where(has_usable_embedding(self.dimension)).selectExpr("query_id AS id", "embedding")
+        as_stored = Measure(lambda left, right: closeness(unit_rows(left), right), prepare=np.asarray)
+        found = nearest_overall(wanted, self.read().selectExpr("vector_id AS id", "embedding"), k, measure=as_stored)
+        return found.selectExpr("left.id AS query_id", "rank", "right.id AS vector_id", "abs(score) AS distance")
+
+    def with_posts(self, hits: DataFrame) -> DataFrame:
+        """Add the `tweet_id` and `user_id` of each row's `vector_id`. A row with an unknown id is left out."""
+        hits = checkpointed(hits)
+        return hits.join(self.matching(hits, ["vector_id"]).select("vector_id", "tweet_id", "user_id"), "vector_id")
 
     def _store(self, entries: DataFrame, load: int | None) -> None:
         self.append(l2_normalize(entries.select("vector_id", "row_id", "tweet_id", "user_id", "embedding")), load)
@@ -57,37 +70,34 @@ class FlatIndex(LoadTable):
 
 @dataclass(frozen=True)
 class ApproximateIndex:
-    """A `CellIndex` of posts on disk, with the slack that was measured for it."""
+    """A `CellIndex` of posts on disk. A search reads only the leaves that it probes."""
 
     folder: Folder
 
     @classmethod
-    def build(
-        cls, posts: DataFrame, folder: Folder, k: int = 10, recall: float = 0.995, layout: Layout = Layout()
-    ) -> "ApproximateIndex":
+    def build(cls, posts: DataFrame, folder: Folder, k: int = 10, layout: Layout = Layout()) -> "ApproximateIndex":
         """Index posts for searches of `k` neighbours, in a new folder. Its settings are written last."""
-        corpus, n_rows = checkpointed_with_count(without_zero_vectors(posts).selectExpr("tweet_id AS id", "embedding"))
-        index = index_for_top_k(corpus, k, layout)
-        index.vectors.orderBy("bucket", "id").write.parquet((folder / "vectors").path)
+        corpus = checkpointed(without_zero_vectors(posts).selectExpr("tweet_id AS id", "embedding"))
+        index, stored = index_for_top_k(corpus, k, layout), cls(folder)
         matrix_to_frame(folder.spark, index.centres, "bucket", "centre").write.parquet((folder / "centres").path)
-        if index.leaves is not None:
-            index.leaves.write.parquet((folder / "leaves").path)
-        slack = slack_for_top_k(index, corpus, n_rows, k, recall)
-        (folder / "settings").write_record({"k": k, "slack": slack, "sizes": index.sizes.tolist()})
-        return cls(folder)
+        index.leaves.write.parquet((folder / "leaves").path)
+        stored._vectors().rewrite(index.vectors)
+        (folder / "settings").write_record({"k": k})
+        return stored
 
-    def search(self, queries: DataFrame) -> DataFrame:
+    def search(self, queries: DataFrame, width: int = PROBE_WIDTH) -> DataFrame:
         """The best posts for each `query_id` whose usable `embedding` is not zero."""
-        settings = (self.folder / "settings").read_record("k bigint, slack double, sizes array<bigint>")
-        leaves = self.folder / "leaves"
+        k = (self.folder / "settings").read_record("k bigint").k
         index = CellIndex(
-            (self.folder / "vectors").read_parquet("id bigint, embedding array<float>, bucket bigint"),
+            self._vectors().read(),
             frame_to_matrix((self.folder / "centres").read_parquet("bucket bigint, centre array<double>")),
-            np.array(settings.sizes),
-            leaves.read_parquet(_LEAF) if leaves.exists() else None,
+            (self.folder / "leaves").read_parquet("leaf bigint, embedding array<float>, bucket bigint"),
         )
         wanted = without_zero_vectors(queries).selectExpr("query_id AS id", "embedding")
-        probes = index.probes(wanted, settings.slack, max(settings.k, _MIN_CANDIDATES)).drop("gap")
-        scored = score_between(probes, prune_scan(index.vectors, probes, "bucket"), best(settings.k))
-        found = rank_neighbours(scored, settings.k)
+        probes = index.nearest_leaves(wanted, max(width, k))
+        probed = self._vectors().matching(probes, ["bucket"]).drop("load")
+        found = rank_neighbours(score_between(probes, probed, best(k)), k)
         return found.selectExpr("left.id AS query_id", "rank", "right.id AS tweet_id", "score AS similarity")
+
+    def _vectors(self) -> LoadTable:
+        return LoadTable(self.folder / "vectors", "id bigint, embedding array<float>, bucket bigint", ["bucket"])

@@ -1,5 +1,8 @@
 """Jobs that follow the post log and the like events together."""
 
+from dataclasses import dataclass
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,16 +18,17 @@ from postkin.streaming.job import MicroBatchJob
 from postkin.workspace import checkpointed
 
 
-def activity(log: DataFrame, events: DataFrame) -> DataFrame:
-    """Log lines and like events as one stream, so that one checkpoint covers the progress of both."""
-    return log.drop("text").unionByName(events, allowMissingColumns=True)
+def activity(log: DataFrame, *others: DataFrame) -> DataFrame:
+    """Log lines, like events and perhaps pairs as one stream, so that one checkpoint covers the progress of all."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), others, log.drop("text"))
 
 
 def _posts(batch: DataFrame) -> DataFrame:
     return first_lines(batch.where("line_id IS NOT NULL")).selectExpr("tweet_id", "user_id AS author", "logged_at")
 
 
-def _like_events(batch: DataFrame) -> DataFrame:
+def like_events_of(batch: DataFrame) -> DataFrame:
+    """The like events in a batch of `activity`."""
     return batch.where("like_id IS NOT NULL").select("like_id", "user_id", "tweet_id", "ts")
 
 
@@ -38,14 +42,15 @@ class LikeRecorder(MicroBatchJob):
     def __init__(self, folder: Folder):
         accepted = "user_id string, tweet_id bigint, author string, like_id bigint, ts timestamp_ntz, early boolean"
         self.accepted = KeyedTable(folder / "accepted", accepted, ["user_id", "tweet_id"])
-        self.held = LoadTable(folder / "held", LIKE)
-        self.posts = LoadTable(folder / "posts", "tweet_id bigint, author string, logged_at timestamp_ntz")
+        self.held = LoadTable(folder / "held", LIKE, hashed_by=["tweet_id"])
+        post = "tweet_id bigint, author string, logged_at timestamp_ntz"
+        self.posts = LoadTable(folder / "posts", post, hashed_by=["tweet_id"])
         super().__init__(folder, self.accepted, self.held, self.posts)
 
     def process(self, batch: DataFrame, load: int) -> None:
         known = checkpointed(self.posts.matching(batch, ["tweet_id"]).drop("load"))
         new_posts = checkpointed(_posts(batch).join(known, "tweet_id", "left_anti"))
-        events, posts = _like_events(batch), new_posts.unionByName(known)
+        events, posts = like_events_of(batch), new_posts.unionByName(known)
         released = self.held.matching(new_posts, ["tweet_id"]).drop("load")
         likes = checkpointed(lookup_join(first_likes(events.unionByName(released)), posts, ["tweet_id"], "left"))
 
@@ -61,36 +66,48 @@ class LikeRecorder(MicroBatchJob):
         return self.accepted.current()
 
 
+@dataclass(frozen=True)
+class _StoredCatalogue(Catalogue):
+    table: LoadTable
+
+    def at(self, positions: DataFrame) -> DataFrame:
+        return self.table.matching(positions, ["position"]).drop("load")
+
+
 class LiveFeeds(MicroBatchJob):
     """Keeps a full feed for everyone who has posted or liked, replacing a liked post in the same micro-batch."""
 
     def __init__(self, folder: Folder, seed: int = 0, size: int = FEED_SIZE):
         feed = "viewer_id string, feed array<struct<tweet_id bigint, author string>>"
         self.feeds = KeyedTable(folder / "feeds", feed, ["viewer_id"])
-        self.liked = LoadTable(folder / "liked", "viewer_id string, tweet_id bigint")
-        self.posts = LoadTable(folder / "posts", "tweet_id bigint, author string, position bigint")
+        self.liked = LoadTable(folder / "liked", "viewer_id string, tweet_id bigint", hashed_by=["viewer_id"])
+        # The last load names the viewers whose feed is still short, for want of posts.
+        self.short = LoadTable(folder / "short", "viewer_id string")
+        self.posts = LoadTable(folder / "posts", "tweet_id bigint, author string, position bigint", ["position"])
+        self.post_ids = LoadTable(folder / "post_ids", "tweet_id bigint", hashed_by=["tweet_id"])
         self._seed, self._size = seed, size
-        super().__init__(folder, self.feeds, self.liked, self.posts)
+        super().__init__(folder, self.feeds, self.short, self.liked, self.posts, self.post_ids)
 
     def process(self, batch: DataFrame, load: int) -> None:
-        earlier = self.posts.read().drop("load")
-        n_earlier = earlier.count()
-        unseen = self.posts.unseen(_posts(batch).drop("logged_at"))
+        n_earlier = self.post_ids.read().count()
+        unseen = self.post_ids.unseen(_posts(batch).drop("logged_at"))
         new_posts, n_new = assign_ids(unseen, ["tweet_id"], "position", n_earlier)
-        catalogue = Catalogue(new_posts.unionByName(earlier), n_earlier + n_new)
+        self.posts.append(new_posts, load)
+        catalogue = _StoredCatalogue(self.posts.read().drop("load"), n_earlier + n_new, self.posts)
 
-        likes = liked_posts(_like_events(batch)).dropna().distinct()
+        likes = liked_posts(like_events_of(batch)).dropna().distinct()
         gaps = checkpointed(self._feeds_with_gaps(batch, likes))
         shown = gaps.selectExpr("viewer_id", "explode(kept.tweet_id) AS tweet_id")
         excluded = likes.unionByName(shown).unionByName(self.liked.matching(gaps, ["viewer_id"]).drop("load"))
         drawn = draw_feeds(catalogue, gaps, excluded, seed=(self._seed << 32) + load)
         added = drawn.groupBy("viewer_id").agg(ordered_list(F.struct("tweet_id", "author"), "slot").alias("added"))
         feed = "concat(kept, coalesce(added, array())) AS feed"
-        refilled = gaps.join(added, "viewer_id", "left").selectExpr("viewer_id", feed)
+        refilled = checkpointed(gaps.join(added, "viewer_id", "left").selectExpr("viewer_id", feed))
 
         self.feeds.upsert(refilled, load)
+        self.short.append(refilled.where(F.size("feed") < self._size).select("viewer_id"), load)
         self.liked.append(likes, load)
-        self.posts.append(new_posts, load)
+        self.post_ids.append(new_posts.select("tweet_id"), load)
 
     def result(self) -> DataFrame:
         slots = self.feeds.current().selectExpr("viewer_id", "posexplode(feed) AS (place, post)")
@@ -99,8 +116,8 @@ class LiveFeeds(MicroBatchJob):
     def _feeds_with_gaps(self, batch: DataFrame, likes: DataFrame) -> DataFrame:
         """What is `kept` of the feeds that lack posts: new ones, those with a liked post, and short ones."""
         active = batch.where("user_id IS NOT NULL").selectExpr("user_id AS viewer_id")
-        ever_short = self.feeds.read().where(F.size("feed") < self._size).select("viewer_id")
-        viewers = active.unionByName(ever_short).distinct()
+        short = self.short.read().where(F.col("load") == self.short.last_load()).select("viewer_id")
+        viewers = active.unionByName(short).distinct()
         stored = checkpointed(viewers.join(self.feeds.lookup(viewers), "viewer_id", "left"))
         shown = stored.selectExpr("viewer_id", "explode(feed) AS post").withColumn("tweet_id", F.col("post.tweet_id"))
         liked = shown.join(likes, likes.columns).groupBy("viewer_id").agg(F.collect_list("post").alias("gone"))

@@ -16,15 +16,15 @@ class PlannedStop(Exception):
 
 
 class _StoppingStore(SimilarityStore):
-    """Stops after both writes of the first batch, and between the two writes of the second."""
+    """Stops between the two writes of the first batch, and once more when its retry has finished both."""
 
     n_stops = 0
 
     def write_posts(self, batch: DataFrame, load: int) -> None:
-        if self.n_stops == 1:
+        if self.n_stops == 0:
             self._stop("between the two writes")
         super().write_posts(batch, load)
-        if self.n_stops == 0:
+        if self.n_stops == 1:
             self._stop("after a finished batch")
 
     def _stop(self, moment: str) -> None:
@@ -32,16 +32,26 @@ class _StoppingStore(SimilarityStore):
         raise PlannedStop(moment)
 
 
-def recovery_drill(vectors: Replay, folder: Folder, planes: np.ndarray) -> int:
-    """Stream the vectors into a new store, resuming after each planned stop. Return the number of stops."""
-    store = _StoppingStore(folder, planes)
-    writer = VectorSimilarity(store).writer(vectors.stream())
+def recovery_drill(vectors: Replay, folder: Folder, planes: np.ndarray, n_batches: int = 2) -> int:
+    """Stream the vectors into a new store, resuming after each planned stop. Return the number of stops.
+
+    Both stops happen in each of the first `n_batches` that bring posts: by default without history and with it.
+    """
+    store, n_stops = _StoppingStore(folder, planes), 0
     while vectors.deliver_next():
-        n_stops = store.n_stops
-        try:
-            catch_up(writer)
-        except StreamingQueryException:
-            if store.n_stops == n_stops:
-                raise
-            catch_up(VectorSimilarity(SimilarityStore(folder, planes)).writer(vectors.stream()))
-    return store.n_stops
+        while _is_stopped(store, vectors):
+            n_stops += 1
+        if n_stops < 2 * n_batches:
+            store = _StoppingStore(folder, planes)
+    return n_stops
+
+
+def _is_stopped(store: _StoppingStore, vectors: Replay) -> bool:
+    """Start the stream anew, and tell whether a planned stop ended it."""
+    n_stops = store.n_stops
+    try:
+        catch_up(VectorSimilarity(store).writer(vectors.stream()))
+    except StreamingQueryException:
+        if store.n_stops == n_stops:
+            raise
+    return store.n_stops > n_stops

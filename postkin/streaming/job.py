@@ -3,11 +3,12 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from postkin.sources.folders import Folder
 from postkin.sources.tables import LoadTable
-from postkin.workspace import checkpointed_with_count
+from postkin.workspace import checkpointed_with
 
 
 def catch_up(writer: DataStreamWriter) -> None:
@@ -24,6 +25,8 @@ class MicroBatchJob(ABC):
     """
 
     output_mode = "append"
+    # SQL aggregates that are evaluated while a micro-batch is saved. Their values are passed on to `process`.
+    measures: tuple[str, ...] = ()
 
     def __init__(self, folder: Folder, *tables: LoadTable):
         self.folder = folder
@@ -34,7 +37,7 @@ class MicroBatchJob(ABC):
         return stream
 
     @abstractmethod
-    def process(self, batch: DataFrame, load: int) -> None:
+    def process(self, batch: DataFrame, load: int, *measured: object) -> None:
         """Write one micro-batch, which is not empty and can be read several times."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -42,9 +45,9 @@ class MicroBatchJob(ABC):
         first_load = self._first_load(checkpoint)
 
         def on_batch(batch: DataFrame, batch_number: int) -> None:
-            rows, n_rows = checkpointed_with_count(batch)
+            rows, (n_rows, *measured) = checkpointed_with(batch, F.struct(F.count("*"), *map(F.expr, self.measures)))
             if n_rows:
-                self.process(rows, first_load + batch_number)
+                self.process(rows, first_load + batch_number, *measured)
 
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
         return writer.option("checkpointLocation", (checkpoint / "progress").path).foreachBatch(on_batch)

@@ -1,10 +1,14 @@
-"""Author profiles, kept current as vectors arrive."""
+"""Author profiles, kept current as vectors or texts arrive."""
 
 from pyspark.sql import DataFrame
 
+from postkin.functions.encoders import DEFAULT_ENCODER, Encoder
+from postkin.operators.groups import first_per_key
+from postkin.operators.messages import decode_messages, first_posts, rejected_messages
+from postkin.operators.posts import embed_posts
 from postkin.operators.profiles import profiles_from_sums
-from postkin.operators.vectors import merge_sums, sum_unit_vectors, vector_posts
-from postkin.schemas import DIMENSION
+from postkin.operators.vectors import merge_sums, sum_unit_vectors, usable_vectors
+from postkin.schemas import DIMENSION, REJECTED_MESSAGE
 from postkin.sources.folders import Folder
 from postkin.sources.tables import KeyedTable, LoadTable
 from postkin.streaming.job import MicroBatchJob
@@ -16,15 +20,36 @@ class ProfileKeeper(MicroBatchJob):
 
     def __init__(self, folder: Folder, dimension: int = DIMENSION):
         self.sums = KeyedTable(folder / "profiles", "user_id string, n bigint, total array<double>", ["user_id"])
-        self.counted = LoadTable(folder / "counted_posts", "tweet_id bigint")
+        self.counted = LoadTable(folder / "counted_posts", "tweet_id bigint", hashed_by=["tweet_id"])
         self._dimension = dimension
         super().__init__(folder, self.sums, self.counted)
 
     def process(self, batch: DataFrame, load: int) -> None:
-        posts = checkpointed(self.counted.unseen(vector_posts(batch, self._dimension)))
+        posts = first_per_key(usable_vectors(batch, self._dimension), ["tweet_id"], "row_id")
+        self._count(self.counted.unseen(posts), load)
+
+    def result(self) -> DataFrame:
+        return profiles_from_sums(self.sums.current())
+
+    def _count(self, new_posts: DataFrame, load: int) -> None:
+        posts = checkpointed(new_posts)
         terms = sum_unit_vectors(posts, "user_id").unionByName(self.sums.lookup(posts))
         self.sums.upsert(merge_sums(terms, "user_id"), load)
         self.counted.append(posts.select("tweet_id"), load)
 
-    def result(self) -> DataFrame:
-        return profiles_from_sums(self.sums.current())
+
+class TextProfileKeeper(ProfileKeeper):
+    """Reads topic messages and embeds their texts. A redelivered post is dropped before it is embedded."""
+
+    def __init__(self, folder: Folder, encoder: Encoder = DEFAULT_ENCODER):
+        super().__init__(folder, encoder.dimension)
+        self.quarantine = LoadTable(folder / "quarantine", REJECTED_MESSAGE)
+        self._tables.append(self.quarantine)
+        self._encoder = encoder
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return decode_messages(stream)
+
+    def process(self, batch: DataFrame, load: int) -> None:
+        self.quarantine.append_if_any(rejected_messages(batch), load)
+        self._count(embed_posts(self.counted.unseen(first_posts(batch)), self._encoder), load)

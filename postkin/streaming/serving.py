@@ -5,53 +5,112 @@ from pyspark.sql import functions as F
 
 from postkin.operators.edges import orient_pairs
 from postkin.operators.groups import last_per_key, ordered_list, top_per_group
-from postkin.operators.joins import pick_keys, with_keys_in
+from postkin.operators.joins import lookup_join, with_keys_in
 from postkin.operators.likes import first_likes
-from postkin.operators.recommend import DEFAULT_TOP_K, look_up_answers, serving_table
+from postkin.operators.recommend import DEFAULT_TOP_K, answer_rows, look_up_answers, serving_table
 from postkin.schemas import LIKE
-from postkin.sources.folders import Folder
+from postkin.sources.folders import Folder, output_folder
 from postkin.sources.tables import KeyedTable, LoadTable
+from postkin.streaming.activity import like_events_of
 from postkin.streaming.job import MicroBatchJob
-from postkin.workspace import checkpointed, written
+from postkin.workspace import checkpointed
 
+_OFFERS = "array<struct<post_owner string, recommended_user string, score double>>"
+_SHORTLIST = f"seed_tweet_id bigint, offers {_OFFERS}"
 
-class LiveRecommendations(MicroBatchJob):
-    """Reads like events and keeps each user's authors to follow.
 
-    A like is new unless the table of first likes has it. Only a late event that moves a user's seed back
-    in time can bring back an older one, and only then are all that user's likes read again. The similarity
-    table is reduced to shortlists once, when the job is created.
+def _changed_seeds(fresh: DataFrame, lists: KeyedTable, likes: LoadTable) -> DataFrame:
+    """The latest like of each user for whom some newly accepted first likes change it.
+
+    A like is new unless the table of `likes` has it. Only a late event that moves a user's seed back in time
+    can bring back an older one, and only then are all that user's likes needed.
     """
+    seeds = checkpointed(lists.lookup(fresh).select(fresh.columns))
+    stored_times = seeds.selectExpr("user_id", "tweet_id", "struct(ts, like_id) AS stored")
+    moved_back = fresh.join(stored_times, ["user_id", "tweet_id"]).where("struct(ts, like_id) < stored")
+    earlier = likes.matching(fresh, ["user_id", "tweet_id"]).unionByName(likes.matching(moved_back, ["user_id"]))
+    contenders = first_likes(fresh.unionByName(seeds).unionByName(earlier.drop("load")))
+    latest = last_per_key(contenders, ["user_id"], F.struct("ts", "like_id"))
+    return checkpointed(latest.join(seeds, ["user_id", "like_id"], "left_anti"))
+
+
+class LiveRecommendations(MicroBatchJob):
+    """Reads like events and keeps each user's authors to follow, from the log and pairs as they were at its start."""
 
     def __init__(self, folder: Folder, log: DataFrame, pairs: DataFrame, k: int = DEFAULT_TOP_K):
         self.lists = KeyedTable(folder / "lists", f"{LIKE}, recommended array<string>", ["user_id"])
-        self.likes = LoadTable(folder / "likes", LIKE)
-        self._logged_ids = log.select("tweet_id")
-        self._serving, self._k = written(serving_table(orient_pairs(pairs), k)), k
+        self.likes = LoadTable(folder / "likes", LIKE, hashed_by=["user_id"])
+        snapshot = output_folder(folder.spark, None, "snapshot")
+        self._logged = LoadTable(snapshot / "posts", "tweet_id bigint", hashed_by=["tweet_id"])
+        self._logged.append(log.select("tweet_id"))
+        self._shortlists = LoadTable(snapshot / "shortlists", _SHORTLIST, hashed_by=["seed_tweet_id"])
+        self._shortlists.append(serving_table(orient_pairs(pairs), k))
+        self._k = k
         super().__init__(folder, self.lists, self.likes)
 
     def process(self, batch: DataFrame, load: int) -> None:
-        known_ids = pick_keys(self._logged_ids, batch, ["tweet_id"])
-        fresh = checkpointed(with_keys_in(first_likes(batch), known_ids, ["tweet_id"]))
-        changed = checkpointed(self._changed_seeds(fresh)).withColumn("seed_tweet_id", F.col("tweet_id"))
-        answers = look_up_answers(changed, pick_keys(self._serving, changed, ["seed_tweet_id"]), self._k)
+        fresh = checkpointed(with_keys_in(first_likes(batch), self._logged.matching(batch, ["tweet_id"]), ["tweet_id"]))
+        changed = _changed_seeds(fresh, self.lists, self.likes).withColumn("seed_tweet_id", F.col("tweet_id"))
+        answers = look_up_answers(changed, self._shortlists.matching(changed, ["seed_tweet_id"]), self._k)
         self.lists.upsert(answers.selectExpr(*fresh.columns, "answer.recommended_user AS recommended"), load)
         self.likes.append(fresh, load)
 
     def result(self) -> DataFrame:
         return self.lists.current().selectExpr("user_id", "tweet_id AS seed_tweet_id", "recommended")
 
-    def _changed_seeds(self, fresh: DataFrame) -> DataFrame:
-        """The latest like of each user for whom the batch's first likes change it."""
-        seeds = checkpointed(self.lists.lookup(fresh).select(fresh.columns))
-        stored_times = seeds.selectExpr("user_id", "tweet_id", "struct(ts, like_id) AS stored")
-        moved_back = fresh.join(stored_times, ["user_id", "tweet_id"]).where("struct(ts, like_id) < stored")
-        earlier = self.likes.matching(fresh, ["user_id", "tweet_id"]).unionByName(
-            self.likes.matching(moved_back, ["user_id"])
-        )
-        contenders = first_likes(fresh.unionByName(seeds).unionByName(earlier.drop("load")))
-        latest = last_per_key(contenders, ["user_id"], F.struct("ts", "like_id"))
-        return latest.join(seeds, ["user_id", "like_id"], "left_anti")
+
+class LiveRecommender(MicroBatchJob):
+    """Reads the `activity` of posts, likes and pairs, and keeps each user's authors to follow current with all three.
+
+    A like is held until its post has arrived. New pairs are merged into their posts' shortlists: scores only
+    rise, so an offer that has dropped off a shortlist is never needed again. The users whose seed has a new
+    shortlist are found through `readers`, which lists everyone who has ever had a post as their seed.
+    """
+
+    def __init__(self, folder: Folder, k: int = DEFAULT_TOP_K):
+        self.readers = LoadTable(folder / "readers", "user_id string, tweet_id bigint", hashed_by=["tweet_id"])
+        self.lists = KeyedTable(folder / "lists", f"{LIKE}, answer {_OFFERS}", ["user_id"])
+        self.shortlists = KeyedTable(folder / "shortlists", _SHORTLIST, ["seed_tweet_id"])
+        self.likes = LoadTable(folder / "likes", LIKE, hashed_by=["user_id"])
+        self.held = LoadTable(folder / "held", LIKE, hashed_by=["tweet_id"])
+        self.posts = LoadTable(folder / "posts", "tweet_id bigint", hashed_by=["tweet_id"])
+        self._k = k
+        super().__init__(folder, self.readers, self.lists, self.shortlists, self.likes, self.held, self.posts)
+
+    def process(self, batch: DataFrame, load: int) -> None:
+        known = checkpointed(self.posts.matching(batch, ["tweet_id"]).drop("load"))
+        new_posts = checkpointed(batch.where("line_id IS NOT NULL").select("tweet_id").subtract(known))
+        events = like_events_of(batch).unionByName(self.held.matching(new_posts, ["tweet_id"]).drop("load"))
+        posts = new_posts.union(known).withColumn("has_post", F.lit(True))
+        likes = checkpointed(lookup_join(first_likes(events), posts, ["tweet_id"], "left"))
+        fresh = likes.where("has_post").drop("has_post")
+        moved, shortlists = _changed_seeds(fresh, self.lists, self.likes), self._changed_shortlists(batch)
+
+        self.readers.append(moved.select("user_id", "tweet_id"), load)
+        self.lists.upsert(self._answers(moved, shortlists), load)
+        self.shortlists.upsert(shortlists, load)
+        self.likes.append(fresh, load)
+        self.held.append(likes.where("has_post IS NULL").drop("has_post"), load)
+        self.posts.append(new_posts, load)
+
+    def result(self) -> DataFrame:
+        return answer_rows(self.lists.current().selectExpr("user_id", "tweet_id AS seed_tweet_id", "answer"))
+
+    def _changed_shortlists(self, batch: DataFrame) -> DataFrame:
+        edges = orient_pairs(batch).drop("other_tweet_id")
+        stored = checkpointed(self.shortlists.lookup(edges))
+        standing = stored.selectExpr("seed_tweet_id", "inline(offers)").withColumnRenamed("score", "similarity")
+        merged = serving_table(edges.unionByName(standing), self._k)
+        return checkpointed(merged.join(stored, stored.columns, "left_anti"))
+
+    def _answers(self, moved: DataFrame, shortlists: DataFrame) -> DataFrame:
+        """New lists for the users whose seed has `moved`, and for those whose seed has one of the new shortlists."""
+        readers = self.readers.matching(shortlists.selectExpr("seed_tweet_id AS tweet_id"), ["tweet_id"])
+        staying = checkpointed(readers.join(moved, "user_id", "left_anti"))
+        reached = with_keys_in(self.lists.lookup(staying), staying, ["user_id", "tweet_id"]).drop("answer")
+        asks = checkpointed(moved.unionByName(reached).withColumn("seed_tweet_id", F.col("tweet_id")))
+        unchanged = self.shortlists.lookup(asks).join(shortlists, "seed_tweet_id", "left_anti")
+        return look_up_answers(asks, shortlists.unionByName(unchanged), self._k).drop("seed_tweet_id")
 
 
 class TopAuthors(MicroBatchJob):

@@ -8,20 +8,23 @@ from pyspark.sql import functions as F
 
 from postkin.functions.encoders import DEFAULT_ENCODER, Encoder
 from postkin.operators.groups import first_per_key
-from postkin.operators.joins import pick_keys
-from postkin.operators.messages import decode_messages, first_posts, rejected_messages
+from postkin.operators.joins import WantedKeys, broadcast_up_to_limit
+from postkin.operators.messages import decode_messages, rejected_messages, valid_posts
 from postkin.operators.posts import embed_posts
 from postkin.operators.vectors import faulty_vectors, has_usable_embedding, usable_vectors
 from postkin.schemas import POST, POST_COLUMNS, REJECTED_MESSAGE, VECTOR
+from postkin.sources.bucket_table import key_prefixes
 from postkin.sources.similarity_store import SimilarityStore
 from postkin.sources.tables import LoadTable
 from postkin.streaming.job import MicroBatchJob
-from postkin.workspace import checkpointed
+from postkin.workspace import checkpointed_with
 
 
 class TextSimilarity(MicroBatchJob):
     """Reads topic messages and embeds their texts. A redelivered post is dropped before it is embedded."""
 
+    measures = ("count_if(status != 'ok')", "count(tweet_id)", "array(min(tweet_id), max(tweet_id))")
+
     def __init__(self, store: SimilarityStore, encoder: Encoder = DEFAULT_ENCODER):
         self.store, self._encoder = store, encoder
         self.quarantine = LoadTable(store.folder / "quarantine", REJECTED_MESSAGE)
@@ -30,13 +33,23 @@ class TextSimilarity(MicroBatchJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return decode_messages(stream)
 
-    def process(self, batch: DataFrame, load: int) -> None:
-        self.quarantine.append_if_any(rejected_messages(batch), load)
-        posts = self.store.buckets.unseen(first_posts(batch)).withColumn("batch_id", F.lit(load).cast("bigint"))
-        self.store.add(self.with_embeddings(posts, load), load)
+    def process(self, batch: DataFrame, load: int, n_rejected: int, n_valid: int, id_range: list[int]) -> None:
+        if n_rejected:
+            self.quarantine.append(rejected_messages(batch), load)
+        if n_valid and not self.store.buckets.has_load(load):
+            messages = valid_posts(batch)
+            ids = broadcast_up_to_limit(messages.select("tweet_id"), n_valid)
+            self._add(messages, WantedKeys(ids, {"tweet_id": id_range}), load)
+
+    def _add(self, messages: DataFrame, ids: WantedKeys, load: int) -> None:
+        self.store.add(embed_posts(self._new_posts(messages, ids, load), self._encoder), load)
 
-    def with_embeddings(self, posts: DataFrame, load: int) -> DataFrame:
-        return embed_posts(posts, self._encoder)
+    def _new_posts(self, rows: DataFrame, ids: WantedKeys, load: int, *extras: str) -> DataFrame:
+        """Each post that the store lacks, from its first message and with the aggregates `extras`, in one shuffle."""
+        stored = ids.pick(self.store.buckets.read()).selectExpr("tweet_id", "true AS is_stored")
+        firsts = ["min_by(user_id, message_id) AS user_id", "min_by(text, message_id) AS text", f"{load}L AS batch_id"]
+        per_post = rows.unionByName(stored, allowMissingColumns=True).groupBy("tweet_id")
+        return per_post.agg(*map(F.expr, [*firsts, *extras, "count(is_stored) AS n_stored"])).where("n_stored = 0")
 
 
 class SuppliedVectorSimilarity(TextSimilarity):
@@ -48,13 +61,18 @@ class SuppliedVectorSimilarity(TextSimilarity):
         self._tables.append(self.without_vector)
         self._delivered = delivered.select("row_id", "tweet_id", "embedding")
 
-    def with_embeddings(self, posts: DataFrame, load: int) -> DataFrame:
-        posts = checkpointed(posts)
-        usable = pick_keys(self._delivered, posts, ["tweet_id"]).where(has_usable_embedding(self.store.dimension))
-        vectors = first_per_key(usable, ["tweet_id"], "row_id").drop("row_id")
-        joined = checkpointed(posts.join(vectors, "tweet_id", "left"))
-        self.without_vector.append_if_any(joined.where("embedding IS NULL").select(*POST_COLUMNS), load)
-        return joined.where("embedding IS NOT NULL")
+    def _add(self, messages: DataFrame, ids: WantedKeys, load: int) -> None:
+        usable = ids.pick(self._delivered).where(has_usable_embedding(self.store.dimension))
+        # A zero vector stands in for a missing one, so that one pass can hash all posts and count those without.
+        vector = f"coalesce(min_by(embedding, row_id), array_repeat(0F, {self.store.dimension})) AS embedding"
+        rows = messages.unionByName(usable, allowMissingColumns=True)
+        posts = self._new_posts(rows, ids, load, vector, "count(row_id) > 0 AS has_vector")
+        facts = F.struct(key_prefixes(), F.expr("bool_or(has_vector)"), F.expr("bool_or(NOT has_vector)"))
+        saved, (prefixes, some_have, some_lack) = checkpointed_with(self.store.buckets.hashed(posts, "has_vector"), facts)
+        if some_lack:
+            self.without_vector.append(saved.where("NOT has_vector").select(*POST_COLUMNS), load)
+        if some_have:
+            self.store.add_hashed(saved.where("has_vector").drop("has_vector"), prefixes, load)
 
 
 class VectorSimilarity(MicroBatchJob):

@@ -1,6 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_OBSERVATION_WAIT_SECONDS = 10
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all machines can reach, and make sure Spark checkpoints into it.
@@ -37,10 +40,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def checkpointed_with(rows: DataFrame, metric: Column) -> tuple[DataFrame, object]:
-    """Checkpoint `rows` and evaluate the aggregate `metric` over them in the same pass."""
+    """Checkpoint `rows` and evaluate the aggregate `metric` over them in the same pass.
+
+    The value arrives as a listener event, which Spark may drop when busy. It is then computed from the checkpoint.
+    """
     observation = Observation()
     saved = checkpointed(rows.observe(observation, metric.alias("metric")))
-    return saved, observation.get["metric"]
+    return saved, observation.get["metric"] if _arrives(observation) else saved.agg(metric).first()[0]
 
 
 def checkpointed_with_count(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -58,3 +64,11 @@ def written(rows: DataFrame) -> DataFrame:
     path = fresh_path(spark, "iteration")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _arrives(observation: Observation) -> bool:
+    """Wait a limited time for an observation, which PySpark itself would wait for forever."""
+    future, deadline = observation._jo.future(), time.monotonic() + _OBSERVATION_WAIT_SECONDS
+    while not future.isCompleted() and time.monotonic() < deadline:
+        time.sleep(0.001)
+    return future.isCompleted()

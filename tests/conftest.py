@@ -18,6 +18,8 @@ def spark() -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # Some tests read the metrics of their stages, and skipped stages would be forgotten first.
+            "spark.ui.retainedStages": "100000",
             # No result may depend on the time zone or on this optional tuning.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",

@@ -209,6 +209,36 @@ def stream_text_similarity(result, data_dir):
         assert list(best) == (pytest.approx(scores.max(axis=1)) if len(bucket) > 1 else [None])
 
 
+@check
+def stream_text_profiles(result, data_dir):
+    firsts = "SELECT DISTINCT ON (tweet_id) user_id, text FROM valid_messages ORDER BY message_id"
+    texts, profiles = grouped(sql_rows(data_dir, firsts)), rows_of(result)
+    assert [row[:2] for row in profiles] == sorted((user, len(own)) for user, own in texts.items())
+    for user, _, profile in profiles:
+        assert np.allclose(profile, DEFAULT_ENCODER.load()(pa.array(texts[user])).mean(axis=0), atol=1e-5)
+
+
+@check
+def train_text_encoder(result, data_dir):
+    posts = """
+        SELECT tweet_id, text, unit,
+               CASE WHEN batch_id = max(batch_id) OVER () THEN 'test' WHEN unit NOT NULL THEN 'train' ELSE 'unlabelled' END
+        FROM first_lines LEFT JOIN (
+            SELECT DISTINCT ON (tweet_id) tweet_id, batch_id, unit
+            FROM unit_vectors WHERE user_id NOT NULL AND norm > 0 ORDER BY row_id
+        ) USING (tweet_id) WHERE text NOT NULL ORDER BY tweet_id"""
+    expected, rows, by_text = sql_rows(data_dir, posts), rows_of(result), {}
+    assert [row[:2] for row in rows] == [(post[0], post[3]) for post in expected]
+    for (_, text, *_), (*_, embedding) in zip(expected, rows):
+        assert len(embedding) == 384 and np.isfinite(embedding).all()
+        assert by_text.setdefault(text, embedding) == embedding
+    examples = grouped((role, target, row[2]) for (*_, target, role), row in zip(expected, rows))
+    if len(examples["train"]) >= ENOUGH_ROWS:
+        targets, embeddings = zip(*examples["test"])
+        mean = np.mean([target for target, _ in examples["train"]], axis=0)
+        assert cosine_matrix(targets, embeddings).diagonal().mean() >= cosine_matrix(targets, [mean]).mean() + 0.35
+
+
 @check
 def recommend_from_text(result, data_dir):
     firsts = "SELECT DISTINCT ON (tweet_id) tweet_id, user_id, text FROM valid_messages ORDER BY message_id"
@@ -278,6 +308,15 @@ def knn_search_approx(result, data_dir):
     assert_neighbours(result, queries, directed_posts(data_dir), k=10, recall=0.95, skip_self=False)
 
 
+@check
+def index_recall(result, data_dir):
+    n_queries, n_posts = len(sql_rows(data_dir, "FROM unit_queries WHERE norm > 0")), len(directed_posts(data_dir))
+    widths, n_scores, recalls = zip(*rows_of(result))
+    assert widths == (2, 8, 32) and sorted(n_scores) == list(n_scores) and n_scores[-1] <= n_queries * n_posts
+    if n_posts >= ENOUGH_ROWS:
+        assert recalls[1] >= 0.95 and n_scores[1] <= n_queries * n_posts / 5
+
+
 @check
 def post_neighbours(result, data_dir):
     posts = directed_posts(data_dir)

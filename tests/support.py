@@ -2,7 +2,7 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from functools import cache
 from io import StringIO
@@ -117,3 +117,33 @@ def clustered_vectors(n_rows: int, n_subjects: int, dimension: int = 24, spread:
     random = np.random.default_rng(0)
     subjects = random.standard_normal((n_subjects, dimension))
     return (random.choice(subjects, n_rows) + spread * random.standard_normal((n_rows, dimension))).astype(np.float32)
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    """Run a frame and count the rows that its file scans had to decode."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        own = node.metrics().apply("numOutputRows").value() if node.nodeName().startswith("Scan parquet") else 0
+        return own + sum(below(node.children().apply(child)) for child in range(node.children().size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
+def jobs_started(spark: SparkSession) -> int:
+    """How many Spark jobs the session has started so far, on any thread."""
+    return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+
+
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of rows that an action writes to shuffles."""
+    context, first_job = spark.sparkContext, jobs_started(spark)
+    action()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, range(first_job, jobs_started(spark)))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)

@@ -5,9 +5,10 @@ from datetime import datetime
 import pytest
 
 from postkin.cli import main
-from postkin.schemas import LIKE, REQUEST
+from postkin.schemas import LIKE, REQUEST, TABLES
 from postkin.sources.bucket_table import BucketTable
 from postkin.sources.post_log import PostLog
+from postkin.streaming.profiles import ProfileKeeper
 from tests.support import assert_rows, rows_of
 
 EXPORT = """Username,Text,Reposts,Likes,Posted
@@ -51,6 +52,36 @@ def test_from_an_export_to_recommendations(spark, folder, tmp_path, capsys):
     command(f"recommend-for-post --sql-table served.similarities --post {post} --user cat")
     assert "bob" in capsys.readouterr().out
 
+    command(f"build-serving-table {pairs} --serving @serving")
+    assert_rows(result("serve --serving @serving --requests @requests", "served"), [(1, ["bob"])])
+    assert_rows(result(f"serve --serving @serving --post {post} --user cat", "served_one"), [("bob", 1.0, 1)])
+
+    logged = spark.createDataFrame([(1, post, "ann", "", datetime(2025, 3, 3))], TABLES["post_log"])
+    logged.write.parquet(f"{folder}/logged")
+    command("expire --store @store --post-log @logged --before 2025-03-04")
+    assert_rows(BucketTable(folder / "store/buckets").read().select("user_id"), [("bob",), ("cat",)])
+
+
+def test_a_crlf_export_keeps_its_inner_line_ends_and_feeds_a_learned_encoder(spark, awkward, folder, tmp_path):
+    export = 'Username,Text,Reposts,Likes,Posted\r\nann,"a\r\nb\nc\rd",0,0,today\r\n\r\nbob,two fields\r\n'
+    (tmp_path / "export.csv").write_bytes(export.encode())
+    for line in (
+        "publish --export @export.csv --log @log --topic-folder @topic",
+        f"run train_text_encoder --data {awkward} --set out=@encoder",
+        "profile-service --topic-folder @topic --profiles @profiles --encoder @encoder --once",
+    ):
+        main(line.replace("@", f"{folder}/").split(), spark)
+    posts = PostLog(folder / "log").read().select("user_id", "text")
+    assert_rows(posts, [("ann", "a\r\nb\nc\rd"), ("bob", "two fields")])
+    assert_rows(ProfileKeeper(folder / "profiles").result().drop("profile"), [("ann", 1), ("bob", 1)])
+
+
+def test_a_stored_index_is_searched_without_rebuilding_it(spark, awkward, folder):
+    main(["run", "vector_index_append", "--data", awkward, "--set", f"out={folder}"], spark)
+    queries = f"{awkward}/search_vectors.parquet"
+    main(["search-index", "--index", f"{folder}/index", "--queries", queries, "--result", f"{folder}/hits"], spark)
+    assert_rows(spark.read.parquet(f"{folder}/hits").selectExpr("max(rank)", "min(distance)"), [(5, 0.0)])
+
 
 def test_any_job_runs_with_parameters(spark, awkward, folder):
     main(["run", "knn_search", "--data", awkward, "--set", "k=2", "--result", f"{folder}/result"], spark)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postkin.operators.groups import assign_ids, first_per_key, last_per_key, number_within, slices, top_per_group
-from postkin.operators.joins import broadcast_if_small, join_list_heads, lookup_join, pick_keys, prune_scan
+from postkin.operators.joins import broadcast_if_small, join_list_heads, lookup_join, pick_keys
 from tests.support import SPREAD_THIN, assert_rows, final_plan, rows_of, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -87,11 +87,3 @@ def test_each_request_meets_exactly_the_head_of_its_list(spark):
     lists = spark.range(1, 301).selectExpr("'a' AS key", "id AS position")
     met = join_list_heads(requests, lists, "key", F.col("depth")).groupBy("depth").count()
     assert_rows(met, [(depth, min(depth, 300)) for depth in depths])
-
-
-def test_a_few_wanted_buckets_reach_the_scan(spark, folder, skewed):
-    skewed.write.parquet((folder / "table").path)
-    stored, wanted = spark.read.parquet((folder / "table").path), spark.range(3, 5).toDF("key")
-    assert "PushedFilters: [In(key" in final_plan(prune_scan(stored, wanted, "key"))
-    assert prune_scan(stored, wanted, "key", max_rows=1).count() == 6000
-    assert prune_scan(stored, wanted.limit(0), "key").isEmpty()

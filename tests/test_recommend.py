@@ -10,9 +10,10 @@ from postkin.operators.edges import orient_pairs
 from postkin.operators.recommend import recommend_for_post, shortlist
 from postkin.plans import recommendations
 from postkin.sources.datasets import Dataset
+from postkin.sources.serving_table import ServingTable
 from postkin.sources.similarities import read_similarities
 from tests.awkward_data import HOT_POST, write_data_folder
-from tests.support import check_against_sql, final_plan, settings
+from tests.support import assert_rows, check_against_sql, final_plan, rows_of, rows_scanned, settings, shuffled_rows
 
 NOON = datetime(2025, 3, 3, 12)
 
@@ -56,6 +57,31 @@ def test_walks_through_hubs_keep_authors_that_tie_only_after_rounding(spark, tmp
     check_against_sql(recommendations.multi_hop_recommendations(spark, data_dir), data_dir, "multi_hop_recommendations")
 
 
+@pytest.mark.parametrize("job", [recommendations.multi_hop_recommendations, recommendations.recommend_for_posts])
+def test_one_very_deep_request_at_a_hub_adds_only_its_own_work(spark, tmp_path_factory, job):
+    pairs = [(0, "hub", post, f"user{post}", 0.8 + post / 4_000) for post in range(1, 401)]
+    ordinary, work = requests_for(["ann"], range(401), [5]), []
+    for requests in (ordinary, [*ordinary, (-1, "bob", 1, 10**6, NOON), (-2, "bob", 404_404, 10**6, NOON)]):
+        tables = {"stored_pairs": pairs, "rec_requests": requests}
+        data_dir = write_data_folder(tmp_path_factory.mktemp("hub"), tables)
+        work.append(shuffled_rows(spark, lambda: check_against_sql(job(spark, data_dir), data_dir, job.__name__)))
+    assert work[1] - work[0] < 50 * len(pairs)
+
+
+def test_one_request_reads_a_small_part_of_a_large_serving_table(spark, folder):
+    sides = ["id div 5 AS tweet_id_1", "'ann' AS user_id_1", "-id AS tweet_id_2", "md5(string(id)) AS user_id_2"]
+    pairs, table = spark.range(200_000).selectExpr(*sides, "sin(id) AS similarity"), ServingTable(folder)
+    table.build(pairs)
+    expected = rows_of(recommend_for_post(pairs, 777, "bob", 3), "recommended_user", "score", "rank")
+    assert_rows(table.answer_one(777, "bob", 3), expected)
+    assert len(expected) == 3 and 0 < rows_scanned(table.answer_one(777, "bob", 3)) < 400_000 / 10
+
+
+@pytest.mark.parametrize("job", [recommendations.recommend_from_all_likes, recommendations.request_outcomes])
+def test_the_similarity_table_is_reduced_once_and_not_scanned_again(spark, awkward, job):
+    assert not [file for file in job(spark, awkward).inputFiles() if "stored_pairs" in file]
+
+
 def test_a_missing_similarity_table_gives_no_rows(folder):
     assert recommend_for_post(read_similarities(folder / "missing"), 1, "ann").isEmpty()
 
@@ -74,6 +100,8 @@ def test_a_single_request_filters_at_the_scan(spark, awkward):
 
 
 def test_the_recommender_stays_in_the_jvm_and_cuts_groups_before_each_shuffle(spark, awkward):
-    plan = final_plan(recommendations.recommend_from_likes(spark, awkward))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plan = final_plan(recommendations.recommend_from_likes(spark, awkward))
     assert not [node for node in ("Python", "Arrow", "Cartesian", "NestedLoop", "SinglePartition") if node in plan]
+    assert "GreaterThanOrEqual(tweet_id_1" in plan
     assert sum("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines()) == 3

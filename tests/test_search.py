@@ -3,9 +3,10 @@ import pytest
 
 from postkin.models.subjects import assign_subjects, learn_subjects
 from postkin.operators import search
-from postkin.operators.approximate import approximate_nearest, close_pairs
+from postkin.operators.approximate import PROBE_WIDTH, approximate_nearest, close_pairs, index_for_top_k
 from postkin.operators.buckets import hash_posts
-from postkin.operators.cell_index import CellIndex, Layout
+from postkin.operators.cell_index import Layout
+from postkin.operators.clustering import k_means
 from postkin.operators.pairs import batch_pairs
 from postkin.operators.recommend import answer_rows, look_up_answers, recommend_for_seeds, serving_table
 from postkin.operators.vectors import sum_unit_vectors
@@ -13,7 +14,7 @@ from postkin.sources.vector_indexes import ApproximateIndex
 from tests.properties import assert_neighbours
 from tests.support import SPREAD_THIN, assert_rows, clustered_vectors, cosine_matrix, rows_of, settings, vector_frame
 
-ONE_LEVEL, TWO_LEVELS = Layout(cell_rows=30), Layout(cell_rows=30, max_cells=6)
+MANY_CELLS, FEW_CELLS = Layout(leaf_rows=30), Layout(leaf_rows=30, max_cells=2)
 
 
 def with_copies(n_rows: int, n_subjects: int) -> np.ndarray:
@@ -58,25 +59,47 @@ def test_scoring_only_the_seeds_recommends_what_all_pairs_would(spark):
     )
 
 
-@pytest.mark.parametrize("layout", [ONE_LEVEL, TWO_LEVELS])
 @pytest.mark.parametrize(
-    "vectors", [with_copies(1500, 12), clustered_vectors(1500, 1, spread=100)], ids=["clusters", "noise"]
+    ("vectors", "width", "layout"),
+    [(with_copies(1500, 12), PROBE_WIDTH, MANY_CELLS), (clustered_vectors(1500, 1, spread=100), 28, FEW_CELLS)],
+    ids=["clusters", "noise"],
 )
-def test_approximate_search_tunes_itself_to_the_recall(spark, vectors, layout):
-    found = approximate_nearest(vector_frame(spark, vectors), k=5, recall=0.93, layout=layout)
+def test_a_wide_enough_search_reaches_the_recall(spark, vectors, width, layout):
+    found = approximate_nearest(vector_frame(spark, vectors), k=5, width=width, layout=layout)
     assert_neighbours(as_lists(found), dict(enumerate(vectors)), dict(enumerate(vectors)), k=5, recall=0.9)
 
 
-@pytest.mark.parametrize("layout", [ONE_LEVEL, TWO_LEVELS])
-def test_clustered_queries_meet_a_small_part_of_the_corpus(spark, layout):
-    rows = vector_frame(spark, clustered_vectors(1500, 40))
-    index = CellIndex.build(rows, 1500, layout)
-    assert (index.leaves is not None) == (layout is TWO_LEVELS)
-    assert index.probes(rows, slack=0.1).join(index.vectors, "bucket").count() < 1500**2 / 10
+def test_twice_the_posts_cost_twice_the_scores_when_a_third_are_near_copies(spark):
+    costs = []
+    for n_rows in (3_000, 6_000):
+        vectors, random = clustered_vectors(n_rows, 40, dimension=64), np.random.default_rng(n_rows)
+        vectors[::3] = vectors[0] + 0.02 * random.standard_normal((n_rows // 3, 6)) @ random.standard_normal((6, 64))
+        rows = vector_frame(spark, vectors)
+        index = index_for_top_k(rows, k=5)
+        leaf_of = np.array([leaf for _, leaf in rows_of(index.vectors, "id", "bucket")])
+        probed = np.array(rows_of(index.nearest_leaves(rows, PROBE_WIDTH), "id", "bucket"))[:, 1].reshape(n_rows, -1)
+        met = np.array([np.isin(leaf_of, leaves) for leaves in probed])
+        nearest = np.argpartition(np.eye(n_rows) - cosine_matrix(vectors, vectors), 5)[:, :5]
+        assert np.take_along_axis(met, nearest, axis=1).mean() >= 0.95
+        costs.append(met.sum())
+    assert costs[1] <= 2.4 * costs[0] and costs[1] <= 6_000 * 2 * PROBE_WIDTH * Layout().leaf_rows
+
+
+def test_close_pairs_are_found_across_the_many_leaves_of_near_copies(spark):
+    vectors = clustered_vectors(900, 20)
+    vectors[::3] = vectors[0] + 0.05 * np.random.default_rng(1).standard_normal((300, 24))
+    posts = vector_frame(spark, vectors).selectExpr("id AS tweet_id", "'ann' AS user_id", "embedding")
+    found = close_pairs(posts, layout=Layout(leaf_rows=10))
+    assert found.where("tweet_id_1 % 3 = 0 AND tweet_id_2 % 3 = 0").count() == 300 * 299 // 2
+
+
+def test_k_means_that_has_not_settled_is_an_error(spark):
+    with pytest.raises(RuntimeError, match="not settled"):
+        k_means(vector_frame(spark, clustered_vectors(500, 1, spread=100)), 500, 8, max_unsettled=0, max_passes=1)
 
 
-@pytest.mark.parametrize("layout", [ONE_LEVEL, TWO_LEVELS])
-def test_close_pairs_are_found_even_if_too_rare_to_show_in_a_sample(spark, layout):
+@pytest.mark.parametrize("layout", [MANY_CELLS, FEW_CELLS])
+def test_rare_close_pairs_are_found_in_noise(spark, layout):
     vectors = clustered_vectors(2000, 1, spread=100)
     vectors[-40:] = vectors[:40] + 30 * np.random.default_rng(1).standard_normal((40, 24))
     vectors[100] = vectors[101]
@@ -90,7 +113,7 @@ def test_close_pairs_are_found_even_if_too_rare_to_show_in_a_sample(spark, layou
 def test_a_stored_index_answers_later_searches(spark, folder):
     vectors = clustered_vectors(4050, 30)
     rows = vector_frame(spark, vectors)
-    ApproximateIndex.build(rows.where("id >= 50").withColumnRenamed("id", "tweet_id"), folder, layout=TWO_LEVELS)
+    ApproximateIndex.build(rows.where("id >= 50").withColumnRenamed("id", "tweet_id"), folder, layout=MANY_CELLS)
     found = ApproximateIndex(folder).search(rows.where("id < 50").withColumnRenamed("id", "query_id"))
     assert_neighbours(found, dict(enumerate(vectors[:50])), dict(enumerate(vectors[50:], 50)), k=10, recall=0.97)
 

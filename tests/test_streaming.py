@@ -24,7 +24,7 @@ from postkin.streaming.monitoring import IngestMetrics
 from postkin.streaming.profiles import ProfileKeeper
 from postkin.streaming.publishing import ExportPublisher
 from postkin.streaming.replay import Replay, play
-from postkin.streaming.serving import LiveRecommendations
+from postkin.streaming.serving import LiveRecommendations, LiveRecommender
 from postkin.streaming.similarity import TextSimilarity, VectorSimilarity
 from tests.properties import grouped
 from tests.support import assert_rows, rows_of
@@ -135,10 +135,11 @@ def test_a_restart_with_other_planes_is_refused(folder, owner):
         owner(folder, -np.eye(2))
 
 
-def test_the_drill_stops_twice_and_loses_nothing(spark, folder):
-    batches = [[(n, n, n, "ann", [1.0, 0.0])] for n in range(3)]
-    assert recovery_drill(replay(spark, VECTOR, *batches), folder, np.eye(2)) == 2
-    assert_rows(SimilarityStore(folder).batch_totals(), [(0, 1, 0, 0.0), (1, 1, 1, 1.0), (2, 1, 2, 2.0)])
+@pytest.mark.parametrize(("n_batches", "n_stops"), [(1, 2), (3, 4)])
+def test_the_drill_makes_both_stops_and_loses_nothing(spark, folder, n_batches, n_stops):
+    batches = [[(n, n, n, "ann", [1.0, 0.0])] for n in range(n_batches)]
+    assert recovery_drill(replay(spark, VECTOR, *batches), folder, np.eye(2)) == n_stops
+    assert_rows(SimilarityStore(folder).batch_totals(), [(n, 1, n, float(n)) for n in range(n_batches)])
 
 
 def test_a_repeated_micro_batch_is_not_counted_twice(spark, folder, monkeypatch):
@@ -188,6 +189,28 @@ def test_a_late_like_can_bring_back_an_older_seed(spark, folder):
         assert_rows(job.result(), [expected])
 
 
+def test_pairs_and_posts_that_arrive_later_change_a_list_despite_stops(spark, folder, monkeypatch):
+    log = replay(spark, TABLES["post_log"], [(1, 7, "bob", "hi", at(4))])
+    events = replay(spark, LIKE, [(1, "ann", 7, at(5))])
+    pairs = replay(spark, PAIR, [(7, "bob", 8, "cat", 0.5)], [(9, "dan", 7, "bob", 0.75), (7, "bob", 6, "ann", 1.0)])
+    job = LiveRecommender(folder)
+    writer = job.writer(activity(log.stream(), events.stream(), pairs.stream()))
+    events.deliver_next()
+    pairs.deliver_next()
+    catch_up(writer)
+    assert job.result().isEmpty()
+
+    log.deliver_next()
+    fail_once(monkeypatch, job.lists, after_writing=True)
+    crash_and_resume(writer)
+    assert_rows(job.result(), [("ann", 7, "cat", 0.5, 1)])
+
+    pairs.deliver_next()
+    fail_once(monkeypatch, job.shortlists, after_writing=True)
+    crash_and_resume(writer)
+    assert_rows(job.result(), [("ann", 7, "dan", 0.75, 1), ("ann", 7, "cat", 0.5, 2)])
+
+
 def test_a_live_feed_fills_up_and_keeps_its_order_when_a_post_is_liked(spark, folder):
     lines = [(n, n, "bob", "hi", at(1)) for n in range(6)]
     log = replay(spark, TABLES["post_log"], lines[:3], lines[3:])
@@ -205,3 +228,4 @@ def test_a_live_feed_fills_up_and_keeps_its_order_when_a_post_is_liked(spark, fo
     assert after["ann"][:2] == [post for post in before["ann"] if post != 1] and sorted(after["ann"][2:]) == [3, 4, 5]
     assert after["cat"][:3] == before["cat"] and len(after["cat"]) == 5
     assert "bob" not in after
+    assert_rows(job.short.read().where("load = 1"), [("bob", 1)])

@@ -3,20 +3,24 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from postkin import workspace
 from postkin.operators.pairs import batch_pairs
 from postkin.operators.search import knn_search
 from postkin.plans import ingest, similarities, vectors
 from postkin.schemas import PAIR, POST
-from postkin.sources.bucket_table import BucketTable
-from postkin.sources.folders import no_rows
+from postkin.sources.bucket_table import BucketTable, key_prefixes
+from postkin.sources.folders import Folder, no_rows
 from postkin.sources.planes import PlaneMismatchError
 from postkin.sources.post_store import PostStore
 from postkin.sources.similarities import SimilarityTable, append_to_sql_table
-from postkin.sources.tables import LoadTable
+from postkin.sources.similarity_store import SimilarityStore
+from postkin.sources.tables import KeyedTable, LoadTable
 from postkin.sources.vector_indexes import FlatIndex
 from postkin.workspace import shared_folder
-from tests.support import assert_rows, clustered_vectors, rows_of, sql_rows, vector_frame
+from tests.awkward_data import awkward_tables, write_data_folder
+from tests.support import assert_rows, check_against_sql, clustered_vectors, rows_of, rows_scanned, sql_rows, vector_frame
 
 PLANES = np.random.default_rng(0).standard_normal((3, 24))
 
@@ -116,11 +120,75 @@ def test_building_the_bucket_table_again_adds_nothing(spark, awkward, tmp_path):
 
 def test_the_stored_flat_index_answers_like_a_search_of_the_posts(spark, folder, posts):
     delivered, index = posts.withColumn("row_id", posts.tweet_id), FlatIndex(folder, dimension=24)
-    for _ in range(2):
-        index.add(delivered)
     queries = posts.selectExpr("tweet_id AS query_id", "embedding")
+    index.add(delivered)
+    columns = ["query_id", "rank", "tweet_id", "user_id"]
+    assert_rows(index.with_posts(index.search(queries)).select(columns), rows_of(knn_search(posts, queries), *columns))
+    index.add(delivered)
     assert index.size() == 120
-    assert_rows(index.search(queries).drop("distance"), rows_of(knn_search(posts, queries).drop("distance")))
+    assert_rows(index.with_posts(spark.range(59, 200, 60).toDF("vector_id")), [(59, 59, "ann"), (119, 59, "ann")])
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_state(spark, folder):
+    table = KeyedTable(folder, "user_id string, total array<double>", ["user_id"])
+    for load in range(2):
+        values = f"transform(sequence(1, 40), n -> {load} + rand(1)) AS total"
+        table.upsert(spark.range(0, 120_000, numPartitions=2).selectExpr("concat('user', id) AS user_id", values))
+    batch = spark.createDataFrame([("user7",), ("user99999",), ("stranger",)], "user_id string")
+    for n_stored in (240_000, 120_000):
+        assert_rows(table.lookup(batch).selectExpr("user_id", "int(total[0])"), [("user7", 1), ("user99999", 1)])
+        assert 0 < rows_scanned(table.lookup(batch)) < n_stored / 6
+        table.compact()
+    larger = spark.range(12).selectExpr("concat('user', id) AS user_id")
+    assert rows_scanned(table.lookup(larger)) < 120_000 / 2
+
+
+def test_a_large_batch_in_few_buckets_reads_only_their_history(spark, folder):
+    table = BucketTable(folder, np.random.default_rng(0).standard_normal((20, 4)))
+    rows = vector_frame(spark, clustered_vectors(200_000, 1, dimension=4, spread=100))
+    table.append(table.hashed(rows.selectExpr("id AS tweet_id", "'ann' AS user_id", "0L AS batch_id", "embedding")))
+    table.compact()
+    busiest = table.read().groupBy("hash_key").count().orderBy(F.desc("count")).limit(3)
+    n_rows, prefixes = table.read().join(busiest, "hash_key").agg(F.count("*"), key_prefixes()).first()
+    history = table.history_for(prefixes, load=1)
+    assert history.join(busiest, "hash_key").count() == n_rows > 2_000
+    assert rows_scanned(history.select("tweet_id")) < 200_000 / 2
+
+
+@pytest.mark.parametrize("first_job", [similarities.incremental_pairs, similarities.batch_pairs])
+def test_a_reused_store_ends_up_with_every_pair_once(spark, awkward, tmp_path, first_job):
+    tables, out = awkward_tables(), str(tmp_path / "store")
+    earliest = {post for (post,) in sql_rows(awkward, "SELECT tweet_id FROM vector_posts WHERE batch_id = -2")}
+    tables["post_vectors"] = [row for row in tables["post_vectors"] if row[2] in earliest]
+    first_job(spark, write_data_folder(tmp_path, tables), out)
+    for _ in range(2):
+        similarities.incremental_pairs(spark, awkward, out)
+    check_against_sql(similarities.batch_pairs(spark, awkward, out), awkward, "batch_pairs")
+
+
+@pytest.mark.parametrize("failing_target", ["similarities/version=1", "similarities/archive", "buckets/version=1"])
+def test_expiry_finishes_after_a_stop_and_then_changes_nothing(spark, awkward, folder, monkeypatch, failing_target):
+    move_to = Folder.move_to
+
+    def failing(source, target):
+        if failing_target in target.path:
+            monkeypatch.undo()
+            raise OSError("storage went away")
+        move_to(source, target)
+
+    monkeypatch.setattr(Folder, "move_to", failing)
+    with pytest.raises(OSError, match="storage went away"):
+        similarities.expire_history(spark, awkward, folder.path)
+    for _ in range(2):
+        check_against_sql(similarities.expire_history(spark, awkward, folder.path), awkward, "expire_history")
+    buckets = SimilarityStore(folder).buckets
+    assert [(buckets.read().count() + buckets.archived().count(),)] == sql_rows(awkward, "SELECT count() FROM vector_posts")
+    assert buckets.folder.numbers("version=") == [0, 1]
+
+
+def test_a_lost_observation_is_computed_from_the_checkpoint(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "_arrives", lambda observation: False)
+    assert workspace.checkpointed_with_count(spark.range(7))[1] == 7
 
 
 def test_compacting_similarities_accounts_for_every_row_and_is_stable(spark, awkward, folder):
@@ -160,5 +228,6 @@ def test_an_empty_load_creates_no_sql_table(spark, folder, posts):
     ],
 )
 def test_unusable_rows_are_kept_in_quarantine(spark, awkward, tmp_path: Path, job, columns, expected):
-    job(spark, awkward, str(tmp_path))
+    for _ in range(2):
+        job(spark, awkward, str(tmp_path))
     assert_rows(spark.read.parquet(str(tmp_path)).select(columns), sql_rows(awkward, expected))
