@@ -102,7 +102,7 @@ def drop_known_passages(docs: DataFrame, chunker: Chunker = Chunker(), min_bytes
 
 
 def _runs(chosen: Column, min_bytes: int) -> Column:
-    """Aggregate a text's chosen chunks into their long runs. A run starts where no chunk ends, and the other way round."""
+    """Aggregate a text's chosen chunks into their long runs. A run starts where no chunk ends, and vice versa."""
     starts, ends = (F.collect_set(F.when(chosen, F.expr(edge))) for edge in ("start", "start + length"))
     firsts, lasts = F.sort_array(F.array_except(starts, ends)), F.sort_array(F.array_except(ends, starts))
     runs = F.zip_with(firsts, lasts, lambda start, end: F.struct(start.alias("start"), end.alias("end")))

@@ -110,7 +110,7 @@ class ChosenPathJoin:
         return reduce(DataFrame.union, leaves)
 
     def _buckets(self, members: DataFrame, is_last: bool) -> DataFrame:
-        """The buckets of two texts or more, with `n_blocks` and `is_leaf`. Likeness is judged where there are sketches."""
+        """The buckets of two texts or more, with `n_blocks` and `is_leaf`. Likeness needs a `sketch`."""
         n_texts = F.count("*")
         is_leaf = F.lit(is_last) | (n_texts <= self.small_bucket)
         if "sketch" in members.columns:
@@ -175,6 +175,6 @@ def _classify(distinct: DataFrame, links: DataFrame, scratch: Scratch) -> DataFr
 def _sketch_similarity(left: Column, right: Column) -> Column:
     """`estimated_similarity` for two sketch columns."""
     bins = F.sequence(F.lit(1), F.lit(SKETCH_BINS))
-    unused = F.size(F.filter(bins, lambda at: F.concat(left.substr(at, F.lit(1)), right.substr(at, F.lit(1))) == bytes(2)))
-    equal = F.size(F.filter(bins, lambda at: left.substr(at, F.lit(1)) == right.substr(at, F.lit(1))))
-    return (equal - unused) / F.greatest(SKETCH_BINS - unused, F.lit(1))
+    equal = F.filter(bins, lambda at: F.substring(left, at, 1) == F.substring(right, at, 1))
+    n_unused = F.size(F.filter(equal, lambda at: F.substring(left, at, 1) == bytes(1)))
+    return (F.size(equal) - n_unused) / F.greatest(SKETCH_BINS - n_unused, F.lit(1))

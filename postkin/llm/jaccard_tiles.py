@@ -72,8 +72,9 @@ class TileComparer:
                     linked_rows[side] += links @ n_rows[other_side]
                 ends = (np.argwhere(linked) + (0, right.start - left.start)).T
                 reaches[left.start : right.stop] = left.start + lowest_connected(ends, right.stop - left.start)
-            links = {"reaches": batch["text_id"].take(reaches), "linked_texts": linked_texts, "linked_rows": linked_rows}
-            yield pa.record_batch({"text_id": batch["text_id"]} | links).filter(linked_texts > 0)
+            forest = {"text_id": batch["text_id"], "reaches": batch["text_id"].take(reaches)}
+            counts = {"linked_texts": linked_texts, "linked_rows": linked_rows}
+            yield pa.record_batch(forest | counts).filter(linked_texts > 0)
 
     def _are_similar(self, texts: pa.Array, left: slice, right: slice) -> np.ndarray:
         these = shingle_sets(Texts.of(texts[left]), self.shingle_words)

@@ -28,7 +28,12 @@ from postkin.llm.url_filter import ALLOW, BLOCK, RULES, judge_urls, page_links
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 # The crawl policy: host, start of the path, and verdict.
-URL_RULES = [("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW)]
+URL_RULES = [
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -116,6 +121,20 @@ def template_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return TemplateTree().parse(docs).report(docs)
 
 
+REPORTS = (
+    url_verdicts,
+    main_texts,
+    quality_verdicts,
+    exact_copies,
+    near_copies,
+    template_lines,
+    chunk_dedup,
+    repeated_substrings,
+    source_mix,
+    packed_pieces,
+)
+
+
 def _per_row(verdicts: DataFrame) -> DataFrame:
     """Turn one row per `key` into one per row of the corpus. Of a key's repeats, at most one is kept."""
     repeats = verdicts.select("key.doc_id", "*", F.explode(F.sequence(F.lit(1), "n_rows")).alias("repeat"))

@@ -43,7 +43,8 @@ def test_every_later_occurrence_of_a_chunk_is_known(spark):
 
 
 def test_shared_passages_go_wherever_they_stand_and_clean_documents_stay(spark):
-    docs = [(at, f"{prose(20 + at, at)} {prose(55, f'shared {at % 40}')} {prose(30, -at)}", None) for at in range(1, 121)]
+    shared = [prose(55, f"shared {number}") for number in range(40)]
+    docs = [(at, f"{prose(20 + at, at)} {shared[at % 40]} {prose(30, -at)}", None) for at in range(1, 121)]
     docs += [(at, f"{prose(200, at)} a common phrase of a few words {prose(9, -at)}", None) for at in range(200, 240)]
     cleaned = {doc_id: text for doc_id, text, _ in docs_of(drop_known_passages(corpus(spark, docs)))}
     assert [doc_id for doc_id, text, _ in docs if cleaned[doc_id] != text] == list(range(41, 121))

@@ -1,3 +1,4 @@
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -35,7 +36,7 @@ def test_chunk_hashes_combine_to_the_hash_of_the_whole_text(spark, chunk_bytes):
 
 
 def test_colliding_fingerprints_are_told_apart(spark):
-    docs = [(number, f"same start {number % 1_500:04}", None) for number in range(1_700)]
+    docs = [(number, f"same start {random.Random(number % 1_500).random():.12f}", None) for number in range(1_700)]
     weak = Fingerprinter(chunk_bytes=4, modulus=257).fingerprints(keyed_texts(corpus(spark, docs)))
     assert weak.select("fingerprint").distinct().count() < 1_500
     assert found_groups(corpus(spark, docs), chunk_bytes=4, modulus=257) == plain_groups(docs)

@@ -33,7 +33,7 @@ LAYOUTS = {
         f'<p>Yes.</p><aside>{REMARK}</aside><p>{SECOND}</p>{MENU}<section id="comments"><article>{REMARK}</article>'
     ),
     "misleading wrappers": f'<form><div class="with-sidebar"><div>{STORY}</div><aside>{REMARK}</aside></div></form>',
-    "hidden": f'<article>{STORY}<p hidden>a</p><p style="display: none">b</p><button>c</button><svg><text>d</text></svg>',
+    "hidden": f'<article>{STORY}<p hidden>a</p><p style="display: none">b</p><button>c</button><svg>d</svg>',
     "scripts": f'<script>x = "<p>{REMARK}"</script><!-- {REMARK} --><style>p{{}}</style><div title="a>b">{STORY}',
 }
 
@@ -73,7 +73,7 @@ def test_references_are_decoded_once_and_inline_tags_add_no_space():
     assert MainTextExtractor().extract(page) == "café &lt; 1 < 2 😀 unbroken next"
 
 
-@given(st.lists(st.sampled_from([*"<>/=\"' &#;a", "<p", "</p>", "<li>", "<h1>", "<header>", "<!--", "<a ", "<script>"])))
+@given(st.lists(st.sampled_from([*"<>/=\"' &#;a", *"<p </p> <li> <h1> <header> <!-- <a <script>".split()])))
 def test_any_markup_gives_tidy_text(pieces):
     text = MainTextExtractor().extract("".join(pieces))
     assert text == " ".join(text.split())

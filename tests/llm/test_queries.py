@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from postkin.llm import queries
+from postkin.llm.__main__ import main
 from postkin.llm.sql import statement
 from postkin.llm.staging import Scratch, staged
 from tests.llm.corpora import corpus, docs_of, odd_docs
@@ -39,26 +40,16 @@ def test_the_mix_comes_within_half_a_document_of_every_target(spark):
     mix = queries.source_mix(spark, sample_data("sf0.01")).toPandas()
     sources = mix.groupby("source").agg({"target": "first", "taken": "sum", "size": "max"})
     weights = [1 + number % 3 for number in range(len(sources))]
-    assert sources["target"].tolist() == pytest.approx([mix["size"].sum() * weight / sum(weights) for weight in weights])
+    assert list(sources["target"] / mix["size"].sum() * sum(weights)) == pytest.approx(weights)
     assert ((sources["taken"] - sources["target"]).abs() <= sources["size"] / 2).all()
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.packed_pieces,
-        queries.quality_verdicts,
-        queries.exact_copies,
-        queries.source_mix,
-        queries.chunk_dedup,
-        queries.main_texts,
-        queries.url_verdicts,
-        queries.repeated_substrings,
-        queries.near_copies,
-        queries.template_lines,
-        corpus_pipeline.run,
-    ],
-)
+def test_a_report_is_written_from_the_command_line(spark, tmp_path):
+    main(["main_texts", sample_data("sf0.001"), str(tmp_path / "texts")], spark)
+    assert pq.read_table(tmp_path / "texts").column_names == ["page_id", "url", "text", "n_chars"]
+
+
+@pytest.mark.parametrize("query", [*queries.REPORTS, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, no_rows, query):
     assert query(spark, no_rows).collect() == []
 

@@ -82,7 +82,8 @@ def test_odd_rows(spark):
 def test_rewriting_a_corpus_leaves_whole_characters(spark):
     passage = prose(60, 0)
     docs = [(1, f"aä{passage}éa", "web"), (2, f"bŤ{passage}èb", None), (3, None, None)]
-    assert sorted(docs_of(RepeatFinder().apply(corpus(spark, docs)))) == [(1, "aäéa", "web"), (2, "bŤèb", None), docs[2]]
+    cleaned = docs_of(RepeatFinder().apply(corpus(spark, docs)))
+    assert sorted(cleaned) == [(1, "aäéa", "web"), (2, "bŤèb", None), docs[2]]
 
 
 def test_the_report_on_sample_data_equals_counting_every_window(spark):

@@ -66,7 +66,8 @@ def test_a_block_reaches_every_alias_but_those_allowed_by_a_rule(spark):
         (2_004, "http://hop3.test/?other", None),
     ]
     pages = pages_of(spark, chain + hub + others)
-    logged = spark.createDataFrame([("http://hop200.test/", "http://never-crawled.net/"), (None, "x")], ["url", "target"])
+    redirects = [("http://hop200.test/", "http://never-crawled.net/"), (None, "x")]
+    logged = spark.createDataFrame(redirects, "url string, target string")
     with settings(spark, SPREAD_THIN):
         judged = judge_urls(pages, spark.createDataFrame(URL_RULES, RULES), page_links(pages).union(logged))
     assert rows_of(judged.where("verdict = 'allow'"), "page_id") == [(2_000,), (2_002,), (2_003,), (2_004,)]
