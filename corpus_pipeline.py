@@ -6,6 +6,8 @@ repeated rows in the second; a stage that is run alone treats them as `postkin.l
 sources pass through, and no documents give no pieces.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postkin.llm.exact_dedup import drop_copies
@@ -14,6 +16,7 @@ from postkin.llm.mixing import Mixture
 from postkin.llm.quality import QualityFilter, fit_quality_model
 from postkin.llm.queries import cycling_weights, packing_manifest, read_table
 from postkin.llm.staging import staged
+from postkin.session import build_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +59,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("result", help="new Parquet table for the pieces")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.data).write.parquet(arguments.result)
