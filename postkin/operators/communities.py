@@ -18,7 +18,9 @@ from postkin.workspace import written
 _MOVING_PERCENT = 70
 
 
-def author_communities(pairs: DataFrame, min_similarity: float = STRONG_SIMILARITY, min_gain: float = 0.01) -> DataFrame:
+def author_communities(
+    pairs: DataFrame, min_similarity: float = STRONG_SIMILARITY, min_gain: float = 0.01
+) -> DataFrame:
     """Each linked author's `community`, named after its lowest member, and its size.
 
     Communities merge, and then authors move, until a pass raises modularity by less than the share `min_gain`.

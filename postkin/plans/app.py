@@ -9,12 +9,15 @@ from postkin.sources.folders import output_folder
 from postkin.sources.post_log import PostLog
 
 
-def home_pages(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Every author's page, built from the JSON-lines log: timeline size, latest like, authors to follow and feed."""
-    data = Dataset(spark, data_dir)
-    log = PostLog(output_folder(spark, None, "log"))
-    log.append(data["post_log"].orderBy("line_id"))
-    return pages.home_pages(log.read(), data["like_events"], data.pairs(), seed)
+def home_pages(spark: SparkSession, data_dir: str, log: str | None = None, seed: int = 0) -> DataFrame:
+    """Every author's page, built from the JSON-lines log: timeline size, latest like, authors to follow and feed.
+
+    `log` is the folder of a live log. Without one, the data folder's lines are first written out as such.
+    """
+    data, lines = Dataset(spark, data_dir), PostLog(output_folder(spark, log, "log"))
+    if log is None:
+        lines.append(data["post_log"].orderBy("line_id"))
+    return pages.home_pages(lines.read(), data["like_events"], data.pairs(), seed)
 
 
 def user_directory(spark: SparkSession, data_dir: str) -> DataFrame:

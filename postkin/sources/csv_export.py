@@ -58,10 +58,11 @@ def write_numbered_export(records: DataFrame, folder: Folder) -> None:
 
 def _scan(reader: DataFrameReader | DataStreamReader, folder: Folder, columns: Sequence[str]) -> DataFrame:
     """Spark hands over the raw text of each record that does not fit the schema, which here has a single field."""
-    raw = reader.schema("only_field string, record string").options(mode="PERMISSIVE", columnNameOfCorruptRecord="record")
-    records = raw.options(recursiveFileLookup=True, **_RFC_4180).csv(folder.path)
-    located = records.select("_metadata.file_path", "only_field", "record")
-    split = located.mapInArrow(partial(_split, list(columns)), "file string, record_id string, user_id string, text string")
+    raw = reader.schema("only_field string, record string").option("columnNameOfCorruptRecord", "record")
+    records = raw.options(mode="PERMISSIVE", recursiveFileLookup=True, **_RFC_4180).csv(folder.path)
+    split = records.select("_metadata.file_path", "only_field", "record").mapInArrow(
+        partial(_split, list(columns)), "file string, record_id string, user_id string, text string"
+    )
     return split.selectExpr("bigint(record_id) AS record_id", "file", "user_id", "text")
 
 

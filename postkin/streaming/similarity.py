@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from postkin.functions.encoders import DEFAULT_ENCODER, Encoder
 from postkin.operators.groups import first_per_key
 from postkin.operators.joins import WantedKeys, broadcast_up_to_limit
-from postkin.operators.messages import decode_messages, rejected_messages, valid_posts
+from postkin.operators.messages import decode_messages, rejected_messages
 from postkin.operators.posts import embed_posts
 from postkin.operators.vectors import faulty_vectors, has_usable_embedding, usable_vectors
-from postkin.schemas import POST, POST_COLUMNS, REJECTED_MESSAGE, VECTOR
+from postkin.schemas import POST_COLUMNS, REJECTED_MESSAGE, VECTOR
 from postkin.sources.bucket_table import key_prefixes
 from postkin.sources.similarity_store import SimilarityStore
 from postkin.sources.tables import LoadTable
@@ -34,15 +34,23 @@ class TextSimilarity(MicroBatchJob):
         return decode_messages(stream)
 
     def process(self, batch: DataFrame, load: int, n_rejected: int, n_valid: int, id_range: list[int]) -> None:
-        if n_rejected:
-            self.quarantine.append(rejected_messages(batch), load)
-        if n_valid and not self.store.buckets.has_load(load):
-            messages = valid_posts(batch)
-            ids = broadcast_up_to_limit(messages.select("tweet_id"), n_valid)
-            self._add(messages, WantedKeys(ids, {"tweet_id": id_range}), load)
-
-    def _add(self, messages: DataFrame, ids: WantedKeys, load: int) -> None:
-        self.store.add(embed_posts(self._new_posts(messages, ids, load), self._encoder), load)
+        if self.store.buckets.has_load(load):
+            return
+        messages = batch.where("status = 'ok'").select("message_id", "value", *POST_COLUMNS)
+        ids = WantedKeys(broadcast_up_to_limit(messages.select("tweet_id"), n_valid), {"tweet_id": id_range})
+        hashed = self.store.buckets.hashed(self._embedded(messages, ids, load), "reject")
+        facts = F.struct(key_prefixes(), F.count("*"), F.count("reject"))
+        posts, (prefixes, n_posts, n_without_vector) = checkpointed_with(hashed, facts)
+        if n_rejected or n_without_vector:
+            without_vector = posts.where("reject IS NOT NULL").select("reject.*")
+            self.quarantine.append(rejected_messages(batch).union(without_vector), load)
+        if n_posts > n_without_vector:
+            self.store.add_hashed(posts.where("reject IS NULL").drop("reject"), prefixes, load)
+
+    def _embedded(self, messages: DataFrame, ids: WantedKeys, load: int) -> DataFrame:
+        """The new posts with an `embedding`, and with a `reject` row for the quarantine if it is not their own."""
+        posts = embed_posts(self._new_posts(messages, ids, load), self._encoder)
+        return posts.selectExpr("*", f"CAST(NULL AS struct<{REJECTED_MESSAGE}>) AS reject")
 
     def _new_posts(self, rows: DataFrame, ids: WantedKeys, load: int, *extras: str) -> DataFrame:
         """Each post that the store lacks, from its first message and with the aggregates `extras`, in one shuffle."""
@@ -53,26 +61,21 @@ class TextSimilarity(MicroBatchJob):
 
 
 class SuppliedVectorSimilarity(TextSimilarity):
-    """Reads topic messages and takes each post's first usable vector from what an outside encoder delivered."""
+    """Reads topic messages and takes each post's first usable vector from what an outside encoder delivered.
+
+    The message of a post without one is quarantined as 'no_vector'.
+    """
 
     def __init__(self, store: SimilarityStore, delivered: DataFrame):
         super().__init__(store)
-        self.without_vector = LoadTable(store.folder / "without_vector", POST)
-        self._tables.append(self.without_vector)
         self._delivered = delivered.select("row_id", "tweet_id", "embedding")
 
-    def _add(self, messages: DataFrame, ids: WantedKeys, load: int) -> None:
+    def _embedded(self, messages: DataFrame, ids: WantedKeys, load: int) -> DataFrame:
         usable = ids.pick(self._delivered).where(has_usable_embedding(self.store.dimension))
         # A zero vector stands in for a missing one, so that one pass can hash all posts and count those without.
         vector = f"coalesce(min_by(embedding, row_id), array_repeat(0F, {self.store.dimension})) AS embedding"
-        rows = messages.unionByName(usable, allowMissingColumns=True)
-        posts = self._new_posts(rows, ids, load, vector, "count(row_id) > 0 AS has_vector")
-        facts = F.struct(key_prefixes(), F.expr("bool_or(has_vector)"), F.expr("bool_or(NOT has_vector)"))
-        saved, (prefixes, some_have, some_lack) = checkpointed_with(self.store.buckets.hashed(posts, "has_vector"), facts)
-        if some_lack:
-            self.without_vector.append(saved.where("NOT has_vector").select(*POST_COLUMNS), load)
-        if some_have:
-            self.store.add_hashed(saved.where("has_vector").drop("has_vector"), prefixes, load)
+        reject = "if(count(row_id) = 0, struct(min(message_id), min_by(value, message_id), 'no_vector'), NULL) reject"
+        return self._new_posts(messages.unionByName(usable, allowMissingColumns=True), ids, load, vector, reject)
 
 
 class VectorSimilarity(MicroBatchJob):

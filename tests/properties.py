@@ -222,7 +222,8 @@ def stream_text_profiles(result, data_dir):
 def train_text_encoder(result, data_dir):
     posts = """
         SELECT tweet_id, text, unit,
-               CASE WHEN batch_id = max(batch_id) OVER () THEN 'test' WHEN unit NOT NULL THEN 'train' ELSE 'unlabelled' END
+               CASE WHEN batch_id = max(batch_id) OVER () THEN 'test'
+                    WHEN unit NOT NULL THEN 'train' ELSE 'unlabelled' END
         FROM first_lines LEFT JOIN (
             SELECT DISTINCT ON (tweet_id) tweet_id, batch_id, unit
             FROM unit_vectors WHERE user_id NOT NULL AND norm > 0 ORDER BY row_id

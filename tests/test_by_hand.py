@@ -6,7 +6,7 @@ import numpy as np
 
 from postkin.models.collaborative import fit_factors
 from postkin.models.planes import learn_planes
-from postkin.plans import app, learning, recommendations, search
+from postkin.plans import app, learning, recommendations, search, similarities
 from tests.awkward_data import awkward_tables, write_data_folder
 from tests.support import assert_rows, final_plan, rows_of, vector_frame
 
@@ -41,6 +41,22 @@ def test_every_outcome_of_a_request(spark, tmp_path):
     assert_rows(recommendations.serve_requests(spark, data_dir), enumerate(lists))
 
 
+def test_every_finding_of_an_audit(spark, tmp_path):
+    log = [(1, 1, "ann", "one", at(0)), (2, 2, "bob", "two", at(0)), (3, 2, "Bob", "same id", at(1))]
+    findings = {
+        "incomplete": [(1, None, 1, "ann", 9.0), (1, None, 1, "ann", 9.0)],
+        "bad_score": [(1, "ann", 1, "ann", 1.5), (1, "ann", 2, "bob", float("nan"))],
+        "self_pair": [(404, "ann", 404, "ann", 1.0)],
+        "unknown_post": [(1, "cat", 404, "bob", 0.5)],
+        "wrong_author": [(1, "ann", 2, "Bob", 0.5)],
+        "ok": [(1, "ann", 2, "bob", 1.0005), (2, "bob", 1, "ann", 1.0005), (2, "bob", 1, "ann", 1.0005)],
+    }
+    pairs = [pair for rows in findings.values() for pair in rows]
+    data_dir = write_data_folder(tmp_path, {"post_log": log, "stored_pairs": pairs})
+    audit = similarities.audit_similarities(spark, data_dir)
+    assert_rows(audit, [(finding, len(rows), len(set(rows))) for finding, rows in findings.items()])
+
+
 def test_no_later_like_influences_a_predicted_one(spark, awkward, tmp_path):
     tables = awkward_tables()
     tables["like_events"] = [like for like in tables["like_events"] if like[-1] < datetime(2025, 3, 24)]

@@ -20,7 +20,15 @@ from postkin.sources.tables import KeyedTable, LoadTable
 from postkin.sources.vector_indexes import FlatIndex
 from postkin.workspace import shared_folder
 from tests.awkward_data import awkward_tables, write_data_folder
-from tests.support import assert_rows, check_against_sql, clustered_vectors, rows_of, rows_scanned, sql_rows, vector_frame
+from tests.support import (
+    assert_rows,
+    check_against_sql,
+    clustered_vectors,
+    rows_of,
+    rows_scanned,
+    sql_rows,
+    vector_frame,
+)
 
 PLANES = np.random.default_rng(0).standard_normal((3, 24))
 
@@ -182,7 +190,7 @@ def test_expiry_finishes_after_a_stop_and_then_changes_nothing(spark, awkward, f
     for _ in range(2):
         check_against_sql(similarities.expire_history(spark, awkward, folder.path), awkward, "expire_history")
     buckets = SimilarityStore(folder).buckets
-    assert [(buckets.read().count() + buckets.archived().count(),)] == sql_rows(awkward, "SELECT count() FROM vector_posts")
+    assert buckets.read().count() + buckets.archived().count() == len(sql_rows(awkward, "FROM vector_posts"))
     assert buckets.folder.numbers("version=") == [0, 1]
 
 
