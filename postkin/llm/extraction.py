@@ -41,6 +41,7 @@ _SHAPE_LIMIT = 6.0
 
 _PRIOR_STRENGTH = 0.05
 _CAPACITY_PER_LOG_ODD = 100
+_MIN_ARTICLE_CHARS = 200
 _PARAGRAPHS = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre".split())
 
 
@@ -132,9 +133,30 @@ def describe(page: Page) -> tuple[np.ndarray, np.ndarray]:
 def _regions(page: Page) -> dict[Element, str | None]:
     """Whether each element lies in furniture or in a landmark.
 
-    An element that holds the headline or `main` and most of the text only wraps the page, whatever it is
-    called. The headline of an article belongs to the article even inside its `header`.
+    The headline of an article belongs to it even inside its `header`. If a landmark has a headline, the other
+    landmarks are teasers or only surround it, and do not count.
     """
+    marks = _trusted_marks(page)
+    in_furniture: dict[Element | None, bool] = {None: False}
+    landmarks: dict[Element | None, Element | None] = {None: None}
+    for element in page.elements:
+        outer = element.parent
+        if element.name == "h1" and outer.name == "header" and landmarks[outer]:
+            outer = outer.parent
+        in_furniture[element] = in_furniture[outer] or marks[element] == FURNITURE
+        landmarks[element] = element if marks[element] == LANDMARK else landmarks[outer]
+
+    headed = {landmarks[element] for element in page.elements if element.name == "h1" and not in_furniture[element]}
+    counted = headed - {None} or set(landmarks.values())
+    regions: dict[Element | None, str | None] = {None: None}
+    for element in page.elements:
+        inherited = LANDMARK if landmarks[element] and landmarks[element] in counted else regions[element.parent]
+        regions[element] = FURNITURE if in_furniture[element] else inherited
+    return regions
+
+
+def _trusted_marks(page: Page) -> dict[Element, str | None]:
+    """An element that holds the headline or `main`, and most of the prose, is no furniture whatever it is called."""
     prose: Counter[Element | None] = Counter()
     for block in page.blocks:
         prose[block.element] += _prose(block)
@@ -144,25 +166,20 @@ def _regions(page: Page) -> dict[Element, str | None]:
         if element in around_core:
             around_core.add(element.parent)
 
-    regions: dict[Element | None, str | None] = {None: None}
-    for element in page.elements:
-        parent, mark = element.parent, element.mark if element.mark in (FURNITURE, LANDMARK) else None
-        if mark == FURNITURE and element in around_core and element.name != "header":
-            if element.name in ("article", "main"):
-                mark = LANDMARK
-            elif 2 * prose[element] > prose[None]:
-                mark = None
-        if element.name == "h1" and parent.name == "header" and regions[parent.parent] == LANDMARK:
-            regions[element] = LANDMARK
-        else:
-            regions[element] = FURNITURE if regions[parent] == FURNITURE else mark or regions[parent]
-    return regions
+    marks = {element: element.mark for element in page.elements}
+    for element in around_core - {None}:
+        if element.name in ("article", "main"):
+            marks[element] = LANDMARK
+        elif element.mark == FURNITURE and element.name != "header" and 2 * prose[element] > prose[None]:
+            marks[element] = None
+    return marks
 
 
 def _densest_subtree(page: Page, regions: dict[Element, str | None]) -> set[Element]:
     """The element whose own paragraphs hold the most prose, with all below it. Grandchildren count half.
 
-    Furniture does not count, nor does anything outside the landmarks if the page has any.
+    Furniture does not count, nor does anything outside the landmarks if the page has any. A headline with an
+    article's worth of prose beside it wins over any longer text, which is then most likely readers' comments.
     """
     wanted = LANDMARK if any(regions[block.element] == LANDMARK for block in page.blocks) else None
     scores: Counter[Element] = Counter()
@@ -176,7 +193,8 @@ def _densest_subtree(page: Page, regions: dict[Element, str | None]) -> set[Elem
                 headed.add(holder)
     if not scores:
         return set()
-    subtree = {max(scores, key=lambda element: scores[element] * (3 if element in headed else 1))}
+    articles = [element for element in scores if element in headed and scores[element] >= _MIN_ARTICLE_CHARS]
+    subtree = {max(articles or scores, key=scores.get)}
     for element in page.elements:
         if element.parent in subtree:
             subtree.add(element)

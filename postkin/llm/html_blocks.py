@@ -35,6 +35,8 @@ _FURNITURE_WORDS = frozenset(
     "related replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
     "widget".split()
 )
+# Names like `has-sidebar` or `tag-legal` say something about an element, and not what it is.
+_STATE_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -131,7 +133,8 @@ def _mark(name: str, written: str) -> str | None:
     if "hidden" in given or _INVISIBLE_STYLE.search(given.get("style", "")):
         return HIDDEN
     role = given.get("role", "").lower()
-    words = map(str.lower, _NAME_WORD.findall(f"{given.get('class', '')} {given.get('id', '')}"))
+    names = _STATE_NAME.sub("", f"{given.get('class', '')} {given.get('id', '')}")
+    words = map(str.lower, _NAME_WORD.findall(names))
     if role in _FURNITURE_ROLES or not _FURNITURE_WORDS.isdisjoint(words):
         return FURNITURE
     return LANDMARK if role in ("main", "article") or given.get("itemprop") == "articleBody" else by_name

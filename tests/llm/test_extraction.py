@@ -26,13 +26,16 @@ LAYOUTS = {
     "landmarks": f"<header><h1>Daily</h1></header><nav>{MENU}</nav><main>{STORY}</main><footer>{REMARK}</footer>",
     "class names": f'<div id="topNav">{MENU}</div><div>{STORY}</div><div class="user-comments">{REMARK * 30}</div>',
     "no hints": f"<div>{MENU}</div><div>{STORY}</div><div><div>{REMARK}</div></div><div>We use cookies.</div>",
+    "long comments without hints": f"<div>{MENU}</div><div>{STORY}</div><div>{REMARK * 30}</div>",
+    "teasers": f"<main><article>{STORY}</article><div><article>{REMARK}</article></div><div>{REMARK}</div></main>",
+    "state names": f'<div class="post has-sidebar">{STORY.replace("h1", "h2")}</div><div id=sidebar>{REMARK}</div>',
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td>Printed on the coast.</table>",
     "line breaks": f"<div>{MENU}</div><div><h1>Harbour reopens</h1>{FIRST}<br>Yes.<br/>{SECOND}</div>",
     "furniture in the article": (
         f'<article><header><h1>Harbour reopens</h1><p>By Ann</p></header><p>{FIRST}</p><div class="ad">{REMARK}</div>'
         f'<p>Yes.</p><aside>{REMARK}</aside><p>{SECOND}</p>{MENU}<section id="comments"><article>{REMARK}</article>'
     ),
-    "misleading wrappers": f'<form><div class="with-sidebar"><div>{STORY}</div><aside>{REMARK}</aside></div></form>',
+    "misleading wrappers": f'<form><div class="sidebar-left"><div>{STORY}</div><aside>{REMARK}</aside></div></form>',
     "hidden": f'<article>{STORY}<p hidden>a</p><p style="display: none">b</p><button>c</button><svg>d</svg>',
     "scripts": f'<script>x = "<p>{REMARK}"</script><!-- {REMARK} --><style>p{{}}</style><div title="a>b">{STORY}',
 }
