@@ -48,7 +48,7 @@ def collaborative_recommendations(
 
 
 def fit_factors(ratings: DataFrame, n_factors: int, seed: int = 0) -> tuple[DataFrame, DataFrame]:
-    """The `id` and `embedding` of each `user` and of each `item`, learned from all their ratings."""
+    """The `id` and `embedding` of each `user` and of each `item`, learned from all ratings. Ids must fit 32 bits."""
     n_blocks = ratings.sparkSession.sparkContext.defaultParallelism
     learner = ALS(rank=n_factors, implicitPrefs=True, alpha=10, regParam=1, maxIter=6, seed=seed)
     model = learner.setNumBlocks(n_blocks).fit(ratings)

@@ -18,6 +18,8 @@ from postkin.workspace import checkpointed
 
 # What a lookup reads of a hashed table for each slot that it needs, per file.
 _HASHED_ROW_GROUP_BYTES = 1 << 20
+# A batch with more slots than this needs a good part of any table, and listing them would only slow the planning.
+_MAX_LISTED_SLOTS = 4096
 
 
 class LoadTable:
@@ -67,7 +69,9 @@ class LoadTable:
         # Equal values hash alike only if they have the same type.
         typed = wanted.select(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
         known = WantedKeys.of(typed, keys, self.hashed_by)
-        return known.pick(rows.where(f"_slot IN ({str(known.slots)[1:-1] or 'NULL'})").drop("_slot"))
+        if len(known.slots) <= _MAX_LISTED_SLOTS:
+            rows = rows.where(f"_slot IN ({', '.join(map(str, known.slots)) or 'NULL'})")
+        return known.pick(rows.drop("_slot"))
 
     def unseen(self, posts: DataFrame) -> DataFrame:
         """The posts whose `tweet_id` the table does not have yet."""

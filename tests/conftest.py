@@ -23,7 +23,8 @@ def spark() -> Iterator[SparkSession]:
             # No result may depend on the time zone or on this optional tuning.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            # Tiny inputs finish before large memory pages or the optimising compiler pay off.
+            # Tiny inputs finish before detailed plan texts, large memory pages or the optimising compiler pay off.
+            "spark.sql.ui.explainMode": "simple",
             "spark.buffer.pageSize": "1m",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
