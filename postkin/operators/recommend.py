@@ -137,9 +137,14 @@ def answer_by_depth(asks: DataFrame, answer: Callable[[DataFrame, int], DataFram
 
 
 def ranked_offers(edges: DataFrame, k: int, own_k: str | None = None) -> DataFrame:
-    """The shortlists for up to `k` authors. An offer's `position` is the least `top_k` that may need it."""
-    least_k = "greatest(1, owner_rank - 1, position div 3) AS position"
-    offers = shortlist(edges, k, own_k=own_k)
+    """The shortlists for up to `k` authors. An offer's `position` is the least `top_k` that may need it.
+
+    Besides its owner's better offers, those of the same `owner_rank` count against an offer. They all have other
+    owners, so a user loses at most three of them, and every two that remain name an author.
+    """
+    listed = shortlist(edges, k, own_k=own_k)
+    offers = top_per_group(listed, ["seed_tweet_id", "owner_rank"], ["position"], 2 * k + 2, "turn")
+    least_k = "bigint(greatest(1, owner_rank - 1, (turn - 1) div 2)) AS position"
     return offers.selectExpr("seed_tweet_id", "post_owner", "recommended_user", "score", least_k)
 
 

@@ -35,6 +35,8 @@ def test_shortlists_serve_every_user_of_a_seed_with_many_owners(spark, tmp_path,
     tables = {"stored_pairs": pairs, "rec_requests": requests_for(users, range(40), top_ks)}
     data_dir = write_data_folder(tmp_path, tables)
     check_against_sql(recommendations.recommend_for_posts(spark, data_dir), data_dir, "recommend_for_posts")
+    if len(top_ks) > 2:
+        check_against_sql(recommendations.serve_requests(spark, data_dir), data_dir, "serve_requests")
 
 
 def test_a_shortlist_stays_short_however_hot_its_seed(spark, awkward):
