@@ -2,9 +2,9 @@
 
 A run starts with all texts in one bucket. A bucket is split by sampling shingles: each text goes to one
 child per shingle that it chose, about 1 / threshold of them, so a similar pair stays together in one child
-on average while dissimilar pairs die out. Small buckets are compared in full, and so are large ones whose
-texts are so alike that splitting would not shrink them. Runs are repeated until a pair right at the
-threshold is found with the target probability. All runs advance together, one level per step.
+on average while dissimilar pairs die out. Small buckets are compared in full (`jaccard_tiles`). A large one
+whose texts are so alike that splitting would not shrink it is a crowd (`jaccard_crowds`). Runs are repeated
+until a pair right at the threshold is found with the target probability. They advance together, level by level.
 
 Identical texts go through the join as one. Texts and shingles are identified by 64-bit hashes.
 """
@@ -12,7 +12,8 @@ Identical texts go through the join as one. Texts and shingles are identified by
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import combinations, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +23,15 @@ from pyspark.sql import functions as F
 
 from postkin.llm.buffers import Texts, owners_of, text_batches
 from postkin.llm.corpus import KEY_TYPE, keep_once, keyed_texts, sized
-from postkin.llm.jaccard_tiles import TileComparer, seats
+from postkin.llm.jaccard_crowds import CoreFinder, core_links, crowd_blocks, crowds_of
+from postkin.llm.jaccard_tiles import TileComparer, block_of, n_blocks, seats
 from postkin.llm.shingles import SKETCH_BINS, shingle_sets
 from postkin.llm.staging import Scratch, staged
 from postkin.operators.components import connected_components
+from postkin.operators.groups import ordered_list
 from postkin.operators.joins import lookup_join
 
-# Two blocks make a tile, which one task compares in memory.
-_SHINGLES_PER_BLOCK = 1 << 19
-
-# A bucket counts as alike if random pairs of its texts reach this share of the threshold.
-_ALIKE = 0.9
+# Random members by which the likeness of a large bucket's texts is judged.
 _PROBES = 4
 
 _PROFILE = "n_shingles bigint, sketch binary, paths array<bigint>"
@@ -43,7 +42,7 @@ class ChosenPathJoin:
     """Links the texts whose sets of `shingle_words` consecutive words have a Jaccard similarity of `threshold` or more.
 
     Words are compared as they are. A text of fewer words is one shingle, and a text without words is linked
-    only to its exact copies. Every reported link has been verified on the whole texts. `target_recall` is
+    only to its exact copies. Every reported link has been proved on the whole texts. `target_recall` is
     for the worst case, a pair at the threshold whose buckets are all split `max_depth` times.
     """
 
@@ -77,7 +76,7 @@ class ChosenPathJoin:
         """
         texts = keyed_texts(docs)
         with Scratch(docs.sparkSession) as scratch:
-            profiles = scratch.table(texts.mapInArrow(self._split, f"key {KEY_TYPE}, {_PROFILE}"))
+            profiles = scratch.table(texts.mapInArrow(partial(self._split, ["key"]), f"key {KEY_TYPE}, {_PROFILE}"))
             same_in_copies = [F.first(name).alias(name) for name in ("n_shingles", "sketch", "paths")]
             totals = [F.count("*").alias("n_rows"), F.expr("min(struct(key.doc_id IS NULL AS last, key)) AS leader")]
             distinct = scratch.table(profiles.groupBy("key.text_id").agg(*totals, *same_in_copies))
@@ -93,46 +92,69 @@ class ChosenPathJoin:
         """The corpus with exactly one row of each class."""
         return keep_once(docs, self.classes(docs))
 
-    def _leaves(self, texts: DataFrame, distinct: DataFrame, scratch: Scratch) -> DataFrame:
+    def _leaves(self, texts: DataFrame, profiles: DataFrame, scratch: Scratch) -> DataFrame:
         """The members of the buckets that are not split further. Each level reads only the texts still being split."""
-        leaves, profiles = [], distinct.drop("sketch")
+        leaves = []
         for depth in range(1, self.max_depth + 1):
-            members = profiles.withColumn("path", F.explode("paths"))
-            buckets = self._buckets(members, is_last=depth == self.max_depth)
-            placed = scratch.table(lookup_join(members.select("path", "text_id"), buckets, ["path"]))
-            leaves.append(placed.where("is_leaf").drop("is_leaf"))
-            crowded = placed.where("NOT is_leaf")
-            if crowded.isEmpty():
+            placed = scratch.table(self._placed(profiles))
+            large = placed.where("NOT is_small")
+            if depth == self.max_depth or large.isEmpty():
                 break
-            open_paths = scratch.table(crowded.groupBy("text_id").agg(F.collect_list("path").alias("paths")))
-            texts = scratch.table(_with_texts(open_paths, texts))
-            profiles = scratch.table(texts.mapInArrow(self._split, f"text_id bigint, {_PROFILE}"))
-        return reduce(DataFrame.union, leaves)
-
-    def _buckets(self, members: DataFrame, is_last: bool) -> DataFrame:
-        """The buckets of two texts or more, with `n_blocks` and `is_leaf`. Likeness needs a `sketch`."""
-        n_texts = F.count("*")
-        is_leaf = F.lit(is_last) | (n_texts <= self.small_bucket)
-        if "sketch" in members.columns:
-            probes = [F.min_by("sketch", F.xxhash64("path", "text_id", F.lit(probe))) for probe in range(_PROBES)]
-            similarities = [_sketch_similarity(probes[probe - 1], probes[probe]) for probe in range(_PROBES)]
-            is_leaf |= sum(similarities) / _PROBES >= _ALIKE * self.threshold
-        n_blocks = F.ceil(F.greatest(n_texts / self.block_texts, F.sum("n_shingles") / _SHINGLES_PER_BLOCK))
-        facts = [n_texts.alias("n_texts"), F.least(n_blocks, n_texts).alias("n_blocks"), is_leaf.alias("is_leaf")]
-        return members.groupBy("path").agg(*facts).where("n_texts > 1").drop("n_texts")
+            judged = lookup_join(large, scratch.table(self._likeness(large, profiles)), ["path"])
+            leaves += [placed.where("is_small"), judged.where("is_alike").drop("is_alike")]
+            open_paths = judged.where("NOT is_alike").groupBy("text_id").agg(F.collect_list("path").alias("paths"))
+            if depth == 1:
+                going_on = _with_texts(scratch.table(open_paths), texts)
+            else:
+                going_on = profiles.select("text_id", "text").join(open_paths, "text_id")
+            split = going_on.mapInArrow(partial(self._split, texts.columns), f"text_id bigint, text string, {_PROFILE}")
+            profiles = scratch.table(split)
+        return reduce(DataFrame.unionByName, leaves, placed)
+
+    def _placed(self, profiles: DataFrame) -> DataFrame:
+        """The `path` and `text_id` of the members of all buckets of two or more, with `n_blocks` and `is_small`."""
+        members = profiles.select("text_id", "n_shingles", F.explode("paths").alias("path"))
+        sizes = [F.count("*").alias("n"), n_blocks(self.block_texts, F.lit(True)).alias("n_blocks")]
+        buckets = members.groupBy("path").agg(*sizes).where("n > 1")
+        placed = lookup_join(members, buckets, ["path"])
+        return placed.select("path", "text_id", "n_blocks", (F.col("n") <= self.small_bucket).alias("is_small"))
+
+    def _likeness(self, members: DataFrame, profiles: DataFrame) -> DataFrame:
+        """Whether each bucket `is_alike`: its pairs would on average still meet after the last split."""
+        probes = [F.min_by("text_id", F.xxhash64("path", "text_id", F.lit(probe))) for probe in range(_PROBES)]
+        drawn = members.groupBy("path").agg(F.array(*probes).alias("probes"))
+        sketched = drawn.selectExpr("path", "posexplode(probes) AS (probe, text_id)").join(profiles, "text_id")
+        sketches = sketched.groupBy("path").agg(ordered_list("sketch", "probe").alias("sketches"))
+        pairs = combinations([F.col("sketches")[probe] for probe in range(_PROBES)], 2)
+        similarity = sum(starmap(_sketch_similarity, pairs)) / math.comb(_PROBES, 2)
+        least = self.threshold * self.n_runs() ** (-1 / self.max_depth)
+        return sketches.select("path", (similarity >= least).alias("is_alike"))
 
     def _links(self, texts: DataFrame, distinct: DataFrame, leaves: DataFrame, scratch: Scratch) -> DataFrame:
-        """Compare within the leaves: by sketches first, so that only texts with a likely link are shuffled."""
+        """Rows of a text, another that it reaches, and some of its links. Every link is counted in exactly one."""
+        small, large = leaves.where("is_small"), leaves.where("NOT is_small")
+        blocks = small.select("path", "text_id", block_of("n_blocks").alias("block"), F.expr("n_blocks AS n_partners"))
+        if large.isEmpty():
+            return self._compare(texts, distinct.withColumn("core", F.lit(None).cast("long")), blocks, scratch)
+        crowded = scratch.table(_with_texts(scratch.table(crowds_of(large)), texts))
+        judged = scratch.table(CoreFinder(self.threshold, self.shingle_words).cores(crowded))
+        distinct = distinct.join(sized(judged.select("text_id", "core")), "text_id", "left")
+        compared = self._compare(texts, distinct, blocks.union(crowd_blocks(judged, self.block_texts)), scratch)
+        return compared.union(scratch.table(core_links(distinct)))
+
+    def _compare(self, texts: DataFrame, distinct: DataFrame, blocks: DataFrame, scratch: Scratch) -> DataFrame:
+        """Compare sketches first, so only texts with a likely link are shuffled. A core precedes all buckets."""
         comparer = TileComparer(self.threshold, self.shingle_words)
-        per_text = leaves.groupBy("text_id").agg(F.expr("sort_array(collect_set(struct(path, n_blocks))) AS leaves"))
+        leaves = F.sort_array(F.collect_set(F.struct("path", "block", "n_partners")))
+        per_text = blocks.groupBy("text_id").agg(leaves.alias("leaves"))
         numbered = per_text.join(distinct, "text_id").selectExpr("*", "posexplode(leaves) AS (number, leaf)")
-        members = numbered.selectExpr("text_id", "n_rows", "sketch", "leaf.*", "slice(leaves.path, 1, number) earlier")
-        hopeful = comparer.screen(seats(members))
+        earlier = "array_compact(array(~core)) || slice(leaves.path, 1, number) AS earlier"
+        hopeful = comparer.screen(seats(numbered.selectExpr("text_id", "n_rows", "sketch", "leaf.*", earlier)))
         listed = F.collect_list(F.struct(*hopeful.drop("text_id").columns)).alias("seats")
         seated = _with_texts(scratch.table(hopeful.groupBy("text_id").agg(listed)), texts)
         return scratch.table(comparer.verify(seated.select("text_id", "text", F.inline("seats"))))
 
-    def _split(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _split(self, carried: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Take each text one level down all its `paths`, or down from the roots of all runs if it has none yet."""
         roots = np.random.default_rng(self.seed).integers(1 << 64, size=self.n_runs(), dtype=np.uint64)
         for batch, texts in text_batches(batches):
@@ -145,8 +167,8 @@ class ChosenPathJoin:
             parents, children = sets.sample(owners, paths.view(np.uint64), 1 / self.threshold)
             offsets = np.searchsorted(owners[parents], rows).astype(np.int32)
             yield pa.record_batch(
-                {
-                    batch.schema.names[0]: batch[0],
+                {name: batch[name] for name in carried}
+                | {
                     "n_shingles": sets.sizes(),
                     "sketch": Texts(sets.sketches().ravel(), rows * SKETCH_BINS).to_arrow(),
                     "paths": pa.ListArray.from_arrays(offsets, children.view(np.int64)),

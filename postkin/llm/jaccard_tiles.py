@@ -10,7 +10,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postkin.llm.buffers import Texts, whole_groups
@@ -19,22 +19,35 @@ from postkin.operators.components import lowest_connected
 
 TILE = ("path", "low_block", "high_block")
 
+# Two blocks make a tile, which one task compares in memory.
+_SHINGLES_PER_BLOCK = 1 << 19
+
 # A pair is ruled out unread if its sketches fall this many standard errors short of the threshold.
 _STANDARD_ERRORS = 5
 _PAIRS_AT_ONCE = 1 << 13
 
 
+def n_blocks(block_texts: int, counts: Column) -> Column:
+    """An aggregate: the number of blocks for the members that a condition `counts`, by their number and their size."""
+    n_texts, n_shingles = F.count_if(counts), F.sum(F.when(counts, F.col("n_shingles")))
+    return F.least(F.ceil(F.greatest(n_texts / block_texts, n_shingles / _SHINGLES_PER_BLOCK)), n_texts)
+
+
+def block_of(count: str) -> Column:
+    """A member's block among as many as a column says."""
+    return F.pmod(F.xxhash64("path", "text_id"), count)
+
+
 def seats(members: DataFrame) -> DataFrame:
-    """Give each member of a bucket of `n_blocks` its `block`, and a row for each tile of that block."""
-    block, other = F.pmod(F.xxhash64("path", "text_id"), "n_blocks"), F.expr("explode(sequence(0, n_blocks - 1))")
-    paired = members.select("*", block.alias("block"), other.alias("other"))
+    """A row for each tile in which a member's `block` meets one of the bucket's first `n_partners` blocks."""
+    paired = members.where("n_partners > 0").selectExpr("*", "explode(sequence(0, n_partners - 1)) AS other")
     tiled = paired.withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
-    return tiled.drop("other", "n_blocks")
+    return tiled.drop("other", "n_partners")
 
 
 @dataclass(frozen=True)
 class TileComparer:
-    """Both steps take seats with `earlier`, the sorted buckets of the same text that come before this one."""
+    """Both steps take seats with `earlier`, the buckets of the same text that come before this one."""
 
     threshold: float
     shingle_words: int

@@ -10,7 +10,7 @@ from postkin.llm.jaccard_join import ChosenPathJoin
 from postkin.llm.queries import near_copies
 from postkin.llm.shingles import shingle_sets
 from tests.llm.corpora import Doc, corpus, docs_of, odd_docs, prose, sample_docs, texts_of, words_of
-from tests.support import SPREAD_THIN, in_order, rows_of, sample_data, settings
+from tests.support import SPREAD_THIN, in_order, rows_of, sample_data, settings, shuffled_rows
 
 
 def plain_shingles(text: str | None) -> set[tuple[str, ...]]:
@@ -79,6 +79,17 @@ def test_large_groups_chains_and_common_passages_give_the_links_of_all_pairs(spa
     assert found == plain_classes(docs)
 
 
+def test_a_crowd_of_near_copies_costs_work_in_step_with_its_size(spark):
+    def work(n_docs: int) -> int:
+        text, join, found = prose(150, "crowd"), ChosenPathJoin(small_bucket=32, block_texts=50), []
+        docs = [(number, edited(text, 1, number), None) for number in range(n_docs)]
+        n_shuffled = shuffled_rows(spark, lambda: found.extend(found_classes(spark, docs, join)))
+        assert found == [(number, 0, n_docs, n_docs - 1) for number in range(n_docs)]
+        return n_shuffled
+
+    assert work(4_000) < 5 * work(1_000)
+
+
 def test_odd_rows(spark):
     expected = plain_classes(odd_docs())
     assert found_classes(spark, odd_docs(), ChosenPathJoin()) == expected
