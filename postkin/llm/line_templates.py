@@ -17,9 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postkin.llm.buffers import GOLDEN, mix, text_batches, within
-from postkin.llm.corpus import KEY_TYPE, keyed_rows, keyed_texts, text_of
-from postkin.llm.spans import read_spans
+from postkin.llm.buffers import GOLDEN, Texts, bounds_of, mix, text_batches, within
+from postkin.llm.corpus import KEY_TYPE, keyed_rows, keyed_texts, sized, text_of
 from postkin.llm.staging import Scratch, staged
 from postkin.operators.groups import ordered_list
 from postkin.operators.joins import lookup_join
@@ -78,18 +77,15 @@ class TemplateTree:
             raise ValueError("expected 0 < similarity <= 1, min_docs > 0 and leading_tokens >= 0")
 
     def parse(self, docs: DataFrame) -> RecurringLines:
-        """Only the distinct lines of leaves that have `min_docs` lines are read again; no other can recur."""
-        texts = keyed_texts(docs)
-        schema = f"key {KEY_TYPE}, line_no int, start bigint, end bigint, leaf bigint, digest bigint"
+        """A first pass only counts the lines of each leaf. Those of a leaf with fewer than `min_docs` cannot recur."""
+        schema = f"key {KEY_TYPE}, line_no int, leaf bigint, text binary"
+        routed = keyed_texts(docs).mapInArrow(self._route, schema)
         with Scratch(docs.sparkSession) as scratch:
-            routed = scratch.table(texts.mapInArrow(self._route, schema))
-            busy = routed.groupBy("leaf").count().where(F.col("count") >= self.min_docs).select("leaf")
-            lines = scratch.table(lookup_join(routed, busy, ["leaf"], "semi"))
-            counted = lines.groupBy("leaf", "digest").agg(
-                F.count("*").alias("n"), F.first(F.struct("key", "start", "end")).alias("place")
-            )
-            distinct = scratch.table(counted.select("leaf", "digest", "n", "place.*"))
-            templates = scratch.table(self._generalise(scratch.table(read_spans(texts, distinct, scratch))))
+            busy = scratch.table(routed.groupBy("leaf").count().where(F.col("count") >= self.min_docs).select("leaf"))
+            in_busy_leaves = lookup_join(routed, sized(busy), ["leaf"], "semi")
+            lines = scratch.table(in_busy_leaves.withColumn("digest", F.xxhash64("text")))
+            distinct = scratch.table(lines.groupBy("leaf", "digest", "text").agg(F.count("*").alias("n")))
+            templates = scratch.table(self._generalise(distinct))
 
             named = lookup_join(lines, templates.drop("template"), ["leaf", "digest"])
             parsed = scratch.table(named.select("key", "line_no", "template_id"))
@@ -99,7 +95,7 @@ class TemplateTree:
             return RecurringLines(recurring, staged(lookup_join(parsed, recurring, ["template_id"], "semi")))
 
     def _route(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each line that has a token, with its digest and a hash of its way down the tree."""
+        """Each line that has a token, with a hash of its way down the tree."""
         for batch, texts in text_batches(batches):
             tokens, lines = texts.words(), texts.lines()
             firsts = np.searchsorted(tokens.starts, lines.starts)
@@ -112,14 +108,12 @@ class TemplateTree:
                 is_constant = np.searchsorted(digits, starts) == np.searchsorted(digits, ends)
                 leaves[deep] = mix(leaves[deep] * GOLDEN + texts.hashes(starts, ends) * is_constant)
             owners, feeds = lines.owners(), np.flatnonzero(texts.data == ord("\n"))
-            shifts = texts.bounds[owners]
+            line_numbers = np.searchsorted(feeds, lines.starts) - np.searchsorted(feeds, texts.bounds[owners])
             routed = {
                 "key": batch["key"].take(owners),
-                "line_no": (np.searchsorted(feeds, lines.starts) - np.searchsorted(feeds, shifts)).astype(np.int32),
-                "start": lines.starts - shifts,
-                "end": lines.ends - shifts,
+                "line_no": line_numbers.astype(np.int32),
                 "leaf": leaves.view(np.int64),
-                "digest": texts.hashes(lines.starts, lines.ends).view(np.int64),
+                "text": Texts(np.delete(texts.data, feeds), bounds_of(lines.ends - lines.starts)).to_arrow(),
             }
             yield pa.record_batch(routed).filter(n_tokens > 0)
 
