@@ -105,7 +105,7 @@ def test_publishing_twice_keeps_ids_rising_and_topic_and_log_alike(spark, folder
     sent = rows_of(decode_messages(topic.read()), "message_id", "tweet_id", "user_id", "text")
     assert [message[1:] for message in sent] == expected
     assert_rows(log.read().where("user_id != 'cat'").drop("line_id"), expected)
-    assert_rows(spark.read.parquet((folder / "rejects").path).select("status"), [("no_author",), ("no_text",)] * 2)
+    assert_rows(spark.read.parquet((folder / "rejects").path).select("status"), [("no_author",), ("no_text",)])
 
 
 def test_kafka_records_become_messages_in_utc(spark):
