@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -79,6 +80,7 @@ def test_large_groups_chains_and_common_passages_give_the_links_of_all_pairs(spa
     assert found == plain_classes(docs)
 
 
+@pytest.mark.exhaustive
 def test_a_crowd_of_near_copies_costs_work_in_step_with_its_size(spark):
     def work(n_docs: int) -> int:
         text, join, found = prose(150, "crowd"), ChosenPathJoin(small_bucket=32, block_texts=50), []
@@ -97,6 +99,7 @@ def test_odd_rows(spark):
     assert Counter(doc[0] for doc in kept) == Counter([-(2**63), 1, 3, 4, 5, 8, 9, 9, None, 2**63 - 1])
 
 
+@pytest.mark.exhaustive
 def test_the_report_on_sample_data_equals_comparing_all_pairs(spark):
     found = rows_of(near_copies(spark, sample_data("sf0.01")), "doc_id", "class_id", "class_size", "n_links")
     assert found == plain_classes(sample_docs())

@@ -2,6 +2,8 @@ import math
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from postkin.llm.line_templates import TemplateTree
 from postkin.llm.queries import template_lines
 from tests.llm.corpora import Doc, corpus, docs_of, odd_docs, prose, sample_docs, words_of
@@ -54,5 +56,6 @@ def test_odd_rows(spark):
     assert {(1, None, "web"), (8, prose(90, "repeated"), "books"), (5, "", "books")} < set(docs_of(found.apply(docs)))
 
 
+@pytest.mark.exhaustive
 def test_the_report_on_sample_data_equals_the_definition(spark):
     assert rows_of(template_lines(spark, sample_data("sf0.01"))) == plain_report(sample_docs(), 10)
