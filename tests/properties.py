@@ -321,13 +321,13 @@ def index_recall(result, data_dir):
 @check
 def post_neighbours(result, data_dir):
     posts = directed_posts(data_dir)
-    assert_neighbours(result, posts, posts, k=5, recall=0.88)
+    assert_neighbours(result, posts, posts, k=5, recall=0.9)
 
 
 @check
 def similar_users_approx(result, data_dir):
     profiles = dict(sql_rows(data_dir, "SELECT user_id, profile FROM profiles"))
-    assert_neighbours(result, profiles, profiles, k=5, recall=0.88)
+    assert_neighbours(result, profiles, profiles, k=5, recall=0.9)
 
 
 @check
@@ -337,7 +337,7 @@ def recommend_by_taste(result, data_dir):
     liked = grouped((user, posts[post]) for user, post in likes if post in posts)
     tastes = {user: np.mean(units, axis=0) for user, units in liked.items()}
     profiles = dict(sql_rows(data_dir, "SELECT user_id, profile FROM profiles"))
-    assert_neighbours(result, tastes, profiles, k=5, recall=0.88)
+    assert_neighbours(result, tastes, profiles, k=5, recall=0.9)
 
 
 @check
@@ -358,7 +358,7 @@ def neighbour_pairs(result, data_dir):
     assert len(pairs) <= 10 * len(posts)
     best = top_per_group(orient_pairs(result), ["seed_tweet_id"], [F.desc("similarity"), "other_tweet_id"], 10)
     lists = best.select("seed_tweet_id", "rank", "other_tweet_id", "similarity")
-    assert_neighbours(lists, posts, posts, k=10, recall=0.88)
+    assert_neighbours(lists, posts, posts, k=10, recall=0.9)
 
 
 @check
