@@ -100,7 +100,7 @@ class ChosenPathJoin:
             large = placed.where("NOT is_small")
             if depth == self.max_depth or large.isEmpty():
                 break
-            judged = lookup_join(large, scratch.table(self._likeness(large, profiles)), ["path"])
+            judged = scratch.table(lookup_join(large, self._likeness(large, profiles), ["path"]))
             leaves += [placed.where("is_small"), judged.where("is_alike").drop("is_alike")]
             open_paths = judged.where("NOT is_alike").groupBy("text_id").agg(F.collect_list("path").alias("paths"))
             if depth == 1:
