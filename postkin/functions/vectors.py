@@ -10,8 +10,14 @@ from postkin.functions.matrices import rounded, to_matrix, unit_rows
 
 
 def all_finite(vector: Column | str) -> Column:
-    """Whether no coordinate is null, NaN or infinite. Spark orders NaN above infinity."""
-    return F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < F.lit(float("inf")).cast("float")))
+    """Whether no coordinate is null, NaN or infinite; null for a null vector.
+
+    Every scan of vectors runs this, so it does without a lambda, for which Spark generates no code. Spark orders
+    NaN above infinity, and a search that fails in an array with nulls gives null and not false.
+    """
+    infinity = F.lit(float("inf")).cast("float")
+    bounded = F.array_contains(vector, -infinity).eqNullSafe(False) & (F.array_max(vector) < infinity)
+    return (F.array_size(vector) == 0) | bounded
 
 
 def is_zero(vector: Column | str) -> Column:
