@@ -1,11 +1,14 @@
 """Picking, ranking and numbering rows within groups, however large one group is."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import accumulate, pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postkin.functions.matrices import run_starts
 from postkin.workspace import checkpointed
 
 Order = Sequence[Column | str]
@@ -13,6 +16,9 @@ Order = Sequence[Column | str]
 # Up to this rank Spark cuts each group down before the shuffle (`windowGroupLimitThreshold`).
 MAP_SIDE_RANK_LIMIT = 1000
 
+# `monotonically_increasing_id` counts a partition's rows in its lower 33 bits.
+_IDS_PER_PARTITION = 1 << 33
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
     """Keep each key's row with the lowest `order`. It is an aggregate, so copies collapse before the shuffle."""
@@ -41,16 +47,20 @@ def ordered_list(value: Column | str, position: Column | str) -> Column:
 
 
 def number_within(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Number all rows of each group from 1. The keys must not be null.
+    """Number all rows of each group from 1. The keys are plain values, null included, or structs of them.
 
     A window would sort a whole group in one task. Here a large group spans many ranges of one global
-    sort, and each range continues from the row count of the ranges before it.
+    sort, which is the only shuffle of the rows. Each range numbers its own groups, and only its first
+    one can continue from earlier ranges. One row per range is collected to settle that.
     """
-    ranges = _sorted_ranges(rows, [*keys, *order])
-    runs = ranges.groupBy("_range", *keys).agg(F.min("_offset").alias("_first"), F.count("*").alias("_size"))
-    earlier = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("_size")
-    shifts = runs.select("_range", *keys, (earlier - F.col("_first") + 1).alias("_shift"))
-    return ranges.join(shifts, ["_range", *keys]).select(*rows.columns, F.expr("_offset + _shift").alias(name))
+    ranges = _sorted_ranges(rows, [*keys, *order], _place=_place_in_run(F.struct(*keys)))
+    ends = [F.min(F.struct(*keys)), F.max(F.struct(F.struct(*keys), "_place"))]
+    carried, open_group, n_open = {}, None, 0
+    for number, first_group, (last_group, n_last) in sorted(ranges.groupBy("_range").agg(*ends).collect()):
+        carried[number] = n_open if first_group == open_group else 0
+        open_group, n_open = last_group, n_last + (n_open if last_group == open_group else 0)
+    numbers = F.col("_place") + F.when(F.expr("_place = _offset + 1"), _of_range(carried)).otherwise(0)
+    return ranges.select(*rows.columns, numbers.alias(name))
 
 
 def assign_ids(rows: DataFrame, order: Order, name: str, start: int = 0) -> tuple[DataFrame, int]:
@@ -59,13 +69,9 @@ def assign_ids(rows: DataFrame, order: Order, name: str, start: int = 0) -> tupl
     Only one count per range of the sort is collected.
     """
     ranges = _sorted_ranges(rows, order)
-    runs = sorted(ranges.groupBy("_range").agg(F.min("_offset"), F.count("*")).collect())
-    sizes = [size for _, _, size in runs]
-    shifts = [0] * (runs[-1][0] + 1 if runs else 1)
-    for (number, first_offset, _), first_id in zip(runs, accumulate(sizes, initial=start)):
-        shifts[number] = first_id - first_offset
-    ids = F.expr(f"_offset + array({', '.join(f'{shift}L' for shift in shifts)})[_range]")
-    return ranges.select(*rows.columns, ids.alias(name)), sum(sizes)
+    sizes = dict(sorted(ranges.groupBy("_range").count().collect()))
+    first_ids = dict(zip(sizes, accumulate(sizes.values(), initial=start)))
+    return ranges.select(*rows.columns, (F.col("_offset") + _of_range(first_ids)).alias(name)), sum(sizes.values())
 
 
 def first_maximum(frames: Iterable[DataFrame], column: str) -> object:
@@ -94,11 +100,39 @@ def random_share(rows: DataFrame, key: str, share: float, seed: int = 0) -> Data
     return rows if share >= 1 else rows.where(F.xxhash64(F.lit(seed), key) < int(share * 2**64) - 2**63)
 
 
-def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
-    """Sort globally, adding each row's `_range` and an `_offset` that rises by one within the range.
+def _sorted_ranges(rows: DataFrame, order: Order, **extras: Column) -> DataFrame:
+    """Sort globally, adding each row's `_range`, its `_offset` there from 0, and `extras` that depend on the order.
 
-    The checkpoint pins both, so that a retried task cannot number its rows differently.
+    The checkpoint pins them, so that a retried task cannot number its rows differently.
     """
-    ordered = rows.orderBy(*order)
-    place = {"_range": F.spark_partition_id(), "_offset": F.monotonically_increasing_id()}
-    return checkpointed(ordered.withColumns(place))
+    place = {"_range": F.spark_partition_id(), "_offset": F.monotonically_increasing_id() % _IDS_PER_PARTITION}
+    return checkpointed(rows.orderBy(*order).withColumns(place | extras))
+
+
+def _of_range(values: Mapping[int, int]) -> Column:
+    """The value of each row's `_range`. Empty ranges need none."""
+    listed = ", ".join(f"{values.get(number, 0)}L" for number in range(max(values, default=0) + 1))
+    return F.expr(f"array({listed})[_range]")
+
+
+def _place_in_run(key: Column) -> Column:
+    """Each row's place, from 1, in its partition's run of equal keys. Only the key is handed to Python."""
+
+    def places(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        open_key, n_open = None, 0
+        for keys in batches:
+            starts = run_starts(*_field_codes(keys))
+            lengths = np.diff(starts, append=len(keys))
+            starts[0] -= n_open if keys[0] == open_key else 0
+            numbers = np.arange(1, len(keys) + 1) - np.repeat(starts, lengths)
+            open_key, n_open = keys[-1], numbers[-1]
+            yield pa.array(numbers)
+
+    return F.arrow_udf(places, "bigint").asNondeterministic()(key)
+
+
+def _field_codes(values: pa.Array) -> list[pa.Array]:
+    """Columns without nulls that are all equal in two rows exactly if the values are."""
+    if not pa.types.is_struct(values.type):
+        return [values.dictionary_encode(null_encoding="encode").indices]
+    return [values.is_null(), *(codes for field in values.flatten() for codes in _field_codes(field))]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postkin.operators.groups import assign_ids, first_per_key, last_per_key, number_within, slices, top_per_group
 from postkin.operators.joins import broadcast_if_small, join_list_heads, lookup_join, pick_keys
-from tests.support import SPREAD_THIN, assert_rows, final_plan, rows_of, settings
+from tests.support import SPREAD_THIN, assert_rows, final_plan, rows_of, settings, shuffled_rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -33,6 +33,23 @@ def test_a_hot_group_is_numbered_across_several_tasks(spark, skewed):
         assert numbered.where("key = 0").select(F.spark_partition_id()).distinct().count() >= 4
 
 
+def test_numbering_shuffles_the_rows_once(spark):
+    rows = spark.range(0, 6000, numPartitions=6).selectExpr("id", "id div 3 AS key")
+    with settings(spark, SPREAD_THIN | NO_BROADCAST):
+        assert shuffled_rows(spark, lambda: number_within(rows, ["key"], ["id"], "n").collect()) < 6100
+
+
+@pytest.mark.parametrize("sizes", [[], [1], [7, 7, 14], [1, 200, 1, 1, 90, 3], [25] * 8])
+def test_numbering_restarts_with_any_part_of_the_key(spark, sizes):
+    keys = [(name, part) for name in (None, "A", "a", "😀") for part in (None, 2)]
+    expected = [(*key, place, place) for key, size in zip(keys, sizes) for place in range(1, size + 1)]
+    plain = spark.createDataFrame(expected, "name string, part int, place int, n int")
+    rows = plain.select("name", F.struct("part").alias("nested"), "place")
+    with settings(spark, SPREAD_THIN):
+        numbered = number_within(rows, ["name", "nested"], ["place"], "n")
+        assert_rows(numbered.select("name", "nested.part", "place", "n"), expected)
+
+
 @pytest.mark.parametrize("n_rows", [0, 1, 500])
 def test_ids_are_dense_and_ordered(spark, n_rows):
     with settings(spark, SPREAD_THIN):
@@ -48,6 +65,13 @@ def test_top_per_group_at_any_limit(skewed, limit):
     assert_rows(top.where("key = 0"), [(row_id, 0, rank) for rank, row_id in enumerate(hot_ids, 1)])
 
 
+@pytest.mark.parametrize("limit", [30, 1500])
+def test_nested_and_null_keys_are_ranked_at_any_limit(spark, limit):
+    rows = spark.range(40).selectExpr("id", "named_struct('id', nullif(id % 2, 0)) AS left")
+    top = top_per_group(rows, ["left.id"], ["id"], limit)
+    assert_rows(top.select("id", "rank"), [(row_id, row_id // 2 + 1) for row_id in range(40)])
+
+
 @pytest.mark.parametrize("n_slices", [1, 2, 4])
 def test_slices_hold_every_row_once_and_in_order(spark, n_slices):
     values = [None, -(2**63), *[5] * 6, 2**63 - 2, 2**63 - 1]
