@@ -20,6 +20,9 @@ def spark() -> Iterator[SparkSession]:
             "spark.ui.showConsoleProgress": "false",
             # Some tests read the metrics of their stages, and skipped stages would be forgotten first.
             "spark.ui.retainedStages": "100000",
+            "spark.ui.retainedJobs": "100000",
+            # The recovery tests lose shuffle output far more often than a cluster would.
+            "spark.stage.maxConsecutiveAttempts": "50",
             # No result may depend on the time zone or on this optional tuning.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",

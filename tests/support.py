@@ -3,6 +3,7 @@
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager, redirect_stdout
 from functools import cache
 from io import StringIO
@@ -143,7 +144,38 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     """The number of rows that an action writes to shuffles."""
     context, first_job = spark.sparkContext, jobs_started(spark)
     action()
+    stages = _stages_since(spark, first_job)
+    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+def assert_survive_lost_shuffles(
+    spark: SparkSession, jobs: Sequence[Callable[[SparkSession, str], DataFrame]], data_dir: str, n_losses: int = 12
+) -> None:
+    """The jobs give the same rows when the scheduler is told every few seconds that their executor is lost.
+
+    It then forgets all shuffle output, and has to compute it again from the inputs and the shared folder.
+    """
+    context = spark.sparkContext._jsc.sc()
+    reason = spark._jvm.org.apache.spark.scheduler.ExecutorLossReason("made up for the test")
+
+    def run(job: Callable[[SparkSession, str], DataFrame]) -> list[tuple]:
+        return rows_of(job(spark, data_dir))
+
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        undisturbed = list(pool.map(run, jobs))
+        first_job = jobs_started(spark)
+        disturbed = [pool.submit(run, job) for job in jobs]
+        for _ in range(n_losses):
+            if wait(disturbed, timeout=3).not_done:
+                context.dagScheduler().executorLost(context.env().executorId(), reason)
+    for job, expected, result in zip(jobs, undisturbed, disturbed):
+        assert same_value(result.result(), expected), job.__name__
+    stages = map(spark.sparkContext.statusTracker().getStageInfo, _stages_since(spark, first_job))
+    assert any(stage and stage.currentAttemptId for stage in stages), "no stage had to be repeated"
+
+
+def _stages_since(spark: SparkSession, first_job: int) -> set[int]:
+    context = spark.sparkContext
     context._jsc.sc().listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, range(first_job, jobs_started(spark)))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return {stage for job in jobs for stage in job.stageIds}
