@@ -10,6 +10,8 @@ MAX_SOURCES = 100_000
 
 KEY_TYPE = "struct<doc_id: bigint, text_id: bigint>"
 
+REPEATS_PER_BLOCK = 1 << 16
+
 
 def text_of(column: Column | str = "text") -> Column:
     """A text column as the operators see it: never null, and always valid UTF-8."""
@@ -55,6 +57,17 @@ def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return single.union(chosen.select("row.*"))
 
 
+def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
+    """Each row, which has a `key`, as often as its positive `count` says. `repeat` numbers them from 1.
+
+    One row may stand for a large share of a corpus, so its repeats are made in blocks that are dealt out to all cores.
+    """
+    blocks = rows.withColumn("repeat", F.expr(f"explode(sequence(1L, {count}, {REPEATS_PER_BLOCK}L))"))
+    dealt = blocks.repartition(rows.sparkSession.sparkContext.defaultParallelism, "key", "repeat")
+    last = F.least(F.col("repeat") + REPEATS_PER_BLOCK - 1, count)
+    return dealt.withColumn("repeat", F.explode(F.sequence("repeat", last)))
+
+
 def source_totals(rows: DataFrame, amount: str) -> dict[str | None, int]:
     """The sum of a column for each `source`, in the order of the names' code points, null last."""
     totals = rows.groupBy("source").agg(F.sum(amount)).limit(MAX_SOURCES + 1).collect()

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postkin.llm.buffers import is_space, text_batches, within
-from postkin.llm.corpus import KEY_TYPE, key_of, keyed_rows, one_row, sized, source_totals, text_of
+from postkin.llm.corpus import KEY_TYPE, key_of, keyed_rows, one_row, repeat_rows, sized, source_totals, text_of
 from postkin.llm.prefix_sums import with_sum_before
 from postkin.llm.staging import Scratch, staged
 
@@ -49,11 +49,12 @@ class Mixture:
         most half a document. Repeated rows are drawn one after the other, and rows without words never.
         """
         with Scratch(docs.sparkSession) as scratch:
-            measured = scratch.table(self._measured(docs))
+            # Repeats draw the same key. Their `row_no` lets them span several ranges of the sort.
+            measured = scratch.table(self._measured(docs).withColumn("row_no", F.monotonically_increasing_id()))
             keyed = measured.join(self._source_plans(measured), F.expr("source <=> planned_source")).select(
                 "*", (-F.log(self._uniform()) / F.col("quality")).alias("draw")
             )
-            summed = with_sum_before(keyed, "source_no", ["draw", "key"], F.col("size"), "before", scratch)
+            summed = with_sum_before(keyed, "source_no", ["draw", "key", "row_no"], F.col("size"), "before", scratch)
             copies = F.expr("if(size = 0, 0, epochs + int(before + size / 2 < remainder)) AS copies")
             return staged(summed.select("key", "source", "size", "source_size", "target", copies))
 
@@ -62,12 +63,13 @@ class Mixture:
         totals = [F.sum("copies").alias("copies"), F.count("*").alias("n_rows")]
         plan = staged(self.plan(docs).groupBy("key", F.xxhash64("source").alias("source_id")).agg(*totals))
         rows, on = keyed_rows(docs).selectExpr("*", "xxhash64(string(row.source)) AS source_id"), ["key", "source_id"]
-        taken = rows.join(sized(plan.where("copies > 0 AND n_rows = 1")), on).select("row", "copies")
+        single = rows.join(sized(plan.where("copies > 0 AND n_rows = 1")), on)
+        taken = single.select("row", F.explode(F.sequence(F.lit(1), "copies")))
         repeated = plan.where("copies > 0 AND n_rows > 1")
         if not repeated.isEmpty():
             merged = rows.join(sized(repeated), on).groupBy(*on, "copies").agg(one_row())
-            taken = taken.union(merged.select("row", "copies"))
-        return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+            taken = taken.union(repeat_rows(merged, "copies").select("row", "repeat"))
+        return taken.select("row.*")
 
     def targets(self, sizes: Mapping[str | None, int]) -> dict[str | None, Fraction]:
         """Each source's target. Sources are settled in the order in which they would reach their limit."""

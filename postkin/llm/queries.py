@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postkin.llm.chunk_dedup import shared_passages
-from postkin.llm.corpus import keyed_texts
+from postkin.llm.corpus import keyed_texts, repeat_rows
 from postkin.llm.exact_dedup import find_copies
 from postkin.llm.extraction import fit_extractor
 from postkin.llm.jaccard_join import ChosenPathJoin
@@ -24,6 +24,7 @@ from postkin.llm.spans import Eraser
 from postkin.llm.suffix_dedup import RepeatFinder
 from postkin.llm.tokens import TextEncoder
 from postkin.llm.url_filter import ALLOW, BLOCK, RULES, judge_urls, page_links
+from postkin.operators.joins import lookup_join
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -71,7 +72,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the copy that stays, the number of copies and its text's digest."""
     docs = read_table(spark, data_dir, "documents")
     digests = keyed_texts(docs).select("key", F.sha2("text", 256).alias("text_sha256")).distinct()
-    rows = _per_row(find_copies(docs).join(digests, "key"))
+    rows = lookup_join(_per_row(find_copies(docs)), digests, ["key"])
     return rows.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
@@ -136,6 +137,6 @@ REPORTS = (
 
 
 def _per_row(verdicts: DataFrame) -> DataFrame:
-    """Turn one row per `key` into one per row of the corpus. Of a key's repeats, at most one is kept."""
-    repeats = verdicts.select("key.doc_id", "*", F.explode(F.sequence(F.lit(1), "n_rows")).alias("repeat"))
-    return repeats.withColumn("kept", F.expr("kept AND repeat = 1"))
+    """Turn a stored row per `key` into one per row of the corpus. Of a key's repeats, at most one is kept."""
+    repeats = repeat_rows(verdicts.where("n_rows > 1"), "n_rows").withColumn("kept", F.expr("kept AND repeat = 1"))
+    return verdicts.where("n_rows = 1").unionByName(repeats.drop("repeat")).select("key.doc_id", "*")
