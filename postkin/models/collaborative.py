@@ -1,7 +1,7 @@
 """Authors to follow from likes alone: matrix factorisation for implicit feedback (Hu et al., ICDM 2008).
 
-Every like counts toward the model. Users are then ranked against the authors through a `CellIndex`, so the
-work grows with the users and not with users times authors.
+Every like counts toward the model. Users are then ranked against the authors through a `CellIndex`, of
+which they search as much as it takes to find the authors that the model prefers.
 """
 
 import numpy as np
@@ -9,11 +9,12 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postkin.operators.approximate import PROBE_WIDTH
+from postkin.operators.approximate import PROBE_WIDTH, widening_search
 from postkin.operators.cell_index import CellIndex
 from postkin.operators.groups import assign_ids, number_within, top_per_group
 from postkin.operators.joins import broadcast_up_to_limit, lookup_join
 from postkin.operators.recommend import DEFAULT_TOP_K
+from postkin.operators.search import rank_neighbours
 from postkin.operators.tiles import Measure, Picks, Tile, cosines, score_between
 from postkin.workspace import checkpointed, checkpointed_with_count
 
@@ -23,7 +24,7 @@ def collaborative_recommendations(
 ) -> DataFrame:
     """Each user's best `k` among the liked authors that they have not liked yet, or all if fewer.
 
-    Candidates are the best authors in the leaves nearest to the user's taste, and the most popular ones that
+    Candidates are the best authors that the index finds for the user's taste, and the most popular ones that
     are open to them, which guarantees a full list. The `score` is the model's predicted preference.
     """
     likes, n_pairs = checkpointed_with_count(accepted.where("user_id != author").groupBy("user_id", "author").count())
@@ -57,18 +58,22 @@ def fit_factors(ratings: DataFrame, n_factors: int, seed: int = 0) -> tuple[Data
 
 
 def _from_index(tastes: DataFrame, appeals: DataFrame, closed: DataFrame, k: int, width: int) -> DataFrame:
-    """In each leaf that a user probes: their best `k` authors, and as many more as are closed to them there."""
+    """Each user's best `k` open authors. A bucket gives off `k`, and as many more as are closed to them there."""
     index = CellIndex.build(appeals, appeals.count())
-    placed = lookup_join(closed, index.vectors.selectExpr("id AS item", "bucket"), ["item"])
-    n_closed = placed.groupBy(F.col("user").alias("id"), "bucket").agg(F.count("*").alias("n_closed"))
-    probes = checkpointed(index.nearest_leaves(tastes, width).join(n_closed, ["id", "bucket"], "left"))
 
     def best_open(tile: Tile) -> Picks:
         order = np.argsort(-tile.scores, axis=1)
         rows, places = np.nonzero(np.arange(order.shape[1]) < k + tile.sides("n_closed")[0][:, None])
         return rows, order[rows, places], tile.scores[rows, order[rows, places]]
 
-    found = score_between(probes, index.vectors, best_open, measure=Measure(cosines.score, prepare=np.asarray))
+    def search(probes: DataFrame, rows: DataFrame) -> DataFrame:
+        placed = lookup_join(closed, rows.selectExpr("id AS item", "bucket"), ["item"])
+        n_closed = placed.groupBy(F.col("user").alias("id"), "bucket").agg(F.count("*").alias("n_closed"))
+        probes = checkpointed(probes.join(n_closed, ["id", "bucket"], "left"))
+        scored = score_between(probes, rows, best_open, measure=Measure(cosines.score, prepare=np.asarray))
+        return rank_neighbours(scored.join(closed, F.expr("left.id = user AND right.id = item"), "left_anti"), k)
+
+    found = widening_search(index, tastes, k, width, search)
     return found.selectExpr("left.id AS user", "right.id AS item", "score")
 
 

@@ -3,17 +3,18 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from postkin.functions.encoders import DEFAULT_ENCODER, Encoder
-from postkin.functions.matrices import unit_rows
+from postkin.functions.matrices import SCORE_DECIMALS, unit_rows
 from postkin.operators.approximate import PROBE_WIDTH, index_for_top_k
 from postkin.operators.cell_index import CellIndex, Layout
 from postkin.operators.groups import assign_ids
 from postkin.operators.joins import broadcast_up_to_limit
 from postkin.operators.posts import embed_posts
 from postkin.operators.search import best, closeness, nearest_overall, rank_neighbours
-from postkin.operators.tiles import Measure, score_between
+from postkin.operators.tiles import Measure, Picks, Tile, every_pair, score_between, score_exhaustively
 from postkin.operators.vectors import has_usable_embedding, l2_normalize, usable_vectors, without_zero_vectors
 from postkin.schemas import DIMENSION
 from postkin.sources.folders import Folder
@@ -23,6 +24,9 @@ from postkin.workspace import checkpointed
 
 _ENTRY = "vector_id bigint, row_id bigint, tweet_id bigint, user_id string, embedding array<float>"
 
+# Angles are whole numbers of this many radians.
+_ANGLE_STEP = 1e-6
+
 
 class FlatIndex(LoadTable):
     """Unit vectors under dense ids, each with the post that it came from."""
@@ -70,7 +74,7 @@ class FlatIndex(LoadTable):
 
 @dataclass(frozen=True)
 class ApproximateIndex:
-    """A `CellIndex` of posts on disk. A search reads only the leaves that it probes."""
+    """A `CellIndex` of posts on disk. A search reads only the leaves that could hold one of its answers."""
 
     folder: Folder
 
@@ -80,24 +84,57 @@ class ApproximateIndex:
         corpus = checkpointed(without_zero_vectors(posts).selectExpr("tweet_id AS id", "embedding"))
         index, stored = index_for_top_k(corpus, k, layout), cls(folder)
         matrix_to_frame(folder.spark, index.centres, "bucket", "centre").write.parquet((folder / "centres").path)
-        index.leaves.write.parquet((folder / "leaves").path)
+        _with_radii(index).write.parquet((folder / "leaves").path)
         stored._vectors().rewrite(index.vectors)
         (folder / "settings").write_record({"k": k})
         return stored
 
     def search(self, queries: DataFrame, width: int = PROBE_WIDTH) -> DataFrame:
-        """The best posts for each `query_id` whose usable `embedding` is not zero."""
+        """The best posts for each `query_id` whose usable `embedding` is not zero.
+
+        The `width` nearest leaves give a first list. Then every leaf is searched whose centre and radius leave
+        room for a post as good as the last of that list, so no neighbour is lost.
+        """
         k = (self.folder / "settings").read_record("k bigint").k
+        leaves = (self.folder / "leaves").read_parquet("leaf bigint, embedding array<float>, bucket bigint, radius int")
         index = CellIndex(
             self._vectors().read(),
             frame_to_matrix((self.folder / "centres").read_parquet("bucket bigint, centre array<double>")),
-            (self.folder / "leaves").read_parquet("leaf bigint, embedding array<float>, bucket bigint"),
+            leaves.drop("radius"),
         )
-        wanted = without_zero_vectors(queries).selectExpr("query_id AS id", "embedding")
+        wanted = checkpointed(without_zero_vectors(queries).selectExpr("query_id AS id", "embedding"))
         probes = index.nearest_leaves(wanted, max(width, k))
         probed = self._vectors().matching(probes, ["bucket"]).drop("load")
-        found = rank_neighbours(score_between(probes, probed, best(k)), k)
+        first = rank_neighbours(score_between(probes, probed, best(k)), k)
+        reaching = checkpointed(wanted.join(first.groupBy("left.id").agg(_widest_angle().alias("radius")), "id"))
+        # A leaf that was stored without a radius may hold anything.
+        touching = score_exhaustively(reaching, leaves.fillna({"radius": int(np.pi / _ANGLE_STEP) + 1}), _touched)
+        candidates = self._vectors().matching(touching.selectExpr("right.leaf AS bucket"), ["bucket"])
+        found = nearest_overall(wanted, candidates.select("id", "embedding"), k)
         return found.selectExpr("left.id AS query_id", "rank", "right.id AS tweet_id", "score AS similarity")
 
     def _vectors(self) -> LoadTable:
         return LoadTable(self.folder / "vectors", "id bigint, embedding array<float>, bucket bigint", ["bucket"])
+
+
+def _with_radii(index: CellIndex) -> DataFrame:
+    """The leaves, each with the angle from its centre to its farthest row as `radius`."""
+    centres = index.leaves.selectExpr("leaf", "embedding", "leaf AS bucket")
+    scored = score_between(centres, index.vectors, every_pair)
+    return index.leaves.join(scored.groupBy("left.leaf").agg(_widest_angle().alias("radius")), "leaf")
+
+
+def _widest_angle() -> Column:
+    """An aggregate: the angle of the lowest `score`, raised by as much as rounding may have taken from it."""
+    lowest = F.greatest(F.min("score") - 10**-SCORE_DECIMALS, F.lit(-1.0))
+    return F.ceil(F.acos(lowest) / _ANGLE_STEP).cast("int")
+
+
+def _touched(tile: Tile) -> Picks:
+    """Select, once, each right row that is no farther from some left row than the sum of their radii."""
+    left, right = tile.sides("radius")
+    least = np.cos(np.minimum((left[:, None] + right) * _ANGLE_STEP, np.pi)) - 10**-SCORE_DECIMALS
+    touches = tile.scores >= least
+    columns = np.flatnonzero(touches.any(axis=0))
+    rows = touches.argmax(axis=0)[columns]
+    return rows, columns, tile.scores[rows, columns]

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from postkin.models import collaborative
 from postkin.models.subjects import assign_subjects, learn_subjects
 from postkin.operators import search
 from postkin.operators.approximate import PROBE_WIDTH, approximate_nearest, close_pairs, index_for_top_k
@@ -24,6 +25,13 @@ def with_copies(n_rows: int, n_subjects: int) -> np.ndarray:
     return vectors
 
 
+def with_near_copies(n_rows: int) -> np.ndarray:
+    """Clustered vectors of which a third differ from one another only slightly, but in all 384 coordinates."""
+    vectors = clustered_vectors(n_rows, 20, dimension=384)
+    vectors[::3] = vectors[0] + 0.2 * np.random.default_rng(1).standard_normal(vectors[::3].shape)
+    return vectors
+
+
 def as_lists(found):
     return found.selectExpr("left.id AS query", "rank", "right.id AS neighbour", "score")
 
@@ -69,6 +77,33 @@ def test_a_wide_enough_search_reaches_the_recall(spark, vectors, width, layout):
     assert_neighbours(as_lists(found), dict(enumerate(vectors)), dict(enumerate(vectors)), k=5, recall=0.9)
 
 
+def test_a_search_widens_when_near_copies_span_many_leaves(spark):
+    vectors = with_near_copies(1800)
+    found = approximate_nearest(vector_frame(spark, vectors), k=5, layout=Layout(leaf_rows=4))
+    assert_neighbours(as_lists(found), dict(enumerate(vectors)), dict(enumerate(vectors)), k=5, recall=0.93)
+
+
+def test_a_stored_index_loses_no_neighbour_among_near_copies(spark, folder):
+    vectors = with_near_copies(1800)
+    rows = vector_frame(spark, vectors)
+    posts = rows.where("id >= 50").withColumnRenamed("id", "tweet_id")
+    index = ApproximateIndex.build(posts, folder, layout=Layout(leaf_rows=4))
+    found = index.search(rows.where("id < 50").withColumnRenamed("id", "query_id"))
+    assert_neighbours(found, dict(enumerate(vectors[:50])), dict(enumerate(vectors[50:], 50)), k=10, recall=1)
+
+
+def test_users_get_the_best_open_authors_from_beyond_their_nearest_leaves(spark):
+    random = np.random.default_rng(0)
+    tastes, appeals = random.standard_normal((200, 16)), random.standard_normal((2000, 16))
+    preferred = np.argsort(-tastes @ appeals.T)[:, :7].tolist()
+    closed = {(user, item) for user, items in enumerate(preferred) for item in items[:2]}
+    wanted = {(user, item) for user, items in enumerate(preferred) for item in items[2:]}
+    liked = spark.createDataFrame(list(closed), "user bigint, item bigint")
+    offered = collaborative._from_index(vector_frame(spark, tastes), vector_frame(spark, appeals), liked, k=5, width=2)
+    found = set(rows_of(offered, "user", "item"))
+    assert len(found & wanted) >= 0.95 * len(wanted) and not found & closed
+
+
 def test_twice_the_posts_cost_twice_the_scores_when_a_third_are_near_copies(spark):
     costs = []
     for n_rows in (3_000, 6_000):
