@@ -2,7 +2,8 @@
 
 Whether a chunk ends after a byte depends only on the few dozen bytes before it. A passage is therefore cut
 into the same chunks wherever it stands, and an insertion disturbs only the chunks around it. Chunks are
-compared by a 64-bit digest; the first occurrence stays.
+compared by a 64-bit digest; the first occurrence stays. The chunks at a passage's two edges also hold other
+text and match nothing, so from there the passage is followed byte by byte.
 """
 
 from collections.abc import Iterable, Iterator
@@ -10,12 +11,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postkin.llm.buffers import GOLDEN, Spans, Texts, cut_up, mix, text_batches
 from postkin.llm.corpus import KEY_TYPE, keyed_texts
-from postkin.llm.spans import Eraser
+from postkin.llm.spans import Eraser, read_spans
 from postkin.llm.staging import Scratch, staged
 from postkin.operators.joins import lookup_join
 
@@ -23,9 +24,12 @@ from postkin.operators.joins import lookup_join
 GEAR = mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN).astype(np.uint16)
 GEAR_WINDOW = 16
 
-# Shorter runs of known chunks are common phrases and not copied passages. No single chunk is this long.
+# Shorter repeats are common phrases and not copied passages. No single chunk is this long.
 MIN_PASSAGE_BYTES = 128
 
+# Bytes beyond an edge that are compared in the first pass, and how many times as many in each further one.
+_FIRST_REACH, _REACH_GROWTH = 128, 256
+
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
     """`hash = (hash << 1) + GEAR[byte]` after every byte, with the rolling unrolled into four doubling steps."""
@@ -72,38 +76,118 @@ class Chunker:
                     "key": batch["key"].take(owners),
                     "start": chunks.starts - texts.bounds[owners],
                     "length": chunks.ends - chunks.starts,
+                    "n_bytes": np.diff(texts.bounds)[owners],
                     "digest": digests.view(np.int64),
                     "had_before": had_before,
                 }
             )
 
 
-def shared_passages(docs: DataFrame, chunker: Chunker = Chunker(), min_bytes: int = MIN_PASSAGE_BYTES) -> DataFrame:
+def shared_passages(
+    docs: DataFrame, chunker: Chunker = Chunker(), min_bytes: int = MIN_PASSAGE_BYTES, with_edges: bool = False
+) -> DataFrame:
     """For each `key`, the `spans` to remove: its runs of known chunks that are at least `min_bytes` long.
 
     A chunk is known if it also occurs earlier in its text, or in a document with a smaller `doc_id`. A null id
     comes last. Rows with one id are tied, and none of them takes anything from the others. `n_shared` counts
     the bytes in such runs with the first occurrences included. Texts without any, like empty ones, have no row.
+
+    `with_edges`, a run first grows at both ends for as long as it agrees with the text around the first
+    occurrence of its outermost chunk, so that `min_bytes` applies to the passage and not only to its whole chunks.
     """
-    schema = f"key {KEY_TYPE}, start bigint, length bigint, digest bigint, had_before boolean"
+    schema = f"key {KEY_TYPE}, start bigint, length bigint, n_bytes bigint, digest bigint, had_before boolean"
     with Scratch(docs.sparkSession) as scratch:
         chunks = scratch.table(keyed_texts(docs).mapInArrow(chunker, schema))
         seen = chunks.groupBy("digest").agg(F.count("*").alias("n"), F.min("key.doc_id").alias("first_id"))
         repeated = lookup_join(chunks, scratch.table(seen.where("n > 1").drop("n")), ["digest"])
         is_known = F.expr("had_before OR key.doc_id IS DISTINCT FROM first_id")
-        runs = [_runs(is_known, min_bytes).alias("spans"), _runs(F.lit(True), min_bytes).alias("shared")]
+        pieces = repeated.withColumns({"end": F.expr("start + length"), "is_known": is_known})
+        if with_edges:
+            pieces = _with_edges(keyed_texts(docs), scratch.table(pieces), scratch)
+        runs = [_runs(F.col("is_known"), min_bytes).alias("spans"), _runs(F.lit(True), min_bytes).alias("shared")]
         n_shared = "aggregate(shared, 0L, (total, run) -> total + run.end - run.start) AS n_shared"
-        return staged(repeated.groupBy("key").agg(*runs).selectExpr("key", "spans", n_shared).where("n_shared > 0"))
+        return staged(pieces.groupBy("key").agg(*runs).selectExpr("key", "spans", n_shared).where("n_shared > 0"))
 
 
 def drop_known_passages(docs: DataFrame, chunker: Chunker = Chunker(), min_bytes: int = MIN_PASSAGE_BYTES) -> DataFrame:
     """The corpus with only the first occurrence of each of its `shared_passages`. No row is dropped."""
-    return Eraser().apply(docs, shared_passages(docs, chunker, min_bytes))
+    return Eraser().apply(docs, shared_passages(docs, chunker, min_bytes, with_edges=True))
+
+
+def _with_edges(texts: DataFrame, chunks: DataFrame, scratch: Scratch) -> DataFrame:
+    """The `key`, `start`, `end` and `is_known` of repeated chunks, and of the bytes beside them that repeat too."""
+    pieces, edges = chunks.select("key", "start", "end", "is_known"), scratch.table(_edges(chunks))
+    done, reach = 0, _FIRST_REACH
+    while not edges.isEmpty():
+        limit = f"least(room, {done + reach}L)"
+        sides = {side: _beyond(side, done, limit) for side in ("own", "origin")}
+        wanted = edges.select(F.explode(F.array(*sides.values())).alias("span")).distinct()
+        named = scratch.table(wanted.select("span.*", F.xxhash64("span").alias("name")))
+        stretches, paired = scratch.table(read_spans(texts, named, scratch)), edges
+        for side, span in sides.items():
+            read = stretches.withColumnRenamed("text", f"{side}_text")
+            paired = lookup_join(paired.withColumn("name", F.xxhash64(span)), read, ["name"])
+        n_equal = F.arrow_udf(_equal_bytes, "bigint")("own_text", "origin_text", "step")
+        grown = scratch.table(paired.select(*edges.columns, (n_equal + done).alias("n")))
+        for side in sides:
+            gained = grown.where(F.col("n") > done).select(_beyond(side, done, "n").alias("span"))
+            pieces = pieces.union(gained.select("span.*", F.lit(side == "own")))
+        done, reach = done + reach, reach * _REACH_GROWTH
+        edges = grown.where(f"n = {done} AND n < room").drop("n")
+    return pieces
+
+
+def _edges(chunks: DataFrame) -> DataFrame:
+    """Both ends of each run of known chunks: its `own` place, and that place in the chunk's first occurrence.
+
+    `step` points away from the run. `room` counts the bytes up to the next run or the end of either text.
+    """
+    # Among tied rows, a chunk has its first occurrence in its own text.
+    in_own_text = "xxhash64(digest, key.text_id)"
+    firsts = chunks.where("NOT is_known").withColumn("source", F.expr(f"explode(array(digest, {in_own_text}))"))
+    origins = firsts.groupBy("source").agg(F.min(F.struct("key", "start", "end", "n_bytes")).alias("old"))
+    source = f"if(key.doc_id <=> first_id, {in_own_text}, digest) AS source"
+    known = chunks.where("is_known").selectExpr("key", "start", "end", "n_bytes", source).distinct()
+    in_text = Window.partitionBy("key").orderBy("start")
+    gaps = {
+        "before": F.col("start") - F.lag("end", 1, 0).over(in_text),
+        "after": F.coalesce(F.lead("start").over(in_text), "n_bytes") - F.col("end"),
+    }
+    outermost = lookup_join(known.withColumns(gaps).where("before > 0 OR after > 0"), origins, ["source"])
+
+    def edge(end: str, step: int, room: str) -> Column:
+        places = f"struct(key, {end} AS place) AS own, struct(old.key AS key, old.{end} AS place) AS origin"
+        return F.expr(f"struct({places}, {step} AS step, {room} AS room)")
+
+    both = F.array(edge("start", -1, "least(before, old.start)"), edge("end", 1, "least(after, old.n_bytes - old.end)"))
+    return outermost.select(F.inline(both)).where("room > 0")
+
+
+def _beyond(side: str, near: int, far: str) -> Column:
+    """The span from `near` to `far` bytes beyond an edge, on one of its sides."""
+    ends = f"{side}.place + step * {near}L, {side}.place + step * {far}"
+    return F.expr(f"struct({side}.key AS key, least({ends}) AS start, greatest({ends}) AS end)")
+
+
+def _equal_bytes(own: pa.Array, origin: pa.Array, steps: pa.Array) -> pa.Array:
+    """How far two strings of one length agree: from their start if the step is positive, else from their end."""
+    own, origin = Texts.of(own), Texts.of(origin)
+    starts, ends = own.bounds[:-1], own.bounds[1:]
+    differing = np.concatenate([[-1], np.flatnonzero(own.data != origin.data), [len(own.data)]])
+    forwards = differing[differing.searchsorted(starts)] - starts
+    backwards = ends - 1 - differing[differing.searchsorted(ends) - 1]
+    return pa.array(np.minimum(np.where(steps.to_numpy() > 0, forwards, backwards), ends - starts))
 
 
 def _runs(chosen: Column, min_bytes: int) -> Column:
-    """Aggregate a text's chosen chunks into their long runs. A run starts where no chunk ends, and vice versa."""
-    starts, ends = (F.collect_set(F.when(chosen, F.expr(edge))) for edge in ("start", "start + length"))
-    firsts, lasts = F.sort_array(F.array_except(starts, ends)), F.sort_array(F.array_except(ends, starts))
+    """Aggregate a text's chosen pieces, which may overlap, into their long runs.
+
+    With starts and ends sorted apart, a gap lies wherever a start comes after the end before it.
+    """
+    pieces = F.collect_set(F.when(chosen, F.struct("start", "end")))
+    starts, ends = F.sort_array(pieces["start"]), F.array_prepend(F.sort_array(pieces["end"]), F.lit(-1).cast("long"))
+    between = F.zip_with(ends, starts, lambda end, start: F.struct(end.alias("end"), start.alias("start")))
+    gaps = F.filter(between, lambda gap: gap["start"].isNull() | (gap["start"] > gap["end"]))
+    firsts, lasts = gaps["start"], F.filter(gaps["end"], lambda end: end >= 0)
     runs = F.zip_with(firsts, lasts, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
     return F.filter(runs, lambda run: run["end"] - run["start"] >= min_bytes)

@@ -86,7 +86,8 @@ def chunk_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that an earlier place in the corpus already has."""
     docs = read_table(spark, data_dir, "documents")
     derived = ["bigint(size(spans)) AS n_spans", "coalesce(n_shared, 0) AS n_shared", "string(kept) AS text"]
-    return Eraser().report(docs, shared_passages(docs)).selectExpr("doc_id", "n_bytes", "n_removed", *derived)
+    passages = shared_passages(docs, with_edges=True)
+    return Eraser().report(docs, passages).selectExpr("doc_id", "n_bytes", "n_removed", *derived)
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

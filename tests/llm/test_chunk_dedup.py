@@ -52,6 +52,21 @@ def test_shared_passages_go_wherever_they_stand_and_clean_documents_stay(spark):
     assert not any("\N{REPLACEMENT CHARACTER}" in text for text in cleaned.values())
 
 
+def test_a_passage_goes_to_its_last_byte_even_if_its_whole_chunks_are_few(spark):
+    candidates = (prose(40, f"short {number}").encode("ascii", "ignore").decode()[:140] for number in range(60))
+    passages = [text for text in candidates if len(text) == 140 and len(chunks_of(text)) >= 4]
+    without_cuts = ""
+    for letter in prose(100, "without cuts").encode("ascii", "ignore").decode():
+        if gear_hashes(texts_of(without_cuts + letter).data)[-1] >= 2**12:
+            without_cuts += letter
+    passages.append(without_cuts + prose(60, "with cuts"))
+    firsts = [(at, f"<{text}>", None) for at, text in enumerate(passages)]
+    later = [(100 + at, f"{at}[{text}]{at}", None) for at, text in enumerate(passages)]
+    cleaned = docs_of(drop_known_passages(corpus(spark, firsts + later)))
+    assert len(passages) > 10
+    assert sorted(cleaned) == [*firsts, *((100 + at, f"{at}[]{at}", None) for at in range(len(passages)))]
+
+
 def test_odd_rows(spark):
     cleaned = docs_of(drop_known_passages(corpus(spark, odd_docs())))
     changed = Counter(odd_docs()) - Counter(cleaned)
