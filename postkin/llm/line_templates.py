@@ -25,6 +25,8 @@ from postkin.operators.joins import lookup_join
 
 WILDCARD = "<*>"
 _TOKEN = r"[^\x20\x09-\x0D]+"
+# A word that ends a sentence and, unlike a name, has no capital letter.
+_SENTENCE_END = r"(?:^| )[^\p{Lu} ]*[.!?…。！？][\p{Pe}\p{Pf}\"']?(?: |$)"
 
 
 @dataclass(frozen=True)
@@ -64,6 +66,10 @@ class TemplateTree:
     the same position. The best supported `similarity` of a line's tokens, and at least `min_constants`, are
     constant; any other is variable if it has at most half the support of the weakest of those.
 
+    In a short line, like `Photo by Ann Lee`, `min_constants` leaves no room for that. There a position is also
+    variable if the leaf has at least `min_values` different tokens in it. Short sentences that merely open alike
+    are prose, so they are not counted or generalised in this way, nor are lines without a constant leading token.
+
     Every line of a text with `min_docs` copies recurs, so remove copies of whole documents first.
     """
 
@@ -71,6 +77,7 @@ class TemplateTree:
     leading_tokens: int = 2
     similarity: float = 0.6
     min_constants: int = 4
+    min_values: int = 10
 
     def __post_init__(self) -> None:
         if not (0 < self.similarity <= 1 and self.min_docs > 0 and self.leading_tokens >= 0):
@@ -85,7 +92,7 @@ class TemplateTree:
             in_busy_leaves = lookup_join(routed, sized(busy), ["leaf"], "semi")
             lines = scratch.table(in_busy_leaves.withColumn("digest", F.xxhash64("text")))
             distinct = scratch.table(lines.groupBy("leaf", "digest", "text").agg(F.count("*").alias("n")))
-            templates = scratch.table(self._generalise(distinct))
+            templates = scratch.table(self._generalise(distinct, scratch))
 
             named = lookup_join(lines, templates.drop("template"), ["leaf", "digest"])
             parsed = scratch.table(named.select("key", "line_no", "template_id"))
@@ -117,7 +124,7 @@ class TemplateTree:
             }
             yield pa.record_batch(routed).filter(n_tokens > 0)
 
-    def _generalise(self, lines: DataFrame) -> DataFrame:
+    def _generalise(self, lines: DataFrame, scratch: Scratch) -> DataFrame:
         """Give each distinct line, which occurs `n` times, its `template` and `template_id`."""
         split = F.regexp_extract_all(F.col("text").cast("string"), F.lit(_TOKEN), 0)
         raw = lines.select("leaf", "digest", "n", F.posexplode(split).alias("position", "token"))
@@ -136,4 +143,17 @@ class TemplateTree:
             lambda token, weakest: F.when(2 * token["support"] > weakest, token["token"]).otherwise(WILDCARD),
         )
         worded = per_line.select("leaf", "digest", F.array_join(wording, " ").alias("template"))
-        return worded.withColumn("template_id", F.xxhash64("template"))
+        return self._open_short_lines(scratch.table(worded)).withColumn("template_id", F.xxhash64("template"))
+
+    def _open_short_lines(self, lines: DataFrame) -> DataFrame:
+        """Put wildcards into each short `template` where its leaf has many values. This only ever merges templates."""
+        tokens = F.split("template", " ")
+        is_short = F.ceil(F.size(tokens) * self.similarity) < self.min_constants
+        is_anchored = F.exists(F.slice(tokens, 1, self.leading_tokens), lambda token: token != WILDCARD)
+        may_open = F.when(is_short & is_anchored, ~F.col("template").rlike(_SENTENCE_END)).otherwise(False)
+        fields = lines.where(may_open).select("leaf", F.posexplode(tokens).alias("position", "token"))
+        many = fields.distinct().groupBy("leaf", "position").count().where(F.col("count") >= self.min_values)
+        varied = many.groupBy("leaf").agg(F.collect_set("position").alias("open"))
+        opened = F.transform(tokens, lambda token, at: F.when(F.array_contains("open", at), WILDCARD).otherwise(token))
+        template = F.when(may_open, F.array_join(opened, " ")).otherwise(F.col("template"))
+        return lookup_join(lines, varied, ["leaf"], "left").select("leaf", "digest", template.alias("template"))

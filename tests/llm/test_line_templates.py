@@ -49,6 +49,24 @@ def test_variable_fields_are_generalised_and_prose_stays(spark):
     assert sorted(cleaned) == [*((number, f"{prose(60, number)}\n", None) for number in range(40)), docs[-1]]
 
 
+def test_short_bylines_are_generalised_and_short_sentences_stay(spark):
+    # The names and bylines are made up for the test.
+    docs, expected = [], []
+    for number in range(30):
+        first, last, word = words_of(prose(3, f"who {number}"))
+        body = f"{prose(60, number)}\nIt was {word}.\n{number} {number} {word}"
+        text = f"Posted by {first}\n{body}\nPhoto by A{first} B{last}.\nSent by {first} from {last}"
+        docs.append((number, text, None))
+        expected.append((number, body, None))
+    found = TemplateTree().parse(corpus(spark, docs))
+    assert rows_of(found.templates, "template", "n_docs") == [
+        ("Photo by <*> <*>", 30),
+        ("Posted by <*>", 30),
+        ("Sent by <*> from <*>", 30),
+    ]
+    assert sorted(docs_of(found.apply(corpus(spark, docs)))) == expected
+
+
 def test_odd_rows(spark):
     docs = corpus(spark, odd_docs())
     found = TemplateTree(min_docs=2).parse(docs)
