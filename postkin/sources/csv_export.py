@@ -1,17 +1,21 @@
 """CSV exports of posts: UTF-8 files with a header, RFC 4180 quoting, and LF or CRLF line ends.
 
 Spark's reader would turn a CRLF inside a field into LF. It is therefore only asked where records end, and
-their fields are split by Python's `csv` module, in Arrow batches.
+their fields are split by Python's `csv` module, in Arrow batches, after the records have been dealt out to all tasks.
 """
 
 import csv
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
+from postkin.functions.matrices import run_starts
 from postkin.sources.folders import Folder
 
 # The header of an export.
@@ -28,10 +32,10 @@ def read_export(folder: Folder, columns: Sequence[str] = EXPORT_COLUMNS) -> Data
 
     Files whose header is not `columns` are refused. Unless they have a `record_id` column, that id is
     the record's file and its place there. Every character of a field is kept. A field may hold line
-    breaks, so one file cannot be split over tasks: deliver a large export as many.
+    breaks, so one task finds and numbers all records of a file. Splitting them is spread over many.
     """
     records = _scan(folder.spark.read, folder, columns)
-    return records.drop("file") if "record_id" in columns else with_record_ids(records)
+    return records.drop("file", "place") if "record_id" in columns else with_record_ids(records)
 
 
 def stream_exports(folder: Folder, columns: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
@@ -40,8 +44,8 @@ def stream_exports(folder: Folder, columns: Sequence[str] = EXPORT_COLUMNS) -> D
 
 
 def with_record_ids(records: DataFrame) -> DataFrame:
-    """Order freshly scanned records: by their own id, if any, else by their file, which one task reads whole."""
-    record_id = "struct(record_id AS own_id, file, monotonically_increasing_id() AS place) AS record_id"
+    """Order scanned records: by their own id, if any, else by their file and their place in it."""
+    record_id = "struct(record_id AS own_id, file, place) AS record_id"
     return records.selectExpr(record_id, "user_id", "text")
 
 
@@ -60,25 +64,44 @@ def _scan(reader: DataFrameReader | DataStreamReader, folder: Folder, columns: S
     """Spark hands over the raw text of each record that does not fit the schema, which here has a single field."""
     raw = reader.schema("only_field string, record string").option("columnNameOfCorruptRecord", "record")
     records = raw.options(mode="PERMISSIVE", recursiveFileLookup=True, **_RFC_4180).csv(folder.path)
-    split = records.select("_metadata.file_path", "only_field", "record").mapInArrow(
-        partial(_split, list(columns)), "file string, record_id string, user_id string, text string"
+    numbered = records.select("_metadata.file_path", "only_field", "record").mapInArrow(
+        partial(_number, list(columns)), "file_path string, only_field string, record string, place bigint"
     )
-    return split.selectExpr("bigint(record_id) AS record_id", "file", "user_id", "text")
+    split = numbered.repartition("file_path", "place").mapInArrow(
+        partial(_split, list(columns)), "file string, place bigint, record_id string, user_id string, text string"
+    )
+    return split.selectExpr("bigint(record_id) AS record_id", "file", "place", "user_id", "text")
 
 
-def _split(columns: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Check each file's first record against the header, and take the wanted fields from the others."""
-    csv.field_size_limit(2**31 - 1)
-    schema, current_file = pa.schema(dict.fromkeys(["file", *_FIELDS], pa.string())), None
-    for batch in batches:
-        rows = []
-        for file, only_field, record in zip(*batch.to_pydict().values()):
-            fields = next(csv.reader([record.lstrip("\n")])) if record else [(only_field or "").removesuffix("\r")]
+def _number(columns: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Check each file's first record against the header, and give the others, if not empty, their `place` in it."""
+    current_file, place = None, 0
+    for batch in filter(len, batches):
+        for start, end in pairwise([*run_starts(batch["file_path"]).tolist(), len(batch)]):
+            file, only_field, record = (column[start].as_py() for column in batch.columns)
+            rows = batch[start:end]
             if file != current_file:
-                current_file = file
+                current_file, place, rows, fields = file, 0, rows[1:], _fields(only_field, record)
                 if [name.removeprefix("\ufeff").lower() for name in fields] != [name.lower() for name in columns]:
                     raise ValueError(f"CSV header does not conform: {file} has {fields} in place of {columns}")
-            elif record or only_field != "\r":
-                named = dict(zip(columns, fields))
-                rows.append({"file": file} | {name: named.get(column) or None for name, column in _FIELDS.items()})
+            has_content = pc.or_(rows["record"].is_valid(), pc.not_equal(rows["only_field"], "\r").fill_null(True))
+            rows = rows.filter(has_content)
+            yield rows.append_column("place", pa.array(np.arange(place, place + len(rows))))
+            place += len(rows)
+
+
+def _split(columns: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take the wanted fields from each record."""
+    schema = pa.schema({"file": pa.string(), "place": pa.int64()} | dict.fromkeys(_FIELDS, pa.string()))
+    for batch in batches:
+        rows = []
+        for file, only_field, record, place in zip(*batch.to_pydict().values()):
+            named = dict(zip(columns, _fields(only_field, record)))
+            wanted = {name: named.get(column) or None for name, column in _FIELDS.items()}
+            rows.append({"file": file, "place": place} | wanted)
         yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _fields(only_field: str | None, record: str | None) -> list[str]:
+    csv.field_size_limit(2**31 - 1)
+    return next(csv.reader([record.lstrip("\n")])) if record else [(only_field or "").removesuffix("\r")]

@@ -31,7 +31,7 @@ class ExportPublisher(MicroBatchJob):
         return max(super().next_free_load(), self._log.next_number(), self._topic.next_number())
 
     def process(self, batch: DataFrame, load: int) -> None:
-        self.rejects.append_if_any(incomplete_records(classify_records(batch)), load)
+        self.rejects.append_if_any(incomplete_records(classify_records(batch.drop("place"))), load)
         if not self.outbox.has_load(load):
             numbered = posts_from_records(classify_records(with_record_ids(batch)), next_post_id(self._log.latest_id()))
             self.outbox.append(numbered.selectExpr(*POST_COLUMNS, f"{load}L AS delivery"), load)

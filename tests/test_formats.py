@@ -69,6 +69,15 @@ def test_export_fields_come_back_unchanged(folder, tmp_path, quoting, line_end):
     assert [list(row) for row in read.collect()] == expected
 
 
+def test_the_records_of_one_file_are_split_in_many_tasks_and_keep_their_order(spark, folder, tmp_path):
+    records = [f'user{number},"text\r\n{number}"' for number in range(200)]
+    (tmp_path / "export.csv").write_bytes("\r\n\r\n".join([",".join(EXPORT_COLUMNS), *records]).encode())
+    with settings(spark, SPREAD_THIN):
+        read = rows_of(read_export(folder).selectExpr("record_id.place", "text", "spark_partition_id()"))
+    assert [row[:2] for row in read] == [(number, f"text\r\n{number}") for number in range(200)]
+    assert len({task for _, _, task in read}) > 1
+
+
 def test_an_export_with_another_header_is_refused(folder, tmp_path):
     (tmp_path / "export.csv").write_text("Text,Username,Reposts,Likes,Posted\nhello,ann,0,0,today\n")
     with pytest.raises(Exception, match="CSV header does not conform|FAILED_READ_FILE"):
