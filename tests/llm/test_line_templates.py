@@ -1,4 +1,5 @@
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -7,7 +8,7 @@ import pytest
 from postkin.llm.line_templates import TemplateTree
 from postkin.llm.queries import template_lines
 from tests.llm.corpora import Doc, corpus, docs_of, odd_docs, prose, sample_docs, words_of
-from tests.support import SPREAD_THIN, in_order, rows_of, sample_data, settings
+from tests.support import SPREAD_THIN, in_order, rows_of, sample_data, settings, shuffled_rows
 
 
 def plain_report(docs: list[Doc], min_docs: int) -> list[tuple]:
@@ -67,6 +68,23 @@ def test_short_bylines_are_generalised_and_short_sentences_stay(spark):
     assert sorted(docs_of(found.apply(corpus(spark, docs)))) == expected
 
 
+def test_prose_in_busy_leaves_is_shuffled_by_line_and_not_by_token(spark):
+    lines = [" ".join(["In", "the", *words_of(prose(100, number))]) for number in range(200)]
+    docs = corpus(spark, [(number, line, None) for number, line in enumerate(lines)])
+    assert shuffled_rows(spark, lambda: TemplateTree().parse(docs)) < 10 * len(lines)
+
+
+def test_templates_do_not_depend_on_which_leaves_are_split(spark):
+    # The lines are made up for the test, from so few tokens that many supports lie near the thresholds.
+    draw, tokens = random.Random(0), ["a", "<*>", "7", "é", "b", "c"]
+    lines = [" ".join(draw.choices(tokens, [12, 3, 3, 2, 1, 1], k=draw.randint(1, 9))) for _ in range(1500)]
+    docs = corpus(spark, [(number, "\n".join(lines[number::500]), None) for number in range(500)])
+    with settings(spark, SPREAD_THIN):
+        split, mixed = (TemplateTree(min_docs=3, min_values=4, leaf_bytes=size).parse(docs) for size in (0, 600))
+    assert rows_of(split.templates) == rows_of(mixed.templates) != []
+    assert rows_of(split.report(docs)) == rows_of(mixed.report(docs))
+
+
 def test_odd_rows(spark):
     docs = corpus(spark, odd_docs())
     found = TemplateTree(min_docs=2).parse(docs)
