@@ -10,7 +10,16 @@ from postkin.operators.buckets import adaptive_buckets, hash_posts
 from postkin.operators.recommend import recommend_for_post
 from postkin.operators.tiles import every_pair, score_between, score_exhaustively, score_within
 from postkin.workspace import checkpointed
-from tests.support import SPREAD_THIN, assert_rows, clustered_vectors, cosine_matrix, rows_of, settings, vector_frame
+from tests.support import (
+    SPREAD_THIN,
+    assert_rows,
+    clustered_vectors,
+    cosine_matrix,
+    rows_of,
+    settings,
+    shuffled_rows,
+    vector_frame,
+)
 
 # Eight posts in two batches, hashed by the two axes of the plane.
 POSTS = [
@@ -153,3 +162,14 @@ def test_adaptive_keys_do_not_depend_on_where_stretches_end(spark, stretch_rows)
     hashed = spark.createDataFrame(list(enumerate(signatures)), "tweet_id bigint, digits string")
     keyed = adaptive_buckets(hashed, 70, capacity=4, stretch_rows=stretch_rows)
     assert_rows(keyed.select("tweet_id", "n_bits"), enumerate(map(key_length, signatures)))
+
+
+def test_a_full_product_shuffles_each_row_once(spark):
+    rows = vector_frame(spark, clustered_vectors(5000, 3))
+    left, right = rows.where("id < 200"), rows.where("id >= 200")
+
+    def score():
+        totals = score_exhaustively(left, right, every_pair, block_rows=20).selectExpr("count(*)", "sum(right.id)")
+        assert rows_of(totals) == [(200 * 4800, 200 * sum(range(200, 5000)))]
+
+    assert shuffled_rows(spark, score) < 1.1 * 5000
