@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postkin.operators.approximate import PROBE_WIDTH, widening_search
-from postkin.operators.cell_index import CellIndex
+from postkin.operators.cell_index import CellIndex, Level
 from postkin.operators.groups import assign_ids, number_within, top_per_group
 from postkin.operators.joins import broadcast_up_to_limit, lookup_join
 from postkin.operators.recommend import DEFAULT_TOP_K
 from postkin.operators.search import rank_neighbours
-from postkin.operators.tiles import Measure, Picks, Tile, cosines, score_between
+from postkin.operators.tiles import Measure, Picks, Tile, cosines
 from postkin.workspace import checkpointed, checkpointed_with_count
 
 
@@ -58,7 +58,7 @@ def fit_factors(ratings: DataFrame, n_factors: int, seed: int = 0) -> tuple[Data
 
 
 def _from_index(tastes: DataFrame, appeals: DataFrame, closed: DataFrame, k: int, width: int) -> DataFrame:
-    """Each user's best `k` open authors. A bucket gives off `k`, and as many more as are closed to them there."""
+    """Each user's best `k` open authors. A bucket gives off `k`, and as many more as any has closed to them."""
     index = CellIndex.build(appeals, appeals.count())
 
     def best_open(tile: Tile) -> Picks:
@@ -66,11 +66,12 @@ def _from_index(tastes: DataFrame, appeals: DataFrame, closed: DataFrame, k: int
         rows, places = np.nonzero(np.arange(order.shape[1]) < k + tile.sides("n_closed")[0][:, None])
         return rows, order[rows, places], tile.scores[rows, order[rows, places]]
 
-    def search(probes: DataFrame, rows: DataFrame) -> DataFrame:
-        placed = lookup_join(closed, rows.selectExpr("id AS item", "bucket"), ["item"])
-        n_closed = placed.groupBy(F.col("user").alias("id"), "bucket").agg(F.count("*").alias("n_closed"))
-        probes = checkpointed(probes.join(n_closed, ["id", "bucket"], "left"))
-        scored = score_between(probes, rows, best_open, measure=Measure(cosines.score, prepare=np.asarray))
+    def search(probes: DataFrame, level: Level) -> DataFrame:
+        placed = lookup_join(closed, index.placed.selectExpr("id AS item", level), ["item"])
+        per_bucket = placed.groupBy(F.col("user").alias("id"), level).count()
+        n_closed = checkpointed(per_bucket.groupBy("id").agg(F.max("count").alias("n_closed")))
+        products = Measure(cosines.score, prepare=np.asarray)
+        scored = index.score(probes.join(n_closed, "id", "left"), level, best_open, products)
         return rank_neighbours(scored.join(closed, F.expr("left.id = user AND right.id = item"), "left_anti"), k)
 
     found = widening_search(index, tastes, k, width, search)

@@ -148,6 +148,15 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The bytes that an action writes to shuffles if, as with large tables, Spark broadcasts nothing unasked."""
+    context, first_job = spark.sparkContext, jobs_started(spark)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        action()
+    stages = _stages_since(spark, first_job)
+    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+
 def assert_survive_lost_shuffles(
     spark: SparkSession, jobs: Sequence[Callable[[SparkSession, str], DataFrame]], data_dir: str, n_losses: int = 12
 ) -> None:

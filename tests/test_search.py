@@ -4,7 +4,7 @@ import pytest
 from postkin.models import collaborative
 from postkin.models.subjects import assign_subjects, learn_subjects
 from postkin.operators import search
-from postkin.operators.approximate import PROBE_WIDTH, approximate_nearest, close_pairs, index_for_top_k
+from postkin.operators.approximate import PROBE_WIDTH, approximate_nearest, close_pairs, index_for_top_k, search_index
 from postkin.operators.buckets import hash_posts
 from postkin.operators.cell_index import Layout
 from postkin.operators.clustering import k_means
@@ -13,7 +13,16 @@ from postkin.operators.recommend import answer_rows, look_up_answers, recommend_
 from postkin.operators.vectors import sum_unit_vectors
 from postkin.sources.vector_indexes import ApproximateIndex
 from tests.properties import assert_neighbours
-from tests.support import SPREAD_THIN, assert_rows, clustered_vectors, cosine_matrix, rows_of, settings, vector_frame
+from tests.support import (
+    SPREAD_THIN,
+    assert_rows,
+    clustered_vectors,
+    cosine_matrix,
+    rows_of,
+    settings,
+    shuffled_bytes,
+    vector_frame,
+)
 
 MANY_CELLS, FEW_CELLS = Layout(leaf_rows=30), Layout(leaf_rows=30, max_cells=2)
 
@@ -168,3 +177,10 @@ def test_vector_sums_carry_over_from_batch_to_batch(spark):
             sum_unit_vectors(vector_frame(spark, vectors, key=keys), "key"),
             [(key, (keys == key).sum(), units[keys == key].sum(axis=0).tolist()) for key in range(30)],
         )
+
+
+def test_a_query_is_not_copied_for_each_leaf_that_it_searches(spark):
+    vectors = clustered_vectors(600, 5, dimension=384)
+    rows = vector_frame(spark, vectors)
+    index = index_for_top_k(rows, 10, Layout(leaf_rows=10))
+    assert shuffled_bytes(spark, lambda: search_index(index, rows, 10, width=30).count()) < 7 * vectors.nbytes
