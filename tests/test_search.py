@@ -184,3 +184,9 @@ def test_a_query_is_not_copied_for_each_leaf_that_it_searches(spark):
     rows = vector_frame(spark, vectors)
     index = index_for_top_k(rows, 10, Layout(leaf_rows=10))
     assert shuffled_bytes(spark, lambda: search_index(index, rows, 10, width=30).count()) < 7 * vectors.nbytes
+
+
+def test_building_an_index_shuffles_the_vectors_only_to_score_them(spark):
+    vectors = clustered_vectors(600, 5, dimension=384)
+    rows = vector_frame(spark, vectors)
+    assert shuffled_bytes(spark, lambda: index_for_top_k(rows, 5)) < 3 * vectors.nbytes
