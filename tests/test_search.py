@@ -190,3 +190,9 @@ def test_building_an_index_shuffles_the_vectors_only_to_score_them(spark):
     vectors = clustered_vectors(600, 5, dimension=384)
     rows = vector_frame(spark, vectors)
     assert shuffled_bytes(spark, lambda: index_for_top_k(rows, 5)) < 3 * vectors.nbytes
+
+
+def test_close_pairs_shuffle_nothing_per_leaf_of_a_subject(spark):
+    vectors = clustered_vectors(2000, 1, dimension=64)
+    posts = vector_frame(spark, vectors).selectExpr("id AS tweet_id", "'ann' AS user_id", "embedding")
+    assert shuffled_bytes(spark, lambda: close_pairs(posts, layout=Layout(leaf_rows=10)).count()) < 4 * vectors.nbytes
