@@ -6,9 +6,10 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from postkin.operators import pairs
+from postkin.operators.blocks import Blocks
 from postkin.operators.buckets import adaptive_buckets, hash_posts
 from postkin.operators.recommend import recommend_for_post
-from postkin.operators.tiles import every_pair, score_between, score_exhaustively, score_within
+from postkin.operators.tiles import every_pair, score_between, score_blocks, score_exhaustively, score_within
 from postkin.workspace import checkpointed
 from tests.support import (
     SPREAD_THIN,
@@ -173,3 +174,13 @@ def test_a_full_product_shuffles_each_row_once(spark):
         assert rows_of(totals) == [(200 * 4800, 200 * sum(range(200, 5000)))]
 
     assert shuffled_rows(spark, score) < 1.1 * 5000
+
+
+def test_a_floor_keeps_exactly_the_scores_that_reach_it(spark):
+    vectors = clustered_vectors(200, 2, dimension=384, spread=0.01)
+    scores = cosine_matrix(vectors, vectors)
+    floors = np.sort(scores).diagonal()
+    left = vector_frame(spark, vectors, floor=[None, *floors[1:]])
+    found = score_blocks(Blocks.of(left, ["id"]), Blocks.of(left.drop("floor"), ["id"]), every_pair)
+    expected = [(a, b, scores[a, b]) for a, b in np.argwhere(scores >= floors[:, None])]
+    assert_rows(found.select("left.id", "right.id", "score"), expected)
