@@ -196,3 +196,15 @@ def test_close_pairs_shuffle_nothing_per_leaf_of_a_subject(spark):
     vectors = clustered_vectors(2000, 1, dimension=64)
     posts = vector_frame(spark, vectors).selectExpr("id AS tweet_id", "'ann' AS user_id", "embedding")
     assert shuffled_bytes(spark, lambda: close_pairs(posts, layout=Layout(leaf_rows=10)).count()) < 4 * vectors.nbytes
+
+
+def test_a_widened_search_of_profiles_does_not_copy_them_for_each_cell(spark):
+    vectors = clustered_vectors(900, 1, dimension=384, spread=100)
+    profiles = vector_frame(spark, vectors).selectExpr("string(id) AS id", "CAST(embedding AS array<double>) embedding")
+    named = {str(number): vector for number, vector in enumerate(vectors)}
+
+    def search_all():
+        found = approximate_nearest(profiles, k=5, layout=Layout(leaf_rows=4))
+        assert_neighbours(as_lists(found), named, named, k=5, recall=0.95)
+
+    assert shuffled_bytes(spark, search_all) < 20 * vectors.nbytes
