@@ -14,8 +14,8 @@ from postkin.operators.cell_index import CellIndex, Level
 from postkin.operators.groups import assign_ids, number_within, top_per_group
 from postkin.operators.joins import broadcast_up_to_limit, lookup_join
 from postkin.operators.recommend import DEFAULT_TOP_K
-from postkin.operators.search import rank_neighbours
-from postkin.operators.tiles import Measure, Picks, Tile, cosines
+from postkin.operators.search import best, rank_neighbours
+from postkin.operators.tiles import Measure, cosines
 from postkin.workspace import checkpointed, checkpointed_with_count
 
 
@@ -58,23 +58,14 @@ def fit_factors(ratings: DataFrame, n_factors: int, seed: int = 0) -> tuple[Data
 
 
 def _from_index(tastes: DataFrame, appeals: DataFrame, closed: DataFrame, k: int, width: int) -> DataFrame:
-    """Each user's best `k` open authors. A bucket gives off `k`, and as many more as any has closed to them."""
-    index = CellIndex.build(appeals, appeals.count())
-
-    def best_open(tile: Tile) -> Picks:
-        order = np.argsort(-tile.scores, axis=1)
-        rows, places = np.nonzero(np.arange(order.shape[1]) < k + tile.sides("n_closed")[0][:, None])
-        return rows, order[rows, places], tile.scores[rows, order[rows, places]]
+    """Each user's best `k` open authors. Closed ones drop out where they are scored, so a task gives off only `k`."""
+    index, products = CellIndex.build(appeals, appeals.count()), Measure(cosines.score, prepare=np.asarray)
+    barred = closed.groupBy(F.col("user").alias("id")).agg(F.collect_list("item").alias("barred"))
 
     def search(probes: DataFrame, level: Level) -> DataFrame:
-        placed = lookup_join(closed, index.placed.selectExpr("id AS item", level), ["item"])
-        per_bucket = placed.groupBy(F.col("user").alias("id"), level).count()
-        n_closed = checkpointed(per_bucket.groupBy("id").agg(F.max("count").alias("n_closed")))
-        products = Measure(cosines.score, prepare=np.asarray)
-        scored = index.score(probes.join(n_closed, "id", "left"), level, best_open, products)
-        return rank_neighbours(scored.join(closed, F.expr("left.id = user AND right.id = item"), "left_anti"), k)
+        return rank_neighbours(index.score(probes, level, best(k), products, keep=k), k)
 
-    found = widening_search(index, tastes, k, width, search)
+    found = widening_search(index, checkpointed(tastes.join(barred, "id", "left")), k, width, search)
     return found.selectExpr("left.id AS user", "right.id AS item", "score")
 
 

@@ -21,6 +21,7 @@ from tests.support import (
     rows_of,
     settings,
     shuffled_bytes,
+    shuffled_rows,
     vector_frame,
 )
 
@@ -208,3 +209,15 @@ def test_a_widened_search_of_profiles_does_not_copy_them_for_each_cell(spark):
         assert_neighbours(as_lists(found), named, named, k=5, recall=0.95)
 
     assert shuffled_bytes(spark, search_all) < 20 * vectors.nbytes
+
+
+def test_scores_of_closed_authors_are_not_shuffled(spark):
+    random = np.random.default_rng(0)
+    tastes, appeals = (vector_frame(spark, random.standard_normal((n_rows, 16))) for n_rows in (100, 600))
+    closed = spark.range(100 * 500).selectExpr("id div 500 AS user", "id % 500 AS item")
+
+    def offer():
+        items = rows_of(collaborative._from_index(tastes, appeals, closed, k=5, width=2), "item")
+        assert len(items) == 100 * 5 and min(items) >= (500,)
+
+    assert shuffled_rows(spark, offer) < 100 * 500 / 2
