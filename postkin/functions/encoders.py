@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
-from postkin.functions.matrices import to_vectors, unit_rows
+from postkin.functions.matrices import in_slices, to_vectors, unit_rows
 from postkin.schemas import DIMENSION
 
 Encode = Callable[[pa.Array], np.ndarray]
@@ -88,7 +88,7 @@ def embed(text: Column | str, encoder: Encoder = DEFAULT_ENCODER) -> Column:
     @F.arrow_udf(ArrayType(FloatType()))
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = encoder.load()
-        for texts in batches:
+        for texts in in_slices(batches):
             matrix = np.asarray(encode(texts), dtype=np.float32)
             if matrix.shape != (len(texts), encoder.dimension) or not np.isfinite(matrix).all():
                 raise ValueError(f"{encoder} must give {encoder.dimension} finite numbers for each text")

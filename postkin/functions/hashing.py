@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from postkin.functions.matrices import to_matrix
+from postkin.functions.matrices import in_slices, to_matrix
 from postkin.schemas import DIMENSION, KEY_BITS
 
 KEY_SEPARATOR = "_"
@@ -29,7 +29,8 @@ def signature(vector: Column | str, planes: np.ndarray) -> Column:
 
     @F.arrow_udf(StringType())
     def plane_sides(vectors: pa.Array) -> pa.Array:
-        products = to_matrix(vectors) @ planes.T
+        parts = in_slices([to_matrix(vectors, None)])
+        products = np.concatenate([part.astype(np.float64) @ planes.T for part in parts])
         if not np.isfinite(products).all():
             raise ValueError("unusable vectors: some coordinates are not finite")
         digits = (products > 0).astype(np.uint8) + ord("0")
