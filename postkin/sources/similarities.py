@@ -1,12 +1,21 @@
 """The similarity table, as a folder or as a table of the SQL catalog."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from postkin.operators.edges import FINITE_SCORE, compact_pairs, discarded_pairs
 from postkin.schemas import PAIR, PAIR_COLUMNS
 from postkin.sources.folders import Folder, no_rows
 from postkin.sources.tables import LoadTable
 
+# Rounded scores have at most two million values, so a dictionary of them all stores each in under three bytes.
+# Parquet keeps a dictionary only if it pays off within the first page, which must therefore be long.
+_PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.dictionary.page.size": 16 << 20,
+    "parquet.page.size": 8 << 20,
+    "parquet.page.row.count.limit": 1 << 20,
+}
+
 
 class SimilarityTable(LoadTable):
     """Pairs carry the `batch_id` that added them or, once compacted, the `n_rows` that they replace."""
@@ -24,6 +33,9 @@ class SimilarityTable(LoadTable):
         """What the latest compaction set aside, with the `reason`."""
         return (self._version() / "discarded").read_parquet(f"{PAIR}, reason string")
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return super()._writer(rows).options(**_PARQUET_OPTIONS)
+
 
 def read_similarities(folder: Folder) -> DataFrame:
     """The pairs of a `SimilarityTable` or of plain Parquet files; none if there is no such table."""

@@ -10,6 +10,7 @@ from postkin.operators.blocks import Blocks
 from postkin.operators.buckets import adaptive_buckets, hash_posts
 from postkin.operators.recommend import recommend_for_post
 from postkin.operators.tiles import every_pair, score_between, score_blocks, score_exhaustively, score_within
+from postkin.sources.similarities import SimilarityTable
 from postkin.workspace import checkpointed
 from tests.support import (
     SPREAD_THIN,
@@ -184,3 +185,11 @@ def test_a_floor_keeps_exactly_the_scores_that_reach_it(spark):
     found = score_blocks(Blocks.of(left, ["id"]), Blocks.of(left.drop("floor"), ["id"]), every_pair)
     expected = [(a, b, scores[a, b]) for a, b in np.argwhere(scores >= floors[:, None])]
     assert_rows(found.select("left.id", "right.id", "score"), expected)
+
+
+def test_a_stored_score_takes_under_four_bytes(spark, folder, tmp_path):
+    scores = spark.range(0, 1_200_000, 1, 1).selectExpr("pmod(xxhash64(id), 200000) / 1e6 AS similarity")
+    table = SimilarityTable(folder)
+    table.append(scores)
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 4 * 1_200_000
+    assert table.read().agg(F.sum(F.hash("similarity"))).first() == scores.agg(F.sum(F.hash("similarity"))).first()
