@@ -27,6 +27,9 @@ DEFAULT_TOP_K = 5
 DEEP_TOP_K = (MAP_SIDE_RANK_LIMIT - 2) // 3
 _DEPTH_CLASSES = (64, DEEP_TOP_K)
 
+# A seed with more edges than this is not left to one task.
+_CROWDED_EDGES = 10_000
+
 
 def shortlist(edges: DataFrame, k: int, *, own_k: str | None = None, with_via: bool = False) -> DataFrame:
     """Per seed, the few offers from which every user's best `k` authors follow.
@@ -57,6 +60,22 @@ def serving_table(edges: DataFrame, k: int = DEFAULT_TOP_K, with_via: bool = Fal
     return rows.groupBy("seed_tweet_id").agg(ordered_list(offer, "position").alias("offers"))
 
 
+def merge_edges(serving: DataFrame, edges: DataFrame, k: int, crowded_edges: int = _CROWDED_EDGES) -> DataFrame:
+    """A `serving_table` with further edges, which are read several times.
+
+    The edges of crowded seeds are first cut down by many tasks. Every seed then has few, so one shuffle by seed
+    serves all steps of its shortlist.
+    """
+    standing = serving.selectExpr("seed_tweet_id", "inline(offers)").withColumnRenamed("score", "similarity")
+    edges, seed = edges.select(standing.columns), ["seed_tweet_id"]
+    crowded = broadcast_if_small(edges.groupBy(seed).count().where(F.col("count") > crowded_edges).select(seed))
+    few = lookup_join(edges, crowded, seed, "left_anti").unionByName(standing)
+    if not crowded.isEmpty():
+        cut_down = shortlist(lookup_join(edges, crowded, seed, "left_semi"), k).withColumnRenamed("score", "similarity")
+        few = few.unionByName(cut_down.select(standing.columns))
+    return serving_table(few.repartition(*seed), k)
+
+
 def look_up_answers(asks: DataFrame, serving: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
     """Add to each `user_id` and `seed_tweet_id` its `answer`: the best offers of up to `k` authors, in order."""
     if k < 0:

@@ -7,7 +7,7 @@ from postkin.operators.edges import orient_pairs
 from postkin.operators.groups import last_per_key, ordered_list, top_per_group
 from postkin.operators.joins import lookup_join, with_keys_in
 from postkin.operators.likes import first_likes
-from postkin.operators.recommend import DEFAULT_TOP_K, answer_rows, look_up_answers, serving_table
+from postkin.operators.recommend import DEFAULT_TOP_K, answer_rows, look_up_answers, merge_edges, serving_table
 from postkin.schemas import LIKE
 from postkin.sources.folders import Folder, output_folder
 from postkin.sources.tables import KeyedTable, LoadTable
@@ -99,9 +99,9 @@ class LiveRecommender(MicroBatchJob):
     def _changed_shortlists(self, batch: DataFrame) -> DataFrame:
         edges = orient_pairs(batch).drop("other_tweet_id")
         stored = checkpointed(self.shortlists.lookup(edges))
-        standing = stored.selectExpr("seed_tweet_id", "inline(offers)").withColumnRenamed("score", "similarity")
-        merged = serving_table(edges.unionByName(standing), self._k)
-        return checkpointed(merged.join(stored, stored.columns, "left_anti"))
+        before = stored.withColumnRenamed("offers", "before")
+        merged = merge_edges(stored, edges, self._k).join(before, "seed_tweet_id", "left")
+        return checkpointed(merged.where("offers IS DISTINCT FROM before").drop("before"))
 
     def _answers(self, moved: DataFrame, shortlists: DataFrame) -> DataFrame:
         """New lists for the users whose seed has `moved`, and for those whose seed has one of the new shortlists."""
