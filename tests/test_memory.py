@@ -1,8 +1,12 @@
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from postkin.functions.encoders import embed
-from postkin.functions.matrices import SLICE_ROWS
+from postkin.functions.matrices import SLICE_ROWS, to_vectors
+from postkin.operators.vectors import _sum_runs
 
 
 def test_an_encoder_gets_a_large_batch_in_slices(spark):
@@ -14,3 +18,15 @@ def test_an_encoder_gets_a_large_batch_in_slices(spark):
 
     rows = spark.range(0, 5000, 1, 1).withColumn("vector", embed(F.col("id").cast("string"), Echo()))
     assert rows.where(f"vector[0] = id AND vector[1] <= {SLICE_ROWS}").count() == 5000
+
+
+def test_summing_a_batch_of_vectors_needs_less_memory_than_the_batch():
+    vectors = np.ones((10_000, 384), np.float32)
+    batch = pa.record_batch({"leaf": np.arange(10_000) // 64, "n": np.ones(10_000, int), "total": to_vectors(vectors)})
+    tracemalloc.start()
+    try:
+        n_summed = sum(sums["n"].to_numpy().sum() for sums in _sum_runs([batch], "leaf", scale=True))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_summed == 10_000 and peak < vectors.nbytes
