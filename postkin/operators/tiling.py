@@ -36,7 +36,8 @@ def shuffle_to_tiles(rows: DataFrame, payload: list[str], block_rows: int, left_
     """Repeat each row once per tile that needs it, sorted within tasks by `bucket`, `_tile` and `_side`.
 
     A bucket's left blocks are numbered first, then its right blocks. Its tiles are numbered without gaps
-    and dealt out in turn, which loads the tasks more evenly than hashing them would.
+    and dealt out in turn, which loads the tasks more evenly than hashing them would. A block is in the order
+    of its first payload column, so pairs with the lower id first come in long runs, which compress well.
     """
     load = _measure(rows, block_rows, left_with_left)
     spread = f"xxhash64({', '.join(payload)})"
@@ -59,7 +60,7 @@ def shuffle_to_tiles(rows: DataFrame, payload: list[str], block_rows: int, left_
         )
     )
     task = F.expr(f"int(pmod(hash(bucket) + _tile, {load.n_tasks}))")
-    return tiled.repartitionById(load.n_tasks, task).sortWithinPartitions("bucket", "_tile", "_side")
+    return tiled.repartitionById(load.n_tasks, task).sortWithinPartitions("bucket", "_tile", "_side", payload[0])
 
 
 def _measure(rows: DataFrame, block_rows: int, left_with_left: bool) -> _Workload:

@@ -193,3 +193,10 @@ def test_a_stored_score_takes_under_four_bytes(spark, folder, tmp_path):
     table.append(scores)
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 4 * 1_200_000
     assert table.read().agg(F.sum(F.hash("similarity"))).first() == scores.agg(F.sum(F.hash("similarity"))).first()
+
+
+def test_the_pairs_of_a_block_come_in_the_order_of_their_ids(spark):
+    rows = vector_frame(spark, clustered_vectors(60, 1))
+    posts = rows.selectExpr("id AS tweet_id", "'ann' AS user_id", "embedding", "'1' AS hash_key", "0L AS batch_id")
+    ids = pairs.incremental_pairs(posts.limit(0), posts).select("tweet_id_1", "tweet_id_2").collect()
+    assert list(map(tuple, ids)) == list(combinations(range(60), 2))
