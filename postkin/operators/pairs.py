@@ -14,15 +14,18 @@ from postkin.functions.hashing import signature, table_codes
 from postkin.functions.vectors import cosine
 from postkin.operators.buckets import touched_history
 from postkin.operators.edges import FINITE_SCORE
+from postkin.operators.grids import grid_schema, unpack_grids
 from postkin.operators.joins import lookup_join
 from postkin.operators.tiles import (
     BLOCK_ROWS,
+    GRID_BLOCK_ROWS,
     Picks,
     Tile,
     at_least,
     every_pair,
     score_between,
     score_exhaustively,
+    score_in_grids,
     score_within,
 )
 from postkin.schemas import KEY_BITS
@@ -30,6 +33,10 @@ from postkin.workspace import checkpointed
 
 Scope = Literal["bucket", "touched"]
 
+PAIR_GRID = grid_schema("struct<tweet_id bigint, user_id string, batch_id bigint, is_new boolean>")
+
+_LATER_BATCH = "greatest(left.batch_id, right.batch_id) AS batch_id"
+
 
 def as_pairs(scored: DataFrame, *extras: str) -> DataFrame:
     """Turn scored `left` and `right` posts into pair rows; `extras` are SQL expressions over both."""
@@ -43,6 +50,11 @@ def as_pairs(scored: DataFrame, *extras: str) -> DataFrame:
     )
 
 
+def unpack_pairs(grids: DataFrame, *kept: str) -> DataFrame:
+    """Turn packed `incremental_pairs` into pair rows, each with the `kept` columns of its grid."""
+    return as_pairs(unpack_grids(grids, *kept), _LATER_BATCH, "if(right.is_new, 'batch', 'history') AS origin", *kept)
+
+
 def batch_pairs(posts: DataFrame, min_similarity: float | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Score every two posts that share a bucket. A `min_similarity` saves storage, not work."""
     select = every_pair if min_similarity is None else at_least(min_similarity)
@@ -65,22 +77,23 @@ def history_pairs_touched(history: DataFrame, batch: DataFrame, block_rows: int
 
 
 def incremental_pairs(
-    history: DataFrame, batch: DataFrame, scope: Scope = "bucket", block_rows: int = BLOCK_ROWS
+    history: DataFrame, batch: DataFrame, scope: Scope = "bucket", block_rows: int | None = None, packed: bool = False
 ) -> DataFrame:
     """The pairs that a batch adds, under the later `batch_id` of their two posts.
 
     Their `origin` is 'batch' if both posts are new, else 'history'. With the scope 'bucket', any division
     into batches adds up to `batch_pairs` of all posts; 'touched' pairs as `history_pairs_touched` does.
+
+    `packed` leaves the pairs of the scope 'bucket' in grids, which a `SimilarityTable` stores far faster than rows.
     """
-    batch_id = "greatest(left.batch_id, right.batch_id) AS batch_id"
     new, old = _in_buckets(batch, "batch_id", "true AS is_new"), _in_buckets(history, "batch_id", "false AS is_new")
     if scope == "bucket":
-        scored = score_within(new, every_pair, also_with=old, block_rows=block_rows)
-        return as_pairs(scored, batch_id, "if(right.is_new, 'batch', 'history') AS origin")
+        grids = score_in_grids(new, also_with=old, block_rows=block_rows or GRID_BLOCK_ROWS)
+        return grids if packed else unpack_pairs(grids)
     if scope == "touched":
-        among_new = as_pairs(score_within(new, every_pair, block_rows=block_rows), batch_id, "'batch' AS origin")
-        with_old = as_pairs(_score_widely(history, batch, "batch_id", block_rows), batch_id, "'history' AS origin")
-        return among_new.unionByName(with_old)
+        among_new = unpack_pairs(score_in_grids(new, block_rows=block_rows or BLOCK_ROWS))
+        with_old = _score_widely(history, batch, "batch_id", block_rows or BLOCK_ROWS)
+        return among_new.unionByName(as_pairs(with_old, _LATER_BATCH, "'history' AS origin"))
     raise ValueError(f"scope must be 'bucket' or 'touched', not {scope!r}")
 
 

@@ -24,10 +24,13 @@ from pyspark.sql.types import DoubleType, StructType
 
 from postkin.functions.matrices import SCORE_DECIMALS, rounded, run_starts, squared_norms, to_matrix, unit_rows
 from postkin.operators.blocks import Blocks, dealt, unpacked
+from postkin.operators.grids import GRID_SIDE, Grid, grid_schema, pack_grids
 from postkin.operators.tiling import BOTH_SIDES, RIGHT_SIDE, shuffle_to_tiles
 
 # A full tile has 1024 x 1024 scores (8 MB) and costs about as much to score as to shuffle.
 BLOCK_ROWS = 1024
+# A score in a grid costs so little that the copies of the vectors would outweigh those of a smaller tile.
+GRID_BLOCK_ROWS = 4096
 
 _OUTPUT_ROWS = 65_536
 # A larger tile is scored in strips of left rows.
@@ -87,6 +90,19 @@ def score_within(
     return _score_buckets(rows, also_with, select, cosines, block_rows, left_with_left=True)
 
 
+def score_in_grids(
+    rows: DataFrame, *, also_with: DataFrame | None = None, block_rows: int = GRID_BLOCK_ROWS
+) -> DataFrame:
+    """`score_within` for `every_pair`, with the result packed for `unpack_grids`."""
+    tiled, payload = _in_tiles(rows, also_with, block_rows, left_with_left=True)
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks_of_whole_tiles(batches):
+            yield from pack_grids(_cosine_grids(chunk), chunk.select(payload.names))
+
+    return tiled.mapInArrow(score, grid_schema(payload.simpleString()))
+
+
 def score_between(
     left: DataFrame, right: DataFrame, select: Selector, *, measure: Measure = cosines, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
@@ -182,20 +198,27 @@ def _result_schema(left: StructType, right: StructType | None = None) -> StructT
 def _score_buckets(
     left: DataFrame, right: DataFrame | None, select: Selector, measure: Measure, block_rows: int, left_with_left: bool
 ) -> DataFrame:
-    rows = left.withColumn("_is_left", F.lit(True))
-    if right is not None:
-        rows = rows.unionByName(right.withColumn("_is_left", F.lit(False)), allowMissingColumns=True)
-    payload = rows.drop("bucket", "embedding", "_is_left").schema
+    tiled, payload = _in_tiles(left, right, block_rows, left_with_left)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks_of_whole_tiles(batches):
             records = chunk.select(payload.names)
             yield from _as_batches(_score_tiles(chunk, chunk, _tile_rows(chunk), select, measure), records, records)
 
-    tiled = shuffle_to_tiles(rows, payload.names, block_rows, left_with_left)
     return tiled.mapInArrow(score, _result_schema(payload))
 
 
+def _in_tiles(
+    left: DataFrame, right: DataFrame | None, block_rows: int, left_with_left: bool
+) -> tuple[DataFrame, StructType]:
+    """The rows of both sides, shuffled to their tiles, and the schema of their payload."""
+    rows = left.withColumn("_is_left", F.lit(True))
+    if right is not None:
+        rows = rows.unionByName(right.withColumn("_is_left", F.lit(False)), allowMissingColumns=True)
+    payload = rows.drop("bucket", "embedding", "_is_left").schema
+    return shuffle_to_tiles(rows, payload.names, block_rows, left_with_left), payload
+
+
 def _chunks_of_whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Regroup sorted batches so that no tile is cut in two."""
     held = []
@@ -220,6 +243,20 @@ def _tile_rows(chunk: pa.RecordBatch) -> Iterator[tuple[np.ndarray, slice]]:
             yield np.arange(start, middle), slice(middle, end)
 
 
+def _cosine_grids(chunk: pa.RecordBatch) -> Iterator[Grid]:
+    """All pairs of a chunk's tiles. A strip of left rows is scored only with the right rows that follow its first."""
+    vectors = to_matrix(chunk["embedding"], None)
+    for rows, partners in _tile_rows(chunk):
+        others = unit_rows(vectors[partners].astype(np.float64))
+        for start in range(0, len(rows), GRID_SIDE):
+            strip = rows[start : start + GRID_SIDE]
+            first = max(partners.start, strip[0] + 1)
+            columns = np.arange(first, partners.stop)
+            scores = unit_rows(vectors[strip].astype(np.float64)) @ others[first - partners.start :].T
+            for at in range(0, len(columns), GRID_SIDE):
+                yield strip, columns[at : at + GRID_SIDE], scores[:, at : at + GRID_SIDE]
+
+
 def _score_tiles(
     left: pa.RecordBatch,
     right: pa.RecordBatch,

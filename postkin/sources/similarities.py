@@ -1,8 +1,10 @@
 """The similarity table, as a folder or as a table of the SQL catalog."""
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from postkin.operators.edges import FINITE_SCORE, compact_pairs, discarded_pairs
+from postkin.operators.pairs import PAIR_GRID, unpack_pairs
 from postkin.schemas import PAIR, PAIR_COLUMNS
 from postkin.sources.folders import Folder, no_rows
 from postkin.sources.tables import LoadTable
@@ -15,14 +17,30 @@ _PARQUET_OPTIONS = {
     "parquet.page.size": 8 << 20,
     "parquet.page.row.count.limit": 1 << 20,
 }
+# Spark decodes thousands of rows of a row group at once, however long their arrays are and however well they compress.
+_GRID_OPTIONS = {
+    "compression": "zstd",
+    "parquet.block.row.count.limit": 128,
+    "parquet.enable.dictionary#scores.list.element": False,
+}
 
 
 class SimilarityTable(LoadTable):
-    """Pairs carry the `batch_id` that added them or, once compacted, the `n_rows` that they replace."""
+    """Pairs carry the `batch_id` that added them or, once compacted, the `n_rows` that they replace.
+
+    A load holds pair rows or, as `PAIR_GRID`, many pairs to a row. Either kind is read as one row per pair.
+    """
 
     def __init__(self, folder: Folder):
         super().__init__(folder, f"{PAIR}, batch_id bigint, origin string, n_rows bigint")
 
+    def read(self, before: int | None = None) -> DataFrame:
+        stored = self._rows().read_parquet(f"{self.schema}, {PAIR_GRID}, load bigint")
+        if before is not None:
+            stored = stored.where(F.col("load") < before)
+        single = stored.where("width IS NULL").drop("lefts", "rights", "width", "scores")
+        return single.unionByName(unpack_pairs(stored, "load"), allowMissingColumns=True)
+
     def compact(self, source: DataFrame | None = None) -> None:
         """Write a new version with one row per pair of this table, or of `source`. Other rows are kept beside it."""
         pairs = self.read() if source is None else source
@@ -34,7 +52,7 @@ class SimilarityTable(LoadTable):
         return (self._version() / "discarded").read_parquet(f"{PAIR}, reason string")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return super()._writer(rows).options(**_PARQUET_OPTIONS)
+        return super()._writer(rows).options(**(_GRID_OPTIONS if "scores" in rows.columns else _PARQUET_OPTIONS))
 
 
 def read_similarities(folder: Folder) -> DataFrame:

@@ -50,7 +50,8 @@ class SimilarityStore:
 
     def write_pairs(self, batch: DataFrame, prefixes: list[str], load: int) -> None:
         if not self.pairs.has_load(load):
-            self.pairs.append(incremental_pairs(self.buckets.history_for(prefixes, load), batch, self.scope), load)
+            history = self.buckets.history_for(prefixes, load)
+            self.pairs.append(incremental_pairs(history, batch, self.scope, packed=True), load)
         if self.sql_table:
             append_to_sql_table(self.pairs.read().where(F.col("load") == load), self.sql_table)
 

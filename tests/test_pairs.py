@@ -1,6 +1,7 @@
 from itertools import combinations, product
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from postkin.operators.buckets import adaptive_buckets, hash_posts
 from postkin.operators.recommend import recommend_for_post
 from postkin.operators.tiles import every_pair, score_between, score_blocks, score_exhaustively, score_within
 from postkin.sources.similarities import SimilarityTable
+from postkin.sources.similarity_store import SimilarityStore
 from postkin.workspace import checkpointed
 from tests.support import (
     SPREAD_THIN,
@@ -200,3 +202,66 @@ def test_the_pairs_of_a_block_come_in_the_order_of_their_ids(spark):
     posts = rows.selectExpr("id AS tweet_id", "'ann' AS user_id", "embedding", "'1' AS hash_key", "0L AS batch_id")
     ids = pairs.incremental_pairs(posts.limit(0), posts).select("tweet_id_1", "tweet_id_2").collect()
     assert list(map(tuple, ids)) == list(combinations(range(60), 2))
+
+
+def made_up_posts(spark, vectors, **columns):
+    rows = vector_frame(spark, vectors, **columns)
+    return rows.selectExpr("id AS tweet_id", "if(id = 3, NULL, 'user' || id % 7) AS user_id", "embedding", *columns)
+
+
+def stored_row_groups(tmp_path):
+    """The number of values in each row group of a store's similarity table."""
+    files = map(pq.read_metadata, (tmp_path / "similarities").rglob("*.parquet"))
+    groups = [group for file in files for group in file.to_dict()["row_groups"]]
+    return [sum(column["num_values"] for column in group["columns"]) for group in groups]
+
+
+@pytest.mark.parametrize("block_rows", [5, 140, None])
+def test_grids_hold_each_pair_once_however_buckets_are_cut(spark, block_rows):
+    vectors, keys = clustered_vectors(430, 3), ["1"] * 400 + [f"0{n // 3}" for n in range(29)] + ["alone"]
+    vectors[7] = 0
+    scores, batch_ids = cosine_matrix(vectors, vectors), [n % 3 for n in range(430)]
+    users = [None if n == 3 else f"user{n % 7}" for n in range(430)]
+    posts = made_up_posts(spark, vectors, hash_key=keys, batch_id=batch_ids)
+
+    def pair(a, b):
+        earlier, later = sorted([batch_ids[a], batch_ids[b]])
+        return a, users[a], b, users[b], scores[a, b], later, "batch" if earlier else "history"
+
+    with settings(spark, SPREAD_THIN):
+        assert_rows(
+            pairs.incremental_pairs(posts.where("batch_id = 0"), posts.where("batch_id > 0"), block_rows=block_rows),
+            [pair(a, b) for a, b in combinations(range(430), 2) if keys[a] == keys[b] and batch_ids[a] + batch_ids[b]],
+        )
+
+
+def test_the_store_writes_little_more_than_one_value_per_pair(spark, folder, tmp_path):
+    posts = made_up_posts(spark, np.abs(clustered_vectors(1000, 3)), batch_id=np.arange(1000) % 2)
+    store = SimilarityStore(folder, np.ones((1, 24)))
+    for load in range(2):
+        store.add(posts.where(f"batch_id = {load}"), load)
+    expected = pairs.batch_pairs(store.buckets.read())
+    stored = store.pairs.read().select(expected.columns)
+    assert stored.count() == 499_500 and expected.exceptAll(stored).isEmpty()
+    assert sum(stored_row_groups(tmp_path)) < 1.5 * 499_500
+
+
+def test_row_groups_stay_small_when_all_posts_are_copies(spark, folder, tmp_path):
+    posts = made_up_posts(spark, np.ones((3000, 2)), hash_key=["1"] * 3000, batch_id=[0] * 3000)
+    table = SimilarityTable(folder / "similarities")
+    table.append(pairs.incremental_pairs(posts.limit(0), posts, packed=True).coalesce(1))
+    assert_rows(table.read().groupBy("similarity").count(), [(1.0, 3000 * 2999 // 2)])
+    assert max(stored_row_groups(tmp_path)) < 2_500_000
+
+
+def test_one_table_holds_loads_of_rows_and_of_grids(posts, tables, folder):
+    first, second = posts.where("batch_id = 0"), posts.where("batch_id = 1")
+    table = SimilarityTable(folder)
+    table.append(pairs.incremental_pairs(posts.limit(0), first))
+    table.append(pairs.incremental_pairs(first, second, packed=True))
+    expected = tables["bucket"].selectExpr("*", "NULL AS n_rows", "batch_id AS load")
+    assert table.read().columns == expected.columns
+    assert_rows(table.read(), rows_of(expected))
+    assert_rows(table.read(before=1), rows_of(expected.where("load = 0")))
+    table.compact()
+    assert_rows(table.read().select("tweet_id_1", "tweet_id_2", "similarity"), SAME_BUCKET)
